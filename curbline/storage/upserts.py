@@ -1,0 +1,117 @@
+"""Upserts by key into plain Parquet folders.
+
+Rewriting a large table for every small batch would cost as much as the table. Each batch is
+written to a folder of its own instead, named ``<first version>-<last version>``, and a reader takes
+each key from the newest folder that has it. A folder counts once Spark has marked it complete, so
+a write that stops halfway is never seen, and writing a version again replaces it.
+"""
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from curbline.operators.rows import first_per_key, no_rows, union_all
+from curbline.storage.files import SUCCESS_MARKER, child, find, read_table, write_table
+
+MERGE_FACTOR = 16
+
+
+class _Span(NamedTuple):
+    first: int
+    last: int
+
+
+class UpsertTable:
+    """A table with one row per non-null ``key``, changed by a single writer in versions 0, 1, ...
+
+    Every ``merge_factor`` folders of one size are merged into a larger one, so the folders to read
+    grow with the logarithm of the versions. Nothing is deleted: see :meth:`superseded_folders`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: Sequence[str],
+        merge_factor: int = MERGE_FACTOR,
+    ):
+        if merge_factor < 2:
+            raise ValueError("merge_factor must be at least 2")
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema.toNullable()
+        self.key = list(key)
+        self.merge_factor = merge_factor
+
+    def next_version(self) -> int:
+        return max((span.last for span in self._written()), default=-1) + 1
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current rows, or the rows as they were before some version."""
+        return self._combine(self._current(before))
+
+    def with_previous(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
+        """``rows``, one per key, with the stored row of that key in the struct ``previous``.
+
+        The table is narrowed to these keys first, so that a small batch does not shuffle it.
+        """
+        spans = self._current(before)
+        if not spans:
+            return rows.withColumn("previous", F.lit(None).cast(self.schema))
+        stored = self._combine(spans).join(rows.select(self.key), self.key, "left_semi")
+        previous = stored.select(*self.key, F.struct(self.schema.names).alias("previous"))
+        return rows.join(previous, self.key, "left")
+
+    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
+        """Insert or replace ``rows``, one per key, and return a scan of them as stored."""
+        stored = self._write(rows, _Span(version, version))
+        width = 1
+        while (version + 1) % (width * self.merge_factor) == 0:
+            width *= self.merge_factor
+        due = [span for span in self._current(version + 1) if span.first > version - width]
+        if len(due) > 1:
+            self._write(self._combine(due), _Span(due[0].first, version))
+        return stored
+
+    def replace(self, rows: DataFrame, version: int) -> DataFrame:
+        """Make ``rows`` the whole table, and return a scan of them as stored."""
+        return self._write(rows, _Span(0, version))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a new reader nor a repeat of the last write would use."""
+        needed = {*self._current(math.inf), *self._current(self.next_version() - 1)}
+        return [self._path(span) for span in sorted(set(self._written()) - needed)]
+
+    def _combine(self, spans: list[_Span]) -> DataFrame:
+        if not spans:
+            return no_rows(self.spark, self.schema)
+        oldest, *newer = (read_table(self.spark, self._path(span), self.schema) for span in spans)
+        if not newer:
+            return oldest
+        changes = union_all(rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(newer))
+        untouched = oldest.join(changes.select(self.key), self.key, "left_anti")
+        return first_per_key(changes, self.key, "_age").drop("_age").unionByName(untouched)
+
+    def _current(self, before: float) -> list[_Span]:
+        """The fewest folders that hold all versions before ``before``, oldest first."""
+        spans = []
+        for span in sorted(self._written(), key=lambda span: (-span.last, span.first)):
+            if span.last < before:
+                spans.insert(0, span)
+                before = span.first
+        return spans
+
+    def _written(self) -> list[_Span]:
+        markers = find(self.spark, self.folder, f"*-*/{SUCCESS_MARKER}")
+        return [_Span(*map(int, marker.split("/")[-2].split("-"))) for marker in markers]
+
+    def _write(self, rows: DataFrame, span: _Span) -> DataFrame:
+        return write_table(rows.select(self.schema.names), self._path(span))
+
+    def _path(self, span: _Span) -> str:
+        return child(self.folder, f"{span.first:09d}-{span.last:09d}")
