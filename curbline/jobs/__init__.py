@@ -1 +1,25 @@
 """Batch jobs that run from input folders to output folders and are safe to run again."""
+
+from curbline.jobs.download import download_pull, read_log, resume_downloads
+from curbline.jobs.ingest import ingest_api_log, ingest_csv, ingest_json, quarantine_csv_lines
+from curbline.jobs.merge import update_warehouse, write_merged_trips
+from curbline.jobs.predict import backtest_demand, backtest_durations
+from curbline.jobs.publish import publish_analyses
+from curbline.jobs.study import csv_to_fleet_advice, csv_to_warehouse
+
+__all__ = [
+    "backtest_demand",
+    "backtest_durations",
+    "csv_to_fleet_advice",
+    "csv_to_warehouse",
+    "download_pull",
+    "ingest_api_log",
+    "ingest_csv",
+    "ingest_json",
+    "publish_analyses",
+    "quarantine_csv_lines",
+    "read_log",
+    "resume_downloads",
+    "update_warehouse",
+    "write_merged_trips",
+]

@@ -52,7 +52,7 @@ def csv_to_fleet_advice(
     output_folder: str,
     database: str | None = None,
 ) -> DataFrame:
-    """Load the exports, publish the profile, demand and congestion results, and return the advice."""
+    """Load the exports, publish profile, demand and congestion results, and return the advice."""
     csv_to_warehouse(spark, input_folder, warehouse_folder, database=database)
     results = publish_analyses(
         spark, warehouse_folder, output_folder, analyses=STUDY_ANALYSES, database=database

@@ -17,10 +17,10 @@ from curbline.functions.times import Moment, wall_clock
 from curbline.operators.cleaning import distinct_trips, fill_outside_areas
 from curbline.operators.congestion import is_metered, pace
 from curbline.schema import ROUTE, START
-from curbline.storage.workspace import checkpoint
+from curbline.storage.workspace import checkpoint, staged
 
 # Where the line may bend, in miles. Distances beyond either end are treated like that end.
-DISTANCE_KNOTS = (0.1, 0.5, 2, 8, 100)
+DISTANCE_KNOTS = (0.125, 0.5, 2, 8, 128)
 # Training leaves out trips whose pace is this many times above or below the median: faulty meters.
 PLAUSIBLE_PACE_FACTOR = 10
 # The ridge penalty, as the number of trips at which an area or hour gets half its own effect.
@@ -29,7 +29,7 @@ PRIOR_TRIPS = 3
 DEFAULT_PACE = 180.0
 
 _CATEGORIES = (*ROUTE, "traffic_hour")
-_SEGMENTS = tuple(f"log_miles_{number}" for number in range(len(DISTANCE_KNOTS) - 1))
+_SEGMENTS = {f"beyond_knot_{i}": math.log(knot) for i, knot in enumerate(DISTANCE_KNOTS[:-1])}
 
 
 def predict_durations(trips: DataFrame, cutoff: Moment) -> DataFrame:
@@ -38,22 +38,22 @@ def predict_durations(trips: DataFrame, cutoff: Moment) -> DataFrame:
     ``baseline_seconds`` is the trip's miles at the median pace of the training trips.
     """
     usable = fill_outside_areas(trips.where(F.isnotnull(START) & is_metered()))
-    metered = checkpoint(distinct_trips(usable, START, *ROUTE, "trip_seconds", "trip_miles"))
+    metered = staged(distinct_trips(usable, START, *ROUTE, "trip_seconds", "trip_miles"))
     is_training = F.col(START) < wall_clock(cutoff)
-    training, later = metered.where(is_training), metered.where(~is_training)
+    training, later = metered.where(is_training), _with_inputs(metered.where(~is_training))
 
     training_trips, median_pace = training.agg(
         F.count("*"), F.coalesce(F.percentile_approx(pace(), 0.5), F.lit(DEFAULT_PACE))
     ).first()
-    predicted = baseline = F.col("trip_miles") * median_pace
     if training_trips:
-        later = _fit(training, training_trips, median_pace).transform(_with_inputs(later))
-        predicted = F.exp("prediction")
+        later = _fit(training, training_trips, median_pace).transform(_with_segments(later))
+    else:
+        later = later.withColumn("prediction", F.col("log_miles") + math.log(median_pace))
     return later.select(
         "trip_id",
         "trip_seconds",
-        predicted.alias("predicted_seconds"),
-        baseline.alias("baseline_seconds"),
+        F.exp("prediction").alias("predicted_seconds"),
+        (F.col("trip_miles") * median_pace).alias("baseline_seconds"),
     )
 
 
@@ -74,24 +74,38 @@ def duration_errors(predictions: DataFrame) -> DataFrame:
 def _fit(training: DataFrame, training_trips: int, median_pace: float) -> PipelineModel:
     indexes = [f"{name}_index" for name in _CATEGORIES]
     indicators = [f"{name}_indicators" for name in _CATEGORIES]
+    penalty = PRIOR_TRIPS / training_trips
     stages = [
         StringIndexer(inputCols=list(_CATEGORIES), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=indicators),
         VectorAssembler(inputCols=[*_SEGMENTS, *indicators], outputCol="features"),
-        LinearRegression(regParam=PRIOR_TRIPS / training_trips, standardization=False),
+        LinearRegression(weightCol="trips", regParam=penalty, standardization=False),
     ]
     plausible = pace().between(
         median_pace / PLAUSIBLE_PACE_FACTOR, median_pace * PLAUSIBLE_PACE_FACTOR
     )
-    examples = _with_inputs(training.where(plausible)).withColumn("label", F.log("trip_seconds"))
-    return Pipeline(stages=stages).fit(examples)
+    # Trips of one route, hour and similar length become one weighted example, so the passes of the
+    # fit run over a table whose size is set by the city, not by the number of trips.
+    examples = (
+        _with_inputs(training.where(plausible))
+        .groupBy(*_CATEGORIES, F.floor(F.col("log_miles") / math.log(2)).alias("doublings"))
+        .agg(
+            F.avg("log_miles").alias("log_miles"),
+            F.avg(F.log("trip_seconds")).alias("label"),
+            F.count("*").alias("trips"),
+        )
+    )
+    return Pipeline(stages=stages).fit(_with_segments(checkpoint(examples)))
 
 
 def _with_inputs(trips: DataFrame) -> DataFrame:
-    log_miles = F.log(F.least("trip_miles", F.lit(DISTANCE_KNOTS[-1])))
-    segments = {
-        name: F.greatest(log_miles - math.log(knot), F.lit(0.0))
-        for name, knot in zip(_SEGMENTS, DISTANCE_KNOTS[:-1], strict=True)
-    }
-    on_weekend = (F.weekday(START) >= 5).cast("int")
-    return trips.withColumns(segments | {"traffic_hour": F.hour(START) + 24 * on_weekend})
+    miles = F.greatest(F.least("trip_miles", F.lit(DISTANCE_KNOTS[-1])), F.lit(DISTANCE_KNOTS[0]))
+    traffic_hour = F.hour(START) + F.when(F.weekday(START) >= 5, 24).otherwise(0)
+    return trips.withColumns({"log_miles": F.log(miles), "traffic_hour": traffic_hour})
+
+
+def _with_segments(inputs: DataFrame) -> DataFrame:
+    log_miles, zero = F.col("log_miles"), F.lit(0.0)
+    return inputs.withColumns(
+        {name: F.greatest(log_miles - knot, zero) for name, knot in _SEGMENTS.items()}
+    )

@@ -13,7 +13,7 @@ from curbline.operators.anomalies import anomaly_kind
 from curbline.operators.cleaning import distinct_trips, fill_outside_areas
 from curbline.operators.joins import lookup
 from curbline.schema import ROUTE, START
-from curbline.storage.workspace import checkpoint
+from curbline.storage.workspace import checkpoint, staged
 
 MEASURES = ("trip_seconds", "trip_miles", "fare")
 
@@ -40,7 +40,7 @@ def learned_trip_anomalies(
     deviates most, and ``usual_value`` is what that reading normally is. Equal scores share a rank.
     """
     unflagged = fill_outside_areas(trips.where(anomaly_kind().isNull()))
-    readings = checkpoint(distinct_trips(unflagged, START, *ROUTE, *MEASURES)).withColumn(
+    readings = staged(distinct_trips(unflagged, START, *ROUTE, *MEASURES)).withColumn(
         "hour", F.coalesce(F.hour(START), F.lit(_UNKNOWN_HOUR))
     )
     norms = checkpoint(_learn_norms(readings, min_readings))

@@ -143,7 +143,7 @@ def _shortest_paths_by_joins(links: DataFrame) -> DataFrame:
 
 
 def _components_by_joins(links: DataFrame) -> DataFrame:
-    """Hook every label onto the lowest one next to it, then let nodes follow their label's label."""
+    """Hook every label onto the lowest one beside it, then give nodes their label's label."""
     directions = [
         F.struct(F.col(near).alias("node"), F.col(far).alias("neighbour"))
         for near, far in (("source", "target"), ("target", "source"))

@@ -1,6 +1,6 @@
 """Data quality of the raw trips, before the warehouse leaves any of them out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.cleaning import is_complete
@@ -11,37 +11,35 @@ from curbline.schema import START
 def column_profile(table: DataFrame) -> DataFrame:
     """Null, empty and exact distinct counts for every column of a flat table.
 
-    Each column is scanned by itself, which on Parquet reads no more than one full scan does and
-    leaves a task with the values of a single column to count before the one large shuffle.
+    Columns of one type are stacked and counted together. Every column is read once, no number is
+    turned into text, and a frequent value leaves each task as a single count.
     """
-    kinds = sorted({"string", *(kind for _, kind in table.dtypes)})
-    slots = {kind: f"value_{number}" for number, kind in enumerate(kinds)}
-
-    def values_of(name: str, own_kind: str) -> DataFrame:
-        values = {kind: F.lit(None).cast(kind) for kind in kinds} | {own_kind: F.col(name)}
-        return table.select(
-            F.lit(name).alias("column_name"),
-            F.isnull(name).alias("is_null"),
-            *(value.alias(slots[kind]) for kind, value in values.items()),
+
+    def frequencies(kind: str) -> DataFrame:
+        names = [name for name, own_kind in table.dtypes if own_kind == kind]
+        is_empty = F.col("value") == "" if kind == "string" else F.lit(False)
+        return (
+            table.unpivot([], names, "column_name", "value")
+            .groupBy("column_name", "value")
+            .agg(F.count("*").alias("rows"))
+            .withColumns({"is_null": F.isnull("value"), "is_empty": is_empty})
+            .drop("value")
         )
 
-    frequencies = (
-        union_all(values_of(name, kind) for name, kind in table.dtypes)
-        .groupBy("column_name", "is_null", *slots.values())
-        .agg(F.count("*").alias("rows"))
-    )
+    def rows_where(flag: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col(flag), F.col("rows"))))
+
     # Keeps every column in the report when the table is empty.
     names = table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
-    rows = F.col("rows")
-    nulls = F.zeroifnull(F.sum(F.when(F.col("is_null"), rows)))
     return (
-        frequencies.unionByName(names, allowMissingColumns=True)
+        union_all(map(frequencies, sorted({kind for _, kind in table.dtypes})))
+        .unionByName(names, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            nulls.alias("null_count"),
-            F.zeroifnull(F.sum(F.when(F.col(slots["string"]) == "", rows))).alias("empty_count"),
+            rows_where("is_null").alias("null_count"),
+            rows_where("is_empty").alias("empty_count"),
             F.count_if(~F.col("is_null")).alias("distinct_count"),
-            F.try_divide(nulls, F.sum(rows)).alias("null_share"),
+            F.try_divide(rows_where("is_null"), F.sum("rows")).alias("null_share"),
         )
     )
 

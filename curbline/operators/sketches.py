@@ -19,11 +19,17 @@ def approx_active_taxis(trips: DataFrame, log_entries: int = 14) -> DataFrame:
     """
     # Sketches ignore empty text, which here is an id like any other; its hash is not ignored.
     cabs = F.theta_sketch_agg(F.xxhash64("taxi_id"), log_entries)
-    return (
+    cells = (
         trips.where(all_present("taxi_id", START))
         .groupBy(F.col(START).cast("date").alias("trip_date"), PICKUP_AREA)
         .agg(cabs.alias("cabs"))
-        .cube("trip_date", PICKUP_AREA)
+    )
+    for key in ("trip_date", PICKUP_AREA):
+        cells = cells.withColumn(key, F.explode(F.array(key, F.lit(None))))
+    # A row of nulls gives the grand total even without trips, which a cube would not.
+    return (
+        cells.unionByName(trips.sparkSession.range(1).select(), allowMissingColumns=True)
+        .groupBy("trip_date", PICKUP_AREA)
         .agg(F.theta_sketch_estimate(F.theta_union_agg("cabs", log_entries)).alias("active_taxis"))
     )
 

@@ -32,7 +32,8 @@ moves AS MATERIALIZED (
     FROM rides GROUP BY origin, destination
 ),
 visits(step, area, amount) AS (
-    SELECT 0, area, 1::DOUBLE FROM (SELECT DISTINCT unnest([origin, destination]) AS area FROM moves)
+    SELECT 0, area, 1::DOUBLE
+    FROM (SELECT DISTINCT unnest([origin, destination]) AS area FROM moves)
     UNION ALL
     SELECT step + 1, destination, sum(amount * chance)
     FROM visits JOIN moves ON origin = area WHERE step < 200 GROUP BY ALL
@@ -45,7 +46,7 @@ FROM (SELECT area, sum(amount) AS total FROM visits GROUP BY area)
 
 
 def fastest_area_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the quickest way between any two areas, to show where a detour beats the direct route."""
+    """Find the quickest way between any two areas, to show where a detour pays."""
     return network.fastest_area_paths(inputs.trips(spark, data_dir))
 
 

@@ -6,12 +6,13 @@ all the other columns.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.functions.times import parse_export_time
 from curbline.jobs import study
 from curbline.jobs.merge import update_warehouse
 from curbline.operators import quality, star
 from curbline.plans import inputs
 from curbline.plans import shared_sql as sql
-from curbline.schema import ROUTE, START
+from curbline.schema import ROUTE
 from curbline.sources import dataset
 from curbline.storage.workspace import work_folder
 from curbline.warehouse import audit, monthly, store
@@ -157,8 +158,9 @@ def warehouse_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by month, load one month again, and sum up what each month holds."""
     folder = work_folder(spark, "warehouse")
     store.write_warehouse(inputs.history(spark, data_dir), folder, by_month=True)
-    source = inputs.history(spark, data_dir, filtered_on=[START])
-    return monthly.month_summary(monthly.reload_month(source, folder, RELOADED_MONTH).trips)
+    source = dataset.read(spark, data_dir, dataset.HISTORY)
+    reloaded = monthly.reload_month(source, folder, RELOADED_MONTH, parse_export_time)
+    return monthly.month_summary(reloaded.trips)
 
 
 MONTH_SUMMARY_SQL = f"""

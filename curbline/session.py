@@ -7,20 +7,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied unless spark-submit, spark-defaults.conf or the caller says otherwise.
-SQL_DEFAULTS = {
-    # Streams keep state for every trip, which outgrows the heap; RocksDB holds it on disk and
-    # uploads only each batch's changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_STARTUP_SETTINGS = {
+DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression is most of the cost of a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A study or a stream repeats more generated classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.checkpoint.compress": "true",
 }
 
 
@@ -29,8 +22,4 @@ def build_session(
 ) -> SparkSession:
     """The active session, or a new one, with ``settings`` on top of the defaults."""
     builder = SparkSession.builder.appName(app_name)
-    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()

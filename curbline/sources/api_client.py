@@ -19,8 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from curbline.functions.times import Moment
 from curbline.schema import API_LOG_SCHEMA, START, TRIP_COLUMNS
 from curbline.sources.api_log import HTTP_OK, page_status, page_trips
-from curbline.storage.files import write_table
-from curbline.storage.workspace import work_folder
+from curbline.storage.workspace import staged
 
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str]]
 
@@ -140,7 +139,7 @@ def read_trips_api(
     be resumed, see :func:`curbline.jobs.download.download_pull`.
     """
     requests = page_requests(spark, 0, offset, limit, page_size)
-    log = write_table(fetch_pages(requests, lambda _: api), work_folder(spark, "api-log"))
+    log = staged(fetch_pages(requests, lambda _: api))
     missing = page_status(log).where(F.isnull("records")).count()
     if missing:
         raise DownloadError(f"{missing} pages failed after up to {api.max_attempts} attempts each")

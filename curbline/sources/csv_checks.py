@@ -15,13 +15,14 @@ from curbline.operators.joins import lookup
 from curbline.operators.rows import computed_once
 from curbline.schema import TRIP_COLUMNS, TRIP_WIDTH
 from curbline.sources.csv_exports import BAD_NUMBER, FILE_WIDTH, LINE_WIDTH
+from curbline.storage.workspace import checkpoint
 
 # From narrow to wide: each type can hold every value of those before it.
 _TYPES = ("int", "bigint", "double", "string")
 
 
 def header_mapping(lines: DataFrame) -> DataFrame:
-    """Every header field with the standard name of its position, if its file has the right width."""
+    """Every header field with the standard name of its position, if its file is accepted."""
     accepted = F.array_size("fields") == TRIP_WIDTH
     return (
         _with_fields(lines.where(F.col("line_no") == 1))
@@ -82,7 +83,7 @@ def _narrowest_type(text: Column) -> Column:
 def _with_header_width(rows: DataFrame, lines: DataFrame) -> DataFrame:
     headers = _with_fields(lines.where(F.col("line_no") == 1))
     widths = headers.select("file_name", F.array_size("fields").alias("header_width"))
-    return lookup(rows, widths, ["file_name"], "left")
+    return lookup(rows, checkpoint(widths), ["file_name"], "left")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

@@ -23,6 +23,15 @@ BAD_NUMBER = "bad_number"
 # Double quotes protect commas, and a quote inside them is written twice.
 _DIALECT = {"header": "true", "quote": '"', "escape": '"'}
 
+# Past ``maxColumns`` Spark fails the job in any mode, and a file that has lost its line breaks
+# soon exceeds the default.
+_KEEP_BAD_LINES = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "line",
+    "columnPruning": "false",
+    "maxColumns": "1000000",
+}
+
 
 def check_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Every file with its ``header_width``, and whether it is ``accepted`` as a trip export."""
@@ -39,8 +48,7 @@ def scan_exports(spark: SparkSession, folder: str, files: DataFrame) -> DataFram
     """
     # With every column declared as text, only a wrong width can make the reader reject a line.
     schema = StructType([*TRIP_TEXT_SCHEMA, StructField("line", StringType())])
-    options = _DIALECT | {"columnNameOfCorruptRecord": "line", "columnPruning": "false"}
-    rows = scan_files(spark, folder, "csv", schema, mode="PERMISSIVE", **options)
+    rows = scan_files(spark, folder, "csv", schema, **_DIALECT, **_KEEP_BAD_LINES)
     rejected = files.where(~F.col("accepted")).select("file_path", "accepted")
     fault = F.when(~F.col("accepted"), FILE_WIDTH).when(F.isnotnull("line"), LINE_WIDTH)
     typed = parse_numbers(lookup(rows, rejected, ["file_path"], "left"), flag="corrupt")

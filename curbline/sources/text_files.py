@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from curbline.operators.joins import lookup
-from curbline.storage.files import find, write_table
-from curbline.storage.workspace import checkpoint, work_folder
+from curbline.storage.files import find
+from curbline.storage.workspace import checkpoint, staged
 
 LINES_PER_PART = 500_000
 
@@ -63,7 +63,7 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     scanned = scan_lines(spark, folder).select(
         "file_path", "block", F.monotonically_increasing_id().alias("position"), "line"
     )
-    lines = write_table(scanned, work_folder(spark, "lines"))
+    lines = staged(scanned)
     so_far = Window.partitionBy("file_path").orderBy("block")
     shifts = checkpoint(
         lines.groupBy("file_path", "block")

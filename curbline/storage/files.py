@@ -45,11 +45,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern; none if the folder is missing."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
-    file_system, location = _resolve(spark, child(literal_folder, pattern))
+    file_system, location = _resolve(spark, child(escape_glob(folder), pattern))
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches ``path`` and nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a file that holds one short line."""
     file_system, location = _resolve(spark, path)

@@ -12,18 +12,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.storage.files import child
+from curbline.storage.files import child, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return Path(_local_root().name).as_uri()
 
@@ -41,6 +45,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: for results large enough to compress and prune."""
+    return write_table(rows, work_folder(rows.sparkSession, "staged"))
+
+
 @cache
 def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="curbline-", ignore_cleanup_errors=True)

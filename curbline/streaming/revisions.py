@@ -102,7 +102,8 @@ class _Contributions:
         winners = self._table.with_previous(best, before=batch_no).where(
             F.isnull("previous") | (F.col("priority") > F.col("previous.priority"))
         )
-        stored = self._table.upsert(winners.withColumn("replaced", F.col("previous.value")), batch_no)
+        changes = winners.withColumn("replaced", F.col("previous.value"))
+        stored = self._table.upsert(changes, batch_no)
         moves = F.array(
             F.struct("value", F.lit(1).alias("sign")),
             F.struct(F.col("replaced").alias("value"), F.lit(-1).alias("sign")),

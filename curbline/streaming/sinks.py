@@ -1,14 +1,28 @@
 """Starting streams, and the handle that callers get for them."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbline.operators.rows import no_rows
 from curbline.storage.files import child, find, read_table
 from curbline.storage.upserts import UpsertTable
+from curbline.storage.workspace import is_local
+
+# State for every trip outgrows the heap. RocksDB keeps it on disk and uploads only each batch's
+# changes. Whatever the session itself sets for these takes precedence.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -39,7 +53,9 @@ def start_batches(
     interval: str | None,
 ) -> StreamingQuery:
     """Call ``on_batch`` with the new or changed rows of each batch and its number."""
-    return _start(stream.writeStream.outputMode("update").foreachBatch(on_batch), folder, interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    with _state_defaults(stream.sparkSession):
+        return _start(writer, folder, interval)
 
 
 def start_upserts(
@@ -79,3 +95,21 @@ def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> Strea
     """Run every ``interval``, such as ``"1 minute"``, or without one until the input runs out."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=child(folder, "checkpoint"))
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they can be put back right after."""
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Every shuffle partition is a store that each batch commits; Spark never coalesces them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from curbline.functions.times import parse_iso_time
 from curbline.operators.cleaning import parse_timestamps
 from curbline.schema import FEED_SCHEMA
-from curbline.storage.files import is_file, qualified
+from curbline.storage.files import escape_glob, is_file
 
 # Bounds a batch, so that a long backlog is worked off in steps that are each safely committed.
 MAX_BATCH_BYTES = 16 * 1024**3
@@ -42,7 +42,5 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 
 def _watched(spark: SparkSession, path: str) -> str:
     """File streams take folders and patterns only, so a single file becomes a pattern."""
-    if not is_file(spark, path):
-        return str(path)
-    folder, name = qualified(spark, path).rsplit("/", 1)
-    return f"{folder}/{{{name}}}"
+    path = str(path)
+    return f"{escape_glob(path[:-1])}[{path[-1]}]" if is_file(spark, path) else path

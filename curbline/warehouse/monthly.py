@@ -5,29 +5,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.times import wall_clock
+from curbline.functions.times import parse_time, wall_clock
+from curbline.operators.cleaning import TimeParser, parse_timestamps
+from curbline.operators.rows import computed_once
 from curbline.operators.star import FACT_TABLE, Star, trip_fact
 from curbline.schema import MONTH, START
 from curbline.storage.files import child, find, write_table
 from curbline.warehouse.store import WarehouseError, extend_dimensions, loading, open_warehouse
 
 
-def reload_month(trips: DataFrame, folder: str, month: str) -> Star:
-    """Replace one month (``yyyy-MM``) of the fact with the cleaned ``trips`` that start in it.
+def reload_month(
+    source: DataFrame, folder: str, month: str, parser: TimeParser = parse_time
+) -> Star:
+    """Replace one month (``yyyy-MM``) of the fact with its trips in a raw or cleaned ``source``.
 
     The files of all other months stay as they are. New companies and payment tuples are appended
     to the dimensions, and a month that has lost all its trips ends up empty.
     """
-    spark = trips.sparkSession
+    spark, fact_folder = source.sparkSession, child(folder, FACT_TABLE)
     first = datetime.strptime(month, "%Y-%m")
-    after = first.replace(year=first.year + first.month // 12, month=first.month % 12 + 1)
-    fact_folder = child(folder, FACT_TABLE)
     if find(spark, fact_folder, "*.parquet"):
         raise WarehouseError(f"the fact in {folder} is not stored by month")
 
-    in_month = trips.where((F.col(START) >= wall_clock(first)) & (F.col(START) < wall_clock(after)))
+    trips = _starting_in_month(source, first, parser)
     with loading(spark, folder, part=f"{first:%Y-%m}"):
-        fact = trip_fact(in_month, *extend_dimensions(in_month, folder))
+        fact = trip_fact(trips, *extend_dimensions(trips, folder))
         write_table(fact, child(fact_folder, f"{MONTH}={first:%Y-%m}"))
     return open_warehouse(spark, folder)
 
@@ -40,3 +42,14 @@ def month_summary(fact: DataFrame) -> DataFrame:
         F.min(START).alias("first_start"),
         F.max(START).alias("last_start"),
     )
+
+
+def _starting_in_month(source: DataFrame, first: datetime, parser: TimeParser) -> DataFrame:
+    start = F.col(START)
+    if dict(source.dtypes)[START] == "string":
+        # Both sources' time text opens with the month. Unlike a test of the parsed time, a test of
+        # the text reaches the Parquet reader, which then skips the other months.
+        likely = source.where(start.startswith(f"{first:%m}/") | start.startswith(f"{first:%Y-%m}"))
+        source = computed_once(parse_timestamps(likely, parser), START)
+    after = first.replace(year=first.year + first.month // 12, month=first.month % 12 + 1)
+    return source.where((start >= wall_clock(first)) & (start < wall_clock(after)))
