@@ -84,6 +84,12 @@ def csv_line(values: Iterable, quoting: int = csv.QUOTE_MINIMAL) -> str:
     return text.getvalue()
 
 
+def write_export(path: Path, trips: Iterable[dict], quoting: int = csv.QUOTE_MINIMAL) -> None:
+    rows = [TRIP_COLUMNS, *(row.values() for row in trips)]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(csv_line(row, quoting) + "\n" for row in rows), encoding="utf-8")
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a dataset folder."""
     with duckdb.connect() as connection:
@@ -118,6 +124,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, ordered
     assert_rows(actual, expected, ordered)
 
 
+def fail(*arguments, **options):
+    """Stands in for a step at which a job is stopped."""
+    raise InterruptedError("stopped by the test")
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
