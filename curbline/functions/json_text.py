@@ -1,5 +1,7 @@
 """Strict JSON parsing on top of ``from_json``."""
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -10,6 +12,19 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# The first character of a JSON value tells its type; any other opens a number.
+_TYPE_OF_OPENING = {
+    '"': "string",
+    "{": "object",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
+
+# A cheap and generous test for a value that is negative, huge, tiny or has an exponent.
+_UNUSUAL_NUMBER = r":\s*+(?:-|\d{8,}+\.|0\.000|[\d.]++[eE])"
+
 # Group 1 runs, over whole strings, up to the next bare number after a colon; group 2 is the number.
 _BARE_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+-?\d))*+:\s*+)'
@@ -39,21 +54,17 @@ def parse_json(text: Column, data_type: DataType) -> Column:
 
 
 def quote_numbers(text: Column) -> Column:
-    """Put quotes around the bare numbers that are values of an object.
+    """Put quotes around the bare numbers in JSON text, if parsing would change their notation.
 
-    The parser respells bare numbers (``0.0001`` as ``1.0E-4``, ``1e3`` as ``1000.0``). Once
-    quoted they arrive as written and can be held to the same rules as any other text.
+    The parser respells ``0.0001`` as ``1.0E-4`` and ``1e3`` as ``1000.0``. Once quoted, numbers
+    arrive as written and can be held to the same rules as any other text.
     """
-    return F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    return F.when(text.rlike(_UNUSUAL_NUMBER), quoted).otherwise(text)
 
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, object, array or null."""
-    return (
-        F.when(F.is_variant_null(value) | value.isNull(), "null")
-        .when(F.schema_of_variant(value) == "STRING", "string")
-        .when(F.schema_of_variant(value).startswith("OBJECT"), "object")
-        .when(F.schema_of_variant(value).startswith("ARRAY"), "array")
-        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
+    opening = F.to_json(value).substr(1, 1)
+    kind = F.try_element_at(F.create_map(*map(F.lit, chain(*_TYPE_OF_OPENING.items()))), opening)
+    return F.when(value.isNull(), "null").otherwise(F.coalesce(kind, F.lit("number")))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 SEED_POINTS = 10_000
@@ -46,9 +46,7 @@ def fit_kmeans(
         clusters = _summarise(points.withColumn("nearest", nearest), columns, weight)
         means = np.array([cluster.mean for cluster in clusters])
         if len(clusters) < len(centres):
-            loosest = sorted(clusters, key=lambda cluster: cluster.farthest, reverse=True)
-            outliers = np.array([cluster.farthest.point for cluster in loosest])
-            centres = np.resize(np.vstack([means, outliers]), centres.shape)
+            centres = _refilled(means, clusters, len(centres)) if step < MAX_STEPS else means
             continue
         variance = sum(c.error for c in clusters) / sum(c.weight for c in clusters)
         settled = ((means - centres) ** 2).sum(axis=1).max() <= tolerance**2 * variance
@@ -67,7 +65,7 @@ def _nearest(columns: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_min(F.array(*options))
 
 
-def _summarise(assigned: DataFrame, columns: Sequence[str], weight: str) -> list:
+def _summarise(assigned: DataFrame, columns: Sequence[str], weight: str) -> list[Row]:
     """One row for each cluster that has points, in the order of their ids."""
     mass, distance = F.col(weight), F.col("nearest.distance")
     clusters = assigned.groupBy("nearest.cluster_id").agg(
@@ -79,6 +77,12 @@ def _summarise(assigned: DataFrame, columns: Sequence[str], weight: str) -> list
     return sorted(clusters.collect())
 
 
+def _refilled(means: np.ndarray, clusters: list[Row], k: int) -> np.ndarray:
+    """``k`` centres again: those that lost all points move to the points that are served worst."""
+    farthest = sorted((cluster.farthest for cluster in clusters), reverse=True)
+    return np.resize(np.vstack([means, [point for _, point in farthest]]), (k, means.shape[1]))
+
+
 def _starting_centres(
     points: DataFrame, columns: Sequence[str], weight: str, k: int, sample_size: int
 ) -> np.ndarray:

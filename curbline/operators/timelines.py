@@ -2,10 +2,10 @@
 
 Unregistered meters all report the same taxi id, so one "cab" can hold a large part of all trips.
 No operator here gives the trips of one cab to one task: they are first reduced to slots of the
-calendar, or cut into ranges that are joined up again at their edges.
+calendar, or cut into blocks that are joined up again at their edges.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbline.functions.times import HOUR, epoch_seconds, from_epoch_seconds
@@ -16,6 +16,8 @@ from curbline.storage.workspace import checkpoint
 # A longer pause ends a shift and no longer counts as waiting for a fare.
 MAX_BREAK_SECONDS = 4 * HOUR
 
+BLOCK_TRIPS = 2**16
+
 
 def taxi_shifts(trips: DataFrame, max_break: int = MAX_BREAK_SECONDS) -> DataFrame:
     """Each cab's shifts: runs of trips with no pause of more than ``max_break`` seconds.
@@ -52,53 +54,53 @@ def taxi_shifts(trips: DataFrame, max_break: int = MAX_BREAK_SECONDS) -> DataFra
 
 
 def idle_between_trips(
-    trips: DataFrame, max_idle: int = MAX_BREAK_SECONDS, ranges: int | None = None
+    trips: DataFrame, max_idle: int = MAX_BREAK_SECONDS, block_trips: int = BLOCK_TRIPS
 ) -> DataFrame:
     """How often and how long cabs wait between a drop-off in one area and a pickup in the next.
 
-    The trips are cut into ``ranges`` of about equal size along (cab, start, end, trip id), by
-    default as many as Spark sees fit. Within a range each trip is paired with the next one. Only
-    the first and last trip that a cab has in a range go on, to be paired across ranges.
+    All trips are sorted by cab, start, end and trip id, which Spark spreads evenly whatever the
+    skew, and are cut into blocks of ``block_trips``. Within a block each trip is paired with the
+    next. Only a cab's first and last trip of a block go on, to be paired across blocks.
     """
-    order = ("start", "end", "trip_id")
-    spans = distinct_trips(_spans(trips), "taxi_id", "start", "end", *ROUTE)
-    ranged = spans.repartitionByRange(*([ranges] if ranges else []), "taxi_id", *order)
-    run = Window.partitionBy("taxi_id", "range_no").orderBy(*order)
-    pickup = F.struct("start", F.col(PICKUP_AREA).alias("area"))
-    paired = ranged.withColumn("range_no", F.spark_partition_id()).withColumns(
-        {"next_pickup": F.lead(pickup).over(run), "first_pickup": F.first(pickup).over(run)}
+    order = ("taxi_id", "start", "end", "trip_id")
+    placed = (
+        distinct_trips(_spans(trips), "taxi_id", "start", "end", *ROUTE)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("place", F.monotonically_increasing_id())
+        .withColumn("block", F.col("place") - F.col("place") % block_trips)
+        .withColumnsRenamed({PICKUP_AREA: "area", DROPOFF_AREA: "from_area"})
     )
-
-    idle = F.col("next_pickup.start") - F.col("end")
-    is_wait, ends_run = idle.between(0, max_idle), F.isnull("next_pickup")
-    edge = F.when(ends_run, F.struct("taxi_id", "range_no", "first_pickup", "end"))
+    idle = F.col("next_start") - F.col("end")
+    is_wait, is_last = idle.between(0, max_idle), F.isnull("next_start")
+
+    def paired(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        following = {"next_start": F.lead("start"), "to_area": F.lead("area")}
+        return rows.withColumns({name: lead.over(in_order) for name, lead in following.items()})
+
+    # Seen from outside, a cab's trips in a block act as one: first pickup to last drop-off.
+    in_block = Window.partitionBy("block", "taxi_id").orderBy("place")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opening = (F.first(name).over(so_far).alias(name) for name in ("start", "area"))
+    run = F.when(is_last, F.struct("taxi_id", "block", *opening, "end"))
     # Range bounds are sampled anew by every plan, so both uses below must read one stored result.
-    summary = checkpoint(
-        paired.where(is_wait | ends_run)
-        .groupBy(
-            F.col(DROPOFF_AREA).alias("from_area"),
-            F.col("next_pickup.area").alias("to_area"),
-            edge.alias("edge"),
-        )
+    blocks = checkpoint(
+        paired(placed, in_block)
+        .withColumn("run", run)
+        .where(is_wait | is_last)
+        .groupBy("from_area", "to_area", "run")
         .agg(F.count("*").alias("gaps"), F.sum(idle).alias("idle"))
     )
 
-    next_run = Window.partitionBy("taxi_id").orderBy("range_no")
-    across_ranges = (
-        summary.where(F.isnotnull("edge"))
-        .select("from_area", "edge.*")
-        .withColumn("next_pickup", F.lead("first_pickup").over(next_run))
+    runs = blocks.where(F.isnotnull("run")).select("from_area", "run.*")
+    across_blocks = (
+        paired(runs, Window.partitionBy("taxi_id").orderBy("block"))
         .where(is_wait)
-        .select(
-            "from_area",
-            F.col("next_pickup.area").alias("to_area"),
-            F.lit(1).alias("gaps"),
-            idle.alias("idle"),
-        )
+        .select("from_area", "to_area", F.lit(1).alias("gaps"), idle.alias("idle"))
     )
-    within_ranges = summary.where(F.isnull("edge")).drop("edge")
+    within_blocks = blocks.where(F.isnull("run")).drop("run")
     return (
-        within_ranges.unionByName(across_ranges)
+        within_blocks.unionByName(across_blocks)
         .groupBy("from_area", "to_area")
         .agg(
             F.sum("gaps").alias("gap_count"),

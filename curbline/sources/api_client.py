@@ -131,13 +131,14 @@ def fetch_pages(
 
 
 def read_trips_api(
-    spark: SparkSession, api: TripApi, limit: int, offset: int = 0, page_size: int = PAGE_SIZE
+    spark: SparkSession, api: TripApi | str, limit: int, offset: int = 0, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Up to ``limit`` trips from ``offset`` on, with their times still as text.
+    """Up to ``limit`` trips from ``offset`` on, from an API or its URL, with times as text.
 
     Raises :class:`DownloadError` rather than return a slice with holes. For a download that can
     be resumed, see :func:`curbline.jobs.download.download_pull`.
     """
+    api = TripApi(api) if isinstance(api, str) else api
     requests = page_requests(spark, 0, offset, limit, page_size)
     log = staged(fetch_pages(requests, lambda _: api))
     missing = page_status(log).where(F.isnull("records")).count()

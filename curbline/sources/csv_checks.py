@@ -59,7 +59,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Only lines as wide as their header count. The header itself adds no value, but keeps columns
     without any in the result, as ``string``.
     """
-    split = computed_once(_with_fields(_with_header_width(lines, lines)), "fields")
+    split = _with_fields(_with_header_width(lines, lines))
     cells = split.where(F.array_size("fields") == F.col("header_width")).select(
         "file_name", "line_no", F.posexplode("fields")
     )
@@ -87,7 +87,7 @@ def _with_header_width(rows: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_fields(F.col("line")))
+    return computed_once(lines.withColumn("fields", split_fields(F.col("line"))), "fields")
 
 
 def _filled(text: Column) -> Column:

@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline import jobs
-from curbline.models import clusters, duration, forecast, outliers
-from curbline.models.kmeans import fit_kmeans
+from curbline.models import clusters, duration, forecast, kmeans, outliers
 from curbline.plans import inputs, learning
 from curbline.plans import shared_sql as sql
 from curbline.plans.learning import CUTOFF
@@ -176,7 +175,7 @@ def test_centres_are_fitted_to_all_points_and_not_just_the_seeds(spark):
     rows = [{"x": x, "y": y, "w": w} for (x, y), w in zip(points, weights, strict=True)]
     table = frame(spark, rows, "x double, y double, w long")
 
-    fitted = fit_kmeans(table, ["x", "y"], "w", k=3, seed_points=20)
+    fitted = kmeans.fit_kmeans(table, ["x", "y"], "w", k=3, seed_points=20)
 
     labels = np.array(rows_of(table.select(fitted.cluster_id))).ravel()
     own, nearest = distances_to_means(points, weights, labels)
@@ -184,6 +183,13 @@ def test_centres_are_fitted_to_all_points_and_not_just_the_seeds(spark):
     assert np.linalg.norm(points - fitted.centres[labels], axis=1) == pytest.approx(own)
 
 
+def test_centres_that_attract_no_point_are_moved(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_starting_centres", lambda *_: np.array([[0.0], [-99], [-98]]))
+    points = frame(spark, ({"x": x, "w": 1} for x in (0, 1, 10, 11, 30)), "x double, w long")
+    centres = kmeans.fit_kmeans(points, ["x"], "w", k=3).centres
+    assert sorted(centres.ravel()) == [0.5, 10.5, 30]
+
+
 def test_no_area_is_nearer_to_another_demand_profile(spark, any_data):
     statement = f"""
         WITH {sql.TRIPS}

@@ -59,8 +59,8 @@ def test_shifts(cabs, trips, max_break):
     assert_rows(timelines.taxi_shifts(trips, max_break), expected)
 
 
-@pytest.mark.parametrize("ranges", [1, 7, 150])
-def test_waits_do_not_depend_on_where_the_trips_are_cut(cabs, trips, ranges):
+@pytest.mark.parametrize("block_trips", [1, 4, 85, 1000])
+def test_waits_do_not_depend_on_where_the_trips_are_cut(cabs, trips, block_trips):
     waits = defaultdict(list)
     for rides in cabs.values():
         for ride, following in pairwise(rides):
@@ -68,7 +68,7 @@ def test_waits_do_not_depend_on_where_the_trips_are_cut(cabs, trips, ranges):
             if 0 <= minutes <= 240:
                 waits[ride.dropoff, following.pickup].append(minutes)
     expected = [(*areas, len(minutes), mean(minutes)) for areas, minutes in waits.items()]
-    assert_rows(timelines.idle_between_trips(trips, ranges=ranges), expected)
+    assert_rows(timelines.idle_between_trips(trips, block_trips=block_trips), expected)
 
 
 def test_occupancy_counts_every_second_of_a_cab_once(cabs, trips):
