@@ -41,10 +41,10 @@ MODELS = {"demand": jobs.backtest_demand, "durations": jobs.backtest_durations}
 
 
 def query(spark: SparkSession, query_name: str, data_dir: str, *, output: str | None = None):
-    """Run a named query on a dataset folder; show its first rows, or store all of them."""
+    """Run a named query on a dataset folder; show its first rows, or store all below --output."""
     result = named_queries()[query_name](spark, data_dir)
     if output:
-        write_table(result, output)
+        write_table(result, child(output, query_name))
     else:
         result.show(truncate=False)
 
@@ -69,7 +69,7 @@ def check_csv(spark: SparkSession, input_folder: str, output_folder: str):
     lines = numbered_lines(spark, input_folder)
     write_table(csv_checks.header_mapping(lines), child(output_folder, "headers"))
     write_table(csv_checks.infer_column_types(lines), child(output_folder, "column_types"))
-    jobs.quarantine_csv_lines(lines, child(output_folder, "quarantine"))
+    jobs.quarantine_csv_lines(lines, output_folder)
 
 
 def download(

@@ -14,12 +14,11 @@ from curbline.operators.rows import first_per_key, no_rows
 from curbline.schema import API_LOG_SCHEMA
 from curbline.sources.api_client import CONNECTIONS, PAGE_SIZE, TripApi, fetch_pages, page_requests
 from curbline.sources.api_log import PAGE, page_status, unfinished_pulls
-from curbline.storage.files import find, read_table
+from curbline.storage.files import contains, read_table
 from curbline.storage.workspace import checkpoint
 
 MAX_PAGES_AHEAD = 4096
 
-_REQUEST = (*PAGE, "page_limit")
 _NO_END = 2**62
 
 
@@ -58,7 +57,7 @@ def resume_downloads(
 
 def read_log(spark: SparkSession, log_folder: str) -> DataFrame:
     """The log in a folder; empty if nothing has been logged there yet."""
-    if not find(spark, log_folder, "*.parquet"):
+    if not contains(spark, log_folder, "*.parquet"):
         return no_rows(spark, API_LOG_SCHEMA)
     return read_table(spark, log_folder, API_LOG_SCHEMA)
 
@@ -72,12 +71,15 @@ def _download(
     end: int,
     connections: int,
 ) -> DataFrame:
-    pages = checkpoint(page_status(read_log(spark, log_folder).where(scope)))
-    requests = pages.where(F.isnull("records")).select(*_REQUEST)
+    def logged_pages(condition: Column) -> DataFrame:
+        return page_status(read_log(spark, log_folder).where(condition))
+
+    pages, ahead = checkpoint(logged_pages(scope)), 1
     if first_page is not None and pages.isEmpty():
         requests = first_page
-    ahead = 1
-    requests = requests.unionByName(_following_pages(pages, ahead, end))
+    else:
+        failed = pages.where(F.isnull("records")).select(*PAGE, "page_limit")
+        requests = failed.unionByName(_following_pages(pages, ahead, end))
 
     while not requests.isEmpty():
         last_id = read_log(spark, log_folder).agg(F.max("response_id")).first()[0]
@@ -85,18 +87,13 @@ def _download(
         responses = fetch_pages(requests, api_of_pull, first_id, connections)
         responses.write.parquet(log_folder, mode="append")
 
-        wave = read_log(spark, log_folder).where(F.col("response_id") >= first_id)
-        pages = checkpoint(_updated(pages, page_status(wave)))
+        # Planning the next wave takes only the last page of each pull, at its best so far.
+        known = pages.unionByName(logged_pages(F.col("response_id") >= first_id))
+        last_first = F.desc("page_offset"), F.desc_nulls_last("records")
+        pages = checkpoint(first_per_key(known, ["pull_id"], *last_first))
         ahead = min(max(connections, 2 * ahead), MAX_PAGES_AHEAD)
         requests = _following_pages(pages, ahead, end)
-    return pages.where(F.isnull("records")).select(*PAGE, "last_status")
-
-
-def _updated(pages: DataFrame, fetched: DataFrame) -> DataFrame:
-    both = fetched.withColumn("is_old", F.lit(False)).unionByName(
-        pages.withColumn("is_old", F.lit(True))
-    )
-    return first_per_key(both, PAGE, "is_old").drop("is_old")
+    return logged_pages(scope).where(F.isnull("records")).select(*PAGE, "last_status")
 
 
 def _following_pages(pages: DataFrame, ahead: int, end: int) -> DataFrame:

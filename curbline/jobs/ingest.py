@@ -59,8 +59,8 @@ def ingest_api_log(log: DataFrame, output_folder: str) -> Ingested:
 
 
 def quarantine_csv_lines(lines: DataFrame, output_folder: str) -> DataFrame:
-    """Store every faulty line of numbered CSV lines with its place and reason, for repair."""
-    return write_table(csv_checks.faulty_lines(lines), output_folder)
+    """Store the faulty ones of numbered CSV lines in ``quarantine``, with place and reason."""
+    return write_table(csv_checks.faulty_lines(lines), child(output_folder, "quarantine"))
 
 
 def with_outcome(parsed: DataFrame) -> DataFrame:

@@ -6,17 +6,17 @@ from curbline.functions.times import parse_export_time, parse_iso_time
 from curbline.operators.cleaning import parse_timestamps
 from curbline.operators.merge import merge_history_and_feed
 from curbline.operators.star import Star
-from curbline.storage.files import write_table
+from curbline.storage.files import child, write_table
 from curbline.warehouse import incremental
 from curbline.warehouse.audit import verify_warehouse
 
 
 def write_merged_trips(history: DataFrame, feed: DataFrame, output_folder: str) -> DataFrame:
-    """Overwrite a folder with the current version of every trip in the two raw sources."""
+    """Store the current version of every trip in the two raw sources as the table ``trips``."""
     merged = merge_history_and_feed(
         parse_timestamps(history, parse_export_time), parse_timestamps(feed, parse_iso_time)
     )
-    return write_table(merged, output_folder)
+    return write_table(merged, child(output_folder, "trips"))
 
 
 def update_warehouse(feed: DataFrame, folder: str, history: DataFrame | None = None) -> Star:

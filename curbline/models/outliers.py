@@ -63,7 +63,7 @@ def learned_trip_anomalies(
             *ROUTE,
             *MEASURES,
             "worst.odd_measure",
-            "worst.usual_value",
+            F.round("worst.usual_value", 2).alias("usual_value"),
             F.round("worst.deviation", 2).alias("anomaly_score"),
         )
     )

@@ -14,6 +14,7 @@ DEFAULTS = {
     # A study or a stream repeats more generated classes than the 100 that Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -39,5 +39,5 @@ def path(data_dir: str, table: str) -> str:
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan ``table`` by its declared schema."""
-    return read_table(spark, path(data_dir, table), SCHEMAS[table])
+    """Scan the declared columns of ``table``, however its folder is partitioned."""
+    return read_table(spark, path(data_dir, table), SCHEMAS[table]).select(SCHEMAS[table].names)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from curbline.operators.joins import lookup
-from curbline.storage.files import find
+from curbline.storage.files import contains
 from curbline.storage.workspace import checkpoint, staged
 
 LINES_PER_PART = 500_000
@@ -25,7 +25,7 @@ def scan_files(
 
     ``file_path`` is the physical file, and ``block`` the byte at which the task's split begins.
     """
-    in_parts = bool(find(spark, folder, "file_name=*"))
+    in_parts = contains(spark, folder, "file_name=*")
     declared = StructType([*schema, StructField("file_name", StringType())]) if in_parts else schema
     rows = spark.read.load(str(folder), file_format, declared, **options)
     plain_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
@@ -45,7 +45,7 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The first ``line`` of every physical file."""
+    """The first ``line`` of every physical file, from a scan that parses nothing."""
     lines = scan_lines(spark, folder).where(F.col("block") == 0)
     return (
         lines.withColumn("position", F.monotonically_increasing_id())

@@ -3,11 +3,20 @@
 import re
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_SIGNS_OF_A_TABLE = "{_SUCCESS,_temporary,__magic*,part-*}"
+
+# Fixed here because restarts rely on them, whatever the session prefers.
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+}
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -21,11 +30,17 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite ``folder`` with ``rows`` as Parquet and return a scan of what was stored."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
-    return read_table(rows.sparkSession, folder, rows.schema)
+    """Store ``rows`` as Parquet in ``folder`` and return a scan of what was stored.
+
+    An earlier table there is overwritten, finished or not. Anything else is refused.
+    """
+    spark = rows.sparkSession
+    occupied = is_file(spark, folder) or contains(spark, folder, "*")
+    if occupied and not contains(spark, folder, _SIGNS_OF_A_TABLE):
+        raise FileExistsError(f"{folder} exists and is not a table, so it is not overwritten")
+    writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+    writer.parquet(folder, mode="overwrite")
+    return read_table(spark, folder, rows.schema)
 
 
 def read_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -45,8 +60,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern; none if the folder is missing."""
-    file_system, location = _resolve(spark, child(escape_glob(folder), pattern))
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
+
+def contains(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything below ``folder`` matches a glob pattern."""
+    return len(_glob(spark, folder, pattern)) > 0
 
 
 def escape_glob(path: str) -> str:
@@ -76,6 +95,11 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str):
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = _resolve(spark, child(escape_glob(folder), pattern))
+    return file_system.globStatus(location) or ()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

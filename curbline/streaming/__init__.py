@@ -5,6 +5,6 @@ that folder. Started again on the same folder, it goes on where it stopped. A ba
 overwrites its own earlier output, so no record is lost or counted twice, and no result depends on
 how records fall into batches or in which order files arrive.
 
-Corrections can come weeks after a trip, and all of them must count. The streams therefore use no
-watermark, which would silently drop whatever comes later than it.
+Corrections can come weeks after a trip, and all of them must count. By default the streams
+therefore use no watermark, which would silently drop whatever comes later than it.
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.functions.times import HOUR, floor_time
+from curbline.functions.times import HOUR, epoch_seconds, floor_time
 from curbline.operators.cleaning import fill_outside_areas
 from curbline.operators.joins import lookup
 from curbline.operators.rows import computed_once
@@ -18,20 +18,28 @@ _NORM_KEY = (PICKUP_AREA, "weekday", "hour")
 
 
 def start_area_demand(
-    feed: DataFrame, folder: str, interval: str | None = None, max_delay: int = MAX_DELAY_HOURS
+    feed: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    max_delay: int = MAX_DELAY_HOURS,
+    forget_after: str | None = None,
 ) -> LiveTable:
     """Distinct trips per pickup area and clock hour of their start.
 
     Records without a start, or received more than ``max_delay`` hours after it, go to
     ``set_aside`` below the folder with the ``reason``. That verdict rests on the record alone, not
     on what came before it, so it is the same in a replay.
+
+    Where files are known to arrive in the order they were received, ``forget_after`` (say
+    ``"3 days"``) sets a watermark that bounds the state. Files further out of order are ignored.
     """
     deadline = F.timestamp_add("HOUR", F.lit(max_delay), START)
     reason = F.when(F.isnull(START), "undated").when(F.col("received_at") > deadline, "late")
     judged = computed_once(feed, START).withColumn("reason", reason)
     on_time = F.isnull("reason")
     set_aside = start_appends(judged.where(~on_time), child(folder, "set_aside"), interval)
-    counts = start_upserts(_hourly_demand(judged.where(on_time)), _WINDOW, folder, interval)
+    demand = _hourly_demand(judged.where(on_time), forget_after)
+    counts = start_upserts(demand, _WINDOW, folder, interval)
     return LiveTable(counts.queries + set_aside.queries, counts.read)
 
 
@@ -77,12 +85,15 @@ def demand_norm(history: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_demand(records: DataFrame) -> DataFrame:
+def _hourly_demand(records: DataFrame, forget_after: str | None = None) -> DataFrame:
     """A resent trip counts once; one corrected into another hour or area counts in both."""
-    return (
-        fill_outside_areas(records)
-        .select(floor_time(F.col(START), HOUR).alias("window_start"), PICKUP_AREA, "trip_id")
-        .dropDuplicates()
-        .groupBy(*_WINDOW)
-        .agg(F.count("*").alias("total_trips"))
-    )
+    member = [*_WINDOW, "trip_id"]
+    placed = fill_outside_areas(records).withColumn("window_start", floor_time(F.col(START), HOUR))
+    if forget_after is None:
+        members = placed.select(member).dropDuplicates()
+    else:
+        # A watermark needs an instant, so the wall-clock reading is taken as if it were UTC.
+        received = F.timestamp_seconds(epoch_seconds(F.col("received_at"))).alias("received")
+        watermarked = placed.select(*member, received).withWatermark("received", forget_after)
+        members = watermarked.dropDuplicatesWithinWatermark(member)
+    return members.groupBy(*_WINDOW).agg(F.count("*").alias("total_trips"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbline.operators.rows import no_rows
-from curbline.storage.files import child, find, read_table
+from curbline.storage.files import child, contains, read_table
 from curbline.storage.upserts import UpsertTable
 from curbline.storage.workspace import is_local
 
@@ -84,7 +84,7 @@ def start_appends(
     writer = stream.writeStream.format("parquet").option("path", table_folder)
 
     def read() -> DataFrame:
-        if not find(spark, table_folder, "_spark_metadata/[0-9]*"):
+        if not contains(spark, table_folder, "_spark_metadata/[0-9]*"):
             return no_rows(spark, stream.schema)
         return read_table(spark, table_folder, stream.schema)
 

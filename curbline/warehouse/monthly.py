@@ -10,7 +10,7 @@ from curbline.operators.cleaning import TimeParser, parse_timestamps
 from curbline.operators.rows import computed_once
 from curbline.operators.star import FACT_TABLE, Star, trip_fact
 from curbline.schema import MONTH, START
-from curbline.storage.files import child, find, write_table
+from curbline.storage.files import child, contains, write_table
 from curbline.warehouse.store import WarehouseError, extend_dimensions, loading, open_warehouse
 
 
@@ -24,7 +24,7 @@ def reload_month(
     """
     spark, fact_folder = source.sparkSession, child(folder, FACT_TABLE)
     first = datetime.strptime(month, "%Y-%m")
-    if find(spark, fact_folder, "*.parquet"):
+    if contains(spark, fact_folder, "*.parquet"):
         raise WarehouseError(f"the fact in {folder} is not stored by month")
 
     trips = _starting_in_month(source, first, parser)

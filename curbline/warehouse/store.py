@@ -26,7 +26,14 @@ from curbline.operators.star import (
     trip_fact,
 )
 from curbline.schema import FEED_SCHEMA, MONTH, START, TIMES
-from curbline.storage.files import child, find, read_marker, read_table, write_marker, write_table
+from curbline.storage.files import (
+    child,
+    contains,
+    read_marker,
+    read_table,
+    write_marker,
+    write_table,
+)
 
 _LOAD_MARKER = "_LOAD"
 _LOADING = "loading"
@@ -66,7 +73,7 @@ def open_warehouse(spark: SparkSession, folder: str) -> Star:
     """The tables of a completely loaded warehouse."""
     load_id(spark, folder)
     fact_folder = child(folder, FACT_TABLE)
-    partitions = [MONTH] if find(spark, fact_folder, f"{MONTH}=*") else []
+    partitions = [MONTH] if contains(spark, fact_folder, f"{MONTH}=*") else []
     fact = read_table(spark, fact_folder, stored_schema(*FACT_COLUMNS, *partitions))
     return Star(*read_dimensions(spark, folder), fact)
 

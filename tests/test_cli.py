@@ -42,8 +42,8 @@ def test_every_query_has_a_summary():
 def test_a_query_is_shown_or_stored(run, stored, capsys):
     run("query trips_by_hour @")
     assert "trip_hour" in capsys.readouterr().out
-    run("query trip_count @ --output @count")
-    assert rows_of(stored("count")) == [(2,)]
+    run("query trip_count @ --output @out")
+    assert rows_of(stored("out/trip_count")) == [(2,)]
 
 
 def test_a_study_leads_from_exports_to_advice(run, stored, caplog):
@@ -69,7 +69,7 @@ def test_a_monthly_warehouse_is_loaded_and_reloaded(spark, run, tmp_path):
         ("ingest-json @records.json @out", "out/lines", 1),
         ("ingest-api-log @no-log-yet @out", "out/trips", 0),
         ("check-csv @exports @out", "out/quarantine", 1),
-        ("merge @taxi_trips.parquet @trip_feed.parquet @out", "out", 3),
+        ("merge @taxi_trips.parquet @trip_feed.parquet @out", "out/trips", 3),
         ("apply-feed @trip_feed.parquet @out --history @taxi_trips.parquet", "out/company_dim", 1),
         ("backtest demand @taxi_trips.parquet 2024-02-01 @out", "out/predictions", 336),
         ("stream json-ingest @records.json @out", "out/table", 1),

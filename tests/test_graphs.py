@@ -112,7 +112,7 @@ def test_the_rebalancing_plan_cancels_every_surplus_and_cannot_be_improved(spark
     for plan in moves.values():
         extra = np.array([[distance(a, d) - distance(a, b) for _, d in plan] for a, b in plan])
         extra += 1e-5
-        for via in range(len(of_hour)):
+        for via in range(len(plan)):
             extra = np.minimum(extra, extra[:, [via]] + extra[[via], :])
         assert extra.diagonal().min() >= 0
 

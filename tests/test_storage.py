@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from curbline.operators.joins import lookup
 from curbline.storage import workspace
+from curbline.storage.files import write_table
 from curbline.storage.upserts import UpsertTable
 from tests.support import assert_rows, frame, physical_plan, rows_of, settings
 
@@ -56,6 +57,18 @@ def test_an_unfinished_write_is_invisible_and_is_replaced_by_the_next(spark, tmp
     assert rows_of(table.read()) == [(4, 4)]
 
 
+def test_only_tables_are_overwritten(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for taken in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), str(taken))
+    assert notes.read_text() == "keep"
+
+    write_table(spark.range(5), str(tmp_path / "table"))
+    assert write_table(spark.range(2), str(tmp_path / "table")).count() == 2
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     first, second = (workspace.work_folder(spark, "test") for _ in range(2))
     assert first != second

@@ -109,6 +109,19 @@ def test_late_and_undated_records_are_set_aside_once(spark, tmp_path):
     assert_rows(set_aside.select("feed_seq", "reason"), [(2, "late"), (3, "undated")])
 
 
+def test_an_orderly_feed_lets_old_trips_leave_the_state(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    monday, later = datetime(2024, 5, 6, 8), datetime(2024, 5, 20, 8)
+    for feed_seq, (trip_id, start) in enumerate([("a", monday), ("a", monday), ("b", later)]):
+        deliver(inbox, [record(feed_seq, trip_id, start + timedelta(hours=feed_seq), start=start)])
+        live = demand.start_area_demand(stream_feed(spark, inbox), output, forget_after="3 days")
+        counts = live.wait()
+
+    assert_rows(counts, [(monday, 8, 1), (later, 8, 1)])
+    state = {op.operatorName: op.numRowsTotal for op in live.queries[0].lastProgress.stateOperators}
+    assert state["dedupeWithinWatermark"] == 1
+
+
 def test_record_files_are_loaded_once_across_restarts(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import pytest
 
 from curbline.operators import timelines
-from tests.support import assert_rows, trip, typed_trips
+from tests.support import assert_rows, settings, trip, typed_trips
 
 
 class Ride(NamedTuple):
@@ -60,7 +60,7 @@ def test_shifts(cabs, trips, max_break):
 
 
 @pytest.mark.parametrize("block_trips", [1, 4, 85, 1000])
-def test_waits_do_not_depend_on_where_the_trips_are_cut(cabs, trips, block_trips):
+def test_waits_do_not_depend_on_where_the_trips_are_cut(spark, cabs, trips, block_trips):
     waits = defaultdict(list)
     for rides in cabs.values():
         for ride, following in pairwise(rides):
@@ -68,7 +68,8 @@ def test_waits_do_not_depend_on_where_the_trips_are_cut(cabs, trips, block_trips
             if 0 <= minutes <= 240:
                 waits[ride.dropoff, following.pickup].append(minutes)
     expected = [(*areas, len(minutes), mean(minutes)) for areas, minutes in waits.items()]
-    assert_rows(timelines.idle_between_trips(trips, block_trips=block_trips), expected)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(timelines.idle_between_trips(trips, block_trips=block_trips), expected)
 
 
 def test_occupancy_counts_every_second_of_a_cab_once(cabs, trips):
