@@ -10,7 +10,8 @@ _FIELD = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 def split_fields(line: Column) -> Column:
     """The fields of a line as an array of text, without their quoting.
 
-    Double quotes protect commas, and a doubled quote inside them is one quote.
+    Double quotes protect commas, and a doubled quote inside them is one quote. A line that ends on
+    an opening quote keeps it as text, as it does in Spark's CSV reader.
     """
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), F.transform(raw_fields, _unquote)).otherwise(
@@ -20,4 +21,4 @@ def split_fields(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & (field != '"'), inner).otherwise(field)

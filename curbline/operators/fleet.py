@@ -6,8 +6,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.functions.times import month_of
 from curbline.operators.demand import demand_grid
-from curbline.schema import DROPOFF_AREA, END, PICKUP_AREA, START
+from curbline.schema import DROPOFF_AREA, END, MONTH, PICKUP_AREA, START
 
 # Demand, as a multiple of the mean cell, above which to add cabs and below which to withdraw them.
 INCREASE_ABOVE = 1.0
@@ -56,6 +57,21 @@ def fleet_recommendation_by_company(
     return advise(demand_grid(trips, "company"), upper, lower, by=["company"])
 
 
+def company_scorecard(trips: DataFrame) -> DataFrame:
+    """Per company and start month: trips, share of that month's trips, revenue and tip rate."""
+    takings = F.col("fare") + F.col("tips") + F.col("tolls") + F.col("extras")
+    month_trips = F.sum("trip_count").over(Window.partitionBy(MONTH))
+    return (
+        trips.groupBy("company", month_of(F.col(START)).alias(MONTH))
+        .agg(
+            F.count("*").alias("trip_count"),
+            F.sum(takings).alias("revenue"),
+            F.try_divide(F.sum("tips"), F.sum("fare")).alias("tip_rate"),
+        )
+        .withColumn("market_share", F.col("trip_count") / month_trips)
+    )
+
+
 def area_flow_balance(trips: DataFrame) -> DataFrame:
     """Pickups against drop-offs per area and hour, with the surplus built up since midnight."""
     since_midnight = Window.partitionBy("community_area").orderBy("hour_of_day")

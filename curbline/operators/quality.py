@@ -1,11 +1,14 @@
-"""Data quality of the raw trips, before the warehouse leaves any of them out."""
+"""Data quality of the raw trips and the feed, before the warehouse leaves anything out."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.keys import surrogate_key
 from curbline.operators.cleaning import is_complete
 from curbline.operators.rows import union_all
-from curbline.schema import START
+from curbline.schema import COMMON_COLUMNS, START
+
+MAX_DELAY_HOURS = 24
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -55,3 +58,39 @@ def reconcile_by_day(trips: DataFrame) -> DataFrame:
         (F.count("*") - F.count_distinct("trip_id")).alias("repeated_rows"),
         F.zeroifnull(F.sum(F.when(lost, F.col("fare")))).alias("lost_fare"),
     )
+
+
+def is_late(max_delay: int = MAX_DELAY_HOURS) -> Column:
+    """True for feed records that were received more than ``max_delay`` hours after their start."""
+    return F.col("received_at") > F.timestamp_add("HOUR", F.lit(max_delay), START)
+
+
+def feed_delivery_report(feed: DataFrame, max_delay: int = MAX_DELAY_HOURS) -> DataFrame:
+    """What the feed delivered on each day: new trips, corrections, resends, late and undated.
+
+    A trip's first record is new. A later one is a correction if the trip never had those values
+    before, and else a resend. Finding the first of each takes aggregates only, so a trip with very
+    many records is never put in order.
+    """
+    records = feed.withColumn("received_date", F.col("received_at").cast("date"))
+    first = F.min_by("received_date", "feed_seq").alias("received_date")
+    versions = records.groupBy("trip_id", surrogate_key(*COMMON_COLUMNS)).agg(first)
+    trips = records.groupBy("trip_id").agg(first)
+    flags = {"record": F.lit(True), "late": is_late(max_delay), "undated": F.isnull(START)}
+    events = [
+        records.withColumns(flags).select("received_date", *flags),
+        versions.select("received_date", F.lit(True).alias("version")),
+        trips.select("received_date", F.lit(True).alias("trip")),
+    ]
+    return (
+        union_all(events, allow_missing=True)
+        .groupBy("received_date")
+        .agg(
+            F.count_if("record").alias("records"),
+            F.count_if("trip").alias("new_trips"),
+            (F.count_if("version") - F.count_if("trip")).alias("corrections"),
+            (F.count_if("record") - F.count_if("version")).alias("resends"),
+            F.count_if("late").alias("late_records"),
+            F.count_if("undated").alias("undated_records"),
+        )
+    )

@@ -29,9 +29,9 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """All rows of ``frames`` by column name; with ``allow_missing``, absent columns are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allow_missing), frames)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

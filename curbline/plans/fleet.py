@@ -31,6 +31,21 @@ def fleet_recommendation_by_company(spark: SparkSession, data_dir: str) -> DataF
 COMPANY_FLEET_ADVICE_SQL = f"WITH {sql.TRIPS} {sql.fleet_advice('company')}"
 
 
+def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the companies month by month in trips, revenue, tips and market share."""
+    return fleet.company_scorecard(inputs.trips(spark, data_dir))
+
+
+COMPANY_SCORECARD_SQL = f"""
+WITH {sql.TRIPS}
+SELECT company, strftime(trip_start_timestamp, '%Y-%m') AS trip_month, count(*) AS trip_count,
+    sum(fare) + sum(tips) + sum(tolls) + sum(extras) AS revenue,
+    sum(tips) / nullif(sum(fare), 0) AS tip_rate,
+    count(*) / sum(count(*)) OVER (PARTITION BY trip_month) AS market_share
+FROM trips GROUP BY company, trip_month
+"""
+
+
 def area_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare pickups with drop-offs by area and hour, to show where cabs pile up or run out."""
     return fleet.area_flow_balance(inputs.trips(spark, data_dir))

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.functions.times import parse_iso_time
 from curbline.operators import anomalies, profiling, quality
+from curbline.operators.cleaning import parse_timestamps
 from curbline.operators.star import trip_fact
 from curbline.plans import inputs
 from curbline.plans import shared_sql as sql
+from curbline.schema import COMMON_COLUMNS
 from curbline.sources import dataset
 
 
@@ -85,6 +88,29 @@ RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's feed records as new, corrected or resent, and as late or undated."""
+    feed = parse_timestamps(dataset.read(spark, data_dir, dataset.FEED), parse_iso_time)
+    return quality.feed_delivery_report(feed)
+
+
+FEED_DELIVERIES_SQL = f"""
+WITH {sql.FEED},
+deliveries AS (
+    SELECT *, feed_seq = min(feed_seq) OVER (PARTITION BY trip_id) AS new_trip,
+        feed_seq = min(feed_seq) OVER (PARTITION BY {", ".join(COMMON_COLUMNS)}) AS new_values
+    FROM feed
+)
+SELECT received_at::DATE AS received_date, count(*) AS records,
+    count(*) FILTER (new_trip) AS new_trips,
+    count(*) FILTER (new_values AND NOT new_trip) AS corrections,
+    count(*) FILTER (NOT new_values) AS resends,
+    count(*) FILTER (received_at > trip_start_timestamp + INTERVAL 24 HOUR) AS late_records,
+    count(*) FILTER (trip_start_timestamp IS NULL) AS undated_records
+FROM deliveries GROUP BY ALL
+"""
+
+
 def fare_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct payment tuples in five fare bands."""
     return profiling.fare_distribution(inputs.payment_tuples(spark, data_dir))

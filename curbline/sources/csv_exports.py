@@ -20,8 +20,9 @@ FILE_WIDTH = "file_width"
 LINE_WIDTH = "line_width"
 BAD_NUMBER = "bad_number"
 
-# Double quotes protect commas, and a quote inside them is written twice.
-_DIALECT = {"header": "true", "quote": '"', "escape": '"'}
+# Double quotes protect commas, and a quote inside them is written twice. Unless the last option is
+# given too, the parser takes NUL for an escape character and drops it.
+_DIALECT = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Past ``maxColumns`` Spark fails the job in any mode, and a file that has lost its line breaks
 # soon exceeds the default.

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from curbline.functions.times import HOUR, epoch_seconds, floor_time
 from curbline.operators.cleaning import fill_outside_areas
 from curbline.operators.joins import lookup
+from curbline.operators.quality import MAX_DELAY_HOURS, is_late
 from curbline.operators.rows import computed_once
 from curbline.schema import PICKUP_AREA, START
 from curbline.storage.files import child, is_written, read_table, write_table
 from curbline.streaming.sinks import LiveTable, start_appends, start_upserts
 
-MAX_DELAY_HOURS = 24
-
 _WINDOW = ("window_start", PICKUP_AREA)
 _NORM_KEY = (PICKUP_AREA, "weekday", "hour")
 
@@ -33,8 +32,7 @@ def start_area_demand(
     Where files are known to arrive in the order they were received, ``forget_after`` (say
     ``"3 days"``) sets a watermark that bounds the state. Files further out of order are ignored.
     """
-    deadline = F.timestamp_add("HOUR", F.lit(max_delay), START)
-    reason = F.when(F.isnull(START), "undated").when(F.col("received_at") > deadline, "late")
+    reason = F.when(F.isnull(START), "undated").when(is_late(max_delay), "late")
     judged = computed_once(feed, START).withColumn("reason", reason)
     on_time = F.isnull("reason")
     set_aside = start_appends(judged.where(~on_time), child(folder, "set_aside"), interval)

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -35,8 +36,10 @@ def test_every_command_explains_itself(capsys, command):
     assert command.__doc__.split()[0] in capsys.readouterr().out
 
 
-def test_every_query_has_a_summary():
-    assert all(query.__doc__ for query in named_queries().values())
+def test_the_documentation_lists_every_query_with_its_summary():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().splitlines()
+    expected = [f"| `{name}` | {query.__doc__} |" for name, query in named_queries().items()]
+    assert [line for line in listing if line.startswith("| `")] == expected
 
 
 def test_a_query_is_shown_or_stored(run, stored, capsys):

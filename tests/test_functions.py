@@ -116,6 +116,7 @@ def test_splitting_undoes_csv_quoting(spark):
 def test_stray_quotes_are_text_and_open_quotes_run_on(spark):
     lines = ['a "b" c,d', 'a,"b,c']
     assert apply(spark, split_fields, lines) == [next(csv.reader([line])) for line in lines]
+    assert apply(spark, split_fields, ['a,"']) == [["a", '"']]
 
 
 def test_json_must_be_one_whole_value(spark):

@@ -69,12 +69,14 @@ UNORDERED = {
     profiling.trip_summary_stats_seconds: profiling.TIMED_SUMMARY_STATS_SQL,
     profiling.null_profile: profiling.NULL_PROFILE_SQL,
     profiling.raw_null_profile: profiling.RAW_COLUMN_PROFILE_SQL,
+    profiling.feed_delivery_report: profiling.FEED_DELIVERIES_SQL,
     profiling.anomaly_summary: profiling.ANOMALY_SUMMARY_SQL,
     demand.area_peak_hours: demand.AREA_PEAK_HOURS_SQL,
     congestion.route_congestion_by_hour: congestion.HOURLY_ROUTE_PACE_SQL,
     congestion.route_traffic_matrix: congestion.TRAFFIC_MATRIX_SQL,
     congestion.pooling_candidates: congestion.POOLING_SQL,
     fleet.fleet_recommendation_by_company: fleet.COMPANY_FLEET_ADVICE_SQL,
+    fleet.company_scorecard: fleet.COMPANY_SCORECARD_SQL,
     fleet.area_flow_balance: fleet.FLOW_BALANCE_SQL,
     fleet.minimum_fleet_size: fleet.MINIMUM_FLEET_SQL,
     fleet.fleet_utilization_by_hour: fleet.UTILIZATION_SQL,

@@ -10,6 +10,7 @@ import pytest
 
 from curbline import jobs
 from curbline.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from curbline.sources.csv_checks import faulty_lines
 from curbline.sources.csv_exports import read_trips_csv
 from curbline.sources.json_records import read_trips_json
 from curbline.sources.text_files import numbered_lines, restore_csv_files
@@ -26,7 +27,7 @@ def values_of(trips):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_text_survives_a_csv_export_read_in_many_splits(spark, tmp_path, quoting):
     chance = random.Random(2)
-    names = ["".join(chance.choices('a #,"\\\té', k=1 + n % 6)) for n in range(300)]
+    names = ["".join(chance.choices('a #,"\\\t\0é', k=1 + n % 6)) for n in range(300)]
     trips = [trip(name, company=name, dropoff_centroid_location=name) for name in names]
     write_export(tmp_path / "trips.csv", trips, quoting)
     with settings(spark, SMALL_SPLITS):
@@ -76,6 +77,26 @@ def test_csv_ingest_sets_aside_what_does_not_fit_and_can_be_repeated(spark, tmp_
     assert "'loaded': 3, 'set_aside': 3, 'loaded_but_corrupt': 1" in caplog.text
 
 
+def test_the_loader_and_the_checks_agree_on_lines_cut_off_anywhere(spark, tmp_path):
+    values = trip(company='"A", B', dropoff_centroid_location="POINT (1, 2)").values()
+    whole = [csv_line(values), csv_line(values, csv.QUOTE_ALL)]
+    whole.append(csv_line(trip(company="_").values()).replace("_", 'un"quoted ""name"'))
+    lines = [line[:length] for line in whole for length in range(1, len(line) + 1)]
+    (tmp_path / "cut.csv").write_text("\n".join([HEADER, *lines]))
+    fields = {line: next(csv.reader([line])) for line in lines}
+    # CSV gives no meaning to a line that ends on an opening quote. Python drops it; Spark keeps it.
+    for line in lines:
+        if line.endswith(',"'):
+            fields[line][-1] = '"'
+
+    loaded = read_trips_csv(spark, tmp_path).select("company", "dropoff_centroid_location")
+    faulty = faulty_lines(numbered_lines(spark, tmp_path)).select("line")
+
+    fitting = [fields[line] for line in lines if len(fields[line]) == 23]
+    assert_rows(loaded, [(row[16], row[22] or None) for row in fitting])
+    assert_rows(faulty, [(line,) for line in lines if len(fields[line]) != 23])
+
+
 def test_lines_are_numbered_across_splits(spark, tmp_path):
     files = {name: [f"{name} {n}" * (n % 9) for n in range(1, 400)] for name in ("a", "b")}
     for name, lines in files.items():
