@@ -207,7 +207,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("curbline").setLevel(logging.INFO)
     try:
         arguments.pop("command")(build_session(settings=settings), **arguments)
-    except (WarehouseError, DownloadError) as error:
+    except (WarehouseError, DownloadError, FileExistsError) as error:
         raise SystemExit(str(error)) from error
 
 

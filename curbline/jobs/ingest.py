@@ -1,12 +1,11 @@
 """Raw files and logs to typed Parquet.
 
 Each job parses its input once and overwrites its output, so running it again after a stop neither
-loses nor doubles a trip. The two file jobs sort their lines into folders by outcome in that same
-pass: ``lines/outcome=loaded`` holds the trips, and its siblings are the quarantine.
+loses nor doubles a trip. The two file jobs store their trips and their quarantine below ``lines``,
+as described in :mod:`curbline.sources.outcomes`.
 """
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,24 +13,14 @@ from pyspark.sql import functions as F
 from curbline.concurrency import run_concurrently
 from curbline.sources import api_log, csv_checks, csv_exports
 from curbline.sources.json_records import parse_record_lines
+from curbline.sources.outcomes import OUTCOME, Ingested, split_by_outcome, with_outcome
 from curbline.sources.text_files import scan_lines
 from curbline.storage.files import child, write_table
 from curbline.storage.workspace import checkpoint
 
-OUTCOME = "outcome"
-LOADED = "loaded"
-
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Ingested:
-    """Scans of what a job stored: the typed ``trips``, and whatever it had to ``set_aside``."""
-
-    trips: DataFrame
-    set_aside: DataFrame
-
-
 def ingest_csv(spark: SparkSession, input_folder: str, output_folder: str) -> Ingested:
     """Load a folder of CSV exports. ``files`` in the output tells which were accepted."""
     headers = csv_exports.check_headers(spark, input_folder)
@@ -63,17 +52,6 @@ def quarantine_csv_lines(lines: DataFrame, output_folder: str) -> DataFrame:
     return write_table(csv_checks.faulty_lines(lines), child(output_folder, "quarantine"))
 
 
-def with_outcome(parsed: DataFrame) -> DataFrame:
-    """Turn a reader's ``fault`` into the ``outcome`` that names a line's folder."""
-    return parsed.withColumn(OUTCOME, F.coalesce("fault", F.lit(LOADED))).drop("fault")
-
-
-def split_by_outcome(stored: DataFrame) -> Ingested:
-    """The trips and the quarantine in stored lines; each reads only its own folders."""
-    loaded = F.col(OUTCOME) == LOADED
-    return Ingested(stored.where(loaded).drop("line", OUTCOME), stored.where(~loaded))
-
-
 def _store_lines(parsed: DataFrame, output_folder: str) -> Ingested:
     is_trip = F.isnull("fault")
     counters = [F.count_if(is_trip).alias("loaded"), F.count_if(~is_trip).alias("set_aside")]

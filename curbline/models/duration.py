@@ -6,6 +6,7 @@ or weekend. On that scale the effects multiply, and the prediction aims at the m
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.times import Moment, wall_clock
+from curbline.models.errors import error_report
 from curbline.operators.cleaning import distinct_trips, fill_outside_areas
 from curbline.operators.congestion import is_metered, pace
 from curbline.schema import ROUTE, START
@@ -21,8 +23,8 @@ from curbline.storage.workspace import checkpoint, staged
 
 # Where the line may bend, in miles. Distances beyond either end are treated like that end.
 DISTANCE_KNOTS = (0.125, 0.5, 2, 8, 128)
-# Training leaves out trips whose pace is this many times above or below the median: faulty meters.
-PLAUSIBLE_PACE_FACTOR = 10
+# A pace more than this many doublings from the most common one is taken for a faulty meter.
+PLAUSIBLE_DOUBLINGS = 3
 # The ridge penalty, as the number of trips at which an area or hour gets half its own effect.
 PRIOR_TRIPS = 3
 # Seconds per mile to assume when there is no trip to learn from.
@@ -32,76 +34,90 @@ _CATEGORIES = (*ROUTE, "traffic_hour")
 _SEGMENTS = {f"beyond_knot_{i}": math.log(knot) for i, knot in enumerate(DISTANCE_KNOTS[:-1])}
 
 
-def predict_durations(trips: DataFrame, cutoff: Moment) -> DataFrame:
-    """Learn from the metered trips before ``cutoff`` and predict all later ones.
+@dataclass(frozen=True)
+class DurationModel:
+    """The fitted ``regression``, if there were trips to fit, and their ``median_pace``."""
 
-    ``baseline_seconds`` is the trip's miles at the median pace of the training trips.
-    """
-    usable = fill_outside_areas(trips.where(F.isnotnull(START) & is_metered()))
-    metered = staged(distinct_trips(usable, START, *ROUTE, "trip_seconds", "trip_miles"))
-    is_training = F.col(START) < wall_clock(cutoff)
-    training, later = metered.where(is_training), _with_inputs(metered.where(~is_training))
+    regression: PipelineModel | None
+    median_pace: float
+
+    def predict(self, trips: DataFrame) -> DataFrame:
+        """Add ``predicted_seconds``, and as ``baseline_seconds`` the miles at the median pace.
 
-    training_trips, median_pace = training.agg(
-        F.count("*"), F.coalesce(F.percentile_approx(pace(), 0.5), F.lit(DEFAULT_PACE))
+        The trips need a typed start, miles, and both area columns.
+        """
+        inputs = _with_inputs(trips)
+        if self.regression:
+            scored = self.regression.transform(_with_segments(inputs))
+        else:
+            scored = inputs.withColumn("prediction", inputs.log_miles + math.log(self.median_pace))
+        return scored.select(
+            *trips.columns,
+            F.exp("prediction").alias("predicted_seconds"),
+            (F.col("trip_miles") * self.median_pace).alias("baseline_seconds"),
+        )
+
+
+def train_duration_model(trips: DataFrame) -> DurationModel:
+    """Fit the model to dated trips with positive readings, which are scanned twice."""
+    pace_level = F.floor(F.log2("trip_seconds") - F.log2("trip_miles"))
+    trip_count, median_pace, usual_level = trips.agg(
+        F.count("*"), F.percentile_approx(pace(), 0.5), F.mode(pace_level, deterministic=True)
     ).first()
-    if training_trips:
-        later = _fit(training, training_trips, median_pace).transform(_with_segments(later))
-    else:
-        later = later.withColumn("prediction", F.col("log_miles") + math.log(median_pace))
-    return later.select(
-        "trip_id",
-        "trip_seconds",
-        F.exp("prediction").alias("predicted_seconds"),
-        (F.col("trip_miles") * median_pace).alias("baseline_seconds"),
+    if not trip_count:
+        return DurationModel(None, DEFAULT_PACE)
+
+    # Trips of one route, hour and similar length become one weighted example, so the passes of the
+    # fit run over a table whose size is set by the city, not by the number of trips.
+    examples = checkpoint(
+        _with_inputs(trips.where(F.abs(pace_level - usual_level) <= PLAUSIBLE_DOUBLINGS))
+        .groupBy(*_CATEGORIES, F.floor(F.col("log_miles") / math.log(2)).alias("distance_level"))
+        .agg(
+            F.avg("log_miles").alias("log_miles"),
+            F.avg(F.log("trip_seconds")).alias("label"),
+            F.count("*").alias("trips"),
+        )
     )
+    regression = _regression(penalty=PRIOR_TRIPS / trip_count).fit(_with_segments(examples))
+    return DurationModel(regression, median_pace)
+
+
+def predict_durations(trips: DataFrame, cutoff: Moment) -> DataFrame:
+    """Learn from the metered trips before ``cutoff`` and predict all later ones, each once."""
+    usable = trips.where(F.isnotnull(START) & is_metered())
+    metered = staged(distinct_trips(usable, START, *ROUTE, "trip_seconds", "trip_miles"))
+    is_training = F.col(START) < wall_clock(cutoff)
+    model = train_duration_model(metered.where(is_training))
+    return model.predict(metered.where(~is_training)).drop(START, *ROUTE, "trip_miles")
 
 
 def duration_errors(predictions: DataFrame) -> DataFrame:
-    """The median absolute error of the model and of its baseline, and the first over the second."""
-    model, baseline = (
+    """The median absolute error, in seconds, of the model and of its baseline."""
+    errors = (
         F.percentile_approx(F.abs(F.col(name) - F.col("trip_seconds")), 0.5)
         for name in ("predicted_seconds", "baseline_seconds")
     )
-    return predictions.agg(
-        F.count("*").alias("predictions"),
-        model.alias("model_error"),
-        baseline.alias("baseline_error"),
-        F.try_divide(model, baseline).alias("error_ratio"),
-    )
+    return error_report(predictions, *errors)
 
 
-def _fit(training: DataFrame, training_trips: int, median_pace: float) -> PipelineModel:
+def _regression(penalty: float) -> Pipeline:
     indexes = [f"{name}_index" for name in _CATEGORIES]
     indicators = [f"{name}_indicators" for name in _CATEGORIES]
-    penalty = PRIOR_TRIPS / training_trips
-    stages = [
-        StringIndexer(inputCols=list(_CATEGORIES), outputCols=indexes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=indicators),
-        VectorAssembler(inputCols=[*_SEGMENTS, *indicators], outputCol="features"),
-        LinearRegression(weightCol="trips", regParam=penalty, standardization=False),
-    ]
-    plausible = pace().between(
-        median_pace / PLAUSIBLE_PACE_FACTOR, median_pace * PLAUSIBLE_PACE_FACTOR
-    )
-    # Trips of one route, hour and similar length become one weighted example, so the passes of the
-    # fit run over a table whose size is set by the city, not by the number of trips.
-    examples = (
-        _with_inputs(training.where(plausible))
-        .groupBy(*_CATEGORIES, F.floor(F.col("log_miles") / math.log(2)).alias("doublings"))
-        .agg(
-            F.avg("log_miles").alias("log_miles"),
-            F.avg(F.log("trip_seconds")).alias("label"),
-            F.count("*").alias("trips"),
-        )
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=list(_CATEGORIES), outputCols=indexes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexes, outputCols=indicators),
+            VectorAssembler(inputCols=[*_SEGMENTS, *indicators], outputCol="features"),
+            LinearRegression(weightCol="trips", regParam=penalty, standardization=False),
+        ]
     )
-    return Pipeline(stages=stages).fit(_with_segments(checkpoint(examples)))
 
 
 def _with_inputs(trips: DataFrame) -> DataFrame:
     miles = F.greatest(F.least("trip_miles", F.lit(DISTANCE_KNOTS[-1])), F.lit(DISTANCE_KNOTS[0]))
     traffic_hour = F.hour(START) + F.when(F.weekday(START) >= 5, 24).otherwise(0)
-    return trips.withColumns({"log_miles": F.log(miles), "traffic_hour": traffic_hour})
+    inputs = {"log_miles": F.log(miles), "traffic_hour": traffic_hour}
+    return fill_outside_areas(trips).withColumns(inputs)
 
 
 def _with_segments(inputs: DataFrame) -> DataFrame:

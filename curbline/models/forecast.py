@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.times import HOUR, floor_time, wall_clock
+from curbline.models.errors import error_report
 from curbline.operators.cleaning import distinct_trips, fill_outside_areas
 from curbline.schema import PICKUP_AREA, START
 from curbline.storage.workspace import checkpoint
@@ -32,7 +33,10 @@ WEEKLY_PRIOR_TRIPS = 100
 
 @dataclass(frozen=True)
 class _CityRhythm:
-    """The city's demand by weekday (from Monday) and hour, per weighted training trip."""
+    """The city's trips by weekday (from Monday) and hour, in the ``past`` and in a ``coming`` week.
+
+    Both are per weighted training trip, so that an area's own total scales them to that area.
+    """
 
     past: np.ndarray
     coming: np.ndarray
@@ -72,44 +76,42 @@ def forecast_demand(trips: DataFrame, cutoff: str | date, hours: int = 2 * WEEK_
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
-    """The mean squared error of a forecast and of its baseline, and the first over the second."""
-    model, baseline = (
+    """The mean squared error of a forecast and of its baseline."""
+    errors = (
         F.avg(F.pow(F.col(name) - F.col("actual_trips"), 2))
         for name in ("predicted_trips", "baseline_trips")
     )
-    return forecast.agg(
-        F.count("*").alias("predictions"),
-        model.alias("model_error"),
-        baseline.alias("baseline_error"),
-        F.try_divide(model, baseline).alias("error_ratio"),
-    )
+    return error_report(forecast, *errors)
 
 
 def _learn_city(training: DataFrame) -> _CityRhythm:
-    """The city's rhythm, from one summary row per weekday."""
+    """The city's rhythm, from a summary with one row per weekday."""
+    rhythm, level = _recency(RHYTHM_HALF_LIFE), _recency(LEVEL_HALF_LIFE)
     hour, trips = F.hour("hour_start"), F.col("trips")
-    rhythm_weight, level_weight = _recency(RHYTHM_HALF_LIFE), _recency(LEVEL_HALF_LIFE)
-    dates = training.groupBy(F.weekday("hour_start").alias("weekday"), "age").agg(
-        F.sum(trips).alias("trips"),
-        F.array(*(F.sum(F.when(hour == h, trips).otherwise(0)) for h in range(24))).alias("hourly"),
+    at_hour = {f"at_{number}": F.when(hour == number, trips) for number in range(24)}
+    weekdays = (
+        training.groupBy(F.weekday("hour_start").alias("weekday"), "age")
+        .agg(F.sum(trips).alias("trips"), *(F.sum(at_hour[name]).alias(name) for name in at_hour))
+        .groupBy("weekday")
+        .agg(
+            F.count("*").alias("days"),
+            F.sum(rhythm).alias("rhythm_days"),
+            F.sum(level).alias("level_days"),
+            F.sum(level * trips).alias("level_trips"),
+            *(F.sum(rhythm * F.col(name)).alias(name) for name in at_hour),
+        )
     )
-    weekdays = dates.groupBy("weekday").agg(
-        F.count("*"),
-        F.sum(rhythm_weight),
-        F.sum(level_weight),
-        F.sum(level_weight * trips),
-        *(F.sum(rhythm_weight * F.col("hourly")[h]) for h in range(24)),
+    week = weekdays.toPandas().set_index("weekday").astype(float).reindex(range(7)).fillna(0)
+    seen, days = week[list(at_hour)].to_numpy(), week[["rhythm_days"]].to_numpy()
+
+    # A weekday that was never recorded gets the mean day of the others.
+    rates = np.where(days > 0, _ratio(seen, days), _ratio(seen.sum(axis=0), days.sum()))
+    recent_level = _ratio(week["level_trips"].sum(), week["level_days"] @ rates.sum(axis=1))
+    return _CityRhythm(
+        past=_ratio(seen, seen.sum()),
+        coming=_ratio(recent_level * rates, seen.sum()),
+        recorded_days=int(week["days"].sum()),
     )
-    sums = np.zeros((7, len(weekdays.columns) - 1))
-    for weekday, *values in weekdays.collect():
-        sums[weekday] = values
-    (days, rhythm_days, level_days, level_trips), by_hour = sums[:, :4].T, sums[:, 4:]
-
-    mean_day = _ratio(by_hour.sum(axis=0), rhythm_days.sum())
-    rates = np.where(rhythm_days[:, None] > 0, _ratio(by_hour, rhythm_days[:, None]), mean_day)
-    level = _ratio(level_trips.sum(), level_days @ rates.sum(axis=1))
-    total = by_hour.sum()
-    return _CityRhythm(_ratio(by_hour, total), _ratio(level * rates, total), int(days.sum()))
 
 
 def _learn_areas(training: DataFrame) -> DataFrame:

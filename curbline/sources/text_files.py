@@ -97,7 +97,9 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES
         .withColumn("line_no", F.lit(1))
     )
     (
-        headers.unionByName(parted.where(line_no > 1).select(headers.columns))
+        parted.where(line_no > 1)
+        .select(headers.columns)
+        .union(headers)
         .repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", "line_no")
         .drop("line_no")

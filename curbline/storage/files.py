@@ -35,14 +35,19 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     An earlier table there is overwritten, finished or not. Anything else is refused.
     """
     spark = rows.sparkSession
-    occupied = is_file(spark, folder) or contains(spark, folder, "*")
-    if occupied and not contains(spark, folder, _SIGNS_OF_A_TABLE):
-        raise FileExistsError(f"{folder} exists and is not a table, so it is not overwritten")
+    ensure_overwritable(spark, folder)
     writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
     writer.parquet(folder, mode="overwrite")
     return read_table(spark, folder, rows.schema)
 
 
+def ensure_overwritable(spark: SparkSession, folder: str) -> None:
+    """Raise ``FileExistsError`` unless ``folder`` is missing, empty or a table written by Spark."""
+    occupied = is_file(spark, folder) or contains(spark, folder, "*")
+    if occupied and not contains(spark, folder, _SIGNS_OF_A_TABLE):
+        raise FileExistsError(f"{folder} is not a plain table, so it is not overwritten")
+
+
 def read_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Scan a Parquet folder by a declared schema, which also works when it holds no rows."""
     return spark.read.schema(schema).parquet(folder)
@@ -54,6 +59,7 @@ def is_written(spark: SparkSession, folder: str) -> bool:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is not a folder."""
     file_system, location = _resolve(spark, path)
     return file_system.isFile(location)
 

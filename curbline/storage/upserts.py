@@ -3,7 +3,7 @@
 Rewriting a large table for every small batch would cost as much as the table. Each batch is
 written to a folder of its own instead, named ``<first version>-<last version>``, and a reader takes
 each key from the newest folder that has it. A folder counts once Spark has marked it complete, so
-a write that stops halfway is never seen, and writing a version again replaces it.
+a write that stops halfway is never seen, and writing the last version again replaces it.
 """
 
 import math
@@ -111,6 +111,9 @@ class UpsertTable:
         return [_Span(*map(int, marker.split("/")[-2].split("-"))) for marker in markers]
 
     def _write(self, rows: DataFrame, span: _Span) -> DataFrame:
+        # A stream that has lost its checkpoint would start again beneath its own later versions.
+        if span.last < self.next_version() - 1:
+            raise ValueError(f"{self.folder} is already past version {span.last}")
         return write_table(rows.select(self.schema.names), self._path(span))
 
     def _path(self, span: _Span) -> str:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from curbline.functions.times import parse_iso_time
-from curbline.jobs.ingest import OUTCOME, split_by_outcome, with_outcome
 from curbline.operators.cleaning import parse_timestamps
 from curbline.sources.json_records import parse_record_lines
+from curbline.sources.outcomes import OUTCOME, split_by_outcome, with_outcome
 from curbline.streaming.sinks import LiveTable, start_appends
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbline.operators.cleaning import is_complete
 from curbline.operators.merge import latest_records
 from curbline.operators.star import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, Star, trip_fact
-from curbline.storage.files import child
+from curbline.storage.files import child, is_written
 from curbline.storage.upserts import UpsertTable
 from curbline.warehouse.store import (
     WarehouseError,
@@ -29,6 +29,8 @@ def store_history(history: DataFrame, folder: str) -> None:
     fact = _fact_table(history.sparkSession, folder)
     if fact.next_version() > 0:
         return
+    if is_written(fact.spark, fact.folder):
+        raise WarehouseError(f"{folder} holds a warehouse without trip ids; choose another folder")
     dimensions = write_dimensions(history, folder)
     trips = trip_fact(history, *dimensions, carry=("trip_id",)).distinct()
     fact.upsert(trips.withColumn("feed_seq", F.lit(None).cast("long")), 0)

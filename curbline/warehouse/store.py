@@ -29,6 +29,7 @@ from curbline.schema import FEED_SCHEMA, MONTH, START, TIMES
 from curbline.storage.files import (
     child,
     contains,
+    ensure_overwritable,
     read_marker,
     read_table,
     write_marker,
@@ -59,13 +60,14 @@ def write_warehouse(
     ``trips`` is scanned once per table, each time for that table's columns only, so it should
     come from Parquet. With ``by_month`` the fact gets one folder per month of the start time.
     """
-    spark = trips.sparkSession
+    spark, fact_folder = trips.sparkSession, child(folder, FACT_TABLE)
+    ensure_overwritable(spark, fact_folder)
     with loading(spark, folder):
         dimensions = write_dimensions(trips, folder)
         fact = trip_fact(trips, *dimensions, keep_incomplete=keep_incomplete)
         if by_month:
             fact = fact.withColumn(MONTH, month_of(F.col(START)))
-        fact = write_table(fact, child(folder, FACT_TABLE), [MONTH] if by_month else [])
+        fact = write_table(fact, fact_folder, [MONTH] if by_month else [])
     return Star(*dimensions, fact)
 
 

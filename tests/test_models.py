@@ -96,7 +96,8 @@ def test_durations_beat_the_median_pace_without_seeing_later_readings(spark, sam
     assert ratio <= 0.5
     assert backtest.errors.first().error_ratio == pytest.approx(ratio, rel=0.01)
 
-    hidden = history.withColumn("trip_seconds", F.expr(f"if({IS_TRAINING}, trip_seconds, 1)"))
+    only_the_sign = F.expr(f"if({IS_TRAINING}, trip_seconds, int(sign(trip_seconds)))")
+    hidden = history.withColumn("trip_seconds", only_the_sign)
     blind = duration.predict_durations(hidden, CUTOFF)
     columns = ["trip_id", "predicted_seconds"]
     assert dict(rows_of(blind[columns])) == pytest.approx(dict(table[columns].to_numpy()))

@@ -55,6 +55,8 @@ def test_an_unfinished_write_is_invisible_and_is_replaced_by_the_next(spark, tmp
     assert_rows(table.read(), [(1, 1), (3, 3)])
     table.replace(pairs(spark, {4: 4}), table.next_version())
     assert rows_of(table.read()) == [(4, 4)]
+    with pytest.raises(ValueError, match="already past version 0"):
+        table.upsert(pairs(spark, {5: 5}), 0)
 
 
 def test_only_tables_are_overwritten(spark, tmp_path):

@@ -169,6 +169,19 @@ def test_the_feed_needs_a_stored_history(spark, tmp_path):
         jobs.update_warehouse(frame(spark, [record(1)], FEED_SCHEMA), tmp_path)
 
 
+def test_the_two_kinds_of_warehouse_do_not_overwrite_each_other(spark, tmp_path):
+    history, feed = frame(spark, [trip()], TRIP_SCHEMA), frame(spark, [], FEED_SCHEMA)
+    write_warehouse(typed_trips(spark, [trip()]), tmp_path / "plain")
+    jobs.update_warehouse(feed, tmp_path / "following", history)
+    stored = files_in(tmp_path)
+
+    with pytest.raises(WarehouseError, match="without trip ids"):
+        jobs.update_warehouse(feed, tmp_path / "plain", history)
+    with pytest.raises(FileExistsError):
+        write_warehouse(typed_trips(spark, [trip()]), tmp_path / "following")
+    assert files_in(tmp_path) == stored
+
+
 def test_published_results_equal_those_of_the_single_queries(spark, tmp_path, awkward_data):
     trips = inputs.history(spark, awkward_data)
     results = jobs.publish_analyses(spark, tmp_path / "warehouse", tmp_path / "results", trips)
