@@ -111,11 +111,17 @@ def reload_month(spark: SparkSession, history: str, warehouse_folder: str, month
 
 
 def apply_feed(
-    spark: SparkSession, feed: str, warehouse_folder: str, *, history: str | None = None
+    spark: SparkSession,
+    feed: str,
+    warehouse_folder: str,
+    *,
+    history: str | None = None,
+    compact: bool = False,
 ):
     """Apply feed records to a warehouse that follows the feed; the first run needs --history."""
     raw_trips = _raw_trips(spark, history) if history else None
-    jobs.update_warehouse(read_table(spark, feed, FEED_SCHEMA), warehouse_folder, raw_trips)
+    records = read_table(spark, feed, FEED_SCHEMA)
+    jobs.update_warehouse(records, warehouse_folder, raw_trips, compact)
 
 
 def merge(spark: SparkSession, history: str, feed: str, output_folder: str):

@@ -34,20 +34,22 @@ def wall_clock(moment: Moment) -> Column:
 def parse_export_time(text: Column) -> Column:
     """Read zero-padded 12-hour text such as ``03/10/2024 02:30:00 AM``.
 
-    This runs on every row of the history, so it slices bytes into ISO order instead of using a
-    pattern, which takes less than half the time. Looking up the frame checks the layout, and the
-    cast checks the digits and the calendar.
+    This runs on every row of the history, so it slices bytes into ISO order rather than match a
+    pattern, which is slower. Looking up the frame checks the layout, and the cast checks the digits
+    and the calendar.
     """
+    raw = text.cast("binary")
 
     def part(position: int, length: int) -> Column:
-        return F.substring(text.cast("binary"), position, length).cast("string")
+        return F.substring(raw, position, length)
 
     frame = F.concat(part(3, 1), part(6, 1), part(11, 4), part(17, 1), part(20, 4))
-    hour = F.try_element_at(F.str_to_map(F.lit(_HOUR_OF_FRAME), F.lit(","), F.lit("=")), frame)
-    year, dash = F.nullif(part(7, 4), F.lit("0000")), F.lit("-")
+    hours = F.str_to_map(F.lit(_HOUR_OF_FRAME), F.lit(","), F.lit("=")).cast("map<string,binary>")
+    hour = F.try_element_at(hours, frame.cast("string"))
+    year, dash = F.nullif(part(7, 4), F.lit(b"0000")), F.lit(b"-")
     # The closing fraction keeps the cast from taking a damaged second for padding or a zone.
-    iso = F.concat(year, dash, part(1, 2), dash, part(4, 2), hour, part(14, 6), F.lit(".0"))
-    return iso.try_cast("timestamp_ntz")
+    iso = F.concat(year, dash, part(1, 2), dash, part(4, 2), hour, part(14, 6), F.lit(b".0"))
+    return iso.cast("string").try_cast("timestamp_ntz")
 
 
 def parse_iso_time(text: Column) -> Column:

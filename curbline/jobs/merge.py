@@ -19,11 +19,15 @@ def write_merged_trips(history: DataFrame, feed: DataFrame, output_folder: str)
     return write_table(merged, child(output_folder, "trips"))
 
 
-def update_warehouse(feed: DataFrame, folder: str, history: DataFrame | None = None) -> Star:
+def update_warehouse(
+    feed: DataFrame, folder: str, history: DataFrame | None = None, compact: bool = False
+) -> Star:
     """Apply raw feed records to a warehouse and verify it; the first run needs the raw history."""
     if history is not None:
         incremental.store_history(parse_timestamps(history, parse_export_time), folder)
     incremental.apply_feed(parse_timestamps(feed, parse_iso_time), folder)
+    if compact:
+        incremental.compact(feed.sparkSession, folder)
     star = incremental.open_current(feed.sparkSession, folder)
     verify_warehouse(star)
     return star

@@ -18,6 +18,7 @@ from curbline.functions.times import Moment, wall_clock
 from curbline.models.errors import error_report
 from curbline.operators.cleaning import distinct_trips, fill_outside_areas
 from curbline.operators.congestion import is_metered, pace
+from curbline.operators.rows import for_sketching
 from curbline.schema import ROUTE, START
 from curbline.storage.workspace import checkpoint, staged
 
@@ -61,9 +62,10 @@ class DurationModel:
 def train_duration_model(trips: DataFrame) -> DurationModel:
     """Fit the model to dated trips with positive readings, which are scanned twice."""
     pace_level = F.floor(F.log2("trip_seconds") - F.log2("trip_miles"))
-    trip_count, median_pace, usual_level = trips.agg(
+    overview = for_sketching(trips).agg(
         F.count("*"), F.percentile_approx(pace(), 0.5), F.mode(pace_level, deterministic=True)
-    ).first()
+    )
+    trip_count, median_pace, usual_level = overview.first()
     if not trip_count:
         return DurationModel(None, DEFAULT_PACE)
 
@@ -97,7 +99,7 @@ def duration_errors(predictions: DataFrame) -> DataFrame:
         F.percentile_approx(F.abs(F.col(name) - F.col("trip_seconds")), 0.5)
         for name in ("predicted_seconds", "baseline_seconds")
     )
-    return error_report(predictions, *errors)
+    return error_report(for_sketching(predictions), *errors)
 
 
 def _regression(penalty: float) -> Pipeline:

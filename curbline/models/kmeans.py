@@ -89,7 +89,8 @@ def _starting_centres(
     """The best of a few k-means++ runs on a priority sample, which favours heavy points."""
     chance = (F.pmod(F.xxhash64(*columns), F.lit(2**52)) + 1) / 2**52
     ranked = points.select((F.col(weight) / chance).alias("priority"), weight, *columns)
-    sample = np.array(ranked.orderBy(F.desc("priority"), *columns).take(sample_size + 1), float)
+    drawn = ranked.orderBy(F.desc("priority"), *columns).limit(sample_size + 1)
+    sample = drawn.toArrow().to_pandas().to_numpy(float)
     if len(sample) == 0:
         return np.empty((0, len(columns)))
     threshold = sample[sample_size, 0] if len(sample) > sample_size else 0.0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from curbline.operators.anomalies import anomaly_kind
 from curbline.operators.cleaning import distinct_trips, fill_outside_areas
 from curbline.operators.joins import lookup
+from curbline.operators.rows import for_sketching
 from curbline.schema import ROUTE, START
 from curbline.storage.workspace import checkpoint, staged
 
@@ -79,9 +80,8 @@ def _learn_norms(readings: DataFrame, min_readings: int) -> DataFrame:
         found = F.percentile_approx(value, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
         return F.when(is_city | (F.count(value) >= min_readings), found).alias(measure)
 
-    levels = checkpoint(
-        readings.groupingSets([_CELL, ROUTE, ()], *_CELL).agg(*map(quartiles, MEASURES))
-    )
+    grouped = for_sketching(readings).groupingSets([_CELL, ROUTE, ()], *_CELL)
+    levels = checkpoint(grouped.agg(*map(quartiles, MEASURES)))
     city = levels.where(F.isnull(ROUTE[0])).first()
     norms = {}
     for measure in MEASURES:

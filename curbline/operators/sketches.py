@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbline.operators.cleaning import all_present
 from curbline.operators.congestion import changes_area, is_metered, pace
+from curbline.operators.rows import for_sketching
 from curbline.schema import PICKUP_AREA, ROUTE, START, TRACTS
 
 
@@ -20,7 +21,7 @@ def approx_active_taxis(trips: DataFrame, log_entries: int = 14) -> DataFrame:
     # Sketches ignore empty text, which here is an id like any other; its hash is not ignored.
     cabs = F.theta_sketch_agg(F.xxhash64("taxi_id"), log_entries)
     cells = (
-        trips.where(all_present("taxi_id", START))
+        for_sketching(trips.where(all_present("taxi_id", START)))
         .groupBy(F.col(START).cast("date").alias("trip_date"), PICKUP_AREA)
         .agg(cabs.alias("cabs"))
     )
@@ -51,7 +52,8 @@ def approx_trip_quantiles(
         for measure in measures
     ]
     return (
-        trips.groupBy(PICKUP_AREA)
+        for_sketching(trips)
+        .groupBy(PICKUP_AREA)
         .agg(F.array(*summaries).alias("summaries"))
         .select(PICKUP_AREA, F.inline("summaries"))
         .where(F.col("value_count") > 0)
@@ -64,7 +66,7 @@ def approx_route_pace_quantiles(trips: DataFrame, accuracy: int = 1000) -> DataF
     """Median and 90th-percentile pace per route, within ``1 / accuracy`` of the true rank."""
     paces = F.percentile_approx(pace(), [0.5, 0.9], accuracy)
     return (
-        trips.where(changes_area() & is_metered())
+        for_sketching(trips.where(changes_area() & is_metered()))
         .groupBy(*ROUTE)
         .agg(
             F.count("*").alias("total_trips"),

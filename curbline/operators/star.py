@@ -7,7 +7,7 @@ members of a dimension hash alike, one of them gets a second id, and only that e
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.keys import surrogate_key
@@ -72,15 +72,14 @@ def dimension_members(
 ) -> DataFrame:
     """The members of ``dimension`` in ``trips`` that ``known`` lacks, each with an unused id."""
     key, id_column = dimension.natural_key, dimension.id_column
-    members = trips.select(*key).distinct().withColumn(id_column, surrogate_key(*key))
-    claims = members.withColumn("is_new", F.lit(True))
+    values = trips.select(*key, F.lit(True).alias("is_new"))
     if known is not None:
-        known_values = known.select(F.struct(*key).alias("known_values"))
-        claims = claims.join(known_values, F.struct(*key) == F.col("known_values"), "left_anti")
-        claims = claims.unionByName(known.withColumn("is_new", F.lit(False)))
-    claim_no = F.row_number().over(Window.partitionBy(id_column).orderBy("is_new", *key))
-    unused_id = F.when(claim_no == 1, F.col(id_column)).otherwise(surrogate_key(*key, salt=1))
-    return claims.withColumn(id_column, unused_id).where("is_new").drop("is_new")
+        values = values.union(known.select(*key, F.lit(False)))
+    members = values.groupBy(*key).agg(F.every("is_new").alias("is_new"))
+    first_id, second_id = _possible_ids(dimension)
+    claim_no = F.row_number().over(Window.partitionBy(first_id).orderBy("is_new", *key))
+    unused_id = F.when(claim_no == 1, first_id).otherwise(second_id)
+    return members.withColumn(id_column, unused_id).where("is_new").drop("is_new")
 
 
 def trip_fact(
@@ -119,9 +118,13 @@ def trip_details(star: Star) -> DataFrame:
     return resolve_ids(star).select(*DETAIL_COLUMNS)
 
 
+def _possible_ids(dimension: Dimension) -> tuple[Column, Column]:
+    """A member's id, and the one that it gets instead if another member has claimed that."""
+    return surrogate_key(*dimension.natural_key), surrogate_key(*dimension.natural_key, salt=1)
+
+
 def _with_id(trips: DataFrame, dimension: Dimension, members: DataFrame | None) -> DataFrame:
-    key, id_column = dimension.natural_key, dimension.id_column
-    first_id, second_id = surrogate_key(*key), surrogate_key(*key, salt=1)
+    id_column, (first_id, second_id) = dimension.id_column, _possible_ids(dimension)
     displaced = None if members is None else members.where(F.col(id_column) != first_id)
     if displaced is None or displaced.isEmpty():
         return trips.withColumn(id_column, first_id)

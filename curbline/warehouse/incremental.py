@@ -58,6 +58,15 @@ def apply_feed(feed: DataFrame, folder: str) -> None:
     fact.upsert(news, fact.next_version())
 
 
+def compact(spark: SparkSession, folder: str) -> None:
+    """Fold all loads into one copy of the fact, which then reads without a join.
+
+    Worth its cost after a load whose trip ids are too many to broadcast.
+    """
+    fact = _founded_fact_table(spark, folder)
+    fact.replace(fact.read(), fact.next_version())
+
+
 def open_current(spark: SparkSession, folder: str) -> Star:
     """The warehouse after all completed loads."""
     trips = _founded_fact_table(spark, folder).read().where(F.isnotnull("company_id"))

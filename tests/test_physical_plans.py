@@ -5,7 +5,16 @@ import re
 import pytest
 
 from curbline.operators.star import trip_fact
-from curbline.plans import cleaning, congestion, demand, fleet, ingestion, inputs, profiling
+from curbline.plans import (
+    cleaning,
+    congestion,
+    demand,
+    estimates,
+    fleet,
+    ingestion,
+    inputs,
+    profiling,
+)
 from curbline.plans.warehouse import trip_details
 from tests.support import physical_plan, settings
 
@@ -64,12 +73,19 @@ def test_filters_reach_the_parquet_reader(spark, sample_data, query, filters):
     assert filters in physical_plan(query(spark, sample_data)).split("PushedFilters")[1]
 
 
-def test_only_the_needed_columns_are_read(spark, sample_data):
-    scanned = physical_plan(demand.top_pickup_areas(spark, sample_data)).split("ReadSchema")[1]
+@pytest.mark.parametrize(
+    ("query", "measures"),
+    [
+        (demand.top_pickup_areas, set()),
+        (estimates.approx_trip_quantiles, {"trip_miles", "trip_seconds"}),
+    ],
+)
+def test_only_the_needed_columns_are_read(spark, sample_data, query, measures):
+    scanned = physical_plan(query(spark, sample_data)).split("ReadSchema")[1]
     needed = {"pickup_community_area", "fare", "tips", "tolls", "extras", "payment_type", "company"}
-    assert set(re.findall(r"(\w+):", scanned)) == needed
+    assert set(re.findall(r"(\w+):", scanned)) == needed | measures
 
 
 def test_a_time_that_is_filtered_and_grouped_on_is_parsed_once(spark, sample_data):
     plan = physical_plan(demand.daily_trips_moving_avg(spark, sample_data))
-    assert plan.count("try_cast(concat(") == 1
+    assert plan.count(" as timestamp_ntz)") == 1

@@ -164,6 +164,15 @@ def test_feed_loads_may_be_split_repeated_and_out_of_order(spark, tmp_path, awkw
     assert_matches_sql(trips, CURRENT_FACT_WITHOUT_IDS_SQL, awkward_data)
 
 
+def test_a_removed_trip_stays_removed_after_compaction(spark, tmp_path):
+    history = frame(spark, [trip("kept"), trip("removed")], TRIP_SCHEMA)
+    newer, older = record(9, "removed", company=None), record(5, "removed")
+    compacted = jobs.update_warehouse(frame(spark, [newer], FEED_SCHEMA), tmp_path, history, True)
+    assert "Join" not in physical_plan(compacted.trips)
+    tables = jobs.update_warehouse(frame(spark, [older], FEED_SCHEMA), tmp_path)
+    assert rows_of(tables.trips.select("trip_id")) == [("kept",)]
+
+
 def test_the_feed_needs_a_stored_history(spark, tmp_path):
     with pytest.raises(WarehouseError, match="history"):
         jobs.update_warehouse(frame(spark, [record(1)], FEED_SCHEMA), tmp_path)
