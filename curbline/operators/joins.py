@@ -35,6 +35,11 @@ def lookup(
     return _salted_join(rows, dimension, list(on), how, rows_per_salt)
 
 
+def broadcast_if_small(side: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a side of a join without frequent keys, and mark it for broadcast if it fits."""
+    return F.broadcast(side) if _measure_bytes(side) <= broadcast_bytes else side
+
+
 def _measure_bytes(rows: DataFrame) -> int:
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)))

@@ -1 +1 @@
-"""Parquet folders, shared scratch space and keyed upserts, on any file system Spark can reach."""
+"""Parquet folders and shared scratch space, on any file system Spark can reach."""

@@ -16,8 +16,8 @@ from curbline.operators.joins import lookup
 from curbline.operators.rows import first_per_key, no_rows
 from curbline.schema import PICKUP_AREA, ROUTE, START
 from curbline.storage.files import child
-from curbline.storage.upserts import UpsertTable
 from curbline.streaming.sinks import LiveTable, start_batches
+from curbline.warehouse.upserts import UpsertTable
 
 _GRID_CELL = (PICKUP_AREA, "hour_of_day")
 _ROUTE_WINDOW = ("window_start", *ROUTE)
@@ -62,22 +62,24 @@ def start_route_congestion(
 
     def in_windows(rides: DataFrame) -> DataFrame:
         windowed = rides.withColumn("window", F.window(START, length, slide))
-        return windowed.select(F.col("window.start").alias("window_start"), *ROUTE, "pace")
+        return windowed.withColumn("window_start", F.col("window.start"))
 
     schema = _summarise_pace(in_windows(contributions.read(before=0))).schema
     windows = UpsertTable(spark, child(folder, "table"), schema, _ROUTE_WINDOW)
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        members = in_windows(contributions.apply(batch, batch_no))
-        if batch_no > 0:
-            # Touched windows are summed afresh; subtracting from a mean would let errors pile up.
-            # Their own rows, without a pace, let a window that has lost every trip count zero.
-            touched = members.select(*_ROUTE_WINDOW).distinct()
+        moves = contributions.apply(batch, batch_no)
+        if batch_no == 0 or moves.where(F.col("sign") < 0).isEmpty():
+            added = _summarise_pace(in_windows(moves))
+            revised = _plus_previous(windows.with_previous(added, before=batch_no))
+        else:
+            # Only records out of order take a trip back. Subtracting it from a mean would let
+            # errors pile up, so the touched windows are summed afresh, down to zero if need be.
+            touched = in_windows(moves).select(*_ROUTE_WINDOW).distinct()
             rides = in_windows(contributions.read(before=batch_no + 1))
-            members = lookup(rides, touched, _ROUTE_WINDOW).unionByName(
-                touched, allowMissingColumns=True
-            )
-        windows.upsert(_summarise_pace(members), batch_no)
+            members = lookup(rides, touched, _ROUTE_WINDOW)
+            revised = _summarise_pace(members.unionByName(touched, allowMissingColumns=True))
+        windows.upsert(revised, batch_no)
 
     query = start_batches(contributions.offers, revise, folder, interval)
     return LiveTable((query,), lambda: windows.read().where(F.col("total_trips") > 0))
@@ -121,3 +123,21 @@ def _summarise_pace(members: DataFrame) -> DataFrame:
         F.avg("pace").alias("avg_duration_per_mile"),
         F.count_if(F.col("pace") > CONGESTED_PACE).alias("congested_trips"),
     )
+
+
+def _plus_previous(windows: DataFrame) -> DataFrame:
+    """Add each window's ``previous`` summary to its new one."""
+
+    def total(name: str) -> Column:
+        return F.col(name) + F.zeroifnull(f"previous.{name}")
+
+    def pace_sum(prefix: str) -> Column:
+        return F.zeroifnull(F.col(f"{prefix}avg_duration_per_mile") * F.col(f"{prefix}total_trips"))
+
+    return windows.withColumns(
+        {
+            "total_trips": total("total_trips"),
+            "avg_duration_per_mile": (pace_sum("") + pace_sum("previous.")) / total("total_trips"),
+            "congested_trips": total("congested_trips"),
+        }
+    )

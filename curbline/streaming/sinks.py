@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbline.operators.rows import no_rows
 from curbline.storage.files import child, contains, read_table
-from curbline.storage.upserts import UpsertTable
 from curbline.storage.workspace import is_local
+from curbline.warehouse.upserts import UpsertTable
 
 # State for every trip outgrows the heap. RocksDB keeps it on disk and uploads only each batch's
 # changes. Whatever the session itself sets for these takes precedence.

@@ -12,7 +12,6 @@ from curbline.operators.cleaning import is_complete
 from curbline.operators.merge import latest_records
 from curbline.operators.star import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, Star, trip_fact
 from curbline.storage.files import child, is_written
-from curbline.storage.upserts import UpsertTable
 from curbline.warehouse.store import (
     WarehouseError,
     extend_dimensions,
@@ -20,6 +19,7 @@ from curbline.warehouse.store import (
     stored_schema,
     write_dimensions,
 )
+from curbline.warehouse.upserts import UpsertTable
 
 _VERSION = ("trip_id", "feed_seq")
 

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbline.operators.rows import first_per_key, no_rows, union_all
-from curbline.storage.files import SUCCESS_MARKER, child, find, read_table, write_table
+from curbline.operators.joins import broadcast_if_small
+from curbline.operators.rows import first_per_key, no_rows
+from curbline.storage.files import SUCCESS_MARKER, child, find, write_table
 
 MERGE_FACTOR = 16
 
@@ -58,12 +59,13 @@ class UpsertTable:
     def with_previous(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
         """``rows``, one per key, with the stored row of that key in the struct ``previous``.
 
-        The table is narrowed to these keys first, so that a small batch does not shuffle it.
+        The table is narrowed to these keys as it is scanned, so a small batch does not shuffle it.
         """
         spans = self._current(before)
         if not spans:
             return rows.withColumn("previous", F.lit(None).cast(self.schema))
-        stored = self._combine(spans).join(rows.select(self.key), self.key, "left_semi")
+        keys = broadcast_if_small(rows.select(self.key))
+        stored = self._newest(self._scan(spans).join(keys, self.key, "left_semi"))
         previous = stored.select(*self.key, F.struct(self.schema.names).alias("previous"))
         return rows.join(previous, self.key, "left")
 
@@ -90,12 +92,21 @@ class UpsertTable:
     def _combine(self, spans: list[_Span]) -> DataFrame:
         if not spans:
             return no_rows(self.spark, self.schema)
-        oldest, *newer = (read_table(self.spark, self._path(span), self.schema) for span in spans)
-        if not newer:
+        oldest = self._scan(spans[:1]).drop("_version")
+        if len(spans) == 1:
             return oldest
-        changes = union_all(rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(newer))
+        changes = self._scan(spans[1:])
         untouched = oldest.join(changes.select(self.key), self.key, "left_anti")
-        return first_per_key(changes, self.key, "_age").drop("_age").unionByName(untouched)
+        return self._newest(changes).unionByName(untouched)
+
+    def _scan(self, spans: list[_Span]) -> DataFrame:
+        """All rows in the folders, with the folder's name, which sorts by age, as ``_version``."""
+        rows = self.spark.read.schema(self.schema).parquet(*map(self._path, spans))
+        folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        return rows.withColumn("_version", folder_name)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.key, F.desc("_version")).drop("_version")
 
     def _current(self, before: float) -> list[_Span]:
         """The fewest folders that hold all versions before ``before``, oldest first."""

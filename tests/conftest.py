@@ -8,6 +8,9 @@ from curbline.session import build_session
 from tests import awkward
 from tests.support import write_dataset
 
+# Leaves room for the generated code of all queries in one JVM.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=512m"
+
 # Every example is a Spark job, so there are few examples with many rows each, and no shrinking.
 settings.register_profile(
     "spark",
@@ -34,7 +37,7 @@ def spark(tmp_path_factory):
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

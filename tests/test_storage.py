@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from curbline.operators.joins import lookup
 from curbline.storage import workspace
 from curbline.storage.files import write_table
-from curbline.storage.upserts import UpsertTable
+from curbline.warehouse.upserts import UpsertTable
 from tests.support import assert_rows, frame, physical_plan, rows_of, settings
 
 SCHEMA = StructType().add("key", "integer").add("value", "integer")
@@ -44,6 +44,17 @@ def test_upserts_act_like_a_dictionary_across_merges(spark, tmp_path):
     assert_rows(table.read(before=10), list(states[10].items()))
 
 
+def test_a_batch_finds_its_previous_rows_without_shuffling_the_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for version, changes in enumerate([{1: 0, 2: 0, 3: 0}, {2: 1}, {2: 2}]):
+        table.upsert(pairs(spark, changes), version)
+    with settings(spark, NO_HELP_FROM_SPARK):
+        found = table.with_previous(pairs(spark, {1: 9, 2: 9, 4: 9}), before=2)
+        assert_rows(found.select("key", "previous.value"), [(1, 0), (2, 1), (4, None)])
+        semi_joins = [line for line in physical_plan(found).splitlines() if "LeftSemi" in line]
+    assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
+
+
 def test_an_unfinished_write_is_invisible_and_is_replaced_by_the_next(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(pairs(spark, {1: 1}), 0)

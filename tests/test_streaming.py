@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 from curbline.plans import inputs, streams
 from curbline.schema import FEED_SCHEMA
 from curbline.sources import dataset
-from curbline.storage.upserts import UpsertTable
 from curbline.streaming import demand, ingest, revisions, trips
 from curbline.streaming.sinks import STATE_DEFAULTS
 from curbline.streaming.sources import stream_feed, stream_lines
+from curbline.warehouse.upserts import UpsertTable
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -72,6 +72,21 @@ def test_shuffled_batches_and_a_replay_change_nothing(spark, tmp_path, awkward_d
     assert_matches_sql(result, statement, awkward_data)
 
 
+def test_route_windows_grow_batch_by_batch_and_shrink_when_a_trip_is_taken_back(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+
+    def run(*records):
+        deliver(inbox, records)
+        windows = revisions.start_route_congestion(stream_feed(spark, inbox), output).wait()
+        forget_last_commit(output)
+        return windows.select("total_trips", "avg_duration_per_mile", "congested_trips")
+
+    assert_rows(run(record(10, "a", seconds=800)), [(1, 400.0, 1)] * 4)
+    assert run(record(9, "a", miles=0.0)).isEmpty()
+    assert_rows(run(record(11, "b", seconds=200), record(12, "c")), [(2, 200.0, 0)] * 4)
+    assert_rows(run(record(13, "d", seconds=1600), record(14, "b")), [(3, 400.0, 1)] * 4)
+
+
 def test_a_stop_between_the_two_writes_of_a_batch_is_repaired(spark, tmp_path, monkeypatch):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
 
