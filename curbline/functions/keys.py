@@ -11,5 +11,5 @@ def surrogate_key(*columns: str, salt: int = 0) -> Column:
     without a join. Spark's hash skips nulls, which would make (1, null) and (null, 1) alike; a
     null flag in front of each value keeps them apart.
     """
-    parts = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    parts = [part for column in map(F.col, columns) for part in (column.isNull(), column)]
     return F.xxhash64(F.lit(salt), *parts)

@@ -38,13 +38,9 @@ def parse_export_time(text: Column) -> Column:
     pattern, which is slower. Looking up the frame checks the layout, and the cast checks the digits
     and the calendar.
     """
-    raw = text.cast("binary")
-
-    def part(position: int, length: int) -> Column:
-        return F.substring(raw, position, length)
-
+    part = text.cast("binary").substr
     frame = F.concat(part(3, 1), part(6, 1), part(11, 4), part(17, 1), part(20, 4))
-    hours = F.str_to_map(F.lit(_HOUR_OF_FRAME), F.lit(","), F.lit("=")).cast("map<string,binary>")
+    hours = F.expr(f"str_to_map('{_HOUR_OF_FRAME}', ',', '=')").cast("map<string,binary>")
     hour = F.try_element_at(hours, frame.cast("string"))
     year, dash = F.nullif(part(7, 4), F.lit(b"0000")), F.lit(b"-")
     # The closing fraction keeps the cast from taking a damaged second for padding or a zone.

@@ -5,33 +5,34 @@ from pyspark.sql import functions as F
 
 from curbline.operators.joins import lookup
 from curbline.operators.rows import union_all
-from curbline.operators.star import COMPANIES, FACT_TABLE, TRANSACTIONS, Star
+from curbline.operators.star import DIMENSIONS, FACT_TABLE, Star
 from curbline.storage.workspace import checkpoint
 from curbline.warehouse.store import WarehouseError
 
-_IDS = (COMPANIES.id_column, TRANSACTIONS.id_column)
+_IDS = [dimension.id_column for dimension in DIMENSIONS]
 
 
 def audit_keys(star: Star) -> DataFrame:
     """Per table: its rows, its distinct ids, and the rows whose ids lead nowhere."""
-    # Counting the fact per pair of ids first leaves far fewer rows to look up.
-    pairs = star.trips.groupBy(*_IDS).agg(F.count("*").alias("rows"))
-    for id_column, members in zip(_IDS, (star.companies, star.transactions), strict=True):
-        known = members.select(id_column, F.lit(True).alias(f"has_{id_column}")).distinct()
-        pairs = lookup(pairs, known, [id_column], "left")
-    is_orphan = F.isnull("has_company_id") | F.isnull("has_transaction_id")
-    return union_all(
-        [
-            _key_counts(COMPANIES.table, star.companies, F.lit(1), F.lit(False)),
-            _key_counts(TRANSACTIONS.table, star.transactions, F.lit(1), F.lit(False)),
-            _key_counts(FACT_TABLE, pairs, F.col("rows"), is_orphan),
-        ]
-    )
+    totals = checkpoint(_id_totals(star))
+    orphans = _count_orphans(star) if totals.first()["unresolved_ids"] else 0
+
+    def report(table: str, role: str, own_ids: list[str], orphan_rows: int = 0) -> Column:
+        distinct = {name: F.col(f"{name}_{role}.ids") for name in own_ids}
+        return F.struct(
+            F.lit(table).alias("table_name"),
+            F.col(f"{own_ids[0]}_{role}.rows").alias("row_count"),
+            *(distinct.get(name, F.lit(None)).cast("long").alias(f"{name}s") for name in _IDS),
+            F.lit(orphan_rows).cast("long").alias("orphan_rows"),
+        )
+
+    reports = [report(dim.table, "defined", [dim.id_column]) for dim in DIMENSIONS]
+    return totals.select(F.inline(F.array(*reports, report(FACT_TABLE, "used", _IDS, orphans))))
 
 
 def verify_warehouse(star: Star) -> DataFrame:
     """:func:`audit_keys`, raising :class:`WarehouseError` on a repeated or unresolved id."""
-    report = checkpoint(audit_keys(star))
+    report = audit_keys(star)
     own_ids = F.coalesce("company_ids", "transaction_ids")
     repeats_ids = (F.col("table_name") != FACT_TABLE) & (own_ids != F.col("row_count"))
     faults = report.where(repeats_ids | (F.col("orphan_rows") > 0)).collect()
@@ -45,18 +46,39 @@ def describe_tables(star: Star) -> DataFrame:
     return union_all(_describe(name, table) for name, table in star.tables().items())
 
 
-def _key_counts(name: str, table: DataFrame, rows: Column, is_orphan: Column) -> DataFrame:
-    def distinct(id_column: str) -> Column:
-        return F.count_distinct(id_column) if id_column in table.columns else F.lit(None)
+def _id_totals(star: Star) -> DataFrame:
+    """One row on how each kind of id is ``defined`` by its dimension and ``used`` by the fact.
+
+    All mentions of an id meet in one aggregate, so each table is scanned once and none is joined.
+    """
 
-    return table.agg(
-        F.lit(name).alias("table_name"),
-        F.zeroifnull(F.sum(rows)).alias("row_count"),
-        *(distinct(id_column).cast("long").alias(f"{id_column}s") for id_column in _IDS),
-        F.zeroifnull(F.sum(F.when(is_orphan, rows))).alias("orphan_rows"),
+    def mentions(name: str, table: DataFrame) -> DataFrame:
+        ids = table.unpivot([], [kind for kind in _IDS if kind in table.columns], "kind", "id")
+        return ids.withColumn("in_fact", F.lit(name == FACT_TABLE))
+
+    def total(kind: str, role: str) -> Column:
+        rows = F.when(F.col("kind") == kind, F.col(role))
+        ids = F.count(F.when(rows > 0, F.col("id"))).alias("ids")
+        return F.struct(F.zeroifnull(F.sum(rows)).alias("rows"), ids).alias(f"{kind}_{role}")
+
+    return (
+        union_all(mentions(name, table) for name, table in star.tables().items())
+        .groupBy("kind", "id")
+        .agg(F.count_if(~F.col("in_fact")).alias("defined"), F.count_if("in_fact").alias("used"))
+        .agg(
+            F.count_if((F.col("defined") == 0) | F.isnull("id")).alias("unresolved_ids"),
+            *(total(kind, role) for kind in _IDS for role in ("defined", "used")),
+        )
     )
 
 
+def _count_orphans(star: Star) -> int:
+    resolved = star.trips
+    for id_column, members in zip(_IDS, (star.companies, star.transactions), strict=True):
+        resolved = lookup(resolved, members.select(id_column).distinct(), [id_column])
+    return star.trips.count() - resolved.count()
+
+
 def _describe(name: str, table: DataFrame) -> DataFrame:
     columns = [
         F.struct(
