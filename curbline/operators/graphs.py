@@ -2,7 +2,7 @@
 
 Each algorithm counts the nodes first. A graph of the size of a city's district map is a small
 matrix, and one task solves it faster than Spark can schedule a single step. Anything larger, such
-as a map of tracts or street blocks, is solved by joins, with a checkpoint after every step.
+as a map of street blocks, is solved by joins, with a checkpoint after every step.
 """
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from curbline.operators.joins import lookup
 from curbline.storage.workspace import checkpoint
 
-MAX_MATRIX_NODES = 512
+MAX_MATRIX_NODES = 1024
 
 
 def steady_state(

@@ -4,6 +4,8 @@ Spark reduces the trips to one surplus per area and hour. Each hour is then a tr
 problem with one row per area, which its own task solves to the optimum.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -67,22 +69,24 @@ def cheapest_transport(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray)
     supply, demand = supply.copy(), demand.copy()
     flow = np.zeros(cost.shape, dtype=np.int64)
     while demand.any():
-        suppliers, receivers = _cheapest_path(supply > 0, demand > 0, cost, flow > 0)
-        added, undone = (suppliers, receivers), (suppliers[:-1], receivers[1:])
-        amount = min(demand[receivers[0]], supply[suppliers[-1]], *flow[undone])
-        flow[added] += amount
-        flow[undone] -= amount
-        demand[receivers[0]] -= amount
-        supply[suppliers[-1]] -= amount
+        for suppliers, receivers in _cheapest_paths(supply > 0, demand > 0, cost, flow > 0):
+            # An earlier path may have used this one up, which makes the amount zero.
+            added, undone = (suppliers, receivers), (suppliers[:-1], receivers[1:])
+            amount = min(demand[receivers[0]], supply[suppliers[-1]], *flow[undone])
+            flow[added] += amount
+            flow[undone] -= amount
+            demand[receivers[0]] -= amount
+            supply[suppliers[-1]] -= amount
     return flow
 
 
-def _cheapest_path(
+def _cheapest_paths(
     has_supply: np.ndarray, has_demand: np.ndarray, cost: np.ndarray, in_use: np.ndarray
-) -> tuple[list[int], list[int]]:
-    """The cheapest way to serve one more cab, which may undo moves in use; listed from its end."""
+) -> Iterator[tuple[list[int], list[int]]]:
+    """The cheapest way to each waiting receiver, which may undo moves in use; listed backwards."""
     to_supplier, to_receiver = np.where(has_supply, 0.0, np.inf), np.full(len(has_demand), np.inf)
     via_receiver, via_supplier = np.full(len(has_supply), -1), np.full(len(has_demand), -1)
+    refund = np.where(in_use, -cost, np.inf)
 
     def relax(offers: np.ndarray, best: np.ndarray, via: np.ndarray) -> bool:
         better = offers.min(axis=1) < best
@@ -90,15 +94,15 @@ def _cheapest_path(
         return better.any()
 
     while relax(cost.T + to_supplier, to_receiver, via_supplier):
-        relax(np.where(in_use, to_receiver - cost, np.inf), to_supplier, via_receiver)
-
-    suppliers, receivers = [], []
-    receiver = np.where(has_demand, to_receiver, np.inf).argmin()
-    while receiver >= 0:
-        receivers.append(receiver)
-        suppliers.append(via_supplier[receiver])
-        receiver = via_receiver[suppliers[-1]]
-    return suppliers, receivers
+        relax(refund + to_receiver, to_supplier, via_receiver)
+
+    for receiver in sorted(np.flatnonzero(has_demand), key=to_receiver.item):
+        suppliers, receivers = [], []
+        while receiver >= 0:
+            receivers.append(receiver)
+            suppliers.append(via_supplier[receiver])
+            receiver = via_receiver[suppliers[-1]]
+        yield suppliers, receivers
 
 
 def _plan_hour(areas: pd.DataFrame) -> pd.DataFrame:
