@@ -1,8 +1,8 @@
 """Downloading from the live API into a log that a later run can resume.
 
-Pages are fetched in waves, and each wave is appended to the log before the next is planned. The
-end of a pull is only known once a short page arrives, so the waves look further and further ahead.
-A page that is fetched twice, after a stop or a lost executor, still counts once when it is read.
+Pages are fetched in waves. Each wave gets its own folder in the log and counts only once it is
+complete, so a stop leaves no unnoticed gap. The end of a pull is only known when a short page
+arrives, so the waves look further and further ahead. A log has one writer at a time.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,7 @@ from curbline.operators.rows import first_per_key, no_rows
 from curbline.schema import API_LOG_SCHEMA
 from curbline.sources.api_client import CONNECTIONS, PAGE_SIZE, TripApi, fetch_pages, page_requests
 from curbline.sources.api_log import PAGE, page_status, unfinished_pulls
-from curbline.storage.files import contains, read_table
+from curbline.storage.files import SUCCESS_MARKER, child, find, write_table
 from curbline.storage.workspace import checkpoint
 
 MAX_PAGES_AHEAD = 4096
@@ -56,10 +56,13 @@ def resume_downloads(
 
 
 def read_log(spark: SparkSession, log_folder: str) -> DataFrame:
-    """The log in a folder; empty if nothing has been logged there yet."""
-    if not contains(spark, log_folder, "*.parquet"):
+    """The finished waves in a folder, and any log files that lie directly in it."""
+    markers = find(spark, log_folder, f"wave-*/{SUCCESS_MARKER}")
+    paths = [marker.removesuffix(SUCCESS_MARKER) for marker in markers]
+    paths += find(spark, log_folder, "*.parquet")
+    if not paths:
         return no_rows(spark, API_LOG_SCHEMA)
-    return read_table(spark, log_folder, API_LOG_SCHEMA)
+    return spark.read.schema(API_LOG_SCHEMA).parquet(*paths)
 
 
 def _download(
@@ -71,10 +74,8 @@ def _download(
     end: int,
     connections: int,
 ) -> DataFrame:
-    def logged_pages(condition: Column) -> DataFrame:
-        return page_status(read_log(spark, log_folder).where(condition))
-
-    pages, ahead = checkpoint(logged_pages(scope)), 1
+    newest = read_log(spark, log_folder)
+    pages, ahead = checkpoint(page_status(newest.where(scope))), 1
     if first_page is not None and pages.isEmpty():
         requests = first_page
     else:
@@ -82,18 +83,19 @@ def _download(
         requests = failed.unionByName(_following_pages(pages, ahead, end))
 
     while not requests.isEmpty():
-        last_id = read_log(spark, log_folder).agg(F.max("response_id")).first()[0]
-        first_id = 0 if last_id is None else last_id + 1
+        first_id = newest.agg(F.zeroifnull(F.max("response_id") + 1)).first()[0]
         responses = fetch_pages(requests, api_of_pull, first_id, connections)
-        responses.write.parquet(log_folder, mode="append")
+        newest = write_table(responses, child(log_folder, f"wave-{first_id}"))
 
         # Planning the next wave takes only the last page of each pull, at its best so far.
-        known = pages.unionByName(logged_pages(F.col("response_id") >= first_id))
+        known = pages.unionByName(page_status(newest))
         last_first = F.desc("page_offset"), F.desc_nulls_last("records")
         pages = checkpoint(first_per_key(known, ["pull_id"], *last_first))
         ahead = min(max(connections, 2 * ahead), MAX_PAGES_AHEAD)
         requests = _following_pages(pages, ahead, end)
-    return logged_pages(scope).where(F.isnull("records")).select(*PAGE, "last_status")
+
+    pages = page_status(read_log(spark, log_folder).where(scope))
+    return pages.where(F.isnull("records")).select(*PAGE, "last_status")
 
 
 def _following_pages(pages: DataFrame, ahead: int, end: int) -> DataFrame:

@@ -54,6 +54,7 @@ class Star:
     trips: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
+        """The tables by their stored names."""
         return dict(zip(TABLE_NAMES, (self.companies, self.transactions, self.trips), strict=True))
 
 

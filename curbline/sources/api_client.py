@@ -63,7 +63,12 @@ class TripApi:
     backoff_seconds: float = 1.0
     transport: Transport = http_get
 
+    def __post_init__(self) -> None:
+        if self.max_attempts < 1:
+            raise ValueError("max_attempts must be at least 1")
+
     def page_url(self, offset: int, limit: int) -> str:
+        """The address of one page."""
         parameters = {"$limit": limit, "$offset": offset, "$order": self.order}
         if self.between:
             first, last = (datetime.fromisoformat(str(end)).isoformat() for end in self.between)

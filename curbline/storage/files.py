@@ -66,7 +66,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern; none if the folder is missing."""
-    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+    matches = _glob(spark, folder, pattern)
+    if len(matches) == 0:
+        return []
+    # Joined in the JVM, because fetching the paths one by one takes a millisecond each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
 
 
 def contains(spark: SparkSession, folder: str, pattern: str) -> bool:

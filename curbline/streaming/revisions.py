@@ -58,7 +58,8 @@ def start_route_congestion(
     spark = feed.sparkSession
     usable = changes_area() & is_metered() & F.isnotnull(START)
     ride = F.when(usable, F.struct(START, *ROUTE, pace().alias("pace")))
-    contributions = _Contributions(feed, ride, F.bitwise_not("feed_seq"), folder)
+    earliest_wins = F.bitwise_not("feed_seq")
+    contributions = _Contributions(feed, ride, earliest_wins, folder)
 
     def in_windows(rides: DataFrame) -> DataFrame:
         windowed = rides.withColumn("window", F.window(START, length, slide))

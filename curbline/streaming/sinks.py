@@ -42,6 +42,7 @@ class LiveTable:
         return self.read()
 
     def stop(self) -> None:
+        """Stop all queries; a batch that is cut short is repeated at the next start."""
         for query in self.queries:
             query.stop()
 

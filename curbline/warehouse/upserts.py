@@ -7,7 +7,8 @@ a write that stops halfway is never seen, and writing the last version again rep
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from curbline.operators.joins import broadcast_if_small
 from curbline.operators.rows import first_per_key, no_rows
-from curbline.storage.files import SUCCESS_MARKER, child, find, write_table
+from curbline.storage.files import child, find, is_written, write_table
 
 MERGE_FACTOR = 16
 
@@ -50,7 +51,8 @@ class UpsertTable:
         self.merge_factor = merge_factor
 
     def next_version(self) -> int:
-        return max((span.last for span in self._written()), default=-1) + 1
+        """The version after the last one that was written completely."""
+        return next((span.last + 1 for span in self._walk_back(math.inf)), 0)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they were before some version."""
@@ -75,7 +77,8 @@ class UpsertTable:
         width = 1
         while (version + 1) % (width * self.merge_factor) == 0:
             width *= self.merge_factor
-        due = [span for span in self._current(version + 1) if span.first > version - width]
+        recent = self._walk_back(version + 1)
+        due = sorted(takewhile(lambda span: span.first > version - width, recent))
         if len(due) > 1:
             self._write(self._combine(due), _Span(due[0].first, version))
         return stored
@@ -86,8 +89,9 @@ class UpsertTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a new reader nor a repeat of the last write would use."""
-        needed = {*self._current(math.inf), *self._current(self.next_version() - 1)}
-        return [self._path(span) for span in sorted(set(self._written()) - needed)]
+        last = self.next_version() - 1
+        unused = set(self._listed()) - set(self._current(before=last))
+        return [self._path(span) for span in sorted(unused) if span.last < last]
 
     def _combine(self, spans: list[_Span]) -> DataFrame:
         if not spans:
@@ -110,16 +114,17 @@ class UpsertTable:
 
     def _current(self, before: float) -> list[_Span]:
         """The fewest folders that hold all versions before ``before``, oldest first."""
-        spans = []
-        for span in sorted(self._written(), key=lambda span: (-span.last, span.first)):
-            if span.last < before:
-                spans.insert(0, span)
+        return sorted(self._walk_back(before))
+
+    def _walk_back(self, before: float) -> Iterator[_Span]:
+        for span in sorted(self._listed(), key=lambda span: (-span.last, span.first)):
+            if span.last < before and is_written(self.spark, self._path(span)):
+                yield span
                 before = span.first
-        return spans
 
-    def _written(self) -> list[_Span]:
-        markers = find(self.spark, self.folder, f"*-*/{SUCCESS_MARKER}")
-        return [_Span(*map(int, marker.split("/")[-2].split("-"))) for marker in markers]
+    def _listed(self) -> list[_Span]:
+        paths = find(self.spark, self.folder, "[0-9]*-[0-9]*")
+        return [_Span(*map(int, path.rsplit("/", 1)[1].split("-"))) for path in paths]
 
     def _write(self, rows: DataFrame, span: _Span) -> DataFrame:
         # A stream that has lost its checkpoint would start again beneath its own later versions.

@@ -121,3 +121,15 @@ def test_a_limited_pull_stops_at_its_limit_and_can_be_continued(spark, tmp_path)
 
     assert resume_downloads(spark, lambda _: api, log_folder, connections=2).isEmpty()
     assert trip_numbers(page_trips(read_log(spark, log_folder))) == list(range(2, 20))
+
+
+def test_a_wave_that_was_stored_only_in_part_is_fetched_again(spark, tmp_path):
+    api, log_folder = Service(tmp_path, 22).api(), tmp_path / "log"
+    download_pull(spark, api, log_folder, pull_id=1, page_size=5, connections=6)
+    last_wave = max(log_folder.glob("wave-*"))
+    for lost in (last_wave / "_SUCCESS", *sorted(last_wave.glob("*.parquet"))[1:]):
+        lost.unlink()
+    assert trip_numbers(page_trips(read_log(spark, log_folder))) == list(range(5))
+
+    download_pull(spark, api, log_folder, pull_id=1, page_size=5, connections=6)
+    assert trip_numbers(page_trips(read_log(spark, log_folder))) == list(range(22))

@@ -48,7 +48,7 @@ def test_csv_ingest_sets_aside_what_does_not_fit_and_can_be_repeated(spark, tmp_
     exports, output = tmp_path / "exports", str(tmp_path / "output")
     exports.mkdir()
     endless = "," * 30_000
-    (exports / "a b+c.csv").write_text("\r\n".join([HEADER, good, "cut,off", "", endless, corrupt]))
+    (exports / "a +5%.csv").write_text("\r\n".join([HEADER, good, "cut,off", "", endless, corrupt]))
     (exports / "packed.csv.gz").write_bytes(gzip.compress(f"﻿{HEADER}\n{good}\n".encode()))
     (exports / "wide.csv").write_text(f"{HEADER},extra\n{good}\n")
 
@@ -59,16 +59,16 @@ def test_csv_ingest_sets_aside_what_does_not_fit_and_can_be_repeated(spark, tmp_
     assert_rows(
         result.trips.select("file_name", "trip_id", "fare", "corrupt"),
         [
-            ("a b+c.csv", "good", 10.0, False),
-            ("a b+c.csv", "bad", None, True),
+            ("a +5%.csv", "good", 10.0, False),
+            ("a +5%.csv", "bad", None, True),
             ("packed.csv.gz", "good", 10.0, False),
         ],
     )
     assert_rows(
         result.set_aside.select("file_name", "outcome", "line"),
         [
-            ("a b+c.csv", "line_width", "cut,off"),
-            ("a b+c.csv", "line_width", endless),
+            ("a +5%.csv", "line_width", "cut,off"),
+            ("a +5%.csv", "line_width", endless),
             ("wide.csv", "file_width", None),
         ],
     )
