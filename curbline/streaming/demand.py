@@ -1,5 +1,7 @@
 """Live demand per area and clock hour."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from curbline.functions.times import HOUR, epoch_seconds, floor_time
 from curbline.operators.cleaning import fill_outside_areas
 from curbline.operators.joins import lookup
 from curbline.operators.quality import MAX_DELAY_HOURS, is_late
-from curbline.operators.rows import computed_once
+from curbline.operators.rows import computed_once, no_rows
 from curbline.schema import PICKUP_AREA, START
 from curbline.storage.files import child, is_written, read_table, write_table
-from curbline.streaming.sinks import LiveTable, start_appends, start_upserts
+from curbline.storage.workspace import checkpoint
+from curbline.streaming.sinks import LiveTable, start_appends, start_batches
+from curbline.warehouse.upserts import UpsertTable
 
 _WINDOW = ("window_start", PICKUP_AREA)
 _NORM_KEY = (PICKUP_AREA, "weekday", "hour")
@@ -36,8 +40,7 @@ def start_area_demand(
     judged = computed_once(feed, START).withColumn("reason", reason)
     on_time = F.isnull("reason")
     set_aside = start_appends(judged.where(~on_time), child(folder, "set_aside"), interval)
-    demand = _hourly_demand(judged.where(on_time), forget_after)
-    counts = start_upserts(demand, _WINDOW, folder, interval)
+    counts = _start_counting(_new_members(judged.where(on_time), forget_after), folder, interval)
     return LiveTable(counts.queries + set_aside.queries, counts.read)
 
 
@@ -63,7 +66,7 @@ def start_demand_vs_history(
         )
 
     dated = computed_once(feed, START).where(F.isnotnull(START))
-    return start_upserts(_hourly_demand(dated), _WINDOW, folder, interval, compare)
+    return _start_counting(_new_members(dated), folder, interval, compare)
 
 
 def demand_norm(history: DataFrame) -> DataFrame:
@@ -83,15 +86,46 @@ def demand_norm(history: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_demand(records: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """A resent trip counts once; one corrected into another hour or area counts in both."""
+def _new_members(records: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """Each trip once for every window and area in which a record places it."""
     member = [*_WINDOW, "trip_id"]
     placed = fill_outside_areas(records).withColumn("window_start", floor_time(F.col(START), HOUR))
-    if forget_after is None:
-        members = placed.select(member).dropDuplicates()
-    else:
+    if forget_after is not None:
         # A watermark needs an instant, so the wall-clock reading is taken as if it were UTC.
         received = F.timestamp_seconds(epoch_seconds(F.col("received_at"))).alias("received")
         watermarked = placed.select(*member, received).withWatermark("received", forget_after)
-        members = watermarked.dropDuplicatesWithinWatermark(member)
-    return members.groupBy(*_WINDOW).agg(F.count("*").alias("total_trips"))
+        return watermarked.dropDuplicatesWithinWatermark(member).select(member)
+    # Unlike dropDuplicates, an aggregate collapses copies before the shuffle. Spark fixes the
+    # current time per batch, replays included, so a member that has met only one time is new.
+    return (
+        placed.select(*member, F.current_timestamp().alias("batch_time"))
+        .groupBy(member)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(member)
+    )
+
+
+def _start_counting(
+    members: DataFrame,
+    folder: str,
+    interval: str | None,
+    enrich: Callable[[DataFrame], DataFrame] = lambda counts: counts,
+) -> LiveTable:
+    """Add new members to the stored counts, and pass the changed rows through ``enrich``."""
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_WINDOW).agg(F.count("*").alias("total_trips"))
+
+    spark = members.sparkSession
+    schema = enrich(count(no_rows(spark, members.schema))).schema
+    table = UpsertTable(spark, child(folder, "table"), schema, _WINDOW)
+
+    def add(batch: DataFrame, batch_no: int) -> None:
+        # The lookup reads the counts twice, and the state must be updated only once.
+        added = checkpoint(count(batch))
+        total = F.col("total_trips") + F.zeroifnull("previous.total_trips")
+        windows = table.with_previous(added, before=batch_no).withColumn("total_trips", total)
+        table.upsert(enrich(windows), batch_no)
+
+    return LiveTable((start_batches(members, add, folder, interval),), table.read)

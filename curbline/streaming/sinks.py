@@ -49,7 +49,7 @@ class LiveTable:
 
 def start_batches(
     stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
+    on_batch: Callable[[DataFrame, int], object],
     folder: str,
     interval: str | None,
 ) -> StreamingQuery:
@@ -60,21 +60,11 @@ def start_batches(
 
 
 def start_upserts(
-    stream: DataFrame,
-    key: Sequence[str],
-    folder: str,
-    interval: str | None,
-    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    stream: DataFrame, key: Sequence[str], folder: str, interval: str | None
 ) -> LiveTable:
-    """Upsert the changed rows of a streaming aggregate, passed through ``enrich``, by ``key``."""
-    spark = stream.sparkSession
-    schema = enrich(no_rows(spark, stream.schema)).schema
-    table = UpsertTable(spark, child(folder, "table"), schema, key)
-
-    def upsert(rows: DataFrame, batch_no: int) -> None:
-        table.upsert(enrich(rows), batch_no)
-
-    return LiveTable((start_batches(stream, upsert, folder, interval),), table.read)
+    """Upsert the changed rows of a streaming aggregate by ``key``."""
+    table = UpsertTable(stream.sparkSession, child(folder, "table"), stream.schema, key)
+    return LiveTable((start_batches(stream, table.upsert, folder, interval),), table.read)
 
 
 def start_appends(

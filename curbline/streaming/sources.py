@@ -11,7 +11,7 @@ from curbline.schema import FEED_SCHEMA
 from curbline.storage.files import escape_glob, is_file
 
 # Bounds a batch, so that a long backlog is worked off in steps that are each safely committed.
-MAX_BATCH_BYTES = 16 * 1024**3
+BATCH_BYTES_PER_CORE = 512 * 1024**2
 
 
 def stream_table(
@@ -36,7 +36,8 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     # By default Spark ignores a file that is dated a week before the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is None:
-        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        cores = spark.sparkContext.defaultParallelism
+        return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
