@@ -40,4 +40,5 @@ def path(data_dir: str, table: str) -> str:
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan the declared columns of ``table``, however its folder is partitioned."""
-    return read_table(spark, path(data_dir, table), SCHEMAS[table]).select(SCHEMAS[table].names)
+    rows = read_table(spark, path(data_dir, table), SCHEMAS[table])
+    return rows.drop(*set(rows.columns) - set(SCHEMAS[table].names))
