@@ -23,9 +23,15 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, which means the same from every working directory."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -60,7 +66,7 @@ def is_written(spark: SparkSession, folder: str) -> bool:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is not a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
@@ -86,7 +92,7 @@ def escape_glob(path: str) -> str:
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a file that holds one short line."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -96,7 +102,7 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text left by :func:`write_marker`, or None if there is no such file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -107,10 +113,5 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
-    file_system, location = _resolve(spark, child(escape_glob(folder), pattern))
+    file_system, location = resolve(spark, child(escape_glob(folder), pattern))
     return file_system.globStatus(location) or ()
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -7,15 +7,21 @@ folder on one machine is invisible to the others.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.storage.files import child, write_table
+from curbline.storage.files import child, resolve, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
@@ -47,7 +53,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for results large enough to compress and prune."""
-    return write_table(rows, work_folder(rows.sparkSession, "staged"))
+    return _store(rows, work_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Stage]:
+    """A function like :func:`staged` whose tables last only until the block ends.
+
+    They lie in a fresh folder of this call's own, which is all that it removes.
+    """
+    folder = work_folder(spark, "scratch")
+    try:
+        yield lambda rows: _store(rows, child(folder, uuid.uuid4().hex))
+    finally:
+        file_system, location = resolve(spark, folder)
+        file_system.delete(location, True)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a table and free its shuffle files, which otherwise wait for a garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return write_table(rows, folder)
+    finally:
+        if before != "true":
+            settings.set(_RELEASE_SHUFFLES, before)
 
 
 @cache
