@@ -1,0 +1,54 @@
+"""A blocked Bloom filter that Spark builds and probes with column expressions.
+
+All bits of a key lie in one block of eight 64-bit words, one bit in each word, so a probe is a
+single lookup. Blocks are rows, and filters of parts of the keys merge by bitwise or.
+"""
+
+import math
+import operator
+from dataclasses import dataclass
+from functools import reduce
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+WORDS_PER_BLOCK = 8
+BLOCK_BYTES = 8 * WORDS_PER_BLOCK
+
+
+@dataclass(frozen=True)
+class BlockedBloomFilter:
+    """The non-empty ``blocks`` of a filter that has ``n_blocks`` in all."""
+
+    blocks: DataFrame
+    n_blocks: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, bits_per_key: int, max_bytes: int) -> Self:
+        """A filter of the keys. More keys than ``max_bytes`` allow only add false positives."""
+        wanted = math.ceil(rows.count() * bits_per_key / (8 * BLOCK_BYTES))
+        n_blocks = max(min(wanted, max_bytes // BLOCK_BYTES), 1)
+        words = F.array(*(F.bit_or(bit) for bit in _bits(key))).alias("bloom_words")
+        return cls(rows.groupBy(_block(key, n_blocks)).agg(words), n_blocks)
+
+    def probe(self, rows: DataFrame, key: str, result: str) -> DataFrame:
+        """Add ``result``: true if the key may be in the filter, false if it is not or is null."""
+        found = (F.col("bloom_words")[n].bitwiseAND(bit) != 0 for n, bit in enumerate(_bits(key)))
+        possible = F.coalesce(reduce(operator.and_, found, F.col(key).isNotNull()), F.lit(False))
+        return (
+            rows.select("*", _block(key, self.n_blocks))
+            .join(F.broadcast(self.blocks), "bloom_block", "left")
+            .select(*rows.columns, possible.alias(result))
+        )
+
+
+def _block(key: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_blocks)).alias("bloom_block")
+
+
+def _bits(key: str) -> list[Column]:
+    """The key's bit in each word, from six bits each of a second hash."""
+    second = F.xxhash64(F.lit("bits"), key)
+    places = (F.shiftright(second, 6 * n).bitwiseAND(63) for n in range(WORDS_PER_BLOCK))
+    return [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places]
