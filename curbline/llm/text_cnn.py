@@ -38,7 +38,7 @@ class CnnSettings:
     steps: int = 400
     batch_texts: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.05
+    embedding_rate: float = 0.5
     min_evidence: float = 14.0
     seed: int = 0
 
