@@ -1,126 +1,55 @@
 """Graph algorithms over a table of links, one row per integer ``source`` and ``target``.
 
-Each algorithm counts the nodes first. A graph of the size of a city's district map is a small
-matrix, and one task solves it faster than Spark can schedule a single step. Anything larger, such
-as a map of street blocks, is solved by joins, with a checkpoint after every step.
+Each repeats a join until nothing changes, and cuts its lineage with checkpoints on the way.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.operators.joins import lookup
+from curbline.operators.joins import broadcast_if_small, lookup
 from curbline.storage.workspace import checkpoint
 
-MAX_MATRIX_NODES = 1024
+_STEPS_PER_CHECKPOINT = 6
 
 
-def steady_state(
-    links: DataFrame,
-    damping: float,
-    tolerance: float = 1e-10,
-    max_matrix_nodes: int = MAX_MATRIX_NODES,
-) -> DataFrame:
+def steady_state(links: DataFrame, damping: float, tolerance: float = 1e-10) -> DataFrame:
     """The long-run ``share`` of each ``node`` under a random walk (PageRank).
 
     With probability ``damping`` the walk follows a link, chosen by its ``weight``. Otherwise, and
-    always at a dead end, it jumps to any node.
+    always at a dead end, it jumps to any node. So a node holds its inflow over links plus a part
+    that is the same for all; that part is set anew at each checkpoint of the power iteration.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-
-    def solve(table: pd.DataFrame) -> pd.DataFrame:
-        nodes, weights = _matrix(table, table["weight"], absent=0.0)
-        leaving = weights.sum(axis=1, keepdims=True)
-        step = np.divide(weights, leaving, out=np.zeros_like(weights), where=leaving > 0)
-        visits = np.linalg.solve(np.eye(len(nodes)) - damping * step.T, np.ones(len(nodes)))
-        return pd.DataFrame({"node": nodes, "share": visits / visits.sum()})
-
-    node_count = _nodes(links).count()
-    if node_count <= max_matrix_nodes:
-        return links.groupBy().applyInPandas(solve, "node int, share double")
-    return _steady_state_by_joins(links, node_count, damping, tolerance)
-
-
-def shortest_paths(links: DataFrame, max_matrix_nodes: int = MAX_MATRIX_NODES) -> DataFrame:
-    """The least total ``length`` from each ``source`` to every other ``target`` it can reach.
-
-    Links must have a positive ``length``.
-    """
-
-    def solve(table: pd.DataFrame) -> pd.DataFrame:
-        nodes, best = _matrix(table, table["length"], absent=np.inf)
-        for via in range(len(nodes)):
-            best = np.minimum(best, best[:, [via]] + best[[via], :])
-        np.fill_diagonal(best, np.inf)
-        sources, targets = np.nonzero(np.isfinite(best))
-        return pd.DataFrame(
-            {"source": nodes[sources], "target": nodes[targets], "length": best[sources, targets]}
-        )
-
-    if _nodes(links).count() <= max_matrix_nodes:
-        return links.groupBy().applyInPandas(solve, "source int, target int, length double")
-    return _shortest_paths_by_joins(links)
-
-
-def connected_components(links: DataFrame, max_matrix_nodes: int = MAX_MATRIX_NODES) -> DataFrame:
-    """Each ``node`` with its ``component``: the lowest node it is joined to, in any direction."""
-
-    def solve(table: pd.DataFrame) -> pd.DataFrame:
-        nodes, linked = _matrix(table, True, absent=False)
-        linked |= linked.T | np.eye(len(nodes), dtype=bool)
-        labels, previous = nodes, None
-        while not np.array_equal(labels, previous):
-            labels, previous = np.where(linked, labels, nodes[-1]).min(axis=1), labels
-        return pd.DataFrame({"node": nodes, "component": labels})
-
-    if _nodes(links).count() <= max_matrix_nodes:
-        return links.groupBy().applyInPandas(solve, "node int, component int")
-    return _components_by_joins(links)
-
-
-def _nodes(links: DataFrame) -> DataFrame:
-    return links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-
-
-def _matrix(table: pd.DataFrame, values, absent) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted nodes, and a square matrix with ``values`` where the table has links."""
-    nodes, ends = np.unique(table[["source", "target"]].to_numpy(), return_inverse=True)
-    sources, targets = ends.reshape(-1, 2).T
-    matrix = np.full((len(nodes), len(nodes)), absent)
-    matrix[sources, targets] = values
-    return nodes, matrix
-
-
-def _steady_state_by_joins(
-    links: DataFrame, node_count: int, damping: float, tolerance: float
-) -> DataFrame:
-    """Power iteration. A node's share is its inflow over links plus an even part of the rest."""
+    state = checkpoint(_nodes(links).withColumn("inflow", F.lit(0.0)))
     leaving = links.groupBy("source").agg(F.sum("weight").alias("leaving"))
     chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
-    steps = checkpoint(
-        lookup(links, leaving, ["source"]).select(F.col("source").alias("node"), "target", chance)
-    )
-    state = checkpoint(_nodes(links).withColumn("inflow", F.lit(0.0)))
-    share, change = F.lit(1 / node_count), float("inf")
-    while change > tolerance:
-        sent = steps.join(state, "node").select(
-            F.col("target").alias("node"), (share * F.col("chance")).alias("sent")
-        )
-        state = checkpoint(
-            sent.unionByName(state.select("node", "inflow"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.zeroifnull(F.sum("sent")).alias("inflow"), F.sum("inflow").alias("before"))
-        )
-        moved = F.abs(F.col("inflow") - F.col("before"))
-        linked_share, change = state.agg(F.sum("inflow"), F.sum(moved)).first()
-        share = F.col("inflow") + (1 - linked_share) / node_count
-    return state.select("node", share.alias("share"))
-
+    moves = lookup(links, leaving, ["source"]).select("source", "target", chance)
+    # A loop that is never taken keeps every node, and its last inflow, in the next step.
+    moves = broadcast_if_small(checkpoint(moves.union(state.select("node", "node", F.lit(0.0)))))
+
+    node_count, jump, total = state.count(), 1.0, 1.0
+    settled = node_count == 0
+    while not settled:
+        inflow = F.sum((F.col("inflow") + jump) * F.col("chance")).alias("inflow")
+        before = F.max(F.when(F.col("source") == F.col("target"), F.col("inflow"))).alias("before")
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            sent = state.withColumnRenamed("node", "source").join(moves, "source")
+            state = sent.groupBy(F.col("target").alias("node")).agg(inflow, before)
+        state = checkpoint(state)
+        shift = F.abs(F.col("inflow") - F.col("before"))
+        linked, linked_before, moved = state.agg(*map(F.sum, ("inflow", "before", shift))).first()
+        total = linked_before + node_count * jump
+        jump, settled = (total - linked) / node_count, moved <= tolerance * total
+    return state.select("node", ((F.col("inflow") + jump) / total).alias("share"))
+
+
+def shortest_paths(links: DataFrame) -> DataFrame:
+    """The least total ``length`` from each ``source`` to every other ``target`` it can reach.
 
-def _shortest_paths_by_joins(links: DataFrame) -> DataFrame:
-    """Bellman-Ford from all sources at once; only paths that just improved are extended."""
+    Links must have a positive ``length``. This is Bellman-Ford from all sources at once; only paths
+    that just improved are extended.
+    """
     apart = F.col("source") != F.col("target")
     paths = links.where(apart).select("source", "target", "length")
     onward = paths.toDF("target", "beyond", "extra")
@@ -142,8 +71,11 @@ def _shortest_paths_by_joins(links: DataFrame) -> DataFrame:
     return paths
 
 
-def _components_by_joins(links: DataFrame) -> DataFrame:
-    """Hook every label onto the lowest one beside it, then give nodes their label's label."""
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component``: the lowest node it is joined to, in any direction.
+
+    A step hooks every label onto the lowest one beside it, then gives nodes their label's label.
+    """
     directions = [
         F.struct(F.col(near).alias("node"), F.col(far).alias("neighbour"))
         for near, far in (("source", "target"), ("target", "source"))
@@ -166,3 +98,7 @@ def _components_by_joins(links: DataFrame) -> DataFrame:
         )
         followed = lookup(hooked.toDF("node", "via"), hooked.toDF("via", "component"), ["via"])
         labels = checkpoint(followed.select("node", "component"))
+
+
+def _nodes(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("source", "target")).alias("node")).distinct()

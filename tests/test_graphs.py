@@ -1,9 +1,9 @@
-"""Both ways of running each graph algorithm, and the rebalancing plan, against brute force."""
+"""The graph algorithms and the rebalancing plan, against brute force."""
 
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
@@ -29,8 +29,6 @@ LINKS = {
 }
 NODES = sorted({node for link in LINKS for node in link})
 
-either_way = pytest.mark.parametrize("limit", [512, 0], ids=["matrix", "joins"])
-
 
 @pytest.fixture(scope="module")
 def links(spark):
@@ -38,18 +36,16 @@ def links(spark):
     return frame(spark, rows, "source int, target int, weight double, length double")
 
 
-@either_way
-def test_steady_state_is_where_a_long_walk_settles(links, limit):
-    damping, weights = 0.4, np.array([[LINKS.get((a, b), 0) for b in NODES] for a in NODES])
+def test_steady_state_is_where_a_long_walk_settles(links):
+    damping, weights = 0.85, np.array([[LINKS.get((a, b), 0) for b in NODES] for a in NODES])
     weights[weights.sum(axis=1) == 0] = 1
     step = damping * weights / weights.sum(axis=1, keepdims=True) + (1 - damping) / len(NODES)
     shares = np.linalg.matrix_power(step, 200)[0].tolist()
-    result = graphs.steady_state(links, damping, tolerance=1e-9, max_matrix_nodes=limit)
+    result = graphs.steady_state(links, damping)
     assert_rows(result, list(zip(NODES, shares, strict=True)))
 
 
-@either_way
-def test_shortest_paths_are_the_best_of_all_paths(links, limit):
+def test_shortest_paths_are_the_best_of_all_paths(links):
     best = defaultdict(lambda: math.inf)
 
     def walk(path, length):
@@ -60,13 +56,23 @@ def test_shortest_paths_are_the_best_of_all_paths(links, limit):
 
     for node in NODES:
         walk([node], 0)
-    assert_rows(graphs.shortest_paths(links, limit), [(*ends, best[ends]) for ends in best])
+    assert_rows(graphs.shortest_paths(links), [(*ends, best[ends]) for ends in best])
 
 
-@either_way
-def test_components_ignore_direction(links, limit):
+def test_components_ignore_direction(links):
     expected = [(node, -4 if node < 50 else 50) for node in NODES]
-    assert_rows(graphs.connected_components(links, limit), expected)
+    assert_rows(graphs.connected_components(links), expected)
+
+
+def test_long_chains_are_followed_to_their_end(spark):
+    def chain(nodes):
+        rows = ({"source": a, "target": b, "length": 1.0} for a, b in pairwise(nodes))
+        return frame(spark, rows, "source int, target int, length double")
+
+    nodes = random.Random(5).sample(range(1500), 1500)
+    assert_rows(graphs.connected_components(chain(nodes)), [(node, 0) for node in nodes])
+    hops = [(a, b, b - a) for a, b in combinations(range(9), 2)]
+    assert_rows(graphs.shortest_paths(chain(range(9))), hops)
 
 
 def test_transport_is_as_cheap_as_the_best_assignment_of_single_cabs():
