@@ -1,11 +1,12 @@
 """Trip duration, predicted from what is known when a trip is booked.
 
-A ridge regression explains the logarithm of the seconds by a broken line in the logarithm of the
+A ridge regression explains the logarithm of the pace by a broken line in the logarithm of the
 miles, plus one effect each for the pickup area, the drop-off area, and the hour of a working day
 or weekend. On that scale the effects multiply, and the prediction aims at the median duration.
 """
 
 import math
+import sys
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,17 +23,19 @@ from curbline.operators.rows import for_sketching
 from curbline.schema import ROUTE, START
 from curbline.storage.workspace import checkpoint, staged
 
-# Where the line may bend, in miles. Distances beyond either end are treated like that end.
-DISTANCE_KNOTS = (0.125, 0.5, 2, 8, 128)
-# A pace more than this many doublings from the most common one is taken for a faulty meter.
-PLAUSIBLE_DOUBLINGS = 3
+# Where the line may bend, in miles. Before the first and after the last it runs on straight.
+DISTANCE_KNOTS = (0.125, 0.5, 2, 8)
+# A pace this many doublings from the median is as likely a faulty meter as not.
+DOUBTFUL_DOUBLINGS = 3.0
 # The ridge penalty, as the number of trips at which an area or hour gets half its own effect.
 PRIOR_TRIPS = 3
 # Seconds per mile to assume when there is no trip to learn from.
 DEFAULT_PACE = 180.0
 
 _CATEGORIES = (*ROUTE, "traffic_hour")
-_SEGMENTS = {f"beyond_knot_{i}": math.log(knot) for i, knot in enumerate(DISTANCE_KNOTS[:-1])}
+_SEGMENTS = {f"beyond_knot_{i}": math.log(knot) for i, knot in enumerate(DISTANCE_KNOTS)}
+# Beyond this logarithm, a double would round to zero or infinity.
+_LARGEST_EXPONENT = -math.log(sys.float_info.min)
 
 
 @dataclass(frozen=True)
@@ -51,33 +54,43 @@ class DurationModel:
         if self.regression:
             scored = self.regression.transform(_with_segments(inputs))
         else:
-            scored = inputs.withColumn("prediction", inputs.log_miles + math.log(self.median_pace))
+            scored = inputs.withColumn("prediction", F.lit(math.log(self.median_pace)))
+        largest = F.lit(_LARGEST_EXPONENT)
+        log_seconds = F.col("log_miles") + F.col("prediction")
         return scored.select(
             *trips.columns,
-            F.exp("prediction").alias("predicted_seconds"),
+            F.exp(F.greatest(F.least(log_seconds, largest), -largest)).alias("predicted_seconds"),
             (F.col("trip_miles") * self.median_pace).alias("baseline_seconds"),
         )
 
 
-def train_duration_model(trips: DataFrame) -> DurationModel:
-    """Fit the model to dated trips with positive readings, which are scanned twice."""
-    pace_level = F.floor(F.log2("trip_seconds") - F.log2("trip_miles"))
+def train_duration_model(
+    trips: DataFrame, doubtful_doublings: float = DOUBTFUL_DOUBLINGS
+) -> DurationModel:
+    """Fit the model to all of these dated trips with positive readings, which are scanned twice.
+
+    A trip whose pace is ``doubtful_doublings`` from the median weighs half, and further ones less.
+    """
+    pace_level = F.log2("trip_seconds") - F.log2("trip_miles")
     overview = for_sketching(trips).agg(
-        F.count("*"), F.percentile_approx(pace(), 0.5), F.mode(pace_level, deterministic=True)
+        F.count("*"), F.percentile_approx(pace(), 0.5), F.percentile_approx(pace_level, 0.5)
     )
     trip_count, median_pace, usual_level = overview.first()
     if not trip_count:
         return DurationModel(None, DEFAULT_PACE)
 
+    doubt = (pace_level - round(usual_level, 1)) / doubtful_doublings
+    weight = F.col("weight")
     # Trips of one route, hour and similar length become one weighted example, so the passes of the
     # fit run over a table whose size is set by the city, not by the number of trips.
     examples = checkpoint(
-        _with_inputs(trips.where(F.abs(pace_level - usual_level) <= PLAUSIBLE_DOUBLINGS))
+        _with_inputs(trips)
+        .withColumn("weight", 1 / (1 + doubt**8))
         .groupBy(*_CATEGORIES, F.floor(F.col("log_miles") / math.log(2)).alias("distance_level"))
         .agg(
-            F.avg("log_miles").alias("log_miles"),
-            F.avg(F.log("trip_seconds")).alias("label"),
-            F.count("*").alias("trips"),
+            (F.sum(weight * F.col("log_miles")) / F.sum(weight)).alias("log_miles"),
+            (F.sum(weight * pace_level) / F.sum(weight) * math.log(2)).alias("label"),
+            F.sum(weight).alias("trips"),
         )
     )
     regression = _regression(penalty=PRIOR_TRIPS / trip_count).fit(_with_segments(examples))
@@ -109,16 +122,15 @@ def _regression(penalty: float) -> Pipeline:
         stages=[
             StringIndexer(inputCols=list(_CATEGORIES), outputCols=indexes, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexes, outputCols=indicators),
-            VectorAssembler(inputCols=[*_SEGMENTS, *indicators], outputCol="features"),
+            VectorAssembler(inputCols=["log_miles", *_SEGMENTS, *indicators], outputCol="features"),
             LinearRegression(weightCol="trips", regParam=penalty, standardization=False),
         ]
     )
 
 
 def _with_inputs(trips: DataFrame) -> DataFrame:
-    miles = F.greatest(F.least("trip_miles", F.lit(DISTANCE_KNOTS[-1])), F.lit(DISTANCE_KNOTS[0]))
     traffic_hour = F.hour(START) + F.when(F.weekday(START) >= 5, 24).otherwise(0)
-    inputs = {"log_miles": F.log(miles), "traffic_hour": traffic_hour}
+    inputs = {"log_miles": F.log("trip_miles"), "traffic_hour": traffic_hour}
     return fill_outside_areas(trips).withColumns(inputs)
 
 

@@ -1,20 +1,19 @@
-"""Weighted k-means with no empty cluster and the same result in every run.
+"""Weighted k-means that ends with settled centres and no empty cluster.
 
-Spark ML's ``KMeans`` promises neither, and its seeding takes several passes. Here a bounded sample
-only picks the starting centres; Lloyd steps in Spark then fit them to all points.
+Spark ML's ``KMeans`` promises neither. It supplies the starting centres from all points; Lloyd
+steps then refill empty clusters and go on until no centre moves.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-SEED_POINTS = 10_000
-SEED_TRIALS = 8
-MAX_STEPS = 100
+_SEED = 0
+_SEEDING_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -31,28 +30,31 @@ def fit_kmeans(
     weight: str,
     k: int,
     tolerance: float = 1e-4,
-    seed_points: int = SEED_POINTS,
+    max_steps: int = 1000,
 ) -> Clustering:
     """Split distinct ``points`` into ``k`` clusters, or one each if there are fewer.
 
     ``points`` is scanned once per step, so pass a stored table. Fitting ends when no centre moves
-    by more than ``tolerance`` times the typical distance of a point from its centre.
+    by more than ``tolerance`` times the typical distance of a point from its centre. Not getting
+    there in ``max_steps`` is an error.
     """
-    centres = _starting_centres(points, columns, weight, k, max(seed_points, k))
-    if len(centres) == 0:
-        return Clustering(F.lit(0), centres)
-    for step in count(1):
+    k = min(k, points.count())
+    if k == 0:
+        return Clustering(F.lit(0), np.empty((0, len(columns))))
+    centres = _starting_centres(points, columns, weight, k)
+    for _ in range(max_steps):
         nearest = _nearest(columns, centres)
         clusters = _summarise(points.withColumn("nearest", nearest), columns, weight)
         means = np.array([cluster.mean for cluster in clusters])
-        if len(clusters) < len(centres):
-            centres = _refilled(means, clusters, len(centres)) if step < MAX_STEPS else means
+        if len(clusters) < k:
+            centres = _refilled(means, clusters, k)
             continue
         variance = sum(c.error for c in clusters) / sum(c.weight for c in clusters)
         settled = ((means - centres) ** 2).sum(axis=1).max() <= tolerance**2 * variance
-        if settled or np.allclose(means, centres, rtol=1e-13, atol=0) or step >= MAX_STEPS:
+        if settled or np.allclose(means, centres, rtol=1e-13, atol=0):
             return Clustering(nearest["cluster_id"], means)
         centres = means
+    raise RuntimeError(f"{k} clusters did not settle in {max_steps} steps")
 
 
 def _nearest(columns: Sequence[str], centres: np.ndarray) -> Column:
@@ -83,39 +85,9 @@ def _refilled(means: np.ndarray, clusters: list[Row], k: int) -> np.ndarray:
     return np.resize(np.vstack([means, [point for _, point in farthest]]), (k, means.shape[1]))
 
 
-def _starting_centres(
-    points: DataFrame, columns: Sequence[str], weight: str, k: int, sample_size: int
-) -> np.ndarray:
-    """The best of a few k-means++ runs on a priority sample, which favours heavy points."""
-    chance = (F.pmod(F.xxhash64(*columns), F.lit(2**52)) + 1) / 2**52
-    ranked = points.select((F.col(weight) / chance).alias("priority"), weight, *columns)
-    drawn = ranked.orderBy(F.desc("priority"), *columns).limit(sample_size + 1)
-    sample = drawn.toArrow().to_pandas().to_numpy(float)
-    if len(sample) == 0:
-        return np.empty((0, len(columns)))
-    threshold = sample[sample_size, 0] if len(sample) > sample_size else 0.0
-    weights, values = np.maximum(sample[:sample_size, 1], threshold), sample[:sample_size, 2:]
-    random = np.random.default_rng(0)
-    trials = [_cluster_sample(values, weights, k, random) for _ in range(SEED_TRIALS)]
-    return min(trials, key=lambda centres: weights @ _distances(values, centres).min(axis=1))
-
-
-def _cluster_sample(
-    values: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    centres, odds = values[:0], weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, random.choice(values, p=odds / odds.sum())])
-        odds = weights * _distances(values, centres).min(axis=1)
-    labels = None
-    for _ in range(MAX_STEPS):
-        labels, previous = _distances(values, centres).argmin(axis=1), labels
-        if np.array_equal(labels, previous):
-            break
-        members = (labels == np.unique(labels)[:, None]) * weights
-        centres[np.unique(labels)] = members @ values / members.sum(axis=1, keepdims=True)
-    return centres
-
-
-def _distances(values: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((values[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def _starting_centres(points: DataFrame, columns: Sequence[str], weight: str, k: int) -> np.ndarray:
+    # A fixed order of the points makes the seeded draws the same in every run.
+    ordered = points.repartition(*columns).sortWithinPartitions(*columns)
+    features = ordered.select(F.array(*columns).cast("array<double>").alias("features"), weight)
+    seeding = KMeans(k=max(k, 2), weightCol=weight, seed=_SEED, maxIter=_SEEDING_STEPS, tol=1e-9)
+    return np.array(seeding.fit(features).clusterCenters()[:k])

@@ -3,7 +3,7 @@
 What is normal is learned as the median and the interquartile range of duration, distance and
 fare, which the odd trips themselves hardly move. Values are compared on an ``asinh`` scale: like a
 logarithm it measures ratios, and it also has room for negative readings. A reading of exactly zero
-means that the meter reported nothing, so it is neither learned from nor scored.
+mostly means that the meter reported nothing, so it is not learned from, but it is scored.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,7 +38,8 @@ def learned_trip_anomalies(
     """Every trip that scores at least ``min_score``, ranked from the oddest down.
 
     The score is the trip's largest deviation from its norm. ``odd_measure`` names the reading that
-    deviates most, and ``usual_value`` is what that reading normally is. Equal scores share a rank.
+    deviates most, and ``usual_value`` is what that reading normally is. ``is_zero`` tells a silent
+    meter from a wrong one. Equal scores share a rank.
     """
     unflagged = fill_outside_areas(trips.where(anomaly_kind().isNull()))
     readings = staged(distinct_trips(unflagged, START, *ROUTE, *MEASURES)).withColumn(
@@ -51,6 +52,7 @@ def learned_trip_anomalies(
             deviation.alias("deviation"),
             F.lit(measure).alias("odd_measure"),
             F.sinh(f"{measure}_median").alias("usual_value"),
+            (F.col(measure) == 0).alias("is_zero"),
         )
         for measure, deviation in deviations.items()
     ]
@@ -66,6 +68,7 @@ def learned_trip_anomalies(
             "worst.odd_measure",
             F.round("worst.usual_value", 2).alias("usual_value"),
             F.round("worst.deviation", 2).alias("anomaly_score"),
+            "worst.is_zero",
         )
     )
     return _ranked(odd)
@@ -76,7 +79,7 @@ def _learn_norms(readings: DataFrame, min_readings: int) -> DataFrame:
     is_city = F.grouping(ROUTE[0]) == 1
 
     def quartiles(measure: str) -> Column:
-        value = _scaled(measure)
+        value = F.asinh(F.nullifzero(measure))
         found = F.percentile_approx(value, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
         return F.when(is_city | (F.count(value) >= min_readings), found).alias(measure)
 
@@ -102,9 +105,5 @@ def _ranked(odd: DataFrame) -> DataFrame:
     return ranked.orderBy("anomaly_rank", "trip_id")
 
 
-def _scaled(measure: str) -> Column:
-    return F.asinh(F.nullifzero(measure))
-
-
 def _deviation(measure: str) -> Column:
-    return F.abs(_scaled(measure) - F.col(f"{measure}_median")) / F.col(f"{measure}_spread")
+    return F.abs(F.asinh(measure) - F.col(f"{measure}_median")) / F.col(f"{measure}_spread")

@@ -111,6 +111,14 @@ def test_durations_are_sane_with_hardly_anything_to_learn_from(spark, training_t
     assert [0 < row[2] < math.inf for row in rows_of(predicted)] == [True] * 3
 
 
+def test_durations_grow_with_any_distance_and_every_trip_has_a_say(spark):
+    usual = [trip(miles=float(miles), seconds=180 * miles) for miles in range(1, 30)]
+    asked = typed_trips(spark, [trip(miles=miles) for miles in (0.01, 0.1, 128.0, 500.0)])
+    model = duration.train_duration_model(typed_trips(spark, [*usual, trip(seconds=20_000)]))
+    paces = rows_of(model.predict(asked).selectExpr("predicted_seconds / trip_miles"))
+    assert all(1e-6 < abs(pace - 180) < 18 for (pace,) in paces)
+
+
 def test_odd_trips_are_judged_by_their_own_route_and_hour(spark):
     chance, rush, night = random.Random(8), datetime(2024, 1, 2, 17), datetime(2024, 1, 2, 3)
     trips = [
@@ -123,14 +131,18 @@ def test_odd_trips_are_judged_by_their_own_route_and_hour(spark):
         *[trip("overcharged", rush, seconds=1800, fare=900.0)] * 2,
         trip("overcharged-on-a-rare-route", None, seconds=None, fare=900.0, pickup=None),
         trip("caught-by-the-rules", night, seconds=5000, miles=0.5),
-        trip("silent-meter", night, seconds=0, miles=0.0),
+        trip("no-time", night, seconds=0, miles=8.0),
+        trip("no-fare", night, seconds=300, fare=0.0),
     ]
     found = outliers.learned_trip_anomalies(typed_trips(spark, trips))
     assert rows_of(found.select("anomaly_rank", "trip_id", "odd_measure", "usual_value")) == [
-        (1, "overcharged", "fare", pytest.approx(10)),
-        (1, "overcharged-on-a-rare-route", "fare", pytest.approx(10)),
-        (3, "crawl-at-night", "trip_seconds", pytest.approx(300, rel=0.03)),
+        (1, "no-time", "trip_seconds", pytest.approx(300, rel=0.03)),
+        (2, "overcharged", "fare", pytest.approx(10)),
+        (2, "overcharged-on-a-rare-route", "fare", pytest.approx(10)),
+        (4, "no-fare", "fare", pytest.approx(10)),
+        (5, "crawl-at-night", "trip_seconds", pytest.approx(300, rel=0.03)),
     ]
+    assert rows_of(found.where("is_zero").select("trip_id")) == [("no-time",), ("no-fare",)]
 
 
 def test_anomaly_ranks_follow_the_scores(spark, any_data):
@@ -169,14 +181,14 @@ def test_fewer_points_than_hotspots_get_one_each(spark):
     assert_rows([row[4:] for row in rows], [row[:2] for row in rows], ordered=True)
 
 
-def test_centres_are_fitted_to_all_points_and_not_just_the_seeds(spark):
+def test_each_of_many_points_is_nearest_to_its_own_centre(spark):
     random_source = np.random.default_rng(9)
-    points = random_source.normal(size=(600, 2)) + 12 * random_source.integers(3, size=(600, 1))
-    weights = random_source.integers(1, 50, size=600)
+    points = random_source.normal(12 * random_source.integers(3, size=(12_000, 1)), [1, 1])
+    weights = random_source.integers(1, 50, size=12_000)
     rows = [{"x": x, "y": y, "w": w} for (x, y), w in zip(points, weights, strict=True)]
     table = frame(spark, rows, "x double, y double, w long")
 
-    fitted = kmeans.fit_kmeans(table, ["x", "y"], "w", k=3, seed_points=20)
+    fitted = kmeans.fit_kmeans(table, ["x", "y"], "w", k=3)
 
     labels = np.array(rows_of(table.select(fitted.cluster_id))).ravel()
     own, nearest = distances_to_means(points, weights, labels)
@@ -189,6 +201,8 @@ def test_centres_that_attract_no_point_are_moved(spark, monkeypatch):
     points = frame(spark, ({"x": x, "w": 1} for x in (0, 1, 10, 11, 30)), "x double, w long")
     centres = kmeans.fit_kmeans(points, ["x"], "w", k=3).centres
     assert sorted(centres.ravel()) == [0.5, 10.5, 30]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        kmeans.fit_kmeans(points, ["x"], "w", k=3, max_steps=1)
 
 
 def test_no_area_is_nearer_to_another_demand_profile(spark, any_data):
