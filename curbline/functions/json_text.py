@@ -1,10 +1,11 @@
 """Strict JSON parsing on top of ``from_json``."""
 
+import secrets
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -12,6 +13,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# A key that no input can know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 # The first character of a JSON value tells its type; any other opens a number.
 _TYPE_OF_OPENING = {
     '"': "string",
@@ -37,20 +41,20 @@ def parse_json(text: Column, data_type: DataType) -> Column:
 
     On its own, ``from_json`` ignores whatever follows the first value, keeps the readable part of
     a damaged record, and takes an object for an array of one. Parsing the text as the first of two
-    items in an envelope turns all of these into null.
+    entries in an envelope turns all of these into null. Secret keys open and close the envelope, so
+    text that ends it early cannot pass for whole.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
     schema = StructType(
-        [StructField("items", ArrayType(data_type)), StructField("damage", StringType())]
+        [StructField(_SEAL, MapType(StringType(), data_type)), StructField("damage", StringType())]
     )
 
-    def first_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        whole = parsed["damage"].isNull() & (F.array_size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(whole, F.get(items, 0))
+    def value(parsed: Column) -> Column:
+        sealed = F.map_keys(parsed[_SEAL]) == F.lit(["value", _SEAL])
+        return F.when(parsed["damage"].isNull() & sealed, parsed[_SEAL]["value"])
 
     # Going through a lambda names the parse, so that it runs once however often it is used.
-    return F.transform(F.array(F.from_json(envelope, schema, _STRICT)), first_item)[0]
+    return F.transform(F.array(F.from_json(envelope, schema, _STRICT)), value)[0]
 
 
 def quote_numbers(text: Column) -> Column:

@@ -74,6 +74,11 @@ def epoch_seconds(time: Column) -> Column:
     return (time - _epoch()).cast("long")
 
 
+def epoch_microseconds(time: Column) -> Column:
+    """Clock microseconds since 1970-01-01 00:00."""
+    return ((time - _epoch()).cast("decimal(20, 6)") * 1_000_000).cast("long")
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """The inverse of :func:`epoch_seconds`."""
     return F.timestamp_add("SECOND", seconds, _epoch())

@@ -10,22 +10,21 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.concurrency import run_concurrently
 from curbline.sources import api_log, csv_checks, csv_exports
 from curbline.sources.json_records import parse_record_lines
 from curbline.sources.outcomes import OUTCOME, Ingested, split_by_outcome, with_outcome
 from curbline.sources.text_files import scan_lines
 from curbline.storage.files import child, write_table
-from curbline.storage.workspace import checkpoint
+from curbline.storage.workspace import checkpoint, scratch
 
 _log = logging.getLogger(__name__)
 
 
 def ingest_csv(spark: SparkSession, input_folder: str, output_folder: str) -> Ingested:
     """Load a folder of CSV exports. ``files`` in the output tells which were accepted."""
-    headers = csv_exports.check_headers(spark, input_folder)
-    files = write_table(headers, child(output_folder, "files"))
-    return _store_lines(csv_exports.scan_exports(spark, input_folder, files), output_folder)
+    overview = csv_exports.look_over(spark, input_folder)
+    write_table(overview.files, child(output_folder, "files"))
+    return _store_lines(csv_exports.scan_exports(spark, input_folder, overview), output_folder)
 
 
 def ingest_json(spark: SparkSession, input_folder: str, output_folder: str) -> Ingested:
@@ -36,15 +35,13 @@ def ingest_json(spark: SparkSession, input_folder: str, output_folder: str) -> I
 
 def ingest_api_log(log: DataFrame, output_folder: str) -> Ingested:
     """Load the ``trips`` of a download log, and list the ``missing_pages`` beside them."""
-
-    def store_trips() -> DataFrame:
-        return write_table(api_log.page_trips(log), child(output_folder, "trips"))
-
-    def store_missing_pages() -> DataFrame:
-        missing = api_log.pages_to_refetch(checkpoint(api_log.page_status(log)))
-        return write_table(missing, child(output_folder, "missing_pages"))
-
-    return Ingested(*run_concurrently(log.sparkSession, [store_trips, store_missing_pages]))
+    with scratch(log.sparkSession) as stage:
+        parsed = stage(api_log.parse_bodies(log))
+        missing = api_log.pages_to_refetch(checkpoint(api_log.page_status(parsed)))
+        return Ingested(
+            write_table(api_log.page_trips(parsed), child(output_folder, "trips")),
+            write_table(missing, child(output_folder, "missing_pages")),
+        )
 
 
 def quarantine_csv_lines(lines: DataFrame, output_folder: str) -> DataFrame:

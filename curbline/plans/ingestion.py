@@ -119,8 +119,8 @@ API_TRIPS_SQL = f"WITH {sql.API_RECORDS} SELECT * FROM api_records"
 
 def ingest_api_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the downloaded trips that start inside a time window."""
-    records = api_log.page_trips(dataset.read(spark, data_dir, dataset.API_LOG))
-    return api_log.trips_between(records, *DOWNLOAD_WINDOW).drop(*LOCATIONS)
+    log = dataset.read(spark, data_dir, dataset.API_LOG)
+    return api_log.trips_between(log, *DOWNLOAD_WINDOW).drop(*LOCATIONS)
 
 
 API_TRIPS_IN_WINDOW_SQL = f"""

@@ -23,21 +23,46 @@ FAILED = "failed"
 NEXT = "next"
 
 
+def parse_bodies(log: DataFrame) -> DataFrame:
+    """The log with the all-text ``elements`` of each good body, else null, in place of the body.
+
+    The other functions take a log in either form, so a job that needs several can parse it once.
+    """
+    if "elements" in log.columns:
+        return log
+    elements = F.when(F.col("http_status") == HTTP_OK, _records(F.col("body")))
+    return computed_once(log.withColumn("elements", elements).drop("body"), "elements")
+
+
+def page_elements(log: DataFrame, *carry: str) -> DataFrame:
+    """Every element of each page as an all-text ``record``, which is null if it is no object.
+
+    ``record_index`` is its place on the page, and ``carry`` names columns of the log to keep.
+    """
+    good = parse_bodies(log.where(F.col("http_status") == HTTP_OK)).where(F.isnotnull("elements"))
+    return first_per_key(good, PAGE, "response_id").select(
+        *PAGE, *carry, F.posexplode("elements").alias("record_index", "record")
+    )
+
+
 def page_trips(log: DataFrame) -> DataFrame:
     """The typed trips of every page that has a good response, with their place on the page."""
-    answered = log.where(F.col("http_status") == HTTP_OK)
-    parsed = answered.select(*PAGE, "response_id", _records(F.col("body")).alias("records"))
-    good = computed_once(parsed, "records").where(F.isnotnull("records"))
-    records = first_per_key(good, PAGE, "response_id").select(
-        *PAGE, F.posexplode("records").alias("record_index", "record")
-    )
-    return typed_records(records.where(F.isnotnull("record")))
+    return typed_records(page_elements(log).where(F.isnotnull("record")))
+
+
+def trips_between(log: DataFrame, first: Moment, last: Moment) -> DataFrame:
+    """The :func:`page_trips` from ``first`` to ``last``, both included, with typed times.
 
+    Other records are blanked within their page, so they are not shuffled and the rest keep their
+    places. An emptied response still competes to be the first good one.
+    """
+
+    def if_inside(record: Column) -> Column:
+        start = parse_iso_time(record[START])
+        return F.when(start.between(wall_clock(first), wall_clock(last)), record)
 
-def trips_between(records: DataFrame, first: Moment, last: Moment) -> DataFrame:
-    """The API records that start from ``first`` to ``last``, both included, with typed times."""
-    timed = computed_once(parse_timestamps(records, parse_iso_time), START)
-    return timed.where(F.col(START).between(wall_clock(first), wall_clock(last)))
+    narrowed = parse_bodies(log).withColumn("elements", F.transform("elements", if_inside))
+    return parse_timestamps(page_trips(computed_once(narrowed, "elements")), parse_iso_time)
 
 
 def page_status(log: DataFrame) -> DataFrame:
@@ -46,7 +71,8 @@ def page_status(log: DataFrame) -> DataFrame:
     ``records`` is the length of its first good response, or null, and ``page_limit`` is what that
     response, or else the last one, asked for. Bodies do not travel through the shuffle.
     """
-    length = F.when(F.col("http_status") == HTTP_OK, F.array_size(_elements(F.col("body"))))
+    elements = F.col("elements") if "elements" in log.columns else _elements(F.col("body"))
+    length = F.when(F.col("http_status") == HTTP_OK, F.array_size(elements))
     if_good = F.when(F.isnotnull("records"), F.col("response_id"))
     limit = F.coalesce(F.min_by("page_limit", if_good), F.max_by("page_limit", "response_id"))
     return (
@@ -63,9 +89,12 @@ def page_status(log: DataFrame) -> DataFrame:
 
 def unfinished_pulls(pages: DataFrame) -> DataFrame:
     """The last page of each pull in a :func:`page_status`, if it is full and so has a successor."""
-    last_pages = first_per_key(pages, ["pull_id"], F.desc("page_offset"))
-    limit = F.col("page_limit")
-    return last_pages.where((limit > 0) & (F.col("records") >= limit))
+    return first_per_key(pages, ["pull_id"], F.desc("page_offset")).where(is_full())
+
+
+def is_full() -> Column:
+    """True for the pages of a :func:`page_status` that hold as many records as were asked for."""
+    return (F.col("page_limit") > 0) & (F.col("records") >= F.col("page_limit"))
 
 
 def pages_to_refetch(pages: DataFrame) -> DataFrame:

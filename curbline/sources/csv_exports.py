@@ -4,15 +4,17 @@ Header wording varies between exports and is ignored. Only its width is trusted:
 width has other columns, and none of its lines can be assigned.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from curbline.functions.csv_text import split_fields
 from curbline.operators.cleaning import normalize_columns, parse_numbers
-from curbline.operators.joins import lookup
+from curbline.operators.rows import union_all
 from curbline.schema import TRIP_COLUMNS, TRIP_TEXT_SCHEMA, TRIP_WIDTH
-from curbline.sources.text_files import first_lines, scan_files
+from curbline.sources.text_files import scan_files, scan_lines
 from curbline.storage.workspace import checkpoint
 
 # Why a line cannot be loaded cleanly.
@@ -33,27 +35,64 @@ _KEEP_BAD_LINES = {
     "maxColumns": "1000000",
 }
 
+_BLANK = r"\A[\x00-\x20]++\z"
+_FILE = ("file_name", "file_path")
+
+
+@dataclass(frozen=True)
+class Overview:
+    """What Spark's CSV reader skips without a word, found by a scan that parses no data line.
+
+    ``files`` has every file with its ``header_width`` and whether it is ``accepted`` as a trip
+    export. ``blank_lines`` are the lines that hold nothing but white space.
+    """
+
+    files: DataFrame
+    blank_lines: DataFrame
 
-def check_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file with its ``header_width``, and whether it is ``accepted`` as a trip export."""
-    width = F.array_size(split_fields(F.col("line")))
-    files = first_lines(spark, folder).select("file_name", "file_path", width.alias("header_width"))
-    return files.withColumn("accepted", F.col("header_width") == TRIP_WIDTH)
 
+def look_over(spark: SparkSession, folder: str) -> Overview:
+    """The :class:`Overview` of the exports in ``folder``."""
+    line, position = F.col("line"), F.col("position")
+    blank = F.when(line.rlike(_BLANK), F.struct(position, line)).alias("blank")
+    from_top = F.when(F.col("block") == 0, position)
+    # Keeping a width instead of a line lets the aggregate hash, where it would otherwise sort.
+    width = F.min_by(F.array_size(split_fields(line)), from_top)
+    found = checkpoint(
+        scan_lines(spark, folder)
+        .withColumn("position", F.monotonically_increasing_id())
+        .groupBy(*_FILE, blank)
+        .agg(width.alias("width"), F.min(from_top).alias("position"))
+    )
+    files = found.groupBy(*_FILE).agg(F.min_by("width", position).alias("header_width"))
+    return Overview(
+        files.withColumn("accepted", F.col("header_width") == TRIP_WIDTH),
+        found.where(F.isnotnull("blank")).select(*_FILE, "blank.line"),
+    )
 
-def scan_exports(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """Every data line, typed, given the stored result of :func:`check_headers` as ``files``.
 
-    ``fault`` is null for a trip, and otherwise tells why the line is not one; ``line`` keeps the
-    text of a line of the wrong width. ``corrupt`` marks rows that lost an unreadable number.
+def scan_exports(spark: SparkSession, folder: str, overview: Overview) -> DataFrame:
+    """Every non-empty data line, typed, and all non-empty lines of files that are not accepted.
+
+    ``fault`` is null for a trip, and otherwise tells why the line is not one; ``line`` then keeps
+    its text. ``corrupt`` marks rows that lost an unreadable number.
     """
+    # Spark lists all files before a scan anyway. Naming some lets each scan skip the other's.
+    rejected = overview.files.where(~F.col("accepted")).select("file_path").collect()
+    is_rejected = F.col("file_path").isin([file.file_path for file in rejected])
+
     # With every column declared as text, only a wrong width can make the reader reject a line.
     schema = StructType([*TRIP_TEXT_SCHEMA, StructField("line", StringType())])
     rows = scan_files(spark, folder, "csv", schema, **_DIALECT, **_KEEP_BAD_LINES)
-    rejected = files.where(~F.col("accepted")).select("file_path", "accepted")
-    fault = F.when(~F.col("accepted"), FILE_WIDTH).when(F.isnotnull("line"), LINE_WIDTH)
-    typed = parse_numbers(lookup(rows, rejected, ["file_path"], "left"), flag="corrupt")
-    return typed.select("file_name", *TRIP_COLUMNS, "corrupt", "line", fault.alias("fault"))
+    lines = [
+        parse_numbers(rows.where(~is_rejected), flag="corrupt"),
+        overview.blank_lines.where(~is_rejected),
+        scan_lines(spark, folder).where(is_rejected & (F.col("line") != "")),
+    ]
+    fault = F.when(is_rejected, FILE_WIDTH).when(F.isnotnull("line"), LINE_WIDTH)
+    return union_all(lines, allow_missing=True).select(
+        "file_name", *TRIP_COLUMNS, "corrupt", "line", fault.alias("fault")
+    )
 
 
 def read_trips_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
@@ -64,5 +103,5 @@ def read_trips_csv(spark: SparkSession, path: str, infer: bool = False) -> DataF
     """
     if infer:
         return normalize_columns(spark.read.csv(str(path), inferSchema=True, **_DIALECT))
-    lines = scan_exports(spark, path, checkpoint(check_headers(spark, path)))
+    lines = scan_exports(spark, path, look_over(spark, path))
     return lines.where(F.isnull("fault")).select(*TRIP_COLUMNS)

@@ -27,6 +27,11 @@ def typed_records(rows: DataFrame) -> DataFrame:
     return typed.withColumns({name: _point_text(F.col(name)) for name in LOCATIONS})
 
 
+def record_fault() -> Column:
+    """Why the all-text struct ``record`` is not a trip, or null if it is one."""
+    return F.when(F.isnull("record"), NOT_AN_OBJECT).when(F.isnull("record.trip_id"), NO_TRIP_ID)
+
+
 def parse_record_lines(lines: DataFrame) -> DataFrame:
     """Add the trip columns to a batch or stream of rows that each hold one ``line`` of JSON.
 
@@ -34,8 +39,8 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
     their text in ``line``.
     """
     record = parse_json(quote_numbers(F.col("line")), TRIP_TEXT_SCHEMA)
-    fault = F.when(F.isnull("record"), NOT_AN_OBJECT).when(F.isnull("record.trip_id"), NO_TRIP_ID)
-    parsed = computed_once(lines.withColumn("record", record), "record").withColumn("fault", fault)
+    parsed = computed_once(lines.withColumn("record", record), "record")
+    parsed = parsed.withColumn("fault", record_fault())
     return typed_records(parsed.withColumn("line", F.when(F.isnotnull("fault"), F.col("line"))))
 
 

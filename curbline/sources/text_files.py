@@ -44,16 +44,6 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     return scan_files(spark, folder, "text", _LINE_SCHEMA)
 
 
-def first_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The first ``line`` of every physical file, from a scan that parses nothing."""
-    lines = scan_lines(spark, folder).where(F.col("block") == 0)
-    return (
-        lines.withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_name", "file_path")
-        .agg(F.min_by("line", "position").alias("line"))
-    )
-
-
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of the files in ``folder`` as an archive: ``file_name``, ``line_no``, ``line``.
 

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
-_SIGNS_OF_A_TABLE = "{_SUCCESS,_temporary,__magic*,part-*}"
+_SIGNS_OF_A_TABLE = (SUCCESS_MARKER, "_temporary", "__magic*", "part-*")
 
 # Fixed here because restarts rely on them, whatever the session prefers.
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "partitionOverwriteMode": "static",
 }
@@ -41,16 +41,20 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     An earlier table there is overwritten, finished or not. Anything else is refused.
     """
     spark = rows.sparkSession
-    ensure_overwritable(spark, folder)
-    writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+    ensure_overwritable(spark, folder, partition_by)
+    writer = rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by)
     writer.parquet(folder, mode="overwrite")
     return read_table(spark, folder, rows.schema)
 
 
-def ensure_overwritable(spark: SparkSession, folder: str) -> None:
-    """Raise ``FileExistsError`` unless ``folder`` is missing, empty or a table written by Spark."""
+def ensure_overwritable(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Raise ``FileExistsError`` unless ``folder`` is missing, empty or a table written by Spark.
+
+    Of a table that is partitioned by these columns, a stopped write may leave only the subfolders.
+    """
+    signs = ",".join([*_SIGNS_OF_A_TABLE, *(f"{column}=*" for column in partition_by)])
     occupied = is_file(spark, folder) or contains(spark, folder, "*")
-    if occupied and not contains(spark, folder, _SIGNS_OF_A_TABLE):
+    if occupied and not contains(spark, folder, f"{{{signs}}}"):
         raise FileExistsError(f"{folder} is not a plain table, so it is not overwritten")
 
 

@@ -125,6 +125,7 @@ def test_json_must_be_one_whole_value(spark):
         *('{"a":"1"', '{"a":"1"} x', '{"a":"1"}{}', '{"a":"1"},{}', '{"a":"1"}]', '[{"a":"1"}]'),
         *("{'a':'1'}", '{"a":"1",}', '{"a":"\\q"}', '{"a":01}', '{"a":1.}', '{"a":NaN}', "{1:2}"),
         *("", "null", "5", None),
+        *('{"a":"1"},null]} junk', '{"a":"1"},null],"b":[1', '{"a":"1"}}}', '{"a":"1"},"value":{}'),
     ]
     parsed = apply(spark, lambda t: parse_json(quote_numbers(t), schema), [' {"a" : 1} ', *damaged])
     assert parsed == [{"a": "1"}] + [None] * len(damaged)

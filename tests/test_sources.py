@@ -9,12 +9,22 @@ import random
 import pytest
 
 from curbline import jobs
-from curbline.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from curbline.schema import API_LOG_SCHEMA, START, TRIP_COLUMNS, TRIP_SCHEMA
+from curbline.sources import api_log, csv_exports
 from curbline.sources.csv_checks import faulty_lines
 from curbline.sources.csv_exports import read_trips_csv
 from curbline.sources.json_records import read_trips_json
 from curbline.sources.text_files import numbered_lines, restore_csv_files
-from tests.support import assert_rows, csv_line, frame, rows_of, settings, trip, write_export
+from tests.support import (
+    assert_rows,
+    csv_line,
+    frame,
+    physical_plan,
+    rows_of,
+    settings,
+    trip,
+    write_export,
+)
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2048"}
 HEADER = csv_line(TRIP_COLUMNS)
@@ -48,12 +58,14 @@ def test_csv_ingest_sets_aside_what_does_not_fit_and_can_be_repeated(spark, tmp_
     exports, output = tmp_path / "exports", str(tmp_path / "output")
     exports.mkdir()
     endless = "," * 30_000
-    (exports / "a +5%.csv").write_text("\r\n".join([HEADER, good, "cut,off", "", endless, corrupt]))
+    lines = [HEADER, good, "cut,off", "", endless, " \t", " \t", corrupt]
+    (exports / "a +5%.csv").write_text("\r\n".join(lines))
     (exports / "packed.csv.gz").write_bytes(gzip.compress(f"﻿{HEADER}\n{good}\n".encode()))
     (exports / "wide.csv").write_text(f"{HEADER},extra\n{good}\n")
 
     with caplog.at_level(logging.INFO, "curbline"):
         jobs.ingest_csv(spark, exports, output)
+        (tmp_path / "output" / "lines" / "_SUCCESS").unlink()
         result = jobs.ingest_csv(spark, exports, output)
 
     assert_rows(
@@ -69,12 +81,20 @@ def test_csv_ingest_sets_aside_what_does_not_fit_and_can_be_repeated(spark, tmp_
         [
             ("a +5%.csv", "line_width", "cut,off"),
             ("a +5%.csv", "line_width", endless),
-            ("wide.csv", "file_width", None),
+            *[("a +5%.csv", "line_width", " \t")] * 2,
+            ("wide.csv", "file_width", f"{HEADER},extra"),
+            ("wide.csv", "file_width", good),
         ],
     )
     files = spark.read.parquet(f"{output}/files").where("NOT accepted")
     assert rows_of(files.select("file_name", "header_width")) == [("wide.csv", 24)]
-    assert "'loaded': 3, 'set_aside': 3, 'loaded_but_corrupt': 1" in caplog.text
+    assert "'loaded': 3, 'set_aside': 6, 'loaded_but_corrupt': 1" in caplog.text
+
+
+def test_headers_are_found_without_sorting_any_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_exports, "checkpoint", lambda rows: rows)
+    write_export(tmp_path / "trips.csv", [trip()])
+    assert "Sort" not in physical_plan(csv_exports.look_over(spark, tmp_path).files)
 
 
 def test_the_loader_and_the_checks_agree_on_lines_cut_off_anywhere(spark, tmp_path):
@@ -136,3 +156,21 @@ def test_json_ingest_keeps_the_rest_of_a_record_and_quarantines_other_lines(spar
     assert dict(rows_of(result.set_aside.select("line", "outcome"))) == others
     assert_rows(read_trips_json(spark, records), values_of([kept]))
     assert "unknown" in read_trips_json(spark, records, infer=True).columns
+
+
+def test_the_first_whole_response_wins_even_if_the_window_empties_it(spark):
+    inside, outside = ({"trip_id": day, START: f"2024-{day}T00:00:00"} for day in ("01-05", "02-05"))
+    bodies = [
+        (0, '[{"trip_id":"crafted"}],null]} junk'),
+        (0, json.dumps([outside, inside])),
+        (2, json.dumps([outside])),
+        (2, json.dumps([inside])),
+    ]
+    responses = (
+        {"response_id": n, "pull_id": 1, "page_offset": offset, "http_status": 200, "body": body}
+        for n, (offset, body) in enumerate(bodies)
+    )
+    log = frame(spark, responses, API_LOG_SCHEMA)
+    trips = api_log.trips_between(log, "2024-01-01", "2024-01-31")
+    assert "2024-01-31" not in physical_plan(trips).split("Exchange")[0]
+    assert rows_of(trips.select("page_offset", "record_index", "trip_id")) == [(0, 1, "01-05")]
