@@ -1,7 +1,9 @@
 """Running independent Spark actions side by side."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,3 +22,14 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that runs ``action`` when first called, and gives all threads that result."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

@@ -6,38 +6,52 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.concurrency import run_concurrently
+from curbline.concurrency import once, run_concurrently
 from curbline.operators import anomalies, congestion, demand, fleet, profiling
 from curbline.operators.rows import union_all
-from curbline.operators.star import Star, trip_details, with_fares
+from curbline.operators.star import FACT_COLUMNS, Star, trip_details, with_fares
 from curbline.storage.files import child, read_marker, write_marker, write_table
+from curbline.storage.workspace import checkpoint
 from curbline.warehouse.catalog import register_warehouse
 from curbline.warehouse.store import load_id, write_warehouse
 
-Analysis = Callable[[Star], DataFrame]
+
+class Sources:
+    """The tables of a warehouse, and what several analyses derive from them, each on first use."""
+
+    def __init__(self, star: Star):
+        self.star = star
+        self.trips = star.trips
+        self.fact = star.trips.select(*FACT_COLUMNS)
+        self.fares = once(lambda: with_fares(star))
+        self.demand = once(lambda: checkpoint(demand.condensed(star.trips)))
+        self.routes = once(lambda: checkpoint(congestion.route_congestion(star.trips)))
+
+
+Analysis = Callable[[Sources], DataFrame]
 
 STANDARD_ANALYSES: dict[str, Analysis] = {
-    "trip_details": trip_details,
-    "trip_count": lambda star: profiling.trip_count(star.trips),
-    "avg_fare_by_payment": lambda star: profiling.avg_fare_by_payment(star.transactions),
-    "daily_trips_moving_avg": lambda star: demand.daily_trips_moving_avg(star.trips),
-    "trip_summary_stats": lambda star: profiling.trip_summary_stats(with_fares(star)),
-    "null_profile": lambda star: profiling.null_profile(with_fares(star)),
-    "fare_distribution": lambda star: profiling.fare_distribution(star.transactions),
-    "distance_distribution": lambda star: profiling.distance_distribution(star.trips),
-    "trips_by_hour": lambda star: demand.trips_by_hour(star.trips),
-    "trips_by_weekday": lambda star: demand.trips_by_weekday(star.trips),
-    "top_pickup_areas": lambda star: demand.top_pickup_areas(star.trips),
-    "top_dropoff_areas": lambda star: demand.top_dropoff_areas(star.trips),
-    "fast_trip_anomalies": lambda star: anomalies.fast_trip_anomalies(star.trips),
-    "slow_trip_anomalies": lambda star: anomalies.slow_trip_anomalies(star.trips),
-    "peak_demand_hours": lambda star: demand.peak_demand_hours(star.trips),
-    "high_demand_pickups": lambda star: demand.high_demand_pickups(star.trips),
-    "avg_duration_by_hour": lambda star: congestion.avg_duration_by_hour(star.trips),
-    "top_congested_routes": lambda star: congestion.top_congested_routes(star.trips),
-    "peak_hour_hotspots": lambda star: demand.peak_hour_hotspots(star.trips),
-    "route_congestion": lambda star: congestion.route_congestion(star.trips),
-    "fleet_recommendation": lambda star: fleet.fleet_recommendation(star.trips),
+    "trip_details": lambda of: trip_details(of.star),
+    "trip_count": lambda of: profiling.trip_count(of.trips),
+    "avg_fare_by_payment": lambda of: profiling.avg_fare_by_payment(of.star.transactions),
+    "daily_trips_moving_avg": lambda of: demand.daily_trips_moving_avg(of.trips),
+    "trip_summary_stats": lambda of: profiling.trip_summary_stats(of.fares()),
+    "null_profile": lambda of: profiling.null_profile(of.fares()),
+    "fare_distribution": lambda of: profiling.fare_distribution(of.star.transactions),
+    "distance_distribution": lambda of: profiling.distance_distribution(of.trips),
+    "trips_by_hour": lambda of: demand.trips_by_hour(of.demand()),
+    "trips_by_weekday": lambda of: demand.trips_by_weekday(of.demand()),
+    "top_pickup_areas": lambda of: demand.top_pickup_areas(of.demand()),
+    "top_dropoff_areas": lambda of: demand.top_dropoff_areas(of.demand()),
+    "fast_trip_anomalies": lambda of: anomalies.fast_trip_anomalies(of.fact),
+    "slow_trip_anomalies": lambda of: anomalies.slow_trip_anomalies(of.fact),
+    "peak_demand_hours": lambda of: demand.peak_demand_hours(of.demand()),
+    "high_demand_pickups": lambda of: demand.high_demand_pickups(of.demand()),
+    "avg_duration_by_hour": lambda of: congestion.avg_duration_by_hour(of.trips),
+    "top_congested_routes": lambda of: congestion.slowest_first(of.routes()).limit(demand.TOP_K),
+    "peak_hour_hotspots": lambda of: demand.peak_hour_hotspots(of.demand()),
+    "route_congestion": lambda of: of.routes(),
+    "fleet_recommendation": lambda of: fleet.fleet_recommendation(of.demand()),
 }
 
 _SOURCE_MARKER = "_WAREHOUSE_LOAD"
@@ -55,24 +69,34 @@ def publish_analyses(
     """Write each analysis of the registered warehouse to its own folder, and return the results.
 
     If cleaned ``trips`` are given, the warehouse is first loaded from them. A finished result is
-    stamped with the load that it came from. A run that resumes after a stop keeps such results,
+    stamped with the content that it came from. A run repeated after a stop keeps such results,
     unless told to ``refresh`` them, and overwrites all others.
     """
     if trips is not None:
         write_warehouse(trips, warehouse_folder)
-    star = register_warehouse(spark, warehouse_folder, database)
-    current_load = load_id(spark, warehouse_folder)
-
-    def publish(name: str) -> DataFrame:
-        folder = child(output_folder, name)
-        if not refresh and read_marker(spark, child(folder, _SOURCE_MARKER)) == current_load:
-            return spark.read.parquet(folder)
-        result = write_table(analyses[name](star), folder)
-        write_marker(spark, child(folder, _SOURCE_MARKER), current_load)
-        return result
-
-    results = run_concurrently(spark, [partial(publish, name) for name in analyses])
-    return dict(zip(analyses, results, strict=True))
+    sources = Sources(register_warehouse(spark, warehouse_folder, database))
+    keep = partial(publish, spark, stamp=load_id(spark, warehouse_folder), refresh=refresh)
+    writes = (
+        partial(keep, partial(analysis, sources), child(output_folder, name))
+        for name, analysis in analyses.items()
+    )
+    return dict(zip(analyses, run_concurrently(spark, writes), strict=True))
+
+
+def publish(
+    spark: SparkSession,
+    compute: Callable[[], DataFrame],
+    folder: str,
+    stamp: str,
+    refresh: bool = False,
+) -> DataFrame:
+    """Store a result with the ``stamp`` of its source, unless ``folder`` already has that stamp."""
+    marker = child(folder, _SOURCE_MARKER)
+    if not refresh and read_marker(spark, marker) == stamp:
+        return spark.read.parquet(folder)
+    result = write_table(compute(), folder)
+    write_marker(spark, marker, stamp)
+    return result
 
 
 def result_sizes(results: Mapping[str, DataFrame]) -> DataFrame:

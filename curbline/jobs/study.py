@@ -18,7 +18,7 @@ from curbline.warehouse.store import write_warehouse
 # The trip details are as large as the fact itself, and no step of the study reads them.
 STUDY_ANALYSES = {
     **{name: analysis for name, analysis in STANDARD_ANALYSES.items() if name != "trip_details"},
-    "anomaly_summary": lambda star: anomaly_summary(star.trips),
+    "anomaly_summary": lambda of: anomaly_summary(of.trips),
 }
 
 _ONE_ROW_REPORTS = ("trip_count", "trip_summary_stats", "null_profile", "anomaly_summary")

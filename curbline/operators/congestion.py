@@ -59,16 +59,20 @@ def route_congestion(
     """
     if exclude_outside:
         trips = trips.where(stays_in_city())
-    return (
+    return slowest_first(
         trips.where(changes_area())
         .groupBy(*ROUTE)
         .agg(F.avg(pace()).alias("avg_duration_per_mile"), F.count("*").alias("total_trips"))
         .where(F.col("total_trips") > min_trips)
         .drop("total_trips")
-        .orderBy(F.desc("avg_duration_per_mile"), *ROUTE)
     )
 
 
+def slowest_first(routes: DataFrame) -> DataFrame:
+    """Routes in the order of :func:`route_congestion`."""
+    return routes.orderBy(F.desc("avg_duration_per_mile"), *ROUTE)
+
+
 def top_congested_routes(
     trips: DataFrame,
     min_trips: int = FREQUENT_ROUTE_TRIPS,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.times import month_of, wall_clock
-from curbline.schema import DROPOFF_AREA, MONTH, PICKUP_AREA, START
+from curbline.schema import DROPOFF_AREA, MONTH, PICKUP_AREA, ROUTE, START
 
 # The dates of the standard trend report, end excluded, and the hours that count as peak time.
 TREND_START = "2024-01-01"
@@ -20,12 +20,24 @@ PEAK_HOURS = range(12, 21)
 
 TOP_K = 10
 
+_STANDS_FOR = "condensed_trips"
+
 
 def hour_of_day() -> Column:
     """The hour, 0 to 23, in which a trip starts."""
     return F.hour(START).alias("hour_of_day")
 
 
+def condensed(trips: DataFrame) -> DataFrame:
+    """One row for all trips of a route, weekday and hour, so that analyses can share one scan.
+
+    Every count by area, weekday or hour takes these rows in place of the trips. Dates are lost.
+    """
+    cells = trips.groupBy(*ROUTE, F.dayofweek(START), F.hour(START))
+    counted = cells.agg(F.min(START).alias(START), F.count("*").alias(_STANDS_FOR))
+    return counted.select(*ROUTE, START, _STANDS_FOR)
+
+
 def daily_trend(
     trips: DataFrame,
     start: str | date = TREND_START,
@@ -98,7 +110,7 @@ def high_demand_pickups(trips: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def demand_grid(trips: DataFrame, *by: str) -> DataFrame:
     """Trips per pickup area and hour of the day, within the groups of ``by``."""
-    return trips.groupBy(*by, PICKUP_AREA, hour_of_day()).agg(F.count("*").alias("total_trips"))
+    return trips.groupBy(*by, PICKUP_AREA, hour_of_day()).agg(_count(trips).alias("total_trips"))
 
 
 def peak_hour_hotspots(
@@ -126,8 +138,12 @@ def area_peak_hours(trips: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def _count(trips: DataFrame) -> Column:
+    return F.sum(_STANDS_FOR) if _STANDS_FOR in trips.columns else F.count("*")
+
+
 def _count_by(trips: DataFrame, key: Column | str) -> DataFrame:
-    return trips.groupBy(key).agg(F.count("*").alias("trip_count"))
+    return trips.groupBy(key).agg(_count(trips).alias("trip_count"))
 
 
 def _busiest(counts: DataFrame, key: str, k: int) -> DataFrame:

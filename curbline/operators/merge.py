@@ -7,11 +7,6 @@ from curbline.operators.rows import first_per_key
 from curbline.schema import COMMON_COLUMNS
 
 
-def latest_records(feed: DataFrame) -> DataFrame:
-    """Each trip's feed record with the highest ``feed_seq``."""
-    return first_per_key(feed, ["trip_id"], F.desc("feed_seq"))
-
-
 def merge_history_and_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per trip: its latest feed record, nulls and all, or else its historical row.
 

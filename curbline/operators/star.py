@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.keys import surrogate_key
 from curbline.operators.cleaning import fill_outside_areas, is_complete
-from curbline.operators.joins import lookup
+from curbline.operators.joins import broadcast_if_small, lookup
 from curbline.schema import DROPOFF_POINT, PAYMENT, PICKUP_POINT, ROUTE, TIMES
 
 FACT_TABLE = "trip_fact"
@@ -74,10 +74,13 @@ def dimension_members(
     """The members of ``dimension`` in ``trips`` that ``known`` lacks, each with an unused id."""
     key, id_column = dimension.natural_key, dimension.id_column
     values = trips.select(*key, F.lit(True).alias("is_new"))
+    first_id, second_id = _possible_ids(dimension)
     if known is not None:
-        values = values.union(known.select(*key, F.lit(False)))
+        # Only members that hash like one of these matter, so the others are never shuffled.
+        claims = broadcast_if_small(values.select(first_id.alias("claim")).distinct())
+        rivals = known.join(claims, first_id == F.col("claim"), "left_semi")
+        values = values.union(rivals.select(*key, F.lit(False)))
     members = values.groupBy(*key).agg(F.every("is_new").alias("is_new"))
-    first_id, second_id = _possible_ids(dimension)
     claim_no = F.row_number().over(Window.partitionBy(first_id).orderBy("is_new", *key))
     unused_id = F.when(claim_no == 1, first_id).otherwise(second_id)
     return members.withColumn(id_column, unused_id).where("is_new").drop("is_new")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.operators.joins import lookup
+from curbline.operators.joins import broadcast_if_small, lookup
 from curbline.operators.rows import union_all
 from curbline.operators.star import DIMENSIONS, FACT_TABLE, Star
 from curbline.storage.workspace import checkpoint
@@ -41,6 +41,15 @@ def verify_warehouse(star: Star) -> DataFrame:
     return report
 
 
+def verify_trips(star: Star) -> None:
+    """:func:`verify_warehouse` for a few trips and just the members that they name."""
+    named = (
+        members.join(broadcast_if_small(star.trips.select(name).distinct()), name, "left_semi")
+        for name, members in zip(_IDS, (star.companies, star.transactions), strict=True)
+    )
+    verify_warehouse(Star(*named, star.trips))
+
+
 def describe_tables(star: Star) -> DataFrame:
     """Every column of the three tables with its position and its non-null values, by full scan."""
     return union_all(_describe(name, table) for name, table in star.tables().items())

@@ -2,41 +2,71 @@
 
 from pyspark.sql import SparkSession
 
-from curbline.operators.star import Star
+from curbline.operators.star import FACT_COLUMNS, FACT_TABLE, Star
 from curbline.schema import MONTH
+from curbline.storage.buckets import declare_table
 from curbline.storage.files import child, qualified
-from curbline.warehouse.store import WarehouseError, open_warehouse
+from curbline.warehouse.store import WarehouseError, follows_trips, open_warehouse, versioned_fact
+from curbline.warehouse.upserts import UpsertTable
+
+_VIEW_COMMENT = "The current trips of a warehouse that takes incremental loads"
 
 
 def register_warehouse(spark: SparkSession, folder: str, database: str | None = None) -> Star:
     """Bind the three table names to the warehouse in ``folder``, and return the named tables.
 
+    The fact of a warehouse that takes incremental loads is a view of its state now, over the table
+    ``trip_fact_base``; register it again after a load.
+
     A name that is bound to some other folder is dropped first, which leaves those files in place.
     A name that belongs to a managed table is refused, because dropping that would delete its data.
     """
     tables = open_warehouse(spark, folder).tables()
     prefix = _quoted(database or spark.catalog.currentDatabase())
     names = {table: f"{prefix}.{table}" for table in tables}
-    for name in names.values():
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise WarehouseError(f"{name} is not an external table; register in another database")
+    base = f"{names[FACT_TABLE]}_base" if follows_trips(spark, folder) else None
+    taken = filter(spark.catalog.tableExists, filter(None, [*names.values(), base]))
+    for statement in [_drop_statement(spark, name) for name in taken]:
+        spark.sql(statement)
 
     for table, name in names.items():
-        schema = tables[table].schema
-        layout = f"PARTITIONED BY ({MONTH})" if MONTH in schema.names else ""
-        location = _literal(qualified(spark, child(folder, table)))
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {location}"
-        )
-        if layout:
-            spark.catalog.recoverPartitions(name)
+        if table == FACT_TABLE and base:
+            _declare_view(versioned_fact(spark, folder), name, base)
+        else:
+            layout = f"PARTITIONED BY ({MONTH})" if MONTH in tables[table].columns else ""
+            declare_table(spark, name, child(folder, table), tables[table].schema, layout)
+            if layout:
+                spark.catalog.recoverPartitions(name)
     return Star(*(spark.table(name) for name in names.values()))
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def _drop_statement(spark: SparkSession, name: str) -> str:
+    entry = spark.catalog.getTable(name)
+    if entry.tableType == "EXTERNAL":
+        return f"DROP TABLE {name}"
+    if entry.tableType == "VIEW" and entry.description == _VIEW_COMMENT:
+        return f"DROP VIEW {name}"
+    raise WarehouseError(f"{name} is not an external table; register in another database")
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _declare_view(fact: UpsertTable, name: str, base: str) -> None:
+    spark, (oldest, *later) = fact.spark, fact.current_folders()
+    declare_table(spark, base, oldest, fact.schema, fact.buckets.clause)
+    columns = ", ".join(["trip_id", *FACT_COLUMNS])
+    versions = f"SELECT {columns} FROM {base}"
+    if later:
+        scans = (f"SELECT * FROM parquet.{_quoted(qualified(spark, path))}" for path in later)
+        versions = f"""
+            WITH changes AS ({" UNION ALL ".join(scans)})
+            {versions} ANTI JOIN changes USING (trip_id)
+            UNION ALL
+            SELECT {columns} FROM (
+                SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY version DESC) AS age
+                FROM changes
+            ) WHERE age = 1"""
+    current = f"SELECT * FROM ({versions}) WHERE company_id IS NOT NULL"
+    spark.sql(f"CREATE VIEW {name} COMMENT '{_VIEW_COMMENT}' AS {current}")
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

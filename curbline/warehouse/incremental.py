@@ -1,85 +1,112 @@
-"""A warehouse that follows the live feed.
+"""Loads that insert, replace and remove single trips of a warehouse.
 
-Its fact keeps ``trip_id`` and the ``feed_seq`` of the version it holds. A load writes only the
-trips it changes. A trip that a correction has made incomplete stays behind without ids, hidden
-from readers, so that an older record arriving later cannot bring it back.
+Its fact keeps ``trip_id`` and the ``version`` of the record that it holds. The history is stored in
+buckets by trip id and is never shuffled again; a load writes and audits only the trips it changes.
+A trip that a correction has made incomplete stays behind without ids, hidden from readers, so that
+an older record arriving later cannot bring it back.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import uuid
+from enum import IntEnum
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.operators.cleaning import is_complete
-from curbline.operators.merge import latest_records
-from curbline.operators.star import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, Star, trip_fact
-from curbline.storage.files import child, is_written
-from curbline.warehouse.store import (
-    WarehouseError,
-    extend_dimensions,
-    read_dimensions,
-    stored_schema,
-    write_dimensions,
-)
+from curbline.operators.rows import first_per_key
+from curbline.operators.star import DIMENSIONS, FACT_TABLE, Star, trip_fact
+from curbline.schema import LOCATIONS, TRACTS
+from curbline.storage.files import child, contains
+from curbline.storage.workspace import scratch
+from curbline.warehouse import store
+from curbline.warehouse.audit import verify_trips, verify_warehouse
 from curbline.warehouse.upserts import UpsertTable
 
-_VERSION = ("trip_id", "feed_seq")
+BUCKET_TRIPS = 10_000_000
 
 
-def store_history(history: DataFrame, folder: str) -> None:
-    """Found the warehouse on historical trips with typed times, unless that is already done."""
-    fact = _fact_table(history.sparkSession, folder)
-    if fact.next_version() > 0:
-        return
-    if is_written(fact.spark, fact.folder):
-        raise WarehouseError(f"{folder} holds a warehouse without trip ids; choose another folder")
-    dimensions = write_dimensions(history, folder)
-    trips = trip_fact(history, *dimensions, carry=("trip_id",)).distinct()
-    fact.upsert(trips.withColumn("feed_seq", F.lit(None).cast("long")), 0)
+class Origin(IntEnum):
+    """Where a record comes from. A later one in this list outranks an earlier one."""
 
+    SAVED_FILE = 1
+    DOWNLOAD = 2
+    FEED = 3
 
-def apply_feed(feed: DataFrame, folder: str) -> None:
-    """Insert, replace and remove trips according to feed records with typed times.
 
-    Only records newer than the stored version count, so loads may overlap, repeat or arrive out of
-    order. The dimensions grow first; a stop at any point leaves no id unresolved.
-    """
-    fact = _founded_fact_table(feed.sparkSession, folder)
-    dimensions = extend_dimensions(feed, folder)
-    versions = trip_fact(
-        feed.withColumn("complete", is_complete()),
-        *dimensions,
-        keep_incomplete=True,
-        carry=(*_VERSION, "complete"),
-    )
-    ids = {dim.id_column: F.when(F.col("complete"), F.col(dim.id_column)) for dim in DIMENSIONS}
-    stored_seq = F.col("previous.feed_seq")
-    news = fact.with_previous(latest_records(versions.withColumns(ids))).where(
-        stored_seq.isNull() | (F.col("feed_seq") > stored_seq)
-    )
-    fact.upsert(news, fact.next_version())
+def version(origin: Origin, **order: Column) -> Column:
+    """A ``version`` that ranks records of one origin by ``time``, ``sequence`` and ``place``."""
+    parts = order | {"origin": F.lit(origin.value)}
+    fields = (parts.get(name, F.lit(0)) for name in store.VERSION_TYPE.names)
+    return F.struct(*fields).cast(store.VERSION_TYPE).alias("version")
 
 
-def compact(spark: SparkSession, folder: str) -> None:
-    """Fold all loads into one copy of the fact, which then reads without a join.
+def buckets_for(trips: DataFrame) -> int:
+    """One bucket for every ``BUCKET_TRIPS``, at least one a core, and no more than Spark allows."""
+    spark = trips.sparkSession
+    wanted = max(math.ceil(trips.count() / BUCKET_TRIPS), spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
 
-    Worth its cost after a load whose trip ids are too many to broadcast.
+def store_history(history: DataFrame, folder: str, n_buckets: int | None = None) -> None:
+    """Found the warehouse on historical trips with typed times, unless that is already done.
+
+    ``n_buckets`` is fixed from then on, so allow for growth; the default fits the history.
     """
-    fact = _founded_fact_table(spark, folder)
-    fact.replace(fact.read(), fact.next_version())
+    spark = history.sparkSession
+    if store.follows_trips(spark, folder):
+        if store.is_loaded(spark, folder):
+            return
+    elif contains(spark, child(folder, FACT_TABLE), "*"):
+        raise store.WarehouseError(f"{folder} holds a warehouse without trip ids; choose another")
+
+    store.begin_load(spark, folder)
+    fact = store.versioned_fact(spark, folder, n_buckets or buckets_for(history))
+    dimensions = store.write_dimensions(history, folder)
+    trips = trip_fact(history, *dimensions, carry=("trip_id",)).distinct()
+    stored = fact.upsert(trips.withColumn("version", F.lit(None).cast(store.VERSION_TYPE)), 0)
+    verify_warehouse(Star(*dimensions, stored))
+    store.finish_load(spark, folder, uuid.uuid4().hex)
+
+
+def apply_feed(feed: DataFrame, folder: str) -> None:
+    """:func:`apply_records` for feed records, of which that with the highest ``feed_seq`` counts."""
+    apply_records(feed.select("*", version(Origin.FEED, sequence=F.col("feed_seq"))), folder)
 
 
-def open_current(spark: SparkSession, folder: str) -> Star:
-    """The warehouse after all completed loads."""
-    trips = _founded_fact_table(spark, folder).read().where(F.isnotnull("company_id"))
-    return Star(*read_dimensions(spark, folder), trips)
+def apply_records(records: DataFrame, folder: str) -> None:
+    """Insert, replace and remove trips according to records with typed times and a ``version``.
+
+    Only records above the stored version count, so loads may overlap, repeat or arrive out of
+    order. The dimensions grow and the ids are checked first; a stop at any point leaves no id
+    unresolved. ``records`` are read once.
+    """
+    spark = records.sparkSession
+    fact = _founded_fact(spark, folder)
+    narrow = records.drop("taxi_id", *TRACTS, *LOCATIONS)
+    with scratch(spark) as stage:
+        latest = stage(first_per_key(narrow, ["trip_id"], F.desc("version")))
+        # Every record outranks the history, whose files are thus skipped by their statistics.
+        compared = fact.with_previous(latest, among=F.isnotnull("version.origin"))
+        is_newer = F.coalesce(F.col("version") > F.col("previous.version"), F.lit(True))
+        news = stage(compared.where(is_newer).drop("previous").withColumn("complete", is_complete()))
+        if news.isEmpty():
+            return
+        dimensions = store.extend_dimensions(news, folder)
+        carry = ("trip_id", "version", "complete")
+        trips = trip_fact(news, *dimensions, keep_incomplete=True, carry=carry)
+        verify_trips(Star(*dimensions, trips))
+        ids = {dim.id_column: F.when(F.col("complete"), F.col(dim.id_column)) for dim in DIMENSIONS}
+        fact.upsert(trips.withColumns(ids), fact.next_version())
 
 
-def _fact_table(spark: SparkSession, folder: str) -> UpsertTable:
-    schema = stored_schema(*_VERSION, *FACT_COLUMNS)
-    return UpsertTable(spark, child(folder, FACT_TABLE), schema, ["trip_id"])
+def compact(spark: SparkSession, folder: str) -> None:
+    """Fold all loads into one copy of the fact, which then reads without a join."""
+    fact = _founded_fact(spark, folder)
+    fact.replace(fact.read(), fact.next_version())
 
 
-def _founded_fact_table(spark: SparkSession, folder: str) -> UpsertTable:
-    fact = _fact_table(spark, folder)
-    if fact.next_version() == 0:
-        raise WarehouseError(f"the history has not been stored in {folder} yet")
-    return fact
+def _founded_fact(spark: SparkSession, folder: str) -> UpsertTable:
+    if not (store.follows_trips(spark, folder) and store.is_loaded(spark, folder)):
+        raise store.WarehouseError(f"the history has not been stored in {folder} yet")
+    return store.versioned_fact(spark, folder)

@@ -1,17 +1,19 @@
 """Maintenance of a warehouse whose fact is stored by month."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.times import parse_time, wall_clock
-from curbline.operators.cleaning import TimeParser, parse_timestamps
+from curbline.operators.cleaning import TimeParser, clean_trips, parse_timestamps
 from curbline.operators.rows import computed_once
 from curbline.operators.star import FACT_TABLE, Star, trip_fact
 from curbline.schema import MONTH, START
 from curbline.storage.files import child, contains, write_table
-from curbline.warehouse.store import WarehouseError, extend_dimensions, loading, open_warehouse
+from curbline.storage.workspace import scratch
+from curbline.warehouse import store
 
 
 def reload_month(
@@ -24,14 +26,16 @@ def reload_month(
     """
     spark, fact_folder = source.sparkSession, child(folder, FACT_TABLE)
     first = datetime.strptime(month, "%Y-%m")
-    if contains(spark, fact_folder, "*.parquet"):
-        raise WarehouseError(f"the fact in {folder} is not stored by month")
+    if contains(spark, fact_folder, "*.parquet") or store.follows_trips(spark, folder):
+        raise store.WarehouseError(f"the fact in {folder} is not stored by month")
 
-    trips = _starting_in_month(source, first, parser)
-    with loading(spark, folder, part=f"{first:%Y-%m}"):
-        fact = trip_fact(trips, *extend_dimensions(trips, folder))
+    with scratch(spark) as stage:
+        trips = stage(clean_trips(_starting_in_month(source, first, parser)))
+        store.begin_load(spark, folder, part=f"{first:%Y-%m}")
+        fact = trip_fact(trips, *store.extend_dimensions(trips, folder))
         write_table(fact, child(fact_folder, f"{MONTH}={first:%Y-%m}"))
-    return open_warehouse(spark, folder)
+    store.finish_load(spark, folder, uuid.uuid4().hex)
+    return store.open_warehouse(spark, folder)
 
 
 def month_summary(fact: DataFrame) -> DataFrame:
@@ -47,9 +51,6 @@ def month_summary(fact: DataFrame) -> DataFrame:
 def _starting_in_month(source: DataFrame, first: datetime, parser: TimeParser) -> DataFrame:
     start = F.col(START)
     if dict(source.dtypes)[START] == "string":
-        # Both sources' time text opens with the month. Unlike a test of the parsed time, a test of
-        # the text reaches the Parquet reader, which then skips the other months.
-        likely = source.where(start.startswith(f"{first:%m}/") | start.startswith(f"{first:%Y-%m}"))
-        source = computed_once(parse_timestamps(likely, parser), START)
+        source = computed_once(parse_timestamps(source, parser), START)
     after = first.replace(year=first.year + first.month // 12, month=first.month % 12 + 1)
     return source.where((start >= wall_clock(first)) & (start < wall_clock(after)))

@@ -3,18 +3,20 @@
 Three Parquet folders cannot be swapped at once. A load therefore notes in a marker file when it
 begins and when all tables are in place, and :func:`open_warehouse` refuses a warehouse in between.
 Ids depend on content alone, so running a stopped load again gives the same tables.
+
+The fact is either one Parquet table, or an upsert table by trip id in a warehouse that takes
+:mod:`~curbline.warehouse.incremental` loads. Both kinds are opened and registered alike.
 """
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from curbline.concurrency import run_concurrently
+from curbline.functions.keys import surrogate_key
 from curbline.functions.times import month_of
 from curbline.operators.star import (
     DIMENSIONS,
@@ -26,6 +28,7 @@ from curbline.operators.star import (
     trip_fact,
 )
 from curbline.schema import FEED_SCHEMA, MONTH, START, TIMES
+from curbline.storage.buckets import Buckets
 from curbline.storage.files import (
     child,
     contains,
@@ -35,7 +38,14 @@ from curbline.storage.files import (
     write_marker,
     write_table,
 )
+from curbline.warehouse.upserts import UpsertTable
+
+# Of two records of a trip, the one with the higher version counts. Historical trips have none.
+VERSION_TYPE = StructType(
+    [StructField(name, LongType()) for name in ("origin", "time", "sequence", "place")]
+)
 
+_BUCKETS_MARKER = "_BUCKETS"
 _LOAD_MARKER = "_LOAD"
 _LOADING = "loading"
 _EVERYTHING = "all tables"
@@ -45,6 +55,7 @@ _COLUMN_TYPES = {
     **{name: TimestampNTZType() for name in TIMES},
     **{dimension.id_column: LongType() for dimension in DIMENSIONS},
     MONTH: StringType(),
+    "version": VERSION_TYPE,
 }
 
 
@@ -61,25 +72,54 @@ def write_warehouse(
     come from Parquet. With ``by_month`` the fact gets one folder per month of the start time.
     """
     spark, fact_folder = trips.sparkSession, child(folder, FACT_TABLE)
-    ensure_overwritable(spark, fact_folder)
-    with loading(spark, folder):
-        dimensions = write_dimensions(trips, folder)
-        fact = trip_fact(trips, *dimensions, keep_incomplete=keep_incomplete)
-        if by_month:
-            fact = fact.withColumn(MONTH, month_of(F.col(START)))
-        fact = write_table(fact, fact_folder, [MONTH] if by_month else [])
+    ensure_overwritable(spark, fact_folder, [MONTH])
+    begin_load(spark, folder)
+    dimensions = write_dimensions(trips, folder)
+    fact = trip_fact(trips, *dimensions, keep_incomplete=keep_incomplete)
+    if by_month:
+        fact = fact.withColumn(MONTH, month_of(F.col(START))).hint("rebalance", MONTH)
+    content = Observation()
+    fact = fact.observe(content, _digest(*fact.columns))
+    fact = write_table(fact, fact_folder, [MONTH] if by_month else [])
+    company_ids, transaction_ids = (t.select(d.id_column) for t, d in zip(dimensions, DIMENSIONS))
+    members = company_ids.union(transaction_ids).agg(_digest(*company_ids.columns)).first()
+    finish_load(spark, folder, f"{content.get.get('digest')}/{members.digest}")
     return Star(*dimensions, fact)
 
 
-def open_warehouse(spark: SparkSession, folder: str) -> Star:
-    """The tables of a completely loaded warehouse."""
-    load_id(spark, folder)
-    fact_folder = child(folder, FACT_TABLE)
-    partitions = [MONTH] if contains(spark, fact_folder, f"{MONTH}=*") else []
-    fact = read_table(spark, fact_folder, stored_schema(*FACT_COLUMNS, *partitions))
+def open_warehouse(spark: SparkSession, folder: str, loads: float = math.inf) -> Star:
+    """The tables of a completely loaded warehouse.
+
+    If it takes incremental loads, its fact also has ``trip_id``, and can be read as it was after
+    so many ``loads``: 0 gives the history alone.
+    """
+    founding_id(spark, folder)
+    if follows_trips(spark, folder):
+        versions = versioned_fact(spark, folder).read(before=loads + 1)
+        fact = versions.where(F.isnotnull("company_id")).drop("version")
+    else:
+        fact_folder = child(folder, FACT_TABLE)
+        partitions = [MONTH] if contains(spark, fact_folder, f"{MONTH}=*") else []
+        fact = read_table(spark, fact_folder, stored_schema(*FACT_COLUMNS, *partitions))
     return Star(*read_dimensions(spark, folder), fact)
 
 
+def follows_trips(spark: SparkSession, folder: str) -> bool:
+    """Whether the warehouse keeps trip ids, and so takes incremental loads."""
+    return contains(spark, child(folder, FACT_TABLE), _BUCKETS_MARKER)
+
+
+def versioned_fact(spark: SparkSession, folder: str, n_buckets: int | None = None) -> UpsertTable:
+    """The fact of a warehouse that follows trips; ``n_buckets`` is given once, to found it."""
+    fact_folder = child(folder, FACT_TABLE)
+    marker = child(fact_folder, _BUCKETS_MARKER)
+    if n_buckets:
+        write_marker(spark, marker, str(n_buckets))
+    buckets = Buckets(("trip_id",), int(read_marker(spark, marker)))
+    schema = stored_schema("trip_id", "version", *FACT_COLUMNS)
+    return UpsertTable(spark, fact_folder, schema, buckets.key, buckets=buckets)
+
+
 def write_dimension(trips: DataFrame, dimension: Dimension, folder: str) -> DataFrame:
     """Overwrite one dimension with its members in ``trips``, and return it as stored."""
     return write_table(dimension_members(trips, dimension), child(folder, dimension.table))
@@ -117,25 +157,45 @@ def stored_schema(*columns: str) -> StructType:
     return StructType([StructField(name, _COLUMN_TYPES[name]) for name in columns])
 
 
-@contextmanager
-def loading(spark: SparkSession, folder: str, part: str = _EVERYTHING) -> Iterator[None]:
-    """Mark the warehouse as unusable until the enclosed writes to ``part`` have all succeeded.
+def begin_load(spark: SparkSession, folder: str, part: str = _EVERYTHING) -> None:
+    """Mark the warehouse as unusable until :func:`finish_load`, while ``part`` is written.
 
     A stopped load is only repaired by loading the same part, or everything, again.
     """
     marker, in_progress = child(folder, _LOAD_MARKER), f"{_LOADING} {part}"
     if part != _EVERYTHING and read_marker(spark, marker) != in_progress:
-        load_id(spark, folder)
+        founding_id(spark, folder)
     write_marker(spark, marker, in_progress)
-    yield
-    write_marker(spark, marker, uuid.uuid4().hex)
 
 
-def load_id(spark: SparkSession, folder: str) -> str:
-    """A token that changes with every load; raises unless the last load was completed."""
+def finish_load(spark: SparkSession, folder: str, token: str) -> None:
+    """Mark the warehouse as usable; ``token`` must differ from that of any other content."""
+    write_marker(spark, child(folder, _LOAD_MARKER), token)
+
+
+def is_loaded(spark: SparkSession, folder: str) -> bool:
+    """Whether the last load that was begun has been finished."""
+    return not (read_marker(spark, child(folder, _LOAD_MARKER)) or _LOADING).startswith(_LOADING)
+
+
+def founding_id(spark: SparkSession, folder: str) -> str:
+    """A token of the content before any incremental load; raises unless that is completely there."""
     token = read_marker(spark, child(folder, _LOAD_MARKER))
     if not token:
         raise WarehouseError(f"{folder} holds no loaded warehouse")
     if token.startswith(_LOADING):
         raise WarehouseError(f"{folder} is still {token}; if that load has stopped, run it again")
     return token
+
+
+def load_id(spark: SparkSession, folder: str) -> str:
+    """A token that changes whenever the content does, and stays if the same trips come again."""
+    token = founding_id(spark, folder)
+    if follows_trips(spark, folder):
+        return f"{token}/{versioned_fact(spark, folder).next_version()}"
+    return token
+
+
+def _digest(*columns: str) -> Column:
+    """A sum of row hashes, which does not depend on the order of the rows."""
+    return F.sum(surrogate_key(*columns).cast("decimal(28, 0)")).cast("string").alias("digest")

@@ -11,13 +11,14 @@ from collections.abc import Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.operators.joins import broadcast_if_small
 from curbline.operators.rows import first_per_key, no_rows
-from curbline.storage.files import child, find, is_written, write_table
+from curbline.storage.buckets import Buckets
+from curbline.storage.files import child, find, is_written, read_table, write_table
 
 MERGE_FACTOR = 16
 
@@ -32,6 +33,7 @@ class UpsertTable:
 
     Every ``merge_factor`` folders of one size are merged into a larger one, so the folders to read
     grow with the logarithm of the versions. Nothing is deleted: see :meth:`superseded_folders`.
+    With ``buckets`` for the oldest and largest folder, only later changes are ever shuffled.
     """
 
     def __init__(
@@ -41,6 +43,7 @@ class UpsertTable:
         schema: StructType,
         key: Sequence[str],
         merge_factor: int = MERGE_FACTOR,
+        buckets: Buckets | None = None,
     ):
         if merge_factor < 2:
             raise ValueError("merge_factor must be at least 2")
@@ -49,6 +52,7 @@ class UpsertTable:
         self.schema = schema.toNullable()
         self.key = list(key)
         self.merge_factor = merge_factor
+        self.buckets = buckets
 
     def next_version(self) -> int:
         """The version after the last one that was written completely."""
@@ -58,16 +62,23 @@ class UpsertTable:
         """The current rows, or the rows as they were before some version."""
         return self._combine(self._current(before))
 
-    def with_previous(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
-        """``rows``, one per key, with the stored row of that key in the struct ``previous``.
+    def with_previous(
+        self, rows: DataFrame, before: float = math.inf, among: Column | None = None
+    ) -> DataFrame:
+        """Stored ``rows``, one per key, with the table's row of that key in the struct ``previous``.
 
         The table is narrowed to these keys as it is scanned, so a small batch does not shuffle it.
+        Parquet skips what lies outside their range of the first key column, or fails ``among``.
         """
         spans = self._current(before)
         if not spans:
             return rows.withColumn("previous", F.lit(None).cast(self.schema))
+        leading = self.schema[self.key[0]]
+        ends = rows.agg(*(end(leading.name).cast("string") for end in (F.min, F.max))).first()
+        in_range = F.col(leading.name).between(*(F.lit(end).cast(leading.dataType) for end in ends))
+        likely = self._scan(spans).where(in_range if among is None else in_range & among)
         keys = broadcast_if_small(rows.select(self.key))
-        stored = self._newest(self._scan(spans).join(keys, self.key, "left_semi"))
+        stored = self._newest(likely.join(keys, self.key, "left_semi"))
         previous = stored.select(*self.key, F.struct(self.schema.names).alias("previous"))
         return rows.join(previous, self.key, "left")
 
@@ -87,6 +98,10 @@ class UpsertTable:
         """Make ``rows`` the whole table, and return a scan of them as stored."""
         return self._write(rows, _Span(0, version))
 
+    def current_folders(self) -> list[str]:
+        """The folders that a reader uses, oldest first."""
+        return [self._path(span) for span in self._current(math.inf)]
+
     def superseded_folders(self) -> list[str]:
         """The folders that neither a new reader nor a repeat of the last write would use."""
         last = self.next_version() - 1
@@ -96,7 +111,8 @@ class UpsertTable:
     def _combine(self, spans: list[_Span]) -> DataFrame:
         if not spans:
             return no_rows(self.spark, self.schema)
-        oldest = self._scan(spans[:1]).drop("_version")
+        read = self.buckets.read if self._is_bucketed(spans[0]) else read_table
+        oldest = read(self.spark, self._path(spans[0]), self.schema)
         if len(spans) == 1:
             return oldest
         changes = self._scan(spans[1:])
@@ -130,7 +146,11 @@ class UpsertTable:
         # A stream that has lost its checkpoint would start again beneath its own later versions.
         if span.last < self.next_version() - 1:
             raise ValueError(f"{self.folder} is already past version {span.last}")
-        return write_table(rows.select(self.schema.names), self._path(span))
+        write = self.buckets.write if self._is_bucketed(span) else write_table
+        return write(rows.select(self.schema.names), self._path(span))
+
+    def _is_bucketed(self, span: _Span) -> bool:
+        return self.buckets is not None and span.first == 0
 
     def _path(self, span: _Span) -> str:
         return child(self.folder, f"{span.first:09d}-{span.last:09d}")
