@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.functions.times import HOUR, epoch_seconds, floor_time
+from curbline.functions.times import HOUR, floor_time
 from curbline.operators.cleaning import fill_outside_areas
 from curbline.operators.joins import lookup
 from curbline.operators.quality import MAX_DELAY_HOURS, is_late
@@ -14,6 +14,7 @@ from curbline.schema import PICKUP_AREA, START
 from curbline.storage.files import child, is_written, read_table, write_table
 from curbline.storage.workspace import checkpoint
 from curbline.streaming.sinks import LiveTable, start_appends, start_batches
+from curbline.streaming.state import first_sightings
 from curbline.warehouse.upserts import UpsertTable
 
 _WINDOW = ("window_start", PICKUP_AREA)
@@ -21,26 +22,19 @@ _NORM_KEY = (PICKUP_AREA, "weekday", "hour")
 
 
 def start_area_demand(
-    feed: DataFrame,
-    folder: str,
-    interval: str | None = None,
-    max_delay: int = MAX_DELAY_HOURS,
-    forget_after: str | None = None,
+    feed: DataFrame, folder: str, interval: str | None = None, max_delay: int = MAX_DELAY_HOURS
 ) -> LiveTable:
     """Distinct trips per pickup area and clock hour of their start.
 
     Records without a start, or received more than ``max_delay`` hours after it, go to
     ``set_aside`` below the folder with the ``reason``. That verdict rests on the record alone, not
     on what came before it, so it is the same in a replay.
-
-    Where files are known to arrive in the order they were received, ``forget_after`` (say
-    ``"3 days"``) sets a watermark that bounds the state. Files further out of order are ignored.
     """
     reason = F.when(F.isnull(START), "undated").when(is_late(max_delay), "late")
     judged = computed_once(feed, START).withColumn("reason", reason)
     on_time = F.isnull("reason")
     set_aside = start_appends(judged.where(~on_time), child(folder, "set_aside"), interval)
-    counts = _start_counting(_new_members(judged.where(on_time), forget_after), folder, interval)
+    counts = _start_counting(_new_members(judged.where(on_time)), folder, interval)
     return LiveTable(counts.queries + set_aside.queries, counts.read)
 
 
@@ -86,24 +80,10 @@ def demand_norm(history: DataFrame) -> DataFrame:
     )
 
 
-def _new_members(records: DataFrame, forget_after: str | None = None) -> DataFrame:
+def _new_members(records: DataFrame) -> DataFrame:
     """Each trip once for every window and area in which a record places it."""
-    member = [*_WINDOW, "trip_id"]
     placed = fill_outside_areas(records).withColumn("window_start", floor_time(F.col(START), HOUR))
-    if forget_after is not None:
-        # A watermark needs an instant, so the wall-clock reading is taken as if it were UTC.
-        received = F.timestamp_seconds(epoch_seconds(F.col("received_at"))).alias("received")
-        watermarked = placed.select(*member, received).withWatermark("received", forget_after)
-        return watermarked.dropDuplicatesWithinWatermark(member).select(member)
-    # Unlike dropDuplicates, an aggregate collapses copies before the shuffle. Spark fixes the
-    # current time per batch, replays included, so a member that has met only one time is new.
-    return (
-        placed.select(*member, F.current_timestamp().alias("batch_time"))
-        .groupBy(member)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(member)
-    )
+    return first_sightings(placed.select(*_WINDOW, "trip_id"))
 
 
 def _start_counting(

@@ -1,8 +1,8 @@
 """Live aggregates from which a trip can be taken back.
 
-Here each trip counts by one of its records, and a record read later may take over. Spark's
-streaming aggregates only ever add, so these jobs store what each trip currently contributes. A
-batch looks up its own trips there, and then revises just the results that they leave or enter.
+Here each trip counts by one of its records, and a record read later may take over. The state store
+holds what each trip contributes now, and reports what enters and leaves. A batch adds those changes
+to the stored results; it never reads earlier trips.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,16 +12,23 @@ from curbline.operators.cleaning import fill_outside_areas
 from curbline.operators.congestion import CONGESTED_PACE, changes_area, is_metered, pace
 from curbline.operators.demand import demand_grid, hour_of_day
 from curbline.operators.fleet import advise
-from curbline.operators.joins import lookup
-from curbline.operators.rows import first_per_key, no_rows
+from curbline.operators.rows import no_rows
 from curbline.schema import PICKUP_AREA, ROUTE, START
 from curbline.storage.files import child
+from curbline.storage.workspace import checkpoint
 from curbline.streaming.sinks import LiveTable, start_batches
+from curbline.streaming.state import signed_changes
 from curbline.warehouse.upserts import UpsertTable
 
 _GRID_CELL = (PICKUP_AREA, "hour_of_day")
 _ROUTE_WINDOW = ("window_start", *ROUTE)
 
+# Paces are summed as whole numbers of a tiny unit, so one that is taken back leaves no rounding
+# error behind. Each magnitude, a span of this many doublings, has its own unit and its own sums.
+_MAGNITUDE_BITS = 32
+_FRACTION_BITS = 53
+_SUMS = ("trips", "congested", "units")
+
 
 def start_fleet_recommendation(
     feed: DataFrame, folder: str, interval: str | None = None
@@ -29,14 +36,14 @@ def start_fleet_recommendation(
     """The demand grid and its advice, with each trip in the cell of its latest record."""
     spark = feed.sparkSession
     cell = F.struct(PICKUP_AREA, hour_of_day())
-    contributions = _Contributions(feed, cell, F.col("feed_seq"), folder)
+    moves = signed_changes(fill_outside_areas(feed), "trip_id", cell, F.col("feed_seq"))
     schema = advise(demand_grid(no_rows(spark, feed.schema))).schema
     advice = UpsertTable(spark, child(folder, "table"), schema, _GRID_CELL)
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        moves = contributions.apply(batch, batch_no).withColumnRenamed("sign", "total_trips")
+        changes = batch.withColumnRenamed("sign", "total_trips")
         grid = (
-            moves.unionByName(advice.read(before=batch_no).select(moves.columns))
+            changes.unionByName(advice.read(before=batch_no).select(changes.columns))
             .groupBy(*_GRID_CELL)
             .agg(F.sum("total_trips").alias("total_trips"))
             .where(F.col("total_trips") > 0)
@@ -44,7 +51,7 @@ def start_fleet_recommendation(
         # Any change moves the mean and with it the advice of every cell.
         advice.replace(advise(grid), batch_no)
 
-    return LiveTable((start_batches(contributions.offers, revise, folder, interval),), advice.read)
+    return LiveTable((start_batches(moves, revise, folder, interval),), advice.read)
 
 
 def start_route_congestion(
@@ -59,86 +66,53 @@ def start_route_congestion(
     usable = changes_area() & is_metered() & F.isnotnull(START)
     ride = F.when(usable, F.struct(START, *ROUTE, pace().alias("pace")))
     earliest_wins = F.bitwise_not("feed_seq")
-    contributions = _Contributions(feed, ride, earliest_wins, folder)
+    moves = signed_changes(fill_outside_areas(feed), "trip_id", ride, earliest_wins)
 
-    def in_windows(rides: DataFrame) -> DataFrame:
+    def summarise(rides: DataFrame) -> DataFrame:
         windowed = rides.withColumn("window", F.window(START, length, slide))
-        return windowed.withColumn("window_start", F.col("window.start"))
+        return _add_up(_as_sums(windowed.withColumn("window_start", F.col("window.start"))))
 
-    schema = _summarise_pace(in_windows(contributions.read(before=0))).schema
+    schema = summarise(no_rows(spark, moves.schema)).schema
     windows = UpsertTable(spark, child(folder, "table"), schema, _ROUTE_WINDOW)
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        moves = contributions.apply(batch, batch_no)
-        if batch_no == 0 or moves.where(F.col("sign") < 0).isEmpty():
-            added = _summarise_pace(in_windows(moves))
-            revised = _plus_previous(windows.with_previous(added, before=batch_no))
-        else:
-            # Only records out of order take a trip back. Subtracting it from a mean would let
-            # errors pile up, so the touched windows are summed afresh, down to zero if need be.
-            touched = in_windows(moves).select(*_ROUTE_WINDOW).distinct()
-            rides = in_windows(contributions.read(before=batch_no + 1))
-            members = lookup(rides, touched, _ROUTE_WINDOW)
-            revised = _summarise_pace(members.unionByName(touched, allowMissingColumns=True))
-        windows.upsert(revised, batch_no)
-
-    query = start_batches(contributions.offers, revise, folder, interval)
-    return LiveTable((query,), lambda: windows.read().where(F.col("total_trips") > 0))
-
-
-class _Contributions:
-    """For each trip, the struct ``value`` of its record with the highest ``priority``.
-
-    A null value means that the trip contributes nothing. ``offers`` is the stream to run.
-    """
-
-    def __init__(self, feed: DataFrame, value: Column, priority: Column, folder: str):
-        self.offers = fill_outside_areas(feed).select(
-            "trip_id", priority.alias("priority"), value.alias("value")
-        )
-        schema = self.offers.withColumn("replaced", F.col("value")).schema
-        self._table = UpsertTable(feed.sparkSession, child(folder, "trips"), schema, ["trip_id"])
-
-    def apply(self, offers: DataFrame, batch_no: int) -> DataFrame:
-        """Store the winning offers, and return the values that enter (``sign`` 1) or leave (-1)."""
-        best = first_per_key(offers, ["trip_id"], F.desc("priority"))
-        winners = self._table.with_previous(best, before=batch_no).where(
-            F.isnull("previous") | (F.col("priority") > F.col("previous.priority"))
-        )
-        changes = winners.withColumn("replaced", F.col("previous.value"))
-        stored = self._table.upsert(changes, batch_no)
-        moves = F.array(
-            F.struct("value", F.lit(1).alias("sign")),
-            F.struct(F.col("replaced").alias("value"), F.lit(-1).alias("sign")),
-        )
-        return stored.select(F.inline(moves)).where(F.isnotnull("value")).select("value.*", "sign")
-
-    def read(self, before: int) -> DataFrame:
-        """The values of all trips as they were before a batch."""
-        return self._table.read(before).where(F.isnotnull("value")).select("value.*")
-
-
-def _summarise_pace(members: DataFrame) -> DataFrame:
-    return members.groupBy(*_ROUTE_WINDOW).agg(
-        F.count("pace").alias("total_trips"),
-        F.avg("pace").alias("avg_duration_per_mile"),
-        F.count_if(F.col("pace") > CONGESTED_PACE).alias("congested_trips"),
-    )
+        # The lookup reads the changes twice, and the state must be updated only once.
+        touched = windows.with_previous(checkpoint(summarise(batch)), before=batch_no)
+        sums = F.concat("sums", F.coalesce("previous.sums", F.array()))
+        windows.upsert(_add_up(touched.select(*_ROUTE_WINDOW, F.inline(sums))), batch_no)
 
+    query = start_batches(moves, revise, folder, interval)
+    return LiveTable((query,), lambda: windows.read().where(F.col("total_trips") > 0).drop("sums"))
 
-def _plus_previous(windows: DataFrame) -> DataFrame:
-    """Add each window's ``previous`` summary to its new one."""
 
-    def total(name: str) -> Column:
-        return F.col(name) + F.zeroifnull(f"previous.{name}")
+def _unit() -> Column:
+    return F.pow(2.0, F.col("magnitude") * float(_MAGNITUDE_BITS) - _FRACTION_BITS)
 
-    def pace_sum(prefix: str) -> Column:
-        return F.zeroifnull(F.col(f"{prefix}avg_duration_per_mile") * F.col(f"{prefix}total_trips"))
 
-    return windows.withColumns(
+def _as_sums(rides: DataFrame) -> DataFrame:
+    """What each ride adds to the sums of its magnitude, or with a negative ``sign`` takes away."""
+    sign, ride_pace = F.col("sign"), F.col("pace")
+    return rides.withColumn("magnitude", F.floor(F.log2(ride_pace) / _MAGNITUDE_BITS)).withColumns(
         {
-            "total_trips": total("total_trips"),
-            "avg_duration_per_mile": (pace_sum("") + pace_sum("previous.")) / total("total_trips"),
-            "congested_trips": total("congested_trips"),
+            "trips": sign,
+            "congested": F.when(ride_pace > CONGESTED_PACE, sign).otherwise(0),
+            "units": (sign * ride_pace / _unit()).try_cast("decimal(28, 0)"),
         }
     )
+
+
+def _add_up(sums: DataFrame) -> DataFrame:
+    """One row per window, with its results and the exact ``sums`` behind them."""
+    return (
+        sums.groupBy(*_ROUTE_WINDOW, "magnitude")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .groupBy(*_ROUTE_WINDOW)
+        .agg(
+            F.sum("trips").alias("total_trips"),
+            F.try_divide(F.sum(F.col("units") * _unit()), F.sum("trips")).alias(
+                "avg_duration_per_mile"
+            ),
+            F.sum("congested").alias("congested_trips"),
+            F.collect_list(F.struct("magnitude", *_SUMS)).alias("sums"),
+        )
+    )

@@ -124,17 +124,17 @@ def test_late_and_undated_records_are_set_aside_once(spark, tmp_path):
     assert_rows(set_aside.select("feed_seq", "reason"), [(2, "late"), (3, "undated")])
 
 
-def test_an_orderly_feed_lets_old_trips_leave_the_state(spark, tmp_path):
+def test_a_small_late_batch_touches_only_its_own_trips_and_leaves_no_trace(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
-    monday, later = datetime(2024, 5, 6, 8), datetime(2024, 5, 20, 8)
-    for feed_seq, (trip_id, start) in enumerate([("a", monday), ("a", monday), ("b", later)]):
-        deliver(inbox, [record(feed_seq, trip_id, start + timedelta(hours=feed_seq), start=start)])
-        live = demand.start_area_demand(stream_feed(spark, inbox), output, forget_after="3 days")
-        counts = live.wait()
-
-    assert_rows(counts, [(monday, 8, 1), (later, 8, 1)])
-    state = {op.operatorName: op.numRowsTotal for op in live.queries[0].lastProgress.stateOperators}
-    assert state["dedupeWithinWatermark"] == 1
+    deliver(inbox, [record(1, "crawl", miles=1e-7), *(record(n, f"t{n}") for n in range(2, 200))])
+    revisions.start_route_congestion(stream_feed(spark, inbox), output).wait()
+    deliver(inbox, [record(0, "crawl")])
+    live = revisions.start_route_congestion(stream_feed(spark, inbox), output)
+
+    assert rows_of(live.wait().select("total_trips", "avg_duration_per_mile")) == [(199, 300.0)] * 4
+    state = live.queries[0].lastProgress.stateOperators[0]
+    assert (state.numRowsTotal, state.numRowsUpdated) == (199, 1)
+    assert {path.name for path in output.iterdir()} == {"checkpoint", "table"}
 
 
 def test_record_files_are_loaded_once_across_restarts(spark, tmp_path):
