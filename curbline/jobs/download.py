@@ -3,23 +3,27 @@
 Pages are fetched in waves. Each wave gets its own folder in the log and counts only once it is
 complete, so a stop leaves no unnoticed gap. The end of a pull is only known when a short page
 arrives, so the waves look further and further ahead. A log has one writer at a time.
+
+The log also keeps what each pull asks for. Offsets mean something only within one filtered result,
+so a pull is always resumed with the endpoint, filter and limit that it began with.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbline.operators.rows import first_per_key, no_rows
-from curbline.schema import API_LOG_SCHEMA
-from curbline.sources.api_client import CONNECTIONS, PAGE_SIZE, TripApi, fetch_pages, page_requests
-from curbline.sources.api_log import PAGE, page_status, unfinished_pulls
-from curbline.storage.files import SUCCESS_MARKER, child, find, write_table
+from curbline.operators.joins import lookup
+from curbline.operators.rows import first_per_key, no_rows, union_all
+from curbline.schema import API_LOG_SCHEMA, API_PULL_SCHEMA
+from curbline.sources.api_client import CONNECTIONS, PAGE_SIZE, DownloadError, TripApi, fetch_pages
+from curbline.sources.api_log import PAGE, is_full, page_status, page_trips, unfinished_pulls
+from curbline.storage.files import SUCCESS_MARKER, child, contains, find, read_table, write_table
 from curbline.storage.workspace import checkpoint
 
 MAX_PAGES_AHEAD = 4096
 
-_NO_END = 2**62
+_PULLS = "pulls"
 
 
 def download_pull(
@@ -36,10 +40,20 @@ def download_pull(
 
     Returns the status of the pages that still have no good response.
     """
-    end = _NO_END if limit is None else offset + limit
-    first_page = page_requests(spark, pull_id, offset, min(page_size, end - offset), page_size)
-    scope = F.col("pull_id") == pull_id
-    return _download(spark, lambda _: api, log_folder, scope, first_page, end, connections)
+    pull = (pull_id, api.url, *api.window(), offset, limit, page_size)
+    pulls = spark.createDataFrame([pull], API_PULL_SCHEMA)
+    add_pulls(pulls, log_folder)
+    return _download(pulls, lambda _: api, log_folder, connections)
+
+
+def add_pulls(pulls: DataFrame, log_folder: str) -> None:
+    """Note in a log what these pulls ask for; an id that it has with other terms is refused."""
+    known = read_pulls(pulls.sparkSession, log_folder)
+    new = checkpoint(pulls.select(API_PULL_SCHEMA.names).subtract(known))
+    if changed := known.join(new, "pull_id", "left_semi").first():
+        raise DownloadError(f"this pull began as {changed.asDict()}; use a new id for other terms")
+    if not new.isEmpty():
+        new.write.parquet(child(log_folder, _PULLS), mode="append")
 
 
 def resume_downloads(
@@ -48,11 +62,26 @@ def resume_downloads(
     log_folder: str,
     connections: int = CONNECTIONS,
 ) -> DataFrame:
-    """Retry the failed pages of all pulls in a log, and continue each pull to its last page.
+    """Fetch what the pulls of a log still lack, each up to its last page or its limit.
 
+    ``api_of_pull`` says how to talk to the service; where and what to ask is taken from the log.
     Returns the status of the pages that still have no good response.
     """
-    return _download(spark, api_of_pull, log_folder, F.lit(True), None, _NO_END, connections)
+    return _download(read_pulls(spark, log_folder), api_of_pull, log_folder, connections)
+
+
+def downloaded_trips(spark: SparkSession, log_folder: str) -> DataFrame:
+    """The typed trips in a log that lie within the offset and limit of their pull."""
+    trips = page_trips(read_log(spark, log_folder))
+    placed = lookup(trips, read_pulls(spark, log_folder), ["pull_id"])
+    return placed.where(F.col("record_index") < _records_wanted()).select(trips.columns)
+
+
+def read_pulls(spark: SparkSession, log_folder: str) -> DataFrame:
+    """What each pull of a log asks for."""
+    if not contains(spark, log_folder, _PULLS):
+        return no_rows(spark, API_PULL_SCHEMA)
+    return read_table(spark, child(log_folder, _PULLS), API_PULL_SCHEMA)
 
 
 def read_log(spark: SparkSession, log_folder: str) -> DataFrame:
@@ -66,21 +95,12 @@ def read_log(spark: SparkSession, log_folder: str) -> DataFrame:
 
 
 def _download(
-    spark: SparkSession,
-    api_of_pull: Callable[[int], TripApi],
-    log_folder: str,
-    scope: Column,
-    first_page: DataFrame | None,
-    end: int,
-    connections: int,
+    pulls: DataFrame, api_of_pull: Callable[[int], TripApi], log_folder: str, connections: int
 ) -> DataFrame:
+    spark = pulls.sparkSession
     newest = read_log(spark, log_folder)
-    pages, ahead = checkpoint(page_status(newest.where(scope))), 1
-    if first_page is not None and pages.isEmpty():
-        requests = first_page
-    else:
-        failed = pages.where(F.isnull("records")).select(*PAGE, "page_limit")
-        requests = failed.unionByName(_following_pages(pages, ahead, end))
+    pages, ahead = _wanted_pages(newest, pulls), 1
+    requests = _requests(_open_pages(pages, pulls), pulls)
 
     while not requests.isEmpty():
         first_id = newest.agg(F.zeroifnull(F.max("response_id") + 1)).first()[0]
@@ -92,19 +112,58 @@ def _download(
         last_first = F.desc("page_offset"), F.desc_nulls_last("records")
         pages = checkpoint(first_per_key(known, ["pull_id"], *last_first))
         ahead = min(max(connections, 2 * ahead), MAX_PAGES_AHEAD)
-        requests = _following_pages(pages, ahead, end)
+        requests = _requests(_following_pages(pages, ahead), pulls)
+
+    lacking = _open_pages(_wanted_pages(read_log(spark, log_folder), pulls), pulls)
+    return _requests(lacking, pulls).select(*PAGE, "last_status")
 
-    pages = page_status(read_log(spark, log_folder).where(scope))
-    return pages.where(F.isnull("records")).select(*PAGE, "last_status")
 
+def _records_wanted() -> Column:
+    """How many records a pull wants from ``page_offset`` on; none before its first offset."""
+    passed = F.col("page_offset") - F.col("first_offset")
+    return F.when(passed >= 0, F.coalesce("row_limit", F.lit(2**63 - 1)) - passed).otherwise(0)
 
-def _following_pages(pages: DataFrame, ahead: int, end: int) -> DataFrame:
-    """The next ``ahead`` pages, up to offset ``end``, of each pull that ends on a full page."""
-    offset, limit = F.col("page_offset"), F.col("page_limit").cast("long")
+
+def _wanted_pages(log: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The status of the logged pages that lie within these pulls."""
+    ranges = pulls.select("pull_id", "first_offset", "row_limit")
+    return checkpoint(page_status(lookup(log, ranges, ["pull_id"]).where(_records_wanted() > 0)))
+
+
+def _open_pages(pages: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Pages without a good response that open a pull, follow a full page or were tried before.
+
+    Whatever lies beyond a short page is past the end, and so is not missing.
+    """
+    due = [
+        pages,
+        pulls.select("pull_id", F.col("first_offset").alias("page_offset")),
+        pages.where(is_full()).select("pull_id", _offset_after(F.lit(1))),
+    ]
+    so_far = Window.partitionBy("pull_id").orderBy("page_offset")
     return (
-        unfinished_pulls(pages)
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(ahead))))
-        .withColumn("page_offset", offset + F.col("step") * limit)
-        .where(offset < end)
-        .select(*PAGE, F.least(limit, end - offset).cast("int").alias("page_limit"))
+        union_all(due, allow_missing=True)
+        .groupBy(*PAGE)
+        .agg(*(F.max(name).alias(name) for name in ("records", "page_limit", "last_status")))
+        .withColumn("ends", F.count_if(F.col("records") < F.col("page_limit")).over(so_far))
+        .where(F.isnull("records") & (F.col("ends") == 0))
+        .select(*PAGE, "last_status")
     )
+
+
+def _following_pages(pages: DataFrame, ahead: int) -> DataFrame:
+    """The next ``ahead`` pages of each pull that ends on a full page."""
+    steps = F.explode(F.sequence(F.lit(1), F.lit(ahead)))
+    unfinished = unfinished_pulls(pages).withColumn("steps", steps)
+    return unfinished.select("pull_id", _offset_after(F.col("steps")))
+
+
+def _offset_after(n_pages: Column) -> Column:
+    return (F.col("page_offset") + n_pages * F.col("page_limit").cast("long")).alias("page_offset")
+
+
+def _requests(pages: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Those of the pages that their pull wants, with its terms and no more than its limit."""
+    wanted = pages.join(pulls, "pull_id").where(_records_wanted() > 0)
+    page_limit = F.least("page_limit", _records_wanted()).cast("int")
+    return checkpoint(wanted.withColumn("page_limit", page_limit))

@@ -110,3 +110,16 @@ API_LOG_SCHEMA = StructType(
         StructField("body", StringType()),
     ]
 )
+
+# What a download asks for. Null ends of the filter are open, and a null row limit means all.
+API_PULL_SCHEMA = StructType(
+    [
+        StructField("pull_id", LongType()),
+        StructField("endpoint", StringType()),
+        StructField("start_from", TimestampNTZType()),
+        StructField("start_to", TimestampNTZType()),
+        StructField("first_offset", LongType()),
+        StructField("row_limit", LongType()),
+        StructField("page_limit", IntegerType()),
+    ]
+)

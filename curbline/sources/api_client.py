@@ -7,7 +7,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from http.client import HTTPException
 
@@ -55,7 +55,7 @@ class TripApi:
     """
 
     url: str
-    between: tuple[Moment, Moment] | None = None
+    between: tuple[Moment | None, Moment | None] | None = None
     order: str = f"{START},trip_id"
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 60.0
@@ -67,12 +67,18 @@ class TripApi:
         if self.max_attempts < 1:
             raise ValueError("max_attempts must be at least 1")
 
+    def window(self) -> list[datetime | None]:
+        """The first and last start time that the server is to return; None leaves an end open."""
+        return [end and datetime.fromisoformat(str(end)) for end in self.between or (None, None)]
+
     def page_url(self, offset: int, limit: int) -> str:
         """The address of one page."""
         parameters = {"$limit": limit, "$offset": offset, "$order": self.order}
-        if self.between:
-            first, last = (datetime.fromisoformat(str(end)).isoformat() for end in self.between)
-            parameters["$where"] = f"{START} between '{first}' and '{last}'"
+        first, last = (end and f"'{end.isoformat()}'" for end in self.window())
+        if first and last:
+            parameters["$where"] = f"{START} between {first} and {last}"
+        elif first or last:
+            parameters["$where"] = f"{START} >= {first}" if first else f"{START} <= {last}"
         separator = "&" if "?" in self.url else "?"
         return self.url + separator + urllib.parse.urlencode(parameters, safe="$")
 
@@ -111,7 +117,8 @@ def fetch_pages(
 ) -> DataFrame:
     """One log row for every attempt at each requested page, over at most ``connections`` tasks.
 
-    Every evaluation sends the requests again, so store the result before using it.
+    Every evaluation sends the requests again, so store the result before using it. Requests that
+    have an ``endpoint``, ``start_from`` and ``start_to`` use those in place of the API's own.
     """
     log_schema = to_arrow_schema(API_LOG_SCHEMA)
 
@@ -120,6 +127,9 @@ def fetch_pages(
         sent = 0
         for page in pages:
             api = api_of_pull(page["pull_id"])
+            if "endpoint" in page:
+                window = page["start_from"], page["start_to"]
+                api = replace(api, url=page["endpoint"], between=window)
             for status, body in api.attempts(page["page_offset"], page["page_limit"]):
                 # The connections take turns in one sequence of ids.
                 response = {

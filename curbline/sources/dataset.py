@@ -1,16 +1,18 @@
-"""The five raw tables of a dataset folder, each a Parquet file or folder named after it.
+"""The six raw tables of a dataset folder, each a Parquet file or folder named after it.
 
 ``taxi_trips``      the historical export, one row per trip, with 12-hour time text
 ``trip_feed``       records delivered by the live API, with ISO time text
 ``trip_csv_lines``  archived CSV export files, one row per line
 ``trip_json_lines`` archived API record files, one row per line
 ``trip_api_pages``  the log of paged API downloads, one row per request
+``trip_api_pulls``  what each of those downloads asks for, one row per pull
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.schema import (
     API_LOG_SCHEMA,
+    API_PULL_SCHEMA,
     CSV_LINE_SCHEMA,
     FEED_SCHEMA,
     JSON_LINE_SCHEMA,
@@ -23,6 +25,7 @@ FEED = "trip_feed"
 CSV_LINES = "trip_csv_lines"
 JSON_LINES = "trip_json_lines"
 API_LOG = "trip_api_pages"
+API_PULLS = "trip_api_pulls"
 
 SCHEMAS = {
     HISTORY: TRIP_SCHEMA,
@@ -30,6 +33,7 @@ SCHEMAS = {
     CSV_LINES: CSV_LINE_SCHEMA,
     JSON_LINES: JSON_LINE_SCHEMA,
     API_LOG: API_LOG_SCHEMA,
+    API_PULLS: API_PULL_SCHEMA,
 }
 
 

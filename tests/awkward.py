@@ -31,6 +31,7 @@ def write(folder: Path) -> str:
         trip_csv_lines=_csv_lines(chance),
         trip_json_lines=_json_lines(chance),
         trip_api_pages=_api_log(chance),
+        trip_api_pulls=_api_pulls(chance),
     )
 
 
@@ -154,3 +155,18 @@ def _api_log(chance: random.Random) -> list[dict]:
             }
         )
     return log
+
+
+def _api_pulls(chance: random.Random) -> list[dict]:
+    return [
+        {
+            "pull_id": pull_id,
+            "endpoint": "https://trips.invalid/records.json" + chance.choice(["", "?city=1"]),
+            "start_from": chance.choice([None, DAYS[0]]),
+            "start_to": chance.choice([None, DAYS[-1]]),
+            "first_offset": chance.choice([0, 0, 2]),
+            "row_limit": chance.choice([None, None, 0, 3, 4, 2**63 - 1]),
+            "page_limit": 2,
+        }
+        for pull_id in range(1, 18)
+    ]

@@ -32,6 +32,7 @@ class Service:
     calls_folder: Path
     records: int
     failures: dict = field(default_factory=dict)
+    expected_filter: str | None = None
 
     def api(self, **options) -> TripApi:
         return TripApi(URL, transport=self, backoff_seconds=0, **options)
@@ -41,6 +42,7 @@ class Service:
 
     def __call__(self, url, headers, timeout):
         query = dict(parse_qsl(urlsplit(url).query))
+        assert query.get("$where") == self.expected_filter
         offset, limit = int(query["$offset"]), int(query["$limit"])
         due = self.failures.get(offset, [])[self.calls().get(offset, 0) :]
         with open(self.calls_folder / f"{offset}.calls", "a") as calls:
@@ -114,13 +116,17 @@ def test_a_download_resumes_with_just_the_missing_pages(spark, tmp_path):
     assert rows_of(retried) == [(503,), (503,), (503,), (200,)]
 
 
-def test_a_limited_pull_stops_at_its_limit_and_can_be_continued(spark, tmp_path):
-    api, log_folder = Service(tmp_path, 20).api(), str(tmp_path / "log")
-    download_pull(spark, api, log_folder, pull_id=1, offset=2, limit=13, page_size=5, connections=2)
-    assert trip_numbers(page_trips(read_log(spark, log_folder))) == list(range(2, 15))
+def test_a_pull_is_resumed_with_its_own_filter_and_limit(spark, tmp_path):
+    where = "trip_start_timestamp >= '2024-03-10T02:30:00'"
+    service, log_folder = Service(tmp_path, 20, {7: [(404, "")]}, where), str(tmp_path / "log")
+    api = service.api(between=("2024-03-10 02:30", None))
+    terms = {"pull_id": 1, "offset": 2, "limit": 13, "page_size": 5, "connections": 2}
+    assert rows_of(download_pull(spark, api, log_folder, **terms)) == [(1, 7, 404)]
+    with pytest.raises(DownloadError, match="new id"):
+        download_pull(spark, service.api(), log_folder, **terms)
 
-    assert resume_downloads(spark, lambda _: api, log_folder, connections=2).isEmpty()
-    assert trip_numbers(page_trips(read_log(spark, log_folder))) == list(range(2, 20))
+    assert resume_downloads(spark, lambda _: service.api(), log_folder, connections=2).isEmpty()
+    assert trip_numbers(page_trips(read_log(spark, log_folder))) == list(range(2, 15))
 
 
 def test_a_wave_that_was_stored_only_in_part_is_fetched_again(spark, tmp_path):
