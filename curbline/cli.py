@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline import jobs
 from curbline.operators.cleaning import parse_timestamps
+from curbline.operators.rows import no_rows
 from curbline.plans import named_queries
-from curbline.schema import FEED_SCHEMA, TRIP_SCHEMA
+from curbline.schema import FEED_SCHEMA, JSON_LINE_SCHEMA, TRIP_SCHEMA
 from curbline.session import build_session
 from curbline.sources import csv_checks
 from curbline.sources.api_client import CONNECTIONS, PAGE_SIZE, DownloadError, TripApi
@@ -105,6 +106,21 @@ def load(
     jobs.csv_to_warehouse(spark, input_folder, warehouse_folder, by_month, database)
 
 
+def load_api(
+    spark: SparkSession,
+    log_folder: str,
+    warehouse_folder: str,
+    *,
+    saved_lines: str | None = None,
+    database: str | None = None,
+):
+    """Add a download log, and a Parquet archive of --saved-lines, to a registered warehouse."""
+    lines = no_rows(spark, JSON_LINE_SCHEMA)
+    if saved_lines:
+        lines = read_table(spark, saved_lines, JSON_LINE_SCHEMA)
+    jobs.api_to_warehouse(jobs.read_log(spark, log_folder), lines, warehouse_folder, database)
+
+
 def reload_month(spark: SparkSession, history: str, warehouse_folder: str, month: str):
     """Replace one month (yyyy-MM) of a warehouse stored by month, from raw trips in Parquet."""
     monthly.reload_month(_raw_trips(spark, history), warehouse_folder, month)
@@ -124,6 +140,30 @@ def apply_feed(
     jobs.update_warehouse(records, warehouse_folder, raw_trips, compact)
 
 
+def refresh(
+    spark: SparkSession,
+    feed: str,
+    warehouse_folder: str,
+    output_folder: str,
+    *,
+    history: str | None = None,
+    database: str | None = None,
+):
+    """Apply feed records, publish the analyses, and store how the fleet advice has changed."""
+    raw_trips = _raw_trips(spark, history) if history else None
+    records = read_table(spark, feed, FEED_SCHEMA)
+    changes = jobs.feed_to_published_analyses(
+        records, warehouse_folder, output_folder, raw_trips, database
+    )
+    write_table(changes, child(output_folder, "advice_changes"))
+
+
+def versions(spark: SparkSession, history: str, feed: str, output_folder: str):
+    """Store every version of every trip, with when it held and what changed."""
+    records = read_table(spark, feed, FEED_SCHEMA)
+    jobs.write_trip_versions(_raw_trips(spark, history), records, output_folder)
+
+
 def merge(spark: SparkSession, history: str, feed: str, output_folder: str):
     """Store the current version of every trip in the history or the feed."""
     records = read_table(spark, feed, FEED_SCHEMA)
@@ -187,8 +227,11 @@ COMMANDS = (
     check_csv,
     download,
     load,
+    load_api,
     reload_month,
     apply_feed,
+    refresh,
+    versions,
     merge,
     publish,
     study,

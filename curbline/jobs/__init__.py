@@ -1,18 +1,29 @@
 """Batch jobs that run from input folders to output folders and are safe to run again."""
 
-from curbline.jobs.download import download_pull, read_log, resume_downloads
+from curbline.jobs.download import (
+    add_pulls,
+    download_pull,
+    downloaded_trips,
+    read_log,
+    resume_downloads,
+)
 from curbline.jobs.ingest import ingest_api_log, ingest_csv, ingest_json, quarantine_csv_lines
-from curbline.jobs.merge import update_warehouse, write_merged_trips
+from curbline.jobs.merge import update_warehouse, write_merged_trips, write_trip_versions
 from curbline.jobs.predict import backtest_demand, backtest_durations
 from curbline.jobs.publish import publish_analyses
+from curbline.jobs.refresh import api_to_warehouse, feed_to_published_analyses
 from curbline.jobs.study import csv_to_fleet_advice, csv_to_warehouse
 
 __all__ = [
+    "add_pulls",
+    "api_to_warehouse",
     "backtest_demand",
     "backtest_durations",
     "csv_to_fleet_advice",
     "csv_to_warehouse",
     "download_pull",
+    "downloaded_trips",
+    "feed_to_published_analyses",
     "ingest_api_log",
     "ingest_csv",
     "ingest_json",
@@ -22,4 +33,5 @@ __all__ = [
     "resume_downloads",
     "update_warehouse",
     "write_merged_trips",
+    "write_trip_versions",
 ]

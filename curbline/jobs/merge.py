@@ -6,9 +6,10 @@ from curbline.functions.times import parse_export_time, parse_iso_time
 from curbline.operators.cleaning import parse_timestamps
 from curbline.operators.merge import merge_history_and_feed
 from curbline.operators.star import Star
+from curbline.operators.versions import trip_version_history
 from curbline.storage.files import child, write_table
 from curbline.warehouse import incremental
-from curbline.warehouse.audit import verify_warehouse
+from curbline.warehouse.store import open_warehouse
 
 
 def write_merged_trips(history: DataFrame, feed: DataFrame, output_folder: str) -> DataFrame:
@@ -19,15 +20,21 @@ def write_merged_trips(history: DataFrame, feed: DataFrame, output_folder: str)
     return write_table(merged, child(output_folder, "trips"))
 
 
+def write_trip_versions(history: DataFrame, feed: DataFrame, output_folder: str) -> DataFrame:
+    """Store every version of every trip in the two raw sources as the table ``versions``."""
+    versions = trip_version_history(
+        parse_timestamps(history, parse_export_time), parse_timestamps(feed, parse_iso_time)
+    )
+    return write_table(versions, child(output_folder, "versions"))
+
+
 def update_warehouse(
     feed: DataFrame, folder: str, history: DataFrame | None = None, compact: bool = False
 ) -> Star:
-    """Apply raw feed records to a warehouse and verify it; the first run needs the raw history."""
+    """Apply raw feed records to a warehouse, checking their ids; the first run needs history."""
     if history is not None:
         incremental.store_history(parse_timestamps(history, parse_export_time), folder)
     incremental.apply_feed(parse_timestamps(feed, parse_iso_time), folder)
     if compact:
         incremental.compact(feed.sparkSession, folder)
-    star = incremental.open_current(feed.sparkSession, folder)
-    verify_warehouse(star)
-    return star
+    return open_warehouse(feed.sparkSession, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.times import month_of
 from curbline.operators.demand import demand_grid
+from curbline.operators.rows import union_all
 from curbline.schema import DROPOFF_AREA, END, MONTH, PICKUP_AREA, START
 
 # Demand, as a multiple of the mean cell, above which to add cabs and below which to withdraw them.
@@ -57,6 +58,23 @@ def fleet_recommendation_by_company(
     return advise(demand_grid(trips, "company"), upper, lower, by=["company"])
 
 
+def advice_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two results of :func:`fleet_recommendation` side by side; a missing cell has no advice."""
+
+    def on(side: str, column: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col(column)))
+
+    sides = {"before": before, "after": after}
+    return (
+        union_all(advice.withColumn("side", F.lit(side)) for side, advice in sides.items())
+        .groupBy(PICKUP_AREA, "hour_of_day")
+        .agg(
+            *(F.zeroifnull(on(side, "total_trips")).alias(f"trips_{side}") for side in sides),
+            *(on(side, "fleet_recommendation").alias(f"advice_{side}") for side in sides),
+        )
+    )
+
+
 def company_scorecard(trips: DataFrame) -> DataFrame:
     """Per company and start month: trips, share of that month's trips, revenue and tip rate."""
     takings = F.col("fare") + F.col("tips") + F.col("tolls") + F.col("extras")

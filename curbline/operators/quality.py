@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curbline.functions.keys import surrogate_key
 from curbline.operators.cleaning import is_complete
 from curbline.operators.rows import union_all
+from curbline.operators.versions import with_preceding
 from curbline.schema import COMMON_COLUMNS, START
 
 MAX_DELAY_HOURS = 24
@@ -68,28 +69,26 @@ def is_late(max_delay: int = MAX_DELAY_HOURS) -> Column:
 def feed_delivery_report(feed: DataFrame, max_delay: int = MAX_DELAY_HOURS) -> DataFrame:
     """What the feed delivered on each day: new trips, corrections, resends, late and undated.
 
-    A trip's first record is new. A later one is a correction if the trip never had those values
-    before, and else a resend. Finding the first of each takes aggregates only, so a trip with very
-    many records is never put in order.
+    A trip's first record is new. A later one is a resend if it equals the record before it, and
+    else a correction, also when it returns to values that the trip has had before.
     """
-    records = feed.withColumn("received_date", F.col("received_at").cast("date"))
-    first = F.min_by("received_date", "feed_seq").alias("received_date")
-    versions = records.groupBy("trip_id", surrogate_key(*COMMON_COLUMNS)).agg(first)
-    trips = records.groupBy("trip_id").agg(first)
-    flags = {"record": F.lit(True), "late": is_late(max_delay), "undated": F.isnull(START)}
-    events = [
-        records.withColumns(flags).select("received_date", *flags),
-        versions.select("received_date", F.lit(True).alias("version")),
-        trips.select("received_date", F.lit(True).alias("trip")),
-    ]
+    records = feed.select(
+        "trip_id",
+        "feed_seq",
+        F.col("received_at").cast("date").alias("received_date"),
+        surrogate_key(*COMMON_COLUMNS).alias("content"),
+        is_late(max_delay).alias("late"),
+        F.isnull(START).alias("undated"),
+    )
+    content, preceding = F.col("content"), F.col("preceding")
     return (
-        union_all(events, allow_missing=True)
+        with_preceding(records, content)
         .groupBy("received_date")
         .agg(
-            F.count_if("record").alias("records"),
-            F.count_if("trip").alias("new_trips"),
-            (F.count_if("version") - F.count_if("trip")).alias("corrections"),
-            (F.count_if("record") - F.count_if("version")).alias("resends"),
+            F.count("*").alias("records"),
+            F.count_if(preceding.isNull()).alias("new_trips"),
+            F.count_if(preceding != content).alias("corrections"),
+            F.count_if(preceding == content).alias("resends"),
             F.count_if("late").alias("late_records"),
             F.count_if("undated").alias("undated_records"),
         )

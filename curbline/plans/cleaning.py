@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions.times import parse_export_time, parse_iso_time
-from curbline.jobs.merge import write_merged_trips
+from curbline.jobs.merge import write_merged_trips, write_trip_versions
 from curbline.operators import cleaning
 from curbline.operators.rows import union_all
 from curbline.plans import shared_sql as sql
-from curbline.schema import ROUTE, TIMES
+from curbline.schema import COMMON_COLUMNS, ROUTE, TIMES
 from curbline.sources import dataset
 from curbline.storage.workspace import work_folder
 
@@ -94,3 +94,34 @@ def merge_history_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGED_TRIPS_SQL = f"WITH {sql.CURRENT_TRIPS} SELECT * FROM current_trips"
+
+
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every trip, with when it held and what changed."""
+    history = dataset.read(spark, data_dir, dataset.HISTORY)
+    feed = dataset.read(spark, data_dir, dataset.FEED)
+    return write_trip_versions(history, feed, work_folder(spark, "trip-versions"))
+
+
+_CHANGES = ", ".join(
+    f"if({name} IS DISTINCT FROM lag({name}) OVER trip, '{name}', NULL)"
+    for name in COMMON_COLUMNS[1:]
+)
+
+TRIP_VERSIONS_SQL = f"""
+WITH {sql.HISTORY}, {sql.FEED},
+records AS (
+    SELECT DISTINCT * EXCLUDE ({sql.LOCATIONS}) FROM history
+    UNION ALL BY NAME
+    SELECT * EXCLUDE ({sql.LOCATIONS}) FROM feed
+),
+compared AS (
+    SELECT *, if(row_number() OVER trip > 1, concat_ws(',', {_CHANGES}), NULL) AS changed_columns
+    FROM records WINDOW trip AS (PARTITION BY trip_id ORDER BY feed_seq NULLS FIRST)
+)
+SELECT trip_id, (row_number() OVER versions)::INT AS version_no, feed_seq,
+    received_at AS valid_from, lead(received_at) OVER versions AS valid_to, changed_columns,
+    {", ".join(COMMON_COLUMNS[1:])}
+FROM compared WHERE changed_columns IS DISTINCT FROM ''
+WINDOW versions AS (PARTITION BY trip_id ORDER BY feed_seq NULLS FIRST)
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.operators import congestion
+from curbline.operators import congestion, heatmap
 from curbline.plans import inputs
 from curbline.plans import shared_sql as sql
 from curbline.schema import START
@@ -143,3 +143,39 @@ SELECT {_ROUTE}, count(*) AS total_trips, count(*) FILTER (party > 1) AS poolabl
     count(*) FILTER (seat % 2 = 0) AS cabs_saved
 FROM riders GROUP BY ALL
 """
+
+
+def congestion_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map where cabs spend their time and move slowest in each hour, by tracing trips on a grid."""
+    return heatmap.congestion_heatmap(inputs.history(spark, data_dir, filtered_on=[START]))
+
+
+# A line is cut wherever it crosses the grid, and each piece belongs to the cell of its middle.
+HEATMAP_SQL = f"""
+WITH {sql.UNIQUE_TRIPS},
+lines AS (
+    SELECT trip_id, hour(trip_start_timestamp)::INT AS hour_of_day, trip_seconds, trip_miles,
+        100 * pickup_centroid_latitude AS y0, 100 * dropoff_centroid_latitude AS y1,
+        100 * pickup_centroid_longitude AS x0, 100 * dropoff_centroid_longitude AS x1
+    FROM unique_trips
+    WHERE hour_of_day IS NOT NULL AND trip_seconds > 0 AND trip_miles > 0
+        AND NOT {sql.IS_FAST} AND NOT {sql.IS_SLOW}
+        AND abs(y0) <= 9000 AND abs(y1) <= 9000 AND abs(x0) <= 18000 AND abs(x1) <= 18000
+),
+cuts AS (
+    SELECT *, unnest(
+        [0::DOUBLE, 1]
+        || [(y - y0) / (y1 - y0)
+            FOR y IN range(floor(least(y0, y1))::INT + 1, ceil(greatest(y0, y1))::INT)]
+        || [(x - x0) / (x1 - x0)
+            FOR x IN range(floor(least(x0, x1))::INT + 1, ceil(greatest(x0, x1))::INT)]
+    ) AS cut
+    FROM lines
+),
+pieces AS (SELECT *, lead(cut) OVER (PARTITION BY trip_id ORDER BY cut) - cut AS part FROM cuts)
+SELECT floor(y0 + (cut + part / 2) * (y1 - y0))::INT AS lat_cell,
+    floor(x0 + (cut + part / 2) * (x1 - x0))::INT AS lon_cell, hour_of_day, count(*) AS total_trips,
+    sum(part * trip_seconds) AS cab_seconds, sum(part * trip_miles) AS cab_miles,
+    cab_seconds / cab_miles AS seconds_per_mile
+FROM pieces WHERE part >= 1e-9 GROUP BY 1, 2, 3
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.operators import fleet, rebalancing, timelines
+from curbline.operators import dispatch, fleet, rebalancing, timelines
 from curbline.operators.cleaning import distinct_trips, fill_outside_areas
 from curbline.plans import inputs
 from curbline.plans import shared_sql as sql
@@ -166,3 +166,8 @@ FROM gaps WHERE minutes BETWEEN 0 AND 240 GROUP BY ALL
 def fleet_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan each hour's empty moves from areas with spare cabs to areas short of them."""
     return rebalancing.fleet_rebalancing_plan(inputs.history(spark, data_dir, filtered_on=[START]))
+
+
+def cab_dispatch_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign each day's trips to the fewest cabs that can serve them, allowing empty drives."""
+    return dispatch.cab_dispatch_schedule(inputs.history(spark, data_dir, filtered_on=TIMES))

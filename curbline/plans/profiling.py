@@ -97,9 +97,10 @@ def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_DELIVERIES_SQL = f"""
 WITH {sql.FEED},
 deliveries AS (
-    SELECT *, feed_seq = min(feed_seq) OVER (PARTITION BY trip_id) AS new_trip,
-        feed_seq = min(feed_seq) OVER (PARTITION BY {", ".join(COMMON_COLUMNS)}) AS new_values
-    FROM feed
+    SELECT *, row_number() OVER trip = 1 AS new_trip,
+        content IS DISTINCT FROM lag(content) OVER trip AS new_values
+    FROM (SELECT *, struct_pack({", ".join(COMMON_COLUMNS)}) AS content FROM feed)
+    WINDOW trip AS (PARTITION BY trip_id ORDER BY feed_seq)
 )
 SELECT received_at::DATE AS received_date, count(*) AS records,
     count(*) FILTER (new_trip) AS new_trips,

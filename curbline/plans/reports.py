@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.jobs import publish, study
+from curbline.jobs import publish, refresh, study
 from curbline.plans import congestion, demand, fleet, inputs, profiling, warehouse
 from curbline.plans import shared_sql as sql
+from curbline.sources import dataset
 from curbline.storage.workspace import work_folder
 
 
@@ -52,3 +53,31 @@ def csv_to_fleet_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CSV_FLEET_ADVICE_SQL = f"WITH {sql.CSV_TRIPS} {sql.fleet_advice()}"
+
+
+def feed_to_published_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed to the stored warehouse, publish all analyses, and compare the advice."""
+    folders = work_folder(spark, "warehouse"), work_folder(spark, "analyses")
+    feed, history = (dataset.read(spark, data_dir, name) for name in (dataset.FEED, dataset.HISTORY))
+    return refresh.feed_to_published_analyses(feed, *folders, history)
+
+
+ADVICE_CHANGES_SQL = f"""
+WITH {sql.CURRENT_TRIPS},
+earlier AS (
+    WITH trips AS (
+        SELECT DISTINCT * REPLACE ({sql.FILLED_AREAS}) FROM history WHERE {sql.IS_COMPLETE}
+    ) {sql.fleet_advice()}
+),
+later AS (
+    WITH trips AS (
+        SELECT * REPLACE ({sql.FILLED_AREAS}) FROM current_trips WHERE {sql.IS_COMPLETE}
+    ) {sql.fleet_advice()}
+)
+SELECT coalesce(a.pickup_community_area, b.pickup_community_area) AS pickup_community_area,
+    coalesce(a.hour_of_day, b.hour_of_day) AS hour_of_day,
+    coalesce(a.total_trips, 0) AS trips_before, coalesce(b.total_trips, 0) AS trips_after,
+    a.fleet_recommendation AS advice_before, b.fleet_recommendation AS advice_after
+FROM earlier AS a FULL JOIN later AS b ON a.pickup_community_area = b.pickup_community_area
+    AND a.hour_of_day IS NOT DISTINCT FROM b.hour_of_day
+"""

@@ -117,7 +117,7 @@ json_records AS (
 
 API_RECORDS = f"""
 good_pages AS (
-    SELECT pull_id, page_offset, page_limit, try_cast(body AS JSON) AS page
+    SELECT * EXCLUDE (body), try_cast(body AS JSON) AS page
     FROM trip_api_pages WHERE http_status = 200 AND json_type(page) = 'ARRAY'
     QUALIFY response_id = min(response_id) OVER (PARTITION BY pull_id, page_offset)
 ),

@@ -7,7 +7,7 @@ all the other columns.
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.functions.times import parse_export_time
-from curbline.jobs import study
+from curbline.jobs import refresh, study
 from curbline.jobs.merge import update_warehouse
 from curbline.operators import quality, star
 from curbline.plans import inputs
@@ -20,6 +20,9 @@ from curbline.warehouse.catalog import register_warehouse
 
 RELOADED_MONTH = "2024-03"
 
+_TRIP_WITH_IDS = ("trip_id", *star.DETAIL_COLUMNS, *ROUTE, "trip_seconds")
+_TRIP_WITH_IDS += tuple(dimension.id_column for dimension in star.DIMENSIONS)
+
 
 def company_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every distinct company with a surrogate id."""
@@ -142,9 +145,7 @@ def warehouse_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     history = dataset.read(spark, data_dir, dataset.HISTORY)
     feed = dataset.read(spark, data_dir, dataset.FEED)
     tables = update_warehouse(feed, work_folder(spark, "warehouse"), history)
-    return star.resolve_ids(tables).select(
-        "trip_id", *star.DETAIL_COLUMNS, *ROUTE, "trip_seconds", "company_id", "transaction_id"
-    )
+    return star.resolve_ids(tables).select(*_TRIP_WITH_IDS)
 
 
 CURRENT_FACT_WITHOUT_IDS_SQL = f"""
@@ -154,6 +155,31 @@ FROM current_trips WHERE {sql.IS_COMPLETE}
 """
 
 
+def api_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load downloaded pages and saved records into a registered warehouse, each trip once."""
+    log = dataset.read(spark, data_dir, dataset.API_LOG)
+    saved_lines = dataset.read(spark, data_dir, dataset.JSON_LINES)
+    tables = refresh.api_to_warehouse(log, saved_lines, work_folder(spark, "warehouse"))
+    return star.resolve_ids(tables).select(*_TRIP_WITH_IDS)
+
+
+API_FACT_WITHOUT_IDS_SQL = f"""
+WITH {sql.API_RECORDS}, {sql.JSON_RECORDS},
+records AS (
+    SELECT api_records.*, fetched_at, response_id
+    FROM api_records JOIN good_pages USING (pull_id, page_offset) WHERE trip_id IS NOT NULL
+    UNION ALL BY NAME
+    FROM json_records
+),
+current_trips AS (
+    SELECT DISTINCT ON (trip_id) * REPLACE ({sql.ISO_TIMES}) FROM records
+    ORDER BY trip_id, fetched_at DESC NULLS LAST, response_id DESC, record_index DESC, line_id DESC
+)
+SELECT trip_id, {sql.DETAIL_VALUES}, {sql.FILLED_AREAS}, trip_seconds
+FROM current_trips WHERE {sql.IS_COMPLETE}
+"""
+
+
 def warehouse_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by month, load one month again, and sum up what each month holds."""
     folder = work_folder(spark, "warehouse")

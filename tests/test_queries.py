@@ -58,6 +58,7 @@ UNORDERED = {
     cleaning.fill_outside_areas: cleaning.FILLED_AREAS_SQL,
     cleaning.label_outside_areas: cleaning.LABELLED_AREAS_SQL,
     cleaning.merge_history_and_feed: cleaning.MERGED_TRIPS_SQL,
+    cleaning.trip_version_history: cleaning.TRIP_VERSIONS_SQL,
     warehouse.trip_details: warehouse.TRIP_DETAILS_SQL,
     warehouse.warehouse_roundtrip: warehouse.KEY_AUDIT_SQL,
     warehouse.warehouse_catalog: warehouse.TABLE_DESCRIPTION_SQL,
@@ -75,6 +76,7 @@ UNORDERED = {
     congestion.route_congestion_by_hour: congestion.HOURLY_ROUTE_PACE_SQL,
     congestion.route_traffic_matrix: congestion.TRAFFIC_MATRIX_SQL,
     congestion.pooling_candidates: congestion.POOLING_SQL,
+    congestion.congestion_heatmap: congestion.HEATMAP_SQL,
     fleet.fleet_recommendation_by_company: fleet.COMPANY_FLEET_ADVICE_SQL,
     fleet.company_scorecard: fleet.COMPANY_SCORECARD_SQL,
     fleet.area_flow_balance: fleet.FLOW_BALANCE_SQL,
@@ -96,6 +98,7 @@ UNORDERED = {
     streams.stream_route_congestion: streams.SLIDING_ROUTE_PACE_SQL,
     reports.publish_analyses: reports.ANALYSIS_SIZES_SQL,
     reports.csv_to_fleet_advice: reports.CSV_FLEET_ADVICE_SQL,
+    reports.feed_to_published_analyses: reports.ADVICE_CHANGES_SQL,
 }
 
 WITH_IDS = {
@@ -104,6 +107,7 @@ WITH_IDS = {
     warehouse.trip_fact: warehouse.TRIP_FACT_WITHOUT_IDS_SQL,
     warehouse.trip_fact_complete: warehouse.COMPLETE_FACT_WITHOUT_IDS_SQL,
     warehouse.warehouse_upsert_feed: warehouse.CURRENT_FACT_WITHOUT_IDS_SQL,
+    warehouse.api_to_warehouse: warehouse.API_FACT_WITHOUT_IDS_SQL,
     profiling.fast_trip_anomalies: profiling.FAST_TRIPS_WITHOUT_IDS_SQL,
     profiling.slow_trip_anomalies: profiling.SLOW_TRIPS_WITHOUT_IDS_SQL,
 }

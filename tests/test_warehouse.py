@@ -1,19 +1,23 @@
 """Loading, registering, auditing and updating the stored warehouse."""
 
+import json
 import random
+import re
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from curbline import jobs
 from curbline.functions.keys import surrogate_key
+from curbline.functions.times import parse_time
 from curbline.jobs.publish import STANDARD_ANALYSES
 from curbline.operators import demand, star
 from curbline.plans import inputs
 from curbline.plans.reports import ANALYSIS_SQL
 from curbline.plans.warehouse import CURRENT_FACT_WITHOUT_IDS_SQL
-from curbline.schema import FEED_SCHEMA, MONTH, ROUTE, TRIP_SCHEMA
+from curbline.schema import API_LOG_SCHEMA, FEED_SCHEMA, JSON_LINE_SCHEMA, MONTH, ROUTE, TRIP_SCHEMA
 from curbline.sources import dataset
 from curbline.warehouse import audit, monthly, store
 from curbline.warehouse.catalog import register_warehouse
@@ -27,6 +31,7 @@ from tests.support import (
     physical_plan,
     record,
     rows_of,
+    settings,
     trip,
     typed_trips,
 )
@@ -139,6 +144,17 @@ def test_reloading_a_month_touches_no_other(spark, tmp_path):
     assert f"PartitionFilters: [isnotnull({MONTH}" in physical_plan(trend)
 
 
+def test_a_month_is_reloaded_by_its_parsed_times_in_any_layout(spark, tmp_path):
+    for _ in range(2):
+        write_warehouse(typed_trips(spark, MONTHS * 4).repartition(4), tmp_path, by_month=True)
+        (tmp_path / "trip_fact" / "_SUCCESS").unlink()
+    assert len(files_in(tmp_path / "trip_fact")) == len(MONTHS)
+    source = frame(spark, [trip(start="25.03.2024 10:00")], TRIP_SCHEMA)
+    day_first = partial(parse_time, layout="dd.MM.yyyy HH:mm")
+    tables = monthly.reload_month(source, tmp_path, "2024-03", day_first)
+    assert tables.trips.where(f"{MONTH} = '2024-03'").count() == 1
+
+
 def test_a_stopped_month_is_not_hidden_by_reloading_another(spark, tmp_path, monkeypatch):
     trips = typed_trips(spark, MONTHS)
     write_warehouse(trips, tmp_path, by_month=True)
@@ -164,6 +180,63 @@ def test_feed_loads_may_be_split_repeated_and_out_of_order(spark, tmp_path, awkw
     assert_matches_sql(trips, CURRENT_FACT_WITHOUT_IDS_SQL, awkward_data)
 
 
+def test_a_load_reads_its_feed_once_and_no_reader_shuffles_the_history(spark, tmp_path):
+    history = frame(spark, [trip(f"t{n}") for n in range(50)], TRIP_SCHEMA)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    feed = frame(spark, [record(1, "t1", fare=None), record(2, "t2", miles=7.0)], FEED_SCHEMA)
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    opened = jobs.update_warehouse(feed.mapInArrow(counted, FEED_SCHEMA), tmp_path, history)
+    assert rows_read.value == 2
+    with settings(spark, no_help):
+        for tables in (opened, register_warehouse(spark, tmp_path)):
+            above_history = re.search("(?s)LeftAnti(.*?)FileScan", physical_plan(tables.trips))[1]
+            assert "Exchange" not in above_history
+            assert rows_of(tables.trips.agg(F.count("*"), F.max("trip_miles"))) == [(49, 7.0)]
+
+
+def test_downloads_and_saved_records_may_be_loaded_in_any_order(spark, tmp_path):
+    def load(pages=(), lines=()):
+        responses = (
+            {"response_id": n, "pull_id": n, "page_offset": 0, "page_limit": 9, "http_status": 200}
+            | {"fetched_at": datetime(2024, 5, 1, microsecond=tick), "body": json.dumps(body)}
+            for n, tick, body in pages
+        )
+        saved = ({"line_id": n, "file_name": "a", "line": json.dumps(line)} for n, line in lines)
+        log = frame(spark, responses, API_LOG_SCHEMA)
+        return jobs.api_to_warehouse(log, frame(spark, saved, JSON_LINE_SCHEMA), tmp_path)
+
+    load(pages=[(1, 9, [trip("a", fare=1), trip("a", fare=2), trip("gone", fare=None)])])
+    tables = load(
+        pages=[(2, 8, [trip("a", fare=3), "stray"]), (3, 8, {"error": True})],
+        lines=[(1, trip("gone")), (3, trip("b", fare=5)), (2, trip("b", fare=4)), (4, {})],
+    )
+    assert_rows(star.resolve_ids(tables).select("trip_id", "fare"), [("a", 2.0), ("b", 5.0)])
+    quarantine = spark.read.parquet(f"{tmp_path}/ingest/quarantine")
+    faults = [(2, None, "not_an_object"), (None, 4, "no_trip_id")]
+    assert_rows(quarantine.select("response_id", "line_id", "fault"), faults)
+    assert spark.read.parquet(f"{tmp_path}/ingest/missing_pages").first().pull_id == 3
+
+
+def test_a_refresh_stopped_after_its_load_still_compares_with_the_history(spark, tmp_path):
+    history = frame(spark, [trip("moved", pickup=8)], TRIP_SCHEMA)
+    feed = frame(spark, [record(1, "moved", pickup=9)], FEED_SCHEMA)
+    warehouse, output = tmp_path / "warehouse", tmp_path / "results"
+    jobs.update_warehouse(feed, warehouse, history)
+    stored = files_in(warehouse)
+    assert_rows(
+        jobs.feed_to_published_analyses(feed, warehouse, output, history),
+        [(8, 12, 1, 0, "Maintain fleet", None), (9, 12, 0, 1, None, "Maintain fleet")],
+    )
+    assert files_in(warehouse) == stored
+    assert set(STANDARD_ANALYSES) < {path.name for path in output.iterdir()}
+
+
 def test_a_removed_trip_stays_removed_after_compaction(spark, tmp_path):
     history = frame(spark, [trip("kept"), trip("removed")], TRIP_SCHEMA)
     newer, older = record(9, "removed", company=None), record(5, "removed")
@@ -208,7 +281,7 @@ def test_publishing_resumes_after_a_stop_and_follows_a_new_load(spark, tmp_path)
     finished = files_in(output / "done")
 
     both = {"done": count, "open": count}
-    results = jobs.publish_analyses(spark, warehouse, output, analyses=both)
+    results = jobs.publish_analyses(spark, warehouse, output, typed_trips(spark, [trip()]), both)
     assert finished and files_in(output / "done") == finished
     assert [rows_of(result) for result in results.values()] == [[(1,)], [(1,)]]
 
