@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -88,6 +89,7 @@ def _refilled(means: np.ndarray, clusters: list[Row], k: int) -> np.ndarray:
 def _starting_centres(points: DataFrame, columns: Sequence[str], weight: str, k: int) -> np.ndarray:
     # A fixed order of the points makes the seeded draws the same in every run.
     ordered = points.repartition(*columns).sortWithinPartitions(*columns)
-    features = ordered.select(F.array(*columns).cast("array<double>").alias("features"), weight)
+    vector = array_to_vector(F.array(*columns).cast("array<double>"))
+    features = ordered.select(vector.alias("features"), weight)
     seeding = KMeans(k=max(k, 2), weightCol=weight, seed=_SEED, maxIter=_SEEDING_STEPS, tol=1e-9)
     return np.array(seeding.fit(features).clusterCenters()[:k])
