@@ -1,7 +1,7 @@
 """Remembering the token ids of pieces of text, since most pieces come again and again."""
 
-from collections.abc import Callable, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, filterfalse
 
 # Token ids travel as binary: little-endian unsigned 32-bit integers, one after the other.
 ID_TYPE = "<u4"
@@ -25,10 +25,18 @@ class PieceCache:
 
     def encode(self, texts: Sequence[Sequence[str | bytes]]) -> list[bytes]:
         """The ids of every text, given as its pieces."""
+        self._learn(set(chain.from_iterable(texts)))
+        return [b"".join(map(self._ids.__getitem__, pieces)) for pieces in texts]
+
+    def encode_distinct(self, pieces: Sequence[str | bytes]) -> list[bytes]:
+        """The ids of each of these different pieces."""
+        self._learn(pieces)
+        return list(map(self._ids.__getitem__, pieces))
+
+    def _learn(self, pieces: Iterable[str | bytes]) -> None:
         if self._bytes > self._max_bytes:
             self._ids, self._bytes = {}, 0
-        new = list(set(chain.from_iterable(texts)).difference(self._ids))
+        new = list(filterfalse(self._ids.__contains__, pieces))
         new_ids = self._encode_pieces(new)
         self._ids.update(zip(new, new_ids, strict=True))
         self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, chain(new, new_ids)))
-        return [b"".join(map(self._ids.__getitem__, pieces)) for pieces in texts]

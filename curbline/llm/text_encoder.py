@@ -1,12 +1,14 @@
 """Token ids of whole texts from a file of the tokenizers library."""
 
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from curbline.llm import arrays
 from curbline.llm.piece_cache import ID_BYTES, ID_TYPE, PieceCache
+from curbline.llm.words import split_words
 
 # A word that separates others, so that many can be encoded in one call.
 _SEPARATOR = "\x01"
@@ -28,25 +30,45 @@ class TextEncoder:
         probe = " It's  two,\ttoo\r\n\n12 é\x0b. "
         if by_word and self._ids(probe) != b"".join(map(self._ids, probe.split())):
             raise ValueError("by_word needs a tokenizer that drops white space")
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of every text, as binary."""
         if self._cache is None:
             return [self._ids(text) for text in texts.to_pylist()]
-        raw = texts.cast(pa.large_binary()).to_pylist()
-        return self._cache.encode([text.split() for text in raw])
+        words = split_words(texts)
+        coded = words.values.dictionary_encode()
+        ids = self._cache.encode_distinct(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        data, bounds = arrays.to_bytes(pa.array(ids, pa.large_binary()).take(coded.indices))
+        return arrays.to_binary(data, bounds[words.bounds]).to_pylist()
 
     def _ids(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        groups = (words[n : n + _WORDS_AT_ONCE] for n in range(0, len(words), _WORDS_AT_ONCE))
-        return [ids for group in groups for ids in self._encode_group([w.decode() for w in group])]
+        spelled, ids = list(map(bytes.decode, words)), {}
+        plain, others = (list(choose(str.isalpha, spelled)) for choose in (filter, filterfalse))
+        for alike, encode in ((plain, self._by_word_ends), (others, self._by_separator)):
+            for first in range(0, len(alike), _WORDS_AT_ONCE):
+                group = alike[first : first + _WORDS_AT_ONCE]
+                ids.update(zip(group, encode(group), strict=True))
+        return list(map(ids.__getitem__, spelled))
 
-    def _encode_group(self, words: list[str]) -> list[bytes]:
+    def _by_word_ends(self, words: list[str]) -> list[bytes]:
+        """Words of letters need no separator where the vocabulary marks the last id of each."""
+        packed = self._ids(" ".join(words))
+        ends = ID_BYTES * (1 + np.flatnonzero(self._ends_word[np.frombuffer(packed, ID_TYPE)]))
+        if len(ends) != len(words):
+            return self._by_separator(words)
+        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _by_separator(self, words: list[str]) -> list[bytes]:
         separator = np.frombuffer(self._ids(_SEPARATOR), ID_TYPE)
-        packed = self._ids("".join(f"{word} {_SEPARATOR} " for word in words))
+        packed = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
         ends = ID_BYTES * np.flatnonzero(np.isin(np.frombuffer(packed, ID_TYPE), separator))
         if len(separator) != 1 or len(ends) != len(words):
             # The separator cannot be told from the words here.
