@@ -57,8 +57,8 @@ WORKED_OUT = {
         (32, 12, 1, 2, 1, 2),
         (32, 13, 0, 1, 1, 3),
     ],
-    # Cabs that arrive at 12:15 are too late for the pickup at 12:15.
-    fleet.minimum_fleet_size: [(FIRST, 8, 3, 3), (FIRST, 32, 1, 1), (SECOND, 8, 1, 1)],
+    # Every trip id counts once, complete or not. A cab arriving at 12:15 misses a 12:15 pickup.
+    fleet.minimum_fleet_size: [(FIRST, 8, 4, 4), (FIRST, 32, 1, 1), (SECOND, 8, 1, 1)],
     fleet.company_scorecard: [
         ("A", "2024-01", 4, 44.0, 0.1, 0.8),
         ("B", "2024-01", 1, 20.0, 0.0, 0.2),
