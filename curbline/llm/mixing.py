@@ -56,17 +56,18 @@ def tempered_mixture(
     """A mixture that uses small sources in full and holds back those that would dominate.
 
     A source ``r`` times as large as the mean source gets ``r ** (1 / temperature)`` times the mean.
-    Weights are parts in about ``resolution``, at least one each, which also limits the sources.
+    Weights are parts in about ``resolution``, which also limits the sources. They are rounded up
+    and the run is made of whole periods, so even a source smaller than a block gets its turn.
     """
     sizes = docs.groupBy(_source()).agg(F.sum(_size())).limit(resolution + 1).collect()
     if len(sizes) > resolution:
         raise ValueError(f"over {resolution} sources: group them, or raise the resolution")
     mean = sum(size for _, size in sizes) / max(len(sizes), 1)
     targets = {name: min(size, mean * (size / mean) ** (1 / temperature)) for name, size in sizes}
-    total = math.fsum(targets.values())
-    weights = {name: max(round(resolution * size / total), 1) for name, size in targets.items()}
-    n_blocks = sum(math.ceil(size / block_chars) for size in targets.values())
-    return Mixture(weights, n_blocks, block_chars)
+    blocks = {name: math.ceil(size / block_chars) for name, size in targets.items()}
+    periods = math.ceil(sum(blocks.values()) / resolution)
+    weights = {name: math.ceil(count / periods) for name, count in blocks.items()}
+    return Mixture(weights, periods * sum(weights.values()), block_chars)
 
 
 def schedule(docs: DataFrame, mixture: Mixture, max_epochs: int = 4) -> DataFrame:
@@ -75,7 +76,7 @@ def schedule(docs: DataFrame, mixture: Mixture, max_epochs: int = 4) -> DataFram
     - ``doc_id``, ``source``; ``offset`` and ``length`` of the piece in its document.
     - ``epoch`` and ``block``, both from 0 in the source; the block's ``release``, ``deadline`` and
       ``slot``; and ``position``, the character of the run at which the piece starts.
-    - ``in_mixture``: whether the slot is one of the run's. Later slots show how it would go on.
+    - ``in_mixture``: whether the slot is one of the run's. Later slots place what it never reaches.
 
     A source that is too small for its weight starts again with a new block, up to ``max_epochs``
     times in all, and then leaves its slots empty. Equal deadlines go to the source that sorts
@@ -171,6 +172,7 @@ def _pieces(docs: DataFrame, mixture: Mixture, max_epochs: int) -> DataFrame:
             (slot * width + piece_start - block_start).alias("position"),
             (slot < mixture.n_blocks).alias("in_mixture"),
         )
+        .where(F.col("in_mixture") | (F.col("epoch") == 0))
     )
 
 

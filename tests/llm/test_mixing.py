@@ -55,6 +55,12 @@ def test_tempering_holds_back_only_sources_above_the_mean(spark):
     assert mixture == Mixture({"hot": 8, "s1": 1, "s2": 1, "s3": 1, "s4": 1}, 12, 25)
 
 
+def test_a_source_far_smaller_than_a_block_is_still_in_the_run(spark):
+    docs = corpus(spark, [(0, "tiny", "x"), *((n, "hot", "x" * 999) for n in range(1, 60))])
+    mixed = mix_documents(docs, tempered_mixture(docs, block_chars=1000, resolution=10))
+    assert mixed.where("source = 'tiny'").count() == 1
+
+
 def test_no_documents_give_no_schedule(spark):
     docs = corpus(spark, [])
     assert schedule(docs, tempered_mixture(docs)).isEmpty()
