@@ -75,7 +75,8 @@ def _plan_day(kinds: pd.DataFrame, drives: pd.DataFrame) -> pd.DataFrame:
     stops, stop_of = np.unique(kinds[["destination", "end"]], axis=0, return_inverse=True)
     areas = np.union1d(pickups[:, 1], stops[:, 0])
     seconds = drives.pivot(index="destination", columns="origin", values="seconds")
-    seconds = seconds.reindex(index=areas, columns=areas).to_numpy(float, na_value=np.inf, copy=True)
+    seconds = seconds.reindex(index=areas, columns=areas)
+    seconds = seconds.to_numpy(float, na_value=np.inf, copy=True)
     np.fill_diagonal(seconds, 0)
 
     # One line holds the stops of all areas, each area's in order of time within its own stretch.
@@ -104,7 +105,9 @@ class _Handovers:
     for a pickup the number in each area from which stops are too late for it.
     """
 
-    def __init__(self, cabs: pd.Series, first_stops: np.ndarray, reach: Callable[[int], np.ndarray]):
+    def __init__(
+        self, cabs: pd.Series, first_stops: np.ndarray, reach: Callable[[int], np.ndarray]
+    ):
         self.sent = [Counter() for _ in cabs]
         self._spare = cabs.to_numpy(copy=True)
         self._hopeless = first_stops

@@ -34,7 +34,8 @@ class _Axis(NamedTuple):
     def clip(self, cell: Column, begin: Column, end: Column) -> dict[str, Column]:
         """The ``begin`` and ``end`` of what this part of the line has in ``cell``."""
         edges = [F.try_divide(cell + n - self.first, self.last - self.first) for n in (0, 1)]
-        return {"begin": F.greatest(begin, F.least(*edges)), "end": F.least(end, F.greatest(*edges))}
+        enters, leaves = F.least(*edges), F.greatest(*edges)
+        return {"begin": F.greatest(begin, enters), "end": F.least(end, leaves)}
 
 
 def congestion_heatmap(trips: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:

@@ -18,7 +18,7 @@ _VALUES = COMMON_COLUMNS[1:]
 def with_preceding(
     records: DataFrame, value: Column, section_bits: int = SECTION_BITS
 ) -> DataFrame:
-    """Add ``preceding``: the non-null ``value`` of the trip's record before this by ``feed_seq``."""
+    """Add ``preceding``: the non-null ``value`` of the trip's previous record by ``feed_seq``."""
     section = _section(section_bits)
     near = Window.partitionBy("trip_id", section).orderBy("feed_seq")
     is_inner = F.lag(F.lit(True)).over(near) & F.lead(F.lit(True)).over(near)

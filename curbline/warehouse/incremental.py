@@ -70,7 +70,7 @@ def store_history(history: DataFrame, folder: str, n_buckets: int | None = None)
 
 
 def apply_feed(feed: DataFrame, folder: str) -> None:
-    """:func:`apply_records` for feed records, of which that with the highest ``feed_seq`` counts."""
+    """:func:`apply_records` for feed records, which rank by ``feed_seq``."""
     apply_records(feed.select("*", version(Origin.FEED, sequence=F.col("feed_seq"))), folder)
 
 
@@ -89,7 +89,8 @@ def apply_records(records: DataFrame, folder: str) -> None:
         # Every record outranks the history, whose files are thus skipped by their statistics.
         compared = fact.with_previous(latest, among=F.isnotnull("version.origin"))
         is_newer = F.coalesce(F.col("version") > F.col("previous.version"), F.lit(True))
-        news = stage(compared.where(is_newer).drop("previous").withColumn("complete", is_complete()))
+        news = stage(compared.where(is_newer).drop("previous"))
+        news = news.withColumn("complete", is_complete())
         if news.isEmpty():
             return
         dimensions = store.extend_dimensions(news, folder)

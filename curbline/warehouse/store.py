@@ -179,7 +179,7 @@ def is_loaded(spark: SparkSession, folder: str) -> bool:
 
 
 def founding_id(spark: SparkSession, folder: str) -> str:
-    """A token of the content before any incremental load; raises unless that is completely there."""
+    """A token of the content before any incremental load; raises unless that is all there."""
     token = read_marker(spark, child(folder, _LOAD_MARKER))
     if not token:
         raise WarehouseError(f"{folder} holds no loaded warehouse")

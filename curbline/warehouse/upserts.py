@@ -65,7 +65,7 @@ class UpsertTable:
     def with_previous(
         self, rows: DataFrame, before: float = math.inf, among: Column | None = None
     ) -> DataFrame:
-        """Stored ``rows``, one per key, with the table's row of that key in the struct ``previous``.
+        """Stored ``rows``, one per key, with that key's row in the struct ``previous``.
 
         The table is narrowed to these keys as it is scanned, so a small batch does not shuffle it.
         Parquet skips what lies outside their range of the first key column, or fails ``among``.

@@ -76,7 +76,7 @@ def test_a_monthly_warehouse_is_loaded_and_reloaded(spark, run, tmp_path):
         ("apply-feed @trip_feed.parquet @out --history @taxi_trips.parquet", "out/company_dim", 1),
         ("versions @taxi_trips.parquet @trip_feed.parquet @out", "out/versions", 3),
         ("load-api @no-log-yet @out", "out/ingest/missing_pages", 0),
-        ("refresh @trip_feed.parquet @w @out --history @taxi_trips.parquet", "out/advice_changes", 1),
+        ("refresh @trip_feed.parquet @w @o --history @taxi_trips.parquet", "o/advice_changes", 1),
         ("backtest demand @taxi_trips.parquet 2024-02-01 @out", "out/predictions", 336),
         ("stream json-ingest @records.json @out", "out/table", 1),
         (

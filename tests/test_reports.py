@@ -25,8 +25,8 @@ TRIPS = [
     trip("back", at(12, 15), at(13), pickup=32, dropoff=8),
     trip("early", at(6, day=2), at(6, day=2), seconds=400, company="B", fare=20.0),
     trip("undated", None, None, dropoff=None),
-    trip("no-company", company=None, fare=7.0),
-    trip("no-tips", tips=None, payment_type=""),
+    trip("no-company", end=at(13), company=None, fare=7.0),
+    trip("no-tips", end=at(13), tips=None, payment_type=""),
 ]
 
 WORKED_OUT = {

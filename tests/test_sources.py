@@ -159,7 +159,7 @@ def test_json_ingest_keeps_the_rest_of_a_record_and_quarantines_other_lines(spar
 
 
 def test_the_first_whole_response_wins_even_if_the_window_empties_it(spark):
-    inside, outside = ({"trip_id": day, START: f"2024-{day}T00:00:00"} for day in ("01-05", "02-05"))
+    inside, outside = ({"trip_id": d, START: f"2024-{d}T00:00:00"} for d in ("01-05", "02-05"))
     bodies = [
         (0, '[{"trip_id":"crafted"}],null]} junk'),
         (0, json.dumps([outside, inside])),
