@@ -1,10 +1,12 @@
 """Token ids of whole texts from a file of the tokenizers library."""
 
-from itertools import filterfalse, pairwise
+import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from curbline.llm import arrays
 from curbline.llm.piece_cache import ID_BYTES, ID_TYPE, PieceCache
@@ -18,18 +20,35 @@ _WORDS_AT_ONCE = 512
 class TextEncoder:
     """Encodes without adding special tokens, padding or truncating.
 
-    For a tokenizer that drops white space, the ids of a text are those of its words. ``by_word``
-    uses that to encode a recurring word only once, which is several times faster.
+    For a tokenizer that drops white space and parts letters from punctuation, the ids of a text are
+    those of its words. ``by_word`` uses that to encode a recurring word only once, with or without
+    a comma or full stop after it, which is several times faster.
     """
 
     def __init__(self, definition: str, by_word: bool):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = PieceCache(self._encode_words) if by_word else None
-        probe = " It's  two,\ttoo\r\n\n12 é\x0b. "
-        if by_word and self._ids(probe) != b"".join(map(self._ids, probe.split())):
-            raise ValueError("by_word needs a tokenizer that drops white space")
+        self._cache = None
+        if by_word:
+            self._prepare_for_words()
+
+    def _prepare_for_words(self) -> None:
+        probe = " It's  two,\ttoo.\r\n\n12 é\x0b. "
+        pieces = split_words(_part_off_stops(pa.array([probe]))).values.to_pylist()
+        if self._ids(probe) != b"".join(self._ids(piece.decode()) for piece in pieces):
+            raise ValueError("by_word needs a tokenizer that drops white space and parts off stops")
+        self._cache = PieceCache(self._encode_words)
+        # The model sees each word only once, so its own cache would only cost time.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
+        # Where normalising and splitting leave a to z alone, such words go straight to the model.
+        self._bare = Tokenizer(self._tokenizer.model)
+        self._bare.pre_tokenizer = CharDelimiterSplit(" ")
+        letters = f"{string.ascii_lowercase} the"
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if self._ids(letters, self._bare) != self._ids(letters) or any(map(str.isalpha, added)):
+            self._bare = self._tokenizer
         vocabulary = self._tokenizer.get_vocab()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -39,28 +58,37 @@ class TextEncoder:
         """The ids of every text, as binary."""
         if self._cache is None:
             return [self._ids(text) for text in texts.to_pylist()]
-        words = split_words(texts)
+        words = split_words(_part_off_stops(texts))
         coded = words.values.dictionary_encode()
         ids = self._cache.encode_distinct(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         data, bounds = arrays.to_bytes(pa.array(ids, pa.large_binary()).take(coded.indices))
         return arrays.to_binary(data, bounds[words.bounds]).to_pylist()
 
-    def _ids(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    def _ids(self, text: str, tokenizer: Tokenizer | None = None) -> bytes:
+        tokenizer = tokenizer or self._tokenizer
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        spelled, ids = list(map(bytes.decode, words)), {}
-        plain, others = (list(choose(str.isalpha, spelled)) for choose in (filter, filterfalse))
-        for alike, encode in ((plain, self._by_word_ends), (others, self._by_separator)):
+        small, lettered, others = [], [], []
+        spelled = np.array(list(map(bytes.decode, words)), object)
+        for number, word in enumerate(spelled):
+            if word.isalpha():
+                (small if word.isascii() and word.islower() else lettered).append(number)
+            else:
+                others.append(number)
+        ids = np.empty(len(words), object)
+        for alike in (small, lettered, others):
+            encode = self._by_separator if alike is others else self._by_word_ends
             for first in range(0, len(alike), _WORDS_AT_ONCE):
                 group = alike[first : first + _WORDS_AT_ONCE]
-                ids.update(zip(group, encode(group), strict=True))
-        return list(map(ids.__getitem__, spelled))
+                ids[group] = np.array(encode(spelled[group].tolist()), object)
+        return ids.tolist()
 
     def _by_word_ends(self, words: list[str]) -> list[bytes]:
         """Words of letters need no separator where the vocabulary marks the last id of each."""
-        packed = self._ids(" ".join(words))
+        joined = " ".join(words)
+        packed = self._ids(joined, self._bare if joined.isascii() and joined.islower() else None)
         ends = ID_BYTES * (1 + np.flatnonzero(self._ends_word[np.frombuffer(packed, ID_TYPE)]))
         if len(ends) != len(words):
             return self._by_separator(words)
@@ -75,3 +103,11 @@ class TextEncoder:
             return [self._ids(word) for word in words]
         edges = pairwise([-ID_BYTES, *ends.tolist()])
         return [packed[before + ID_BYTES : end] for before, end in edges]
+
+
+def _part_off_stops(texts: pa.Array) -> pa.Array:
+    """The texts with a space before each comma and full stop that follows one of a to z."""
+    data, bounds = arrays.to_bytes(texts)
+    stops = 1 + np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    return arrays.to_binary(np.insert(data, stops, ord(" ")), bounds + stops.searchsorted(bounds))

@@ -46,8 +46,9 @@ def test_a_file_is_read_at_any_place_and_only_when_it_is_finished():
     writer.append(pa.array([1, 2]), [ids[:300].tobytes(), ids[300:].tobytes()])
     writer.finish()
     content = sink.getvalue()
+    stored = TokenFile(pa.BufferReader(content))
     for start, end in ((0, 1000), (127, 129), (256, 256), (999, 1000)):
-        assert np.array_equal(TokenFile(pa.BufferReader(content)).tokens(start, end), ids[start:end])
+        assert np.array_equal(stored.tokens(start, end), ids[start:end])
     with pytest.raises(ValueError, match="not a finished file"):
         TokenFile(pa.BufferReader(content[:-1]))
 
@@ -55,6 +56,7 @@ def test_a_file_is_read_at_any_place_and_only_when_it_is_finished():
 @pytest.mark.parametrize("by_word", [False, True])
 def test_the_store_holds_every_document_in_order(spark, tmp_path, by_word):
     texts = [*ODD_TEXTS, prose(1, 30_000), *(prose(n, 40) for n in range(30))]
+    texts += ["so", "...a.b,'s it's. x.\u0301 y.<|endoftext|>. Z, é,"]
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(texts)]
     path = vocabulary_file(WORD_TOKENIZER)
     tokenizer = Tokenizer.from_file(path)
