@@ -31,7 +31,8 @@ CLASHING_NAMES = (
 def prose(seed: int, n_words: int) -> str:
     """Random words, of which no three in a row come twice."""
     chance = random.Random(seed)
-    letters = (chance.choices(string.ascii_lowercase, k=chance.randint(3, 8)) for _ in range(n_words))
+    lengths = (chance.randint(3, 8) for _ in range(n_words))
+    letters = (chance.choices(string.ascii_lowercase, k=length) for length in lengths)
     return " ".join(map("".join, letters))
 
 

@@ -35,8 +35,8 @@ def ranks_file():
 def whole_text_ids(ranks_file):
     entries = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    whole = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return whole.encode_ordinary
 
 
 def test_chunks_cut_anywhere_are_stitched_to_the_boundaries_of_the_whole_text():

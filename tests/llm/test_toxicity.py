@@ -29,7 +29,7 @@ def example(n):
 @pytest.fixture(scope="module")
 def model(spark):
     labels = [{"doc_id": n, "toxic": int(n % 5 == 0)} for n in range(600)]
-    labels += [{"doc_id": 1, "toxic": None}, {"doc_id": None, "toxic": 1}, {"doc_id": 5, "toxic": 0}]
+    labels += [{"doc_id": n, "toxic": toxic} for n, toxic in ((1, None), (None, 1), (5, 0))]
     docs = documents(spark, [*((n, example(n)) for n in range(599)), (599, None), (5, example(5))])
     return toxicity.train_classifier(with_clashes(docs), frame(spark, labels, LABELS), SMALL)
 
