@@ -1,26 +1,19 @@
 """A small convolutional network that gives a text the probability of a label.
 
-Words are embedded by hashing, filters of several widths slide over the whole text, each keeps its
-largest response, and a logistic unit weighs those (Kim, 2014). One telling word or phrase thus
-counts the same in a line as in a book.
+Words are embedded by hashing, filters of several widths slide over the whole text, and a logistic
+unit weighs their largest responses (Kim, 2014). One telling word or phrase thus counts the same in
+a line as in a book. Each filter keeps its few largest (k-max pooling; Kalchbrenner et al., 2014),
+so the network can also learn that one doubtful word is harmless and several are not.
 """
 
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
 from curbline.llm import arrays
+from curbline.llm.word_hashing import ROWS_PER_WORD, HashedTexts
 
-# A word's vector is the sum of four rows: two for the word, so that one collision cannot imitate
-# it, and one for each of two stems, which carry what was learned over to unseen inflections.
-STEM_LENGTHS = (4, 6)
-ROWS_PER_WORD = 2 + len(STEM_LENGTHS)
-
-_WORD = re.compile(r"\w+")
 _POSITIONS_AT_ONCE = 1 << 14
 
 
@@ -28,41 +21,30 @@ _POSITIONS_AT_ONCE = 1 << 14
 class CnnSettings:
     """The shape of the network and how it is trained.
 
-    ``min_evidence`` is the G statistic from which a row starts with a leaning to one label.
+    ``min_evidence`` is the G statistic from which a row starts with a leaning to one label: its
+    log-count ratio times ``leaning_scale``.
     """
 
     buckets: int = 1 << 20
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    maxima_per_filter: int = 8
     steps: int = 400
     batch_texts: int = 32
-    learning_rate: float = 0.02
+    learning_rate: float = 0.007
     embedding_rate: float = 0.5
     min_evidence: float = 14.0
+    leaning_scale: float = 0.1
     seed: int = 0
 
 
-def hash_words(texts: pa.Array, buckets: int) -> list[np.ndarray]:
-    """For every text, the embedding rows of its lower-cased words. Row 0 is left for padding."""
-    found = [_WORD.findall(text.lower()) for text in texts.to_pylist()]
-    words = pa.array(found, pa.list_(pa.string()))
-    coded = words.flatten().dictionary_encode()
-    vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)
-
-    def hashes(length: int | None, seed: int) -> np.ndarray:
-        digests = (xxh3_64_intdigest(word[:length].encode(), seed) for word in vocabulary)
-        return np.fromiter(digests, np.uint64, len(vocabulary))
-
-    whole = hashes(None, 0)
-    columns = [whole, whole >> 32, *(hashes(length, length) for length in STEM_LENGTHS)]
-    rows = (1 + np.stack(columns, axis=1) % (buckets - 1)).astype(np.int32)
-    return np.split(rows[coded.indices.to_numpy()], words.offsets.to_numpy()[1:-1])
-
-
 @dataclass
 class TextCnn:
-    """The weights. Narrow filters are stored as wide ones whose further taps are zero."""
+    """The weights. Narrow filters are stored as wide ones whose further taps are zero.
+
+    ``output`` has a row for each filter, which weighs its maxima in ascending order.
+    """
 
     embeddings: np.ndarray
     filters: np.ndarray
@@ -75,58 +57,71 @@ class TextCnn:
         """The words that the widest filter sees."""
         return self.filters.shape[1] // self.embeddings.shape[1]
 
-    def score(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        """The probability of label 1 for every text from :func:`hash_words`."""
-        rows, bounds = self._lay_out(texts)
-        pooled = np.zeros((len(self.filters), len(texts)), np.float32)
+    def score(self, texts: HashedTexts) -> np.ndarray:
+        """The probability of label 1 for every text."""
+        words, bounds = self._lay_out(texts)
+        vectors = self._embed(texts.rows)
+        k = self.output.shape[1]
+        pooled = np.zeros((len(texts), *self.output.shape), self.output.dtype)
         for first in range(0, bounds[-1], _POSITIONS_AT_ONCE):
             last = min(first + _POSITIONS_AT_ONCE, bounds[-1])
-            reached = slice(bounds.searchsorted(first, "right") - 1, bounds.searchsorted(last))
-            responses = self._respond(self._windows(rows[first : last + self.width - 1]))
-            largest = np.maximum.reduceat(responses, np.maximum(bounds[reached] - first, 0), axis=1)
-            pooled[:, reached] = np.maximum(pooled[:, reached], largest)
-        return self._probabilities(pooled)
+            responses = self._respond(self._windows(vectors, words[first : last + self.width - 1]))
+            for text in range(bounds.searchsorted(first, "right") - 1, bounds.searchsorted(last)):
+                own = responses[:, max(bounds[text] - first, 0) : bounds[text + 1] - first]
+                pooled[text] = np.partition(np.hstack([pooled[text], own]), -k)[:, -k:]
+        return self._probabilities(np.sort(pooled))
 
-    def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[dict, tuple]:
+    def gradients(self, texts: HashedTexts, labels: np.ndarray) -> tuple[dict, tuple]:
         """Gradients of the mean log loss: dense weights by name, embeddings as (rows, values)."""
-        rows, bounds = self._lay_out(texts)
-        windows = self._windows(rows)
+        words, bounds = self._lay_out(texts)
+        used, words = np.unique(words, return_inverse=True)
+        rows = texts.rows[used]
+        windows = self._windows(self._embed(rows), words)
         responses = self._respond(windows)
-        winners = [a + responses[:, a:b].argmax(axis=1) for a, b in zip(bounds, bounds[1:])]
-        winners = np.stack(winners, axis=1)
-        pooled = np.maximum(np.take_along_axis(responses, winners, axis=1), 0)
+        k = self.output.shape[1]
+        winners = [a + responses[:, a:b].argpartition(-k)[:, -k:] for a, b in pairwise(bounds)]
+        winners = np.stack(winners)
+        maxima = np.take_along_axis(responses[None], winners, axis=2)
+        winners = np.take_along_axis(winners, maxima.argsort(), axis=2)
+        pooled = np.maximum(np.sort(maxima), 0)
         error = (self._probabilities(pooled) - labels) / len(texts)
-        at_winner = np.outer(self.output, error) * (pooled > 0)
+        at_winner = (error[:, None, None] * self.output * (pooled > 0)).astype(self.filters.dtype)
         dense = {
-            "output": pooled @ error,
+            "output": np.tensordot(error, pooled, 1),
             "output_bias": error.sum(),
-            "filters": np.einsum("ft,ftw->fw", at_winner, windows[winners]),
-            "filter_bias": at_winner.sum(axis=1),
+            "filters": np.einsum("tfk,tfkw->fw", at_winner, windows[winners]),
+            "filter_bias": at_winner.sum(axis=(0, 2)),
         }
-        touched = rows[winners[..., None] + np.arange(self.width)].reshape(-1, ROWS_PER_WORD)
-        at_words = at_winner[..., None] * self.filters[:, None, :]
-        return dense, (touched, at_words.reshape(len(touched), 1, -1))
-
-    def _lay_out(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The texts in a row, padded so that no window spans two and an empty one has a window."""
-        gap = np.zeros((self.width, ROWS_PER_WORD), np.int32)
-        rows = np.concatenate([*(part for text in texts for part in (gap, text)), gap[1:]])
-        return rows, arrays.bounds_of([len(text) + self.width for text in texts])
-
-    def _windows(self, rows: np.ndarray) -> np.ndarray:
-        vectors = sum(self.embeddings.take(column, axis=0) for column in rows.T)
-        count = len(rows) - self.width + 1
+        seen = words[winners[..., None] + np.arange(self.width)].ravel()
+        at_seen = (at_winner[..., None] * self.filters[:, None, :]).reshape(len(seen), -1)
+        touched, word = np.unique(seen, return_inverse=True)
+        at_words = np.stack([np.bincount(word, column) for column in at_seen.T], axis=1)
+        return dense, (rows[touched], at_words[:, None].astype(self.embeddings.dtype))
+
+    def _lay_out(self, texts: HashedTexts) -> tuple[np.ndarray, np.ndarray]:
+        """The texts in a row, padded so that no window spans two and an empty one has maxima."""
+        gap = np.zeros(max(self.width, self.output.shape[1]), np.int32)
+        parts = (part for text in texts.words for part in (gap, text))
+        words = np.concatenate([*parts, gap[: self.width - 1]])
+        return words, arrays.bounds_of([len(text) + len(gap) for text in texts.words])
+
+    def _embed(self, rows: np.ndarray) -> np.ndarray:
+        return sum(self.embeddings.take(column, axis=0) for column in rows.T)
+
+    def _windows(self, vectors: np.ndarray, words: np.ndarray) -> np.ndarray:
+        vectors = vectors.take(words, axis=0)
+        count = len(words) - self.width + 1
         return np.hstack([vectors[tap : tap + count] for tap in range(self.width)])
 
     def _respond(self, windows: np.ndarray) -> np.ndarray:
         return self.filters @ windows.T + self.filter_bias[:, None]
 
     def _probabilities(self, pooled: np.ndarray) -> np.ndarray:
-        logits = (self.output @ pooled + self.output_bias).astype(np.float64)
+        logits = (pooled * self.output).sum(axis=(1, 2), dtype=np.float64) + self.output_bias
         return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def train(texts: Sequence[np.ndarray], labels: np.ndarray, settings: CnnSettings) -> TextCnn:
+def train(texts: HashedTexts, labels: np.ndarray, settings: CnnSettings) -> TextCnn:
     """Fit a network by minibatches: Adam for the filters, plain descent for the touched rows.
 
     Without both labels there is nothing to learn, and every text scores the smoothed label mean.
@@ -138,7 +133,7 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, settings: CnnSettings
     moments = {}
     for step in range(1, settings.steps + 1):
         batch = random.integers(len(texts), size=settings.batch_texts)
-        dense, (touched, at_words) = model.gradients([texts[i] for i in batch], labels[batch])
+        dense, (touched, at_words) = model.gradients(texts.take(batch), labels[batch])
         dense["filters"] *= taps
         cooling = 1 - (step - 1) / settings.steps
         for name, gradient in dense.items():
@@ -162,21 +157,22 @@ def _untrained(
     taps = np.arange(used.max()) < used[:, None]
     filters = (random.normal(size=taps.shape) * taps / np.sqrt(used[:, None])).astype(np.float32)
     prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-    zeros = np.zeros(len(filters), np.float32)
-    return TextCnn(embeddings, filters, zeros, zeros.copy(), np.array(prior, np.float32)), taps
+    bias = np.zeros(len(filters), np.float32)
+    output = np.zeros((len(filters), settings.maxima_per_filter), np.float32)
+    return TextCnn(embeddings, filters, bias, output, np.array(prior, np.float32)), taps
 
 
-def _leanings(texts: Sequence[np.ndarray], labels: np.ndarray, settings: CnnSettings) -> np.ndarray:
+def _leanings(texts: HashedTexts, labels: np.ndarray, settings: CnnSettings) -> np.ndarray:
     """The log-count ratio of each row that clearly goes with one label, and 0 for the others.
 
-    Max pooling passes gradient to one window per filter. From random embeddings it would settle on
+    Pooling passes gradient to a few windows per filter. From random embeddings it would settle on
     chance words; from these it starts on the telling ones, and unseen words stay silent.
     """
     seen = np.zeros((2, settings.buckets), np.float32)
-    for text, label in zip(texts, labels):
-        seen[label, text.ravel()] += 1
+    for words, label in zip(texts.words, labels):
+        seen[label, texts.rows[words].ravel()] += 1
     shares = ((np.bincount(labels, minlength=2) + 1) / (len(labels) + 2))[:, None]
     expected = np.maximum(seen.sum(axis=0), 1) * shares
     evidence = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
     other, labelled = np.log(seen / shares + 1)
-    return np.where(evidence >= settings.min_evidence, labelled - other, 0) / ROWS_PER_WORD
+    return np.where(evidence >= settings.min_evidence, labelled - other, 0) * settings.leaning_scale

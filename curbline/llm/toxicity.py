@@ -6,15 +6,15 @@ and a document that is labelled more than once is toxic if any label says so.
 
 from dataclasses import astuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.llm import arrays, text_cnn
+from curbline.llm import text_cnn
 from curbline.llm.documents import annotate, text, unpacked, whole_row
 from curbline.llm.tasks import Columns, per_worker
-from curbline.llm.text_cnn import CnnSettings, TextCnn, hash_words
+from curbline.llm.text_cnn import CnnSettings, TextCnn
+from curbline.llm.word_hashing import hash_words
 from curbline.operators.joins import lookup
 from curbline.operators.rows import first_per_key
 from curbline.storage.workspace import scratch, staged
@@ -38,10 +38,6 @@ def train_classifier(
     both labels the model gives every text the same score.
     """
     spark = docs.sparkSession
-
-    def embed(texts: pa.Array) -> Columns:
-        return {"rows": [rows.tobytes() for rows in hash_words(texts, settings.buckets)]}
-
     draw = [F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id"]
     drawn = _one_label_each(labels).orderBy(*draw).limit(max_texts)
     labelled = docs.select("doc_id", text()).join(F.broadcast(drawn), "doc_id")
@@ -49,12 +45,9 @@ def train_classifier(
         labelled = stage(first_per_key(labelled, ["doc_id"], "text"))
         sizes = labelled.select("doc_id", F.octet_length("text")).orderBy(*draw).limit(max_texts)
         fitting = spark.createDataFrame(_first_fitting(sizes.collect(), max_bytes))
-        sample = labelled.join(F.broadcast(fitting), "doc_id")
-        sample = annotate(sample, embed, "rows binary").drop("text").toArrow()
-
-    texts = [rows for chunk in sample["rows"].chunks for rows in _embedding_rows(chunk)]
-    by_id = np.argsort(sample["doc_id"].to_numpy())
-    return text_cnn.train([texts[n] for n in by_id], sample["toxic"].to_numpy()[by_id], settings)
+        sample = labelled.join(F.broadcast(fitting), "doc_id").toArrow().sort_by("doc_id")
+    texts = hash_words(sample["text"], settings.buckets)
+    return text_cnn.train(texts, sample["toxic"].to_numpy(), settings)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
@@ -121,9 +114,3 @@ def _first_fitting(sizes: list[tuple[int, int]], room: int) -> pa.Table:
             fitting.append(doc_id)
             room -= size
     return pa.table({"doc_id": pa.array(fitting, pa.int64())})
-
-
-def _embedding_rows(packed: pa.Array) -> list[np.ndarray]:
-    data, bounds = arrays.to_bytes(packed)
-    texts = (data[start:end].view(np.int32) for start, end in zip(bounds, bounds[1:]))
-    return [rows.reshape(-1, text_cnn.ROWS_PER_WORD) for rows in texts]

@@ -85,7 +85,6 @@ def test_nine_in_ten_held_out_documents_called_toxic_are_toxic(held_out, verdict
     assert np.mean([row["toxic"] for row in held_out if row[verdict]]) >= 0.9
 
 
-@pytest.mark.xfail(reason="a score of 0.7 catches 129 of 144, one too few")
 def test_nine_in_ten_toxic_documents_are_found_among_those_held_out(held_out):
     for verdict in ("predicted", "flagged"):
         assert np.mean([row[verdict] for row in held_out if row["toxic"]]) >= 0.9

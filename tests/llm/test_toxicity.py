@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline.llm import text_cnn, toxicity
-from curbline.llm.text_cnn import CnnSettings, TextCnn, hash_words
+from curbline.llm.text_cnn import CnnSettings, TextCnn
+from curbline.llm.word_hashing import hash_words
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashes_untouched,
@@ -49,9 +50,33 @@ def test_the_last_word_of_a_long_text_counts_and_odd_texts_are_harmless(spark, m
     assert_clashes_untouched(scored)
 
 
+def test_a_word_can_be_harmless_once_and_telling_when_it_piles_up():
+    def text(n):
+        doubtful = 4 if n % 4 == 0 else n % 2
+        return " grobnik ".join(prose(10 * n + part, 12) for part in range(doubtful + 1))
+
+    texts = hash_words(pa.array(map(text, range(700))), SMALL.buckets)
+    labels = (np.arange(700) % 4 == 0).astype(int)
+    network = text_cnn.train(texts.take(range(500)), labels[:500], SMALL)
+    assert np.array_equal(network.score(texts.take(range(500, 700))) >= 0.7, labels[500:])
+
+
+def test_a_score_depends_neither_on_other_texts_nor_on_where_the_work_is_cut(model, monkeypatch):
+    texts = [*map(example, range(3000, 3020)), "", "grobnik " * 30]
+    alone = [model.score(hash_words(pa.array([text]), SMALL.buckets))[0] for text in texts]
+    monkeypatch.setattr(text_cnn, "_POSITIONS_AT_ONCE", 5)
+    assert model.score(hash_words(pa.array(texts), SMALL.buckets)) == pytest.approx(alone, abs=1e-5)
+
+
+def test_words_share_a_row_for_each_beginning_that_they_share():
+    hashed = hash_words(pa.array(["Grobniks grobnikish", "grobniks"]), SMALL.buckets)
+    assert [words.tolist() for words in hashed.words] == [[1, 2], [1]]
+    assert (hashed.rows[1] == hashed.rows[2]).sum() == len(range(3, len("grobnik") + 1))
+
+
 def test_gradients_agree_with_small_steps_of_each_weight():
     normal = np.random.default_rng(4).normal
-    shapes = [(50, 2), (3, 4), (3,), (3,), (1,)]
+    shapes = [(50, 2), (3, 4), (3,), (3, 2), (1,)]
     network = TextCnn(*(normal(scale=0.4, size=shape) for shape in shapes))
     texts, labels = hash_words(pa.array([prose(n, 6) for n in range(4)]), 50), np.arange(4) % 2
     gradients, (touched, at_words) = network.gradients(texts, labels)
@@ -65,9 +90,9 @@ def test_gradients_agree_with_small_steps_of_each_weight():
         weights = getattr(network, name).reshape(-1)
         for n, expected in enumerate(np.ravel(gradient)):
             before = loss()
-            weights[n] += 1e-3
-            assert (loss() - before) / 1e-3 == pytest.approx(expected, abs=2e-3)
-            weights[n] -= 1e-3
+            weights[n] += 1e-6
+            assert (loss() - before) / 1e-6 == pytest.approx(expected, abs=1e-4)
+            weights[n] -= 1e-6
 
 
 def test_training_keeps_to_its_bounds(spark, monkeypatch):
