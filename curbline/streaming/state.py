@@ -6,11 +6,13 @@ they get, so each task first thins out its own: a key with very many records sen
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+_BATCH_NUMBER = "streaming.sql.batchId"
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -28,37 +30,48 @@ def signed_changes(records: DataFrame, key: str, value: Column, priority: Column
 
     A key holds the value of its record with the highest ``priority``. A null value stands for
     nothing: it neither enters nor leaves, but it does push out the value before it.
-    """
-    sides = pd.Index(["entering", "leaving"])
-
-    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.sort_values("priority").drop_duplicates(key, keep="last")
 
-    def take_over(_, offers: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = max(max(zip(some["priority"].tolist(), some["value"])) for some in offers)
-        held = state.getOption
-        if held is None or best[0] > held[0]:
-            state.update(best)
-            yield pd.DataFrame([(best[1], held and held[1])], columns=sides, dtype=object)
-
-    value_type = records.select(value).schema[0].dataType
+    The state is a streaming aggregate, so no Python runs per key. It has one entry for each batch
+    in which a key came, however many records that batch had of it.
+    """
+    offers = records.select(key, priority, value).toDF("key", "priority", "value")
+    offer = F.struct("priority", "value", "batch")
+    newest = F.col("newest")
+    entering = F.array_max("offers")["value"]
+    leaving = F.array_max(F.filter("offers", lambda held: held["batch"] < newest))["value"]
     moves = (
-        F.struct(F.from_json(name, value_type).alias("value"), F.lit(sign).alias("sign"))
-        for name, sign in zip(sides, (1, -1), strict=True)
+        F.struct(side.alias("value"), F.lit(sign).alias("sign"))
+        for side, sign in ((entering, 1), (leaving, -1))
     )
-    offers = records.select(key, priority.alias("priority"), F.to_json(value).alias("value"))
     return (
-        offers.mapInPandas(thin_out, offers.schema)
-        .groupBy(key)
-        .applyInPandasWithState(
-            take_over,
-            outputStructType="entering string, leaving string",
-            stateStructType="priority bigint, value string",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        _best_of_batch(offers)
+        .groupBy("key")
+        .agg(F.collect_list(offer).alias("offers"), F.max("batch").alias("newest"))
+        .where(~entering.eqNullSafe(leaving))
         .select(F.inline(F.array(*moves)))
         .where(F.isnotnull("value"))
         .select("value.*", "sign")
     )
+
+
+def _best_of_batch(offers: DataFrame) -> DataFrame:
+    """Each key's best offer in the running ``batch``, whose number is the same in a replay."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_best_per_key, batches)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = int(TaskContext.get().getLocalProperty(_BATCH_NUMBER))
+        if thinned := list(thin_out(batches)):
+            best = _best_per_key(pa.concat_batches(thinned))
+            yield best.append_column("batch", pa.repeat(number, len(best)))
+
+    numbered = offers.withColumn("batch", F.lit(0).cast("long")).schema
+    by_key = offers.mapInArrow(thin_out, offers.schema).repartition("key")
+    return by_key.mapInArrow(settle, numbered)
+
+
+def _best_per_key(offers: pa.RecordBatch) -> pa.RecordBatch:
+    ranked = offers.sort_by([("priority", "descending")])
+    keys = ranked["key"].dictionary_encode(null_encoding="encode").indices
+    return ranked.take(np.unique(keys.to_numpy(), return_index=True)[1])

@@ -137,6 +137,19 @@ def test_a_small_late_batch_touches_only_its_own_trips_and_leaves_no_trace(spark
     assert {path.name for path in output.iterdir()} == {"checkpoint", "table"}
 
 
+def test_a_trip_with_many_records_adds_one_entry_of_state_per_batch(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    for numbers in (range(300, 600), range(300)):
+        records = [record(n, "busy", pickup=n % 7 + 1) for n in numbers]
+        deliver(inbox, records[0::3], records[1::3], records[2::3])
+        advice = revisions.start_fleet_recommendation(stream_feed(spark, inbox), output).wait()
+        assert rows_of(advice.drop("fleet_recommendation")) == [(599 % 7 + 1, 12, 1)]
+
+    [state] = spark.read.format("statestore").load(str(output / "checkpoint")).collect()
+    # The list is stored as bytes, under a hundred for each entry.
+    assert len(state.value[0]) < 250
+
+
 def test_record_files_are_loaded_once_across_restarts(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
