@@ -18,7 +18,7 @@ from curbline.schema import DROPOFF_AREA, DROPOFF_POINT, PICKUP_AREA, PICKUP_POI
 EARTH_RADIUS_MILES = 3958.8
 
 _AXES = ("latitude", "longitude")
-_SOLVER_TASKS = 8
+_HOURS_PER_DAY = 24
 _PLAN_SCHEMA = "hour_of_day int, from_area int, to_area int, cabs long, miles double"
 # Costs are whole millionths of a mile, so that adding them up and comparing them is exact.
 _COST_PER_MILE = 1e6
@@ -28,7 +28,7 @@ def fleet_rebalancing_plan(trips: DataFrame) -> DataFrame:
     """For each hour of the day, the moves that cancel every surplus with the fewest cab miles."""
     uneven = area_surpluses(trips).where(F.col("surplus") != 0)
     # Going by their few bytes, Spark would otherwise give all hours to one task.
-    hours = uneven.repartition(_SOLVER_TASKS, "hour_of_day").groupBy("hour_of_day")
+    hours = uneven.repartitionById(_HOURS_PER_DAY, "hour_of_day").groupBy("hour_of_day")
     return hours.applyInPandas(_plan_hour, _PLAN_SCHEMA)
 
 
