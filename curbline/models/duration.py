@@ -19,7 +19,7 @@ from curbline.functions.times import Moment, wall_clock
 from curbline.models.errors import error_report
 from curbline.operators.cleaning import distinct_trips, fill_outside_areas
 from curbline.operators.congestion import is_metered, pace
-from curbline.operators.rows import for_sketching
+from curbline.operators.histograms import count_of, histograms, percentile_of
 from curbline.schema import ROUTE, START
 from curbline.storage.workspace import checkpoint, staged
 
@@ -32,6 +32,7 @@ PRIOR_TRIPS = 3
 # Seconds per mile to assume when there is no trip to learn from.
 DEFAULT_PACE = 180.0
 
+_MEDIAN_PRECISION = 1e-3
 _CATEGORIES = (*ROUTE, "traffic_hour")
 _SEGMENTS = {f"beyond_knot_{i}": math.log(knot) for i, knot in enumerate(DISTANCE_KNOTS)}
 # Beyond this logarithm, a double would round to zero or infinity.
@@ -72,9 +73,8 @@ def train_duration_model(
     A trip whose pace is ``doubtful_doublings`` from the median weighs half, and further ones less.
     """
     pace_level = F.log2("trip_seconds") - F.log2("trip_miles")
-    overview = for_sketching(trips).agg(
-        F.count("*"), F.percentile_approx(pace(), 0.5), F.percentile_approx(pace_level, 0.5)
-    )
+    paces = histograms(trips, [], {"pace": pace(), "level": pace_level}, _MEDIAN_PRECISION)
+    overview = paces.agg(count_of("pace"), percentile_of("pace", 0.5), percentile_of("level", 0.5))
     trip_count, median_pace, usual_level = overview.first()
     if not trip_count:
         return DurationModel(None, DEFAULT_PACE)
@@ -108,11 +108,13 @@ def predict_durations(trips: DataFrame, cutoff: Moment) -> DataFrame:
 
 def duration_errors(predictions: DataFrame) -> DataFrame:
     """The median absolute error, in seconds, of the model and of its baseline."""
-    errors = (
-        F.percentile_approx(F.abs(F.col(name) - F.col("trip_seconds")), 0.5)
+    errors = {
+        name: F.abs(F.col(name) - F.col("trip_seconds"))
         for name in ("predicted_seconds", "baseline_seconds")
-    )
-    return error_report(for_sketching(predictions), *errors)
+    }
+    bins = histograms(predictions, [], errors, _MEDIAN_PRECISION)
+    medians = (percentile_of(name, 0.5) for name in errors)
+    return error_report(bins, count_of("predicted_seconds"), *medians)
 
 
 def _regression(penalty: float) -> Pipeline:

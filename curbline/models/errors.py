@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def error_report(predictions: DataFrame, model_error: Column, baseline_error: Column) -> DataFrame:
-    """One row with both aggregate errors; a model is useful if ``error_ratio`` is below one."""
-    return predictions.agg(
-        F.count("*").alias("predictions"),
+def error_report(
+    rows: DataFrame, count: Column, model_error: Column, baseline_error: Column
+) -> DataFrame:
+    """One row of the three aggregates; a model is useful if ``error_ratio`` is below one."""
+    return rows.agg(
+        count.alias("predictions"),
         model_error.alias("model_error"),
         baseline_error.alias("baseline_error"),
         F.try_divide(model_error, baseline_error).alias("error_ratio"),

@@ -81,7 +81,7 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
         F.avg(F.pow(F.col(name) - F.col("actual_trips"), 2))
         for name in ("predicted_trips", "baseline_trips")
     )
-    return error_report(forecast, *errors)
+    return error_report(forecast, F.count("*"), *errors)
 
 
 def _learn_city(training: DataFrame) -> _CityRhythm:

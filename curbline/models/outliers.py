@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from curbline.operators.anomalies import anomaly_kind
 from curbline.operators.cleaning import distinct_trips, fill_outside_areas
+from curbline.operators.histograms import count_of, histograms, percentile_of
 from curbline.operators.joins import lookup
-from curbline.operators.rows import for_sketching
 from curbline.schema import ROUTE, START
 from curbline.storage.workspace import checkpoint, staged
 
@@ -27,7 +27,8 @@ MIN_SCORE = 5.0
 _NORMAL_IQR = 1.349
 # Flat fares have no spread at all; a tenth keeps small differences from scoring as huge.
 _MIN_SPREAD = 0.1
-_QUARTILE_ACCURACY = 200
+# Readings within a hundredth of each other share a bin, far finer than the least spread.
+_BIN_WIDTH = 0.01
 _UNKNOWN_HOUR = -1
 _CELL = (*ROUTE, "hour")
 
@@ -76,15 +77,7 @@ def learned_trip_anomalies(
 
 def _learn_norms(readings: DataFrame, min_readings: int) -> DataFrame:
     """Median and spread of each measure for every route and hour that has trips."""
-    is_city = F.grouping(ROUTE[0]) == 1
-
-    def quartiles(measure: str) -> Column:
-        value = F.asinh(F.nullifzero(measure))
-        found = F.percentile_approx(value, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-        return F.when(is_city | (F.count(value) >= min_readings), found).alias(measure)
-
-    grouped = for_sketching(readings).groupingSets([_CELL, ROUTE, ()], *_CELL)
-    levels = checkpoint(grouped.agg(*map(quartiles, MEASURES)))
+    levels = checkpoint(_quartiles(readings, min_readings))
     city = levels.where(F.isnull(ROUTE[0])).first()
     norms = {}
     for measure in MEASURES:
@@ -96,6 +89,22 @@ def _learn_norms(readings: DataFrame, min_readings: int) -> DataFrame:
     return levels.withColumns(norms).where(F.isnotnull("hour")).drop(*MEASURES)
 
 
+def _quartiles(readings: DataFrame, min_readings: int) -> DataFrame:
+    """The quartiles of each measure by route and hour, by route, and for the city.
+
+    Every reading is counted once, in a histogram of its route and hour. The two higher levels add
+    up those histograms, so the result does not depend on how the trips are partitioned.
+    """
+    is_city = F.grouping(ROUTE[0]) == 1
+    cells = histograms(readings, _CELL, {name: F.nullifzero(name) for name in MEASURES}, _BIN_WIDTH)
+
+    def quartiles(measure: str) -> Column:
+        found = F.transform(percentile_of(measure, [0.25, 0.5, 0.75]), F.asinh)
+        return F.when(is_city | (count_of(measure) >= min_readings), found).alias(measure)
+
+    return cells.groupingSets([_CELL, ROUTE, ()], *_CELL).agg(*map(quartiles, MEASURES))
+
+
 def _ranked(odd: DataFrame) -> DataFrame:
     """Ranks from a histogram of the two-decimal scores, so that no task sorts all the trips."""
     higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)

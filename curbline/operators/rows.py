@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MAX_SKETCH_TASKS = 16_384
-
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of every key in the given order.
@@ -31,15 +29,6 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The same rows in a bounded number of tasks, without a shuffle.
-
-    Every task sends each group a sketch of up to some hundred kilobytes, and one task merges them.
-    That stays small only if a huge input does not come as a million splits.
-    """
-    return rows.coalesce(MAX_SKETCH_TASKS)
-
-
 def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
     """All rows of ``frames`` by column name; with ``allow_missing``, absent columns are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allow_missing), frames)

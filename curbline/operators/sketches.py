@@ -1,15 +1,17 @@
 """Estimates that shuffle small summaries instead of trips."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.cleaning import all_present
 from curbline.operators.congestion import changes_area, is_metered, pace
-from curbline.operators.rows import for_sketching
 from curbline.schema import PICKUP_AREA, ROUTE, START, TRACTS
 
+# The root of a million input splits, so that neither level merges over a thousand sketches at once.
+_MERGE_LANES = 1024
+
 
 def approx_active_taxis(trips: DataFrame, log_entries: int = 14) -> DataFrame:
     """Distinct cabs per date and pickup area; a null date or area stands for all of them.
@@ -20,10 +22,12 @@ def approx_active_taxis(trips: DataFrame, log_entries: int = 14) -> DataFrame:
     """
     # Sketches ignore empty text, which here is an id like any other; its hash is not ignored.
     cabs = F.theta_sketch_agg(F.xxhash64("taxi_id"), log_entries)
-    cells = (
-        for_sketching(trips.where(all_present("taxi_id", START)))
-        .groupBy(F.col(START).cast("date").alias("trip_date"), PICKUP_AREA)
-        .agg(cabs.alias("cabs"))
+    known = trips.where(all_present("taxi_id", START))
+    cells = _sketched(
+        known.withColumn("trip_date", F.col(START).cast("date")),
+        ("trip_date", PICKUP_AREA),
+        {"cabs": cabs},
+        lambda name: F.theta_union_agg(name, log_entries),
     )
     for key in ("trip_date", PICKUP_AREA):
         cells = cells.withColumn(key, F.explode(F.array(key, F.lit(None))))
@@ -39,40 +43,32 @@ def approx_trip_quantiles(
     trips: DataFrame,
     measures: Sequence[str] = ("fare", "trip_miles", "trip_seconds"),
     percents: Sequence[int] = (50, 90, 99),
-    accuracy: int = 5000,
+    sketch_size: int = 8192,
 ) -> DataFrame:
-    """Percentiles of each measure per pickup area, within ``1 / accuracy`` of the true rank."""
-    shares = [percent / 100 for percent in percents]
-    summaries = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("value_count"),
-            F.percentile_approx(F.col(measure).cast("double"), shares, accuracy).alias("values"),
-        )
-        for measure in measures
-    ]
+    """Percentiles of each measure per pickup area, from KLL sketches.
+
+    They are exact up to ``sketch_size`` values. Beyond that a rank varies from run to run, with a
+    standard error of about ``1 / sketch_size`` of the values.
+    """
+    values = {measure: F.col(measure) for measure in measures}
     return (
-        for_sketching(trips)
-        .groupBy(PICKUP_AREA)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(PICKUP_AREA, F.inline("summaries"))
+        _quantile_sketches(trips, [PICKUP_AREA], values, sketch_size)
+        .unpivot(PICKUP_AREA, list(measures), "measure", "sketch")
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
         .where(F.col("value_count") > 0)
-        .withColumns({f"p{percent}": F.col("values")[i] for i, percent in enumerate(percents)})
-        .drop("values")
+        .withColumns({f"p{percent}": _quantile("sketch", percent / 100) for percent in percents})
+        .drop("sketch")
     )
 
 
-def approx_route_pace_quantiles(trips: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Median and 90th-percentile pace per route, within ``1 / accuracy`` of the true rank."""
-    paces = F.percentile_approx(pace(), [0.5, 0.9], accuracy)
-    return (
-        for_sketching(trips.where(changes_area() & is_metered()))
-        .groupBy(*ROUTE)
-        .agg(
-            F.count("*").alias("total_trips"),
-            paces[0].alias("median_pace"),
-            paces[1].alias("p90_pace"),
-        )
+def approx_route_pace_quantiles(trips: DataFrame, sketch_size: int = 1024) -> DataFrame:
+    """Median and 90th-percentile pace per route, estimated as in :func:`approx_trip_quantiles`."""
+    metered = trips.where(changes_area() & is_metered())
+    return _quantile_sketches(metered, ROUTE, {"paces": pace()}, sketch_size).select(
+        *ROUTE,
+        F.kll_sketch_get_n_double("paces").alias("total_trips"),
+        _quantile("paces", 0.5).alias("median_pace"),
+        _quantile("paces", 0.9).alias("p90_pace"),
     )
 
 
@@ -86,3 +82,37 @@ def heavy_tract_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:
     routes = located.groupBy(*TRACTS).agg(F.count("*").alias("estimated_trips"))
     all_trips = routes.agg(F.sum("estimated_trips")).scalar()
     return routes.where(F.col("estimated_trips") / all_trips >= min_share)
+
+
+def _sketched(
+    rows: DataFrame,
+    key: Sequence[str],
+    sketches: Mapping[str, Column],
+    merge: Callable[[str], Column],
+) -> DataFrame:
+    """The named ``sketches`` of every group, merged in two levels.
+
+    Each task sends each of its groups a sketch of up to some hundred kilobytes. They first meet in
+    lanes, since a single task could not take those of a million splits.
+    """
+    lane = (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
+    return (
+        rows.select("*", lane)
+        .groupBy(*key, "_lane")
+        .agg(*(sketch.alias(name) for name, sketch in sketches.items()))
+        .groupBy(*key)
+        .agg(*(merge(name).alias(name) for name in sketches))
+    )
+
+
+def _quantile_sketches(
+    rows: DataFrame, key: Sequence[str], values: Mapping[str, Column], size: int
+) -> DataFrame:
+    sketches = {
+        name: F.kll_sketch_agg_double(value.cast("double"), size) for name, value in values.items()
+    }
+    return _sketched(rows, key, sketches, lambda name: F.kll_merge_agg_double(name, size))
+
+
+def _quantile(sketch: str, share: float) -> Column:
+    return F.kll_sketch_get_quantile_double(sketch, F.lit(share))

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbline.functions.times import wall_clock
@@ -66,3 +67,13 @@ def test_a_large_fleet_is_estimated_closely_whatever_the_order_and_repeats(spark
     for _, area, cabs in counts:
         assert abs(cabs / (200_000 if area is None else 100_000) - 1) < 0.03
     assert_rows(sketches.approx_active_taxis(trips.union(trips).repartition(3)), counts)
+
+
+def test_sketches_of_more_tasks_than_lanes_merge_within_the_bound(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_MERGE_LANES", 3)
+    trips = spark.range(0, 400_000, numPartitions=10).select(
+        F.lit(8).alias(PICKUP_AREA), F.col("id").alias("fare"), F.lit(None).alias("tips")
+    )
+    [row] = sketches.approx_trip_quantiles(trips, ["fare", "tips"]).collect()
+    assert row[:3] == (8, "fare", 400_000)
+    assert row[3:] == pytest.approx((200_000, 360_000, 396_000), abs=400)
