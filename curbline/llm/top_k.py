@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.llm import arrays, tasks
-from curbline.operators.rows import first_per_key
 from curbline.storage.workspace import staged
 
 _SCORES_AT_ONCE = 1 << 19
@@ -44,16 +43,18 @@ def top_inner_products(
 
     Both inputs have ``vec_id`` and ``vector``, an array of integers; other columns are ignored.
     Ties go to the lower id, and a query with fewer candidates gets them all. With ``skip_own``, a
-    query does not find the candidate with its own id. Block sizes and ``bin_bits``, the bits of the
+    query does not find candidates with its own id. Block sizes and ``bin_bits``, the bits of the
     k-th score that one pass settles, change only the cost.
 
-    Rows with a null id, vector or component take no part, and of rows with one id only the least
-    vector does. Shorter vectors go on with zeros. Vectors so large that a score could pass 2**61
-    are refused.
+    Rows with a null id, vector or component take no part. Every other candidate row can take a
+    rank, repeated rows and ids too; queries with one id ask once, with their least vector. Shorter
+    vectors go on with zeros. Vectors so large that a score could pass 2**61 are refused.
     """
     if k < 1 or bin_bits < 1:
         raise ValueError("k and bin_bits must be positive")
-    asked, stored = _pack(queries, query_block), _pack(candidates, candidate_block)
+    asked = _pack(queries, query_block, identity=["vec_id"], copies=1)
+    # Only k of any number of equal rows can have a rank.
+    stored = _pack(candidates, candidate_block, identity=["vec_id", "vector"], copies=k)
     limit = math.ceil(asked.longest * stored.longest * (1 + 1e-9))
     if limit >= 2**61:
         raise ValueError("scores would not fit 64 bits; quantize the vectors with a smaller scale")
@@ -85,7 +86,8 @@ class _Packed:
     longest: float
 
 
-def _pack(vectors: DataFrame, block_rows: int) -> _Packed:
+def _pack(vectors: DataFrame, block_rows: int, identity: list[str], copies: int) -> _Packed:
+    """Deal the usable rows to blocks by ``identity``, with up to ``copies`` rows for each."""
     schema = StructType.fromDDL(
         "block bigint, ids array<bigint>, matrix binary, dtype string, longest double"
     )
@@ -112,9 +114,11 @@ def _pack(vectors: DataFrame, block_rows: int) -> _Packed:
         .where(F.forall("vector", lambda x: x.isNotNull()))
     )
     n_blocks = max(math.ceil(vectors.count() / block_rows), 1)
+    copy = F.row_number().over(Window.partitionBy(*identity).orderBy("vector"))
     blocks = staged(
-        first_per_key(usable, ["vec_id"], "vector")
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
+        usable.withColumn("copy", copy)
+        .where(F.col("copy") <= copies)
+        .select("vec_id", "vector", F.pmod(F.xxhash64(*identity), F.lit(n_blocks)).alias("block"))
         .groupBy("block")
         .applyInArrow(pack, schema)
     )

@@ -34,10 +34,18 @@ def test_the_best_matches_are_exact_across_blocks(spark, largest, bin_bits):
     assert_rows(found, list(sorted_scores(queries, rows, 7)))
 
 
-def test_unusable_and_repeated_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [-1, -1, 5])]
-    table = vectors(spark, [*usable, (1, [1, 2]), (2, [4]), (None, [9]), (5, None), (6, [1, None])])
-    assert_rows(top_inner_products(table, table, 20), list(sorted_scores(usable, usable, 20)))
+def test_unusable_rows_take_no_part_and_a_repeated_id_asks_once_but_is_found_each_time(spark):
+    usable, repeated = [(1, [1, 2]), (2, [3]), (3, []), (4, [-1, -1, 5])], [(1, [1, 2]), (2, [4])]
+    table = vectors(spark, [*usable, *repeated, (None, [9]), (5, None), (6, [1, None])])
+    expected = list(sorted_scores(usable, usable + repeated, 20))
+    assert_rows(top_inner_products(table, table, 20), expected)
+
+
+def test_a_row_repeated_very_often_fills_all_ranks_left_to_it(spark):
+    queries = [(0, [1]), (2, [1]), (9, [-1])]
+    rows = [(1, [9]), *[(2, [5])] * 3000, *((3, [-n]) for n in range(200))]
+    found = top_inner_products(vectors(spark, queries), vectors(spark, rows), 4, candidate_block=99)
+    assert_rows(found, list(sorted_scores(queries, rows, 4)))
 
 
 def test_an_empty_side_gives_no_matches(spark):
