@@ -7,6 +7,9 @@ could be such a segment of an equal or slightly shorter line. Only hashes are sh
 text is fetched just for the lines that met another, to verify them.
 """
 
+from itertools import starmap
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +18,12 @@ from curbline.llm.documents import document_key, keyed, text, unpacked
 from curbline.llm.edit_distance import common_prefix_length, let
 from curbline.llm.large_groups import pair_slices
 from curbline.llm.words import WORD_PATTERN
+from curbline.operators.rows import union_all
 from curbline.storage.workspace import Stage, scratch, staged
 
+# Indexing a line once more copies it about as often as comparing it with this many slices does.
+_SLICES_PER_INDEXING = 8
+
 
 def remove_duplicate_lines(
     docs: DataFrame, max_edits: int = 2, min_chars: int = 20, slice_rows: int = 512
@@ -38,7 +45,7 @@ def remove_duplicate_lines(
         distinct = stage(_distinct_lines(texts, max_edits, min_chars))
         contested = stage(_contested(distinct, max_edits, stage))
         entries = stage(_with_text(contested, texts))
-        entries = stage(_narrow_crowds(entries, max_edits, slice_rows, stage))
+        entries = _narrow_crowds(entries, max_edits, slice_rows, stage)
         near = _near_earlier(pair_slices(entries, "key", "place", slice_rows, stage), max_edits)
         verdicts = staged(_by_document(distinct, near))
     return _rewrite(docs, verdicts)
@@ -48,31 +55,40 @@ def _lines(whole: Column) -> Column:
     return F.split(whole, "\n")
 
 
-def _keys(max_edits: int, scope: Column) -> Column:
-    """The keys that a ``line`` of ``n_chars`` probes; the first ``max_edits + 1`` are its segments.
+class _Probe(NamedTuple):
+    """A substring, ``width`` characters from ``start``, and the ``key`` that it is sought by."""
+
+    key: Column
+    start: Column
+    width: Column
+
+
+def _probes(string: str, max_edits: int, scope: Column) -> list[_Probe]:
+    """What a ``string`` of ``n_chars`` probes with; the first ``max_edits + 1`` are its segments.
 
     Segment ``n`` need be sought only where at most ``n`` edits before it, and the remaining ones
     after it, can have moved it: if more lie on one side, another segment is intact as well.
     """
     parts = max_edits + 1
 
-    def key(shorter: int, n: int, shift: int) -> Column:
+    def probe(shorter: int, n: int, shift: int) -> _Probe:
         length = F.col("n_chars").cast("long") - shorter
         start, end = ((length * edge / parts).cast("int") for edge in (n, n + 1))
-        return F.xxhash64(scope, length, F.lit(n), F.substr("line", start + shift + 1, end - start))
+        found = F.substr(string, start + shift + 1, end - start)
+        return _Probe(F.xxhash64(scope, length, F.lit(n), found), start + shift, end - start)
 
-    probes = [
-        (shorter, n, shift)
+    return [
+        probe(shorter, n, shift)
         for shorter in range(parts)
         for shift in sorted(range(-max_edits, parts), key=abs)
         for n in range(parts)
         if abs(shift) <= n and abs(shift - shorter) <= max_edits - n
     ]
-    return F.array(*(key(*probe) for probe in probes))
 
 
 def _distinct_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Each different line, told apart by 128 bits: ``line_hash``, first ``place`` and ``keys``."""
+    keys = F.array(*(probe.key for probe in _probes("line", max_edits, scope=F.lit(0))))
     return (
         texts.select("document", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD_PATTERN))
@@ -81,7 +97,7 @@ def _distinct_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFra
             F.xxhash64("line").alias("line_hash"),
             F.xxhash64("n_chars", "line").alias("second_hash"),
             F.struct("document", "line_no").alias("place"),
-            F.when(F.col("n_chars") >= min_chars, _keys(max_edits, F.lit(0))).alias("keys"),
+            F.when(F.col("n_chars") >= min_chars, keys).alias("keys"),
         )
         .groupBy("line_hash", "second_hash")
         .agg(F.min("place").alias("place"), F.first("keys").alias("keys"))
@@ -122,35 +138,66 @@ def _with_text(contested: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _narrow_crowds(entries: DataFrame, max_edits: int, crowd: int, stage: Stage) -> DataFrame:
-    """Index the lines of crowded keys again, by the part in which they differ.
+    """Index the lines of crowded keys again, by the part in which they differ, until none is left.
 
-    Lines filled in from one template all share a segment. Cutting off what they all start and end
-    with changes none of their distances, and the segments of what is left tell them apart.
+    Lines filled in from one template all share a segment. Two close lines are at least as close
+    without a segment that their edits spare, so the segments of what is left on its two ``sides``
+    still bring them together, and tell the others apart. Each step thus drops a fixed part of the
+    template. It ends because what is left gets shorter every time.
     """
-    line, backwards = F.col("line"), F.reverse("line")
-    crowds = stage(
+    whole = {"sides": F.array("line", F.lit("")), "is_segment": F.lit(True)}
+    levels = [_meetings(entries.withColumns(whole), crowd, stage)]
+    while not (crowded := levels[-1].where(F.isnotnull("sides"))).isEmpty():
+        cores = _cores(crowded, stage)
+        if len(levels) == 1:
+            # Only common ends are gone so far. That changes no distance and leaves less to verify.
+            cores = cores.withColumn("line", F.col("core"))
+        entries = _index_cores(stage(cores), max_edits)
+        levels.append(_meetings(entries, crowd * _SLICES_PER_INDEXING, stage))
+    return union_all(levels).where(F.isnull("sides")).drop("sides")
+
+
+def _meetings(entries: DataFrame, crowd: int, stage: Stage) -> DataFrame:
+    """The entries of keys at which a segment meets another entry. Only crowds keep ``sides``."""
+    sizes = stage(
         entries.groupBy("key")
-        .agg(
-            F.count("*").alias("size"),
-            F.min(F.length(line)).alias("shortest"),
-            F.array(F.min(line), F.max(line)).alias("starts"),
-            F.array(F.min(backwards), F.max(backwards)).alias("ends"),
-        )
-        .where(F.col("size") > crowd)
-        .withColumn("head", common_prefix_length(F.col("starts")[0], F.col("starts")[1]))
-        .withColumn("tail", common_prefix_length(F.col("ends")[0], F.col("ends")[1]))
-        .select("key", "head", F.least(F.col("head") + F.col("tail"), "shortest").alias("shared"))
-    )
-    crowded = F.col("head").isNotNull()
-    core = F.substr(line, F.col("head") + 1, F.col("n_chars"))
-    keys = F.when(crowded, F.array_distinct(_keys(max_edits, scope=F.col("key"))))
-    return (
-        entries.join(crowds, "key", "left")
-        .withColumn("n_chars", F.length(line) - F.zeroifnull("shared"))
-        .withColumn("line", F.when(crowded, core).otherwise(line))
-        .withColumn("key", F.explode(keys.otherwise(F.array("key"))))
-        .select(*entries.columns)
+        .agg(F.when(F.bool_or("is_segment"), F.count("*")).alias("size"))
+        .where(F.col("size") > 1)
     )
+    sides = F.when(F.col("size") > crowd, F.col("sides")).alias("sides")
+    return stage(entries.join(sizes, "key").select("key", "place", "line", "signature", sides))
+
+
+def _cores(crowded: DataFrame, stage: Stage) -> DataFrame:
+    """Replace ``sides`` by a ``core``: both, less what all of a key start and end with."""
+
+    def common_ends(side: Column) -> Column:
+        head, tail = (common_prefix_length(F.min(s), F.max(s)) for s in (side, F.reverse(side)))
+        both = F.least(head + tail, F.min(F.length(side)))
+        return F.struct(head.alias("head"), both.alias("both"))
+
+    def middle(side: Column, ends: Column) -> Column:
+        return F.substr(side, ends["head"] + 1, F.length(side) - ends["both"])
+
+    ends = F.array(*(common_ends(F.col("sides")[n]) for n in (0, 1))).alias("ends")
+    core = F.array_join(F.zip_with("sides", "ends", middle), "").alias("core")
+    common = stage(crowded.groupBy("key").agg(ends))
+    return crowded.join(common, "key").select("key", "place", "line", "signature", core)
+
+
+def _index_cores(cores: DataFrame, max_edits: int) -> DataFrame:
+    """An entry for each probe of each core, with the ``sides`` left if its substring is cut out."""
+
+    def entry(number: int, probe: _Probe) -> Column:
+        end = probe.start + probe.width
+        can_be_cut = (probe.start >= 0) & (probe.width > 0) & (end <= F.col("n_chars"))
+        sides = F.when(can_be_cut, F.array(F.left("core", probe.start), F.substr("core", end + 1)))
+        is_segment = F.lit(number <= max_edits).alias("is_segment")
+        return F.struct(probe.key.alias("key"), sides.alias("sides"), is_segment)
+
+    entries = starmap(entry, enumerate(_probes("core", max_edits, scope=F.col("key"))))
+    sized = cores.withColumn("n_chars", F.length("core"))
+    return sized.select("place", "line", "signature", F.inline(F.array(*entries)))
 
 
 def _near_earlier(tiles: DataFrame, max_edits: int) -> DataFrame:

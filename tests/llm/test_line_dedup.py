@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from curbline.llm import edit_distance
+from curbline.llm import edit_distance, line_dedup
+from curbline.llm.large_groups import pair_slices
 from curbline.llm.line_dedup import remove_duplicate_lines
 from curbline.storage import workspace
 from tests.llm.support import (
@@ -87,6 +88,35 @@ def test_every_line_with_a_close_earlier_one_goes(spark, max_edits, slice_rows):
     assert_clashes_untouched(cleaned)
 
 
+def filled_in(chance, alphabet, lengths):
+    user, post = ("".join(chance.choices(alphabet, k=chance.choice(lengths))) for _ in range(2))
+    return f"by {user} in the general forum as {post}."
+
+
+def test_close_lines_of_a_template_with_two_fields_are_all_found(spark):
+    chance = random.Random(3)
+    texts = [filled_in(chance, "abcdé", [3, 4]) for _ in range(70)]
+    texts += [edited(chance, chance.choice(texts), chance.randrange(1, 4)) for _ in range(50)]
+    cleaned = remove_duplicate_lines(documents(spark, enumerate(texts)), slice_rows=3)
+    assert_rows(cleaned.select(*RESULTS), list(without_duplicates(texts, 2)))
+
+
+def test_the_lines_of_a_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    compared = []
+
+    def watched(entries, *arguments):
+        compared.append(entries.count())
+        return pair_slices(entries, *arguments)
+
+    monkeypatch.setattr(line_dedup, "pair_slices", watched)
+    chance = random.Random(4)
+    texts = [filled_in(chance, "0123456789abcdef", [10]) for _ in range(3000)]
+    texts.append(f"by x{texts[0][4:-2]}x.")
+    cleaned = remove_duplicate_lines(documents(spark, enumerate(texts)), slice_rows=64)
+    assert rows_of(cleaned.where("n_near_lines > 0").select("doc_id")) == [(3000,)]
+    assert compared[0] < 100
+
+
 def test_long_lines_repeated_rows_and_null_ids_need_no_python(spark, monkeypatch):
     plans, write_table = [], workspace.write_table
 
