@@ -32,7 +32,19 @@ def recurring_phrases(texts: pa.Array, copies: np.ndarray, window_words: int) ->
 
 
 def locate_phrases(phrases: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text number, first word and end of every span that occurrences of phrases cover."""
+    """The text number, first word and end of every span that occurrences of phrases cover.
+
+    Equal texts pass through the automaton once and share the spans that it finds.
+    """
+    coded = texts.dictionary_encode()
+    numbers, starts, ends = _scan(phrases, coded.dictionary)
+    n_spans = np.bincount(numbers, minlength=len(coded.dictionary))
+    kinds = coded.indices.to_numpy()
+    spans = arrays.ranges(arrays.bounds_of(n_spans)[kinds], n_spans[kinds])
+    return np.repeat(np.arange(len(texts)), n_spans[kinds]), starts[spans], ends[spans]
+
+
+def _scan(phrases: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = split_words(pa.concat_arrays([texts, phrases]))
     spellings = _spell(words)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)

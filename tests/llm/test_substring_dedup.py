@@ -3,8 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from curbline.llm.phrase_automata import locate_phrases
 from curbline.llm.substring_dedup import Sharding, remove_repeated_passages
 from tests.llm.support import (
     ODD_TEXTS,
@@ -51,6 +54,12 @@ def test_exactly_the_words_of_recurring_windows_go(spark, width, sharding):
     assert_clashes_untouched(left)
 
 
+def test_every_copy_of_a_text_gets_all_its_spans():
+    texts = pa.array(["a b x a b", "x", "y a b", "a b x a b", "x"])
+    found = np.transpose(locate_phrases(pa.array(["a b"]), texts)).tolist()
+    assert found == [[0, 0, 2], [0, 3, 5], [2, 1, 3], [3, 0, 2], [3, 3, 5]]
+
+
 def test_the_layout_of_what_is_left_is_kept(spark):
     docs = documents(spark, [(1, " keep\n\na b  c\tthis "), (2, "so a\nb c\n"), (3, "a  b\n")])
     left = records(remove_repeated_passages(docs, window_words=3).orderBy("doc_id"))
