@@ -11,6 +11,14 @@ from curbline.storage.files import child, write_table
 from curbline.warehouse import incremental
 from curbline.warehouse.store import open_warehouse
 
+# Parquet's usual 1 MB dictionary holds 15,000 cab ids; a larger fleet is spelled out in every row.
+# Trip ids hardly repeat, so a dictionary of them would only take memory.
+_TRIP_ENCODING = {
+    "compression": "zstd",
+    "parquet.dictionary.page.size": str(32 * 1024 * 1024),
+    "parquet.enable.dictionary#trip_id": "false",
+}
+
 
 def write_merged_trips(history: DataFrame, feed: DataFrame, output_folder: str) -> DataFrame:
     """Store the current version of every trip in the two raw sources as the table ``trips``."""
@@ -25,7 +33,7 @@ def write_trip_versions(history: DataFrame, feed: DataFrame, output_folder: str)
     versions = trip_version_history(
         parse_timestamps(history, parse_export_time), parse_timestamps(feed, parse_iso_time)
     )
-    return write_table(versions, child(output_folder, "versions"))
+    return write_table(versions, child(output_folder, "versions"), options=_TRIP_ENCODING)
 
 
 def update_warehouse(

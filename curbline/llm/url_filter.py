@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.bloom import BlockedBloomFilter
 from curbline.llm.documents import unpacked, whole_row
+from curbline.operators.bloom import BlockedBloomFilter
 from curbline.operators.joins import BROADCAST_BYTES
 from curbline.storage.workspace import staged
 

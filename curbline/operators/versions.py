@@ -1,12 +1,15 @@
 """How a trip changes from one of its records to the next.
 
 Feed numbers are unique, so cutting them into sections bounds the records of a trip in each. Windows
-run within a section, and then over just the ends of the sections, so none holds a whole trip.
+run within a section, and then over just the ends of the sections, so none holds a whole trip that
+has more records than a section.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.operators.repeats import RepeatedKeys
+from curbline.operators.rows import union_all
 from curbline.schema import COMMON_COLUMNS
 from curbline.storage.workspace import staged
 
@@ -39,18 +42,38 @@ def trip_version_history(
 
     Both inputs need typed times. A trip's historical row comes first and has no ``valid_from``. A
     record equal to the one before it is a resend, while a return to earlier values is a version.
+
+    A trip with a single record is not shuffled. The others are shuffled once, unless they have more
+    records than a section holds. The inputs are read several times and must not change meanwhile.
     """
-    exported = history.select(*COMMON_COLUMNS).distinct()
+    exported = history.select(*COMMON_COLUMNS)
     delivered = feed.select(*COMMON_COLUMNS, "feed_seq", F.col("received_at").alias("valid_from"))
-    records = exported.unionByName(delivered, allowMissingColumns=True)
-    changes = (F.when(~F.col(name).eqNullSafe(F.col("preceding")[name]), name) for name in _VALUES)
-    versions = staged(
-        with_preceding(records, F.struct(*_VALUES), section_bits)
-        .withColumn("changed_columns", F.when(F.isnotnull("preceding"), F.concat_ws(",", *changes)))
-        .where(~F.col("changed_columns").eqNullSafe(""))
-        .withColumn("section", _section(section_bits))
-        .drop("preceding")
-    )
+    sources = [records.where(F.isnotnull("trip_id")) for records in (exported, delivered)]
+    repeats = RepeatedKeys.of(sources, "trip_id")
+    single, several = repeats.split(sources)
+    parts = [_only_versions(single)]
+    if repeats.exceed(2**section_bits):
+        several, crowded = repeats.split([several], 2**section_bits)
+        parts.append(_versions_by_section(crowded, section_bits))
+    return union_all([*parts, _versions_by_trip(several)])
+
+
+def _only_versions(records: DataFrame) -> DataFrame:
+    unchanged = records.withColumn("changed_columns", F.lit(None).cast("string"))
+    return _as_versions(unchanged, F.lit(1), F.lit(None))
+
+
+def _versions_by_trip(records: DataFrame) -> DataFrame:
+    """Copies of a historical row follow each other here, and so drop out like resends."""
+    trip = Window.partitionBy("trip_id").orderBy("feed_seq")
+    versions = _opening(records.withColumn("preceding", F.lag(F.struct(*_VALUES)).over(trip)))
+    return _as_versions(versions, F.row_number().over(trip), F.lead("valid_from").over(trip))
+
+
+def _versions_by_section(records: DataFrame, section_bits: int) -> DataFrame:
+    """Copies of a historical row would all fall into one section, so they are dropped first."""
+    compared = with_preceding(records.distinct(), F.struct(*_VALUES), section_bits)
+    versions = staged(_opening(compared).withColumn("section", _section(section_bits)))
 
     across = Window.partitionBy("trip_id").orderBy("section")
     sections = (
@@ -60,12 +83,31 @@ def trip_version_history(
         .withColumn("next_from", F.lead("first_from").over(across))
     )
     within = Window.partitionBy("trip_id", "section").orderBy("feed_seq")
-    return versions.join(sections, ["trip_id", "section"]).select(
+    return _as_versions(
+        versions.join(sections, ["trip_id", "section"]),
+        F.col("earlier") + F.row_number().over(within),
+        F.coalesce(F.lead("valid_from").over(within), "next_from"),
+    )
+
+
+def _opening(records: DataFrame) -> DataFrame:
+    """The records that have no ``preceding`` values or differ from them, with what changed."""
+    changes = (F.when(~F.col(name).eqNullSafe(F.col("preceding")[name]), name) for name in _VALUES)
+    changed = F.when(F.isnotnull("preceding"), F.concat_ws(",", *changes))
+    return (
+        records.withColumn("changed_columns", changed)
+        .where(~F.col("changed_columns").eqNullSafe(""))
+        .drop("preceding")
+    )
+
+
+def _as_versions(records: DataFrame, number: Column, valid_to: Column) -> DataFrame:
+    return records.select(
         "trip_id",
-        (F.col("earlier") + F.row_number().over(within)).cast("int").alias("version_no"),
+        number.cast("int").alias("version_no"),
         "feed_seq",
         "valid_from",
-        F.coalesce(F.lead("valid_from").over(within), "next_from").alias("valid_to"),
+        valid_to.alias("valid_to"),
         "changed_columns",
         *_VALUES,
     )

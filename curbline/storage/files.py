@@ -1,7 +1,7 @@
 """Folders and small marker files, reached through the session's Hadoop configuration."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +35,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Store ``rows`` as Parquet in ``folder`` and return a scan of what was stored.
 
-    An earlier table there is overwritten, finished or not. Anything else is refused.
+    An earlier table there is overwritten, finished or not. Anything else is refused. ``options``
+    go to the Parquet writer.
     """
     spark = rows.sparkSession
     ensure_overwritable(spark, folder, partition_by)
-    writer = rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by)
+    writer = rows.write.options(**{**(options or {}), **WRITE_OPTIONS}).partitionBy(*partition_by)
     writer.parquet(folder, mode="overwrite")
     return read_table(spark, folder, rows.schema)
 
