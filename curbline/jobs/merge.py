@@ -25,7 +25,7 @@ def write_merged_trips(history: DataFrame, feed: DataFrame, output_folder: str)
     merged = merge_history_and_feed(
         parse_timestamps(history, parse_export_time), parse_timestamps(feed, parse_iso_time)
     )
-    return write_table(merged, child(output_folder, "trips"))
+    return write_table(merged, child(output_folder, "trips"), options=_TRIP_ENCODING)
 
 
 def write_trip_versions(history: DataFrame, feed: DataFrame, output_folder: str) -> DataFrame:

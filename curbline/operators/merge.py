@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.operators.repeats import RepeatedKeys
 from curbline.operators.rows import first_per_key
 from curbline.schema import COMMON_COLUMNS
 
@@ -11,9 +12,12 @@ def merge_history_and_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per trip: its latest feed record, nulls and all, or else its historical row.
 
     Both inputs need typed times. ``source`` tells which one a row came from. One shuffle removes
-    repeated rows, resent records and superseded versions together.
+    repeated rows, resent records and superseded versions together; a trip with a single record
+    stays out of it. The inputs are read several times and must not change meanwhile.
     """
     exported = history.select(*COMMON_COLUMNS, F.lit("history").alias("source"))
     delivered = feed.select(*COMMON_COLUMNS, F.lit("feed").alias("source"), "feed_seq")
-    versions = exported.unionByName(delivered, allowMissingColumns=True)
-    return first_per_key(versions, ["trip_id"], F.desc_nulls_last("feed_seq")).drop("feed_seq")
+    sources = [exported, delivered]
+    single, several = RepeatedKeys.of(sources, "trip_id").split(sources)
+    latest = first_per_key(several, ["trip_id"], F.desc_nulls_last("feed_seq"))
+    return single.unionByName(latest).drop("feed_seq")

@@ -8,6 +8,7 @@ import pytest
 from curbline import jobs
 from curbline.operators import repeats
 from curbline.operators.cleaning import parse_timestamps
+from curbline.operators.merge import merge_history_and_feed
 from curbline.operators.versions import trip_version_history
 from curbline.plans import cleaning
 from curbline.schema import FEED_SCHEMA
@@ -56,7 +57,20 @@ def test_a_full_filter_changes_no_version(sources, data_dir, monkeypatch):
     assert_matches_sql(versions, cleaning.TRIP_VERSIONS_SQL, data_dir)
 
 
-@pytest.mark.parametrize("job", [jobs.write_trip_versions])
+def test_the_merge_shuffles_only_trips_with_several_records(sources, data_dir):
+    merged = merge_history_and_feed(*sources)
+    assert REVISED_TRIPS < shuffled_rows(merged) < 2 * REVISED_TRIPS
+    assert_matches_sql(merged, cleaning.MERGED_TRIPS_SQL, data_dir)
+
+
+def test_a_full_filter_changes_no_merged_trip(sources, data_dir, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_FILTER_BYTES", 64)
+    merged = merge_history_and_feed(*sources)
+    assert shuffled_rows(merged) > SINGLE_TRIPS
+    assert_matches_sql(merged, cleaning.MERGED_TRIPS_SQL, data_dir)
+
+
+@pytest.mark.parametrize("job", [jobs.write_trip_versions, jobs.write_merged_trips])
 def test_the_cab_ids_of_a_large_fleet_are_not_stored_in_every_row(spark, tmp_path, job):
     cabs = [sha256(str(n).encode()).hexdigest() for n in range(20_000)]
     rides = [cab if n % 10 else cabs[0] for n, cab in enumerate(cabs * 4)]
