Share fact scans among the analyses of feed_to_published_analyses

Symptom: Publishing worked out the updated trip fact eleven times, each time reading the history and joining it to the loaded changes.
Evidence: On 3.4 million input records the query read 71.8 million rows in 99 scans and 173 stages and shuffled 881 MB; its largest task held 109 MB.
Fix: Counts and means come from one grouped scan, the two fare profiles from a second and both anomaly lists from a third; the join takes the history in its stored order, so that the wider shared rows need no sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1867 -> 1245 s, shuffle 8.85 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 11.77 -> 6.04 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7970 -> 6077 s, shuffle 58.60 -> 45.58 GB, spill 58.30 -> 10.68 GB, read 74.72 -> 40.79 GB, longest task 88 -> 114 s, peak JVM execution memory of a task 1812 -> 1845 MB; with hot keys, at 1 GB of input CPU 1704 -> 1325 s, shuffle 8.85 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 11.77 -> 6.04 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -7,14 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.concurrency import once, run_concurrently
-from curbline.operators import anomalies, congestion, demand, fleet, profiling
+from curbline.operators import anomalies, cells, congestion, demand, fleet, profiling
 from curbline.operators.rows import union_all
 from curbline.operators.star import FACT_COLUMNS, Star, trip_details, with_fares
+from curbline.schema import PICKUP_AREA, ROUTE
+from curbline.storage.buckets import stored_order
 from curbline.storage.files import child, read_marker, write_marker, write_table
 from curbline.storage.workspace import checkpoint
 from curbline.warehouse.catalog import register_warehouse
 from curbline.warehouse.store import load_id, write_warehouse
 
+# The groupings that one scan of the fact counts. None of them grows with the trips of a day.
+BY_PICKUP_TIME = (PICKUP_AREA, "weekday", "hour")
+BY_ROUTE = ROUTE
+BY_DATE_BAND = ("date", "distance_range")
+
+_GROUPINGS = (BY_PICKUP_TIME, BY_ROUTE, BY_DATE_BAND)
+
 
 class Sources:
     """The tables of a warehouse, and what several analyses derive from them, each on first use."""
@@ -24,30 +33,41 @@ class Sources:
         self.trips = star.trips
         self.fact = star.trips.select(*FACT_COLUMNS)
         self.fares = once(lambda: with_fares(star))
-        self.demand = once(lambda: checkpoint(demand.condensed(star.trips)))
-        self.routes = once(lambda: checkpoint(congestion.route_congestion(star.trips)))
+        self.profile = once(lambda: checkpoint(profiling.profile_totals(self.fares())))
+        self.anomalies = once(
+            lambda: checkpoint(self.fact.where(anomalies.is_fast() | anomalies.is_slow()))
+        )
+        self.routes = once(lambda: checkpoint(congestion.route_congestion(self.demand(BY_ROUTE))))
+        self._cells = once(lambda: checkpoint(_condensed(star.trips)))
+
+    def demand(self, grouping: tuple[str, ...] = BY_PICKUP_TIME) -> DataFrame:
+        """The cells of one of the three groupings, for analyses that tell trips apart no finer."""
+        if grouping not in _GROUPINGS:
+            raise ValueError(f"the trips are counted by {_GROUPINGS}, not by {grouping}")
+        other_keys = set().union(*_GROUPINGS) - set(grouping)
+        return cells.by(self._cells(), grouping).drop(*other_keys)
 
 
 Analysis = Callable[[Sources], DataFrame]
 
 STANDARD_ANALYSES: dict[str, Analysis] = {
     "trip_details": lambda of: trip_details(of.star),
-    "trip_count": lambda of: profiling.trip_count(of.trips),
+    "trip_count": lambda of: profiling.trip_count(of.demand()),
     "avg_fare_by_payment": lambda of: profiling.avg_fare_by_payment(of.star.transactions),
-    "daily_trips_moving_avg": lambda of: demand.daily_trips_moving_avg(of.trips),
-    "trip_summary_stats": lambda of: profiling.trip_summary_stats(of.fares()),
-    "null_profile": lambda of: profiling.null_profile(of.fares()),
+    "daily_trips_moving_avg": lambda of: demand.daily_trips_moving_avg(of.demand(BY_DATE_BAND)),
+    "trip_summary_stats": lambda of: profiling.trip_summary_stats(of.profile()),
+    "null_profile": lambda of: profiling.null_profile(of.profile()),
     "fare_distribution": lambda of: profiling.fare_distribution(of.star.transactions),
-    "distance_distribution": lambda of: profiling.distance_distribution(of.trips),
+    "distance_distribution": lambda of: profiling.distance_distribution(of.demand(BY_DATE_BAND)),
     "trips_by_hour": lambda of: demand.trips_by_hour(of.demand()),
     "trips_by_weekday": lambda of: demand.trips_by_weekday(of.demand()),
     "top_pickup_areas": lambda of: demand.top_pickup_areas(of.demand()),
-    "top_dropoff_areas": lambda of: demand.top_dropoff_areas(of.demand()),
-    "fast_trip_anomalies": lambda of: anomalies.fast_trip_anomalies(of.fact),
-    "slow_trip_anomalies": lambda of: anomalies.slow_trip_anomalies(of.fact),
+    "top_dropoff_areas": lambda of: demand.top_dropoff_areas(of.demand(BY_ROUTE)),
+    "fast_trip_anomalies": lambda of: anomalies.fast_trip_anomalies(of.anomalies()),
+    "slow_trip_anomalies": lambda of: anomalies.slow_trip_anomalies(of.anomalies()),
     "peak_demand_hours": lambda of: demand.peak_demand_hours(of.demand()),
     "high_demand_pickups": lambda of: demand.high_demand_pickups(of.demand()),
-    "avg_duration_by_hour": lambda of: congestion.avg_duration_by_hour(of.trips),
+    "avg_duration_by_hour": lambda of: congestion.avg_duration_by_hour(of.demand()),
     "top_congested_routes": lambda of: congestion.slowest_first(of.routes()).limit(demand.TOP_K),
     "peak_hour_hotspots": lambda of: demand.peak_hour_hotspots(of.demand()),
     "route_congestion": lambda of: of.routes(),
@@ -80,7 +100,8 @@ def publish_analyses(
         partial(keep, partial(analysis, sources), child(output_folder, name))
         for name, analysis in analyses.items()
     )
-    return dict(zip(analyses, run_concurrently(spark, writes), strict=True))
+    with stored_order(spark):
+        return dict(zip(analyses, run_concurrently(spark, writes), strict=True))
 
 
 def publish(
@@ -105,3 +126,11 @@ def result_sizes(results: Mapping[str, DataFrame]) -> DataFrame:
     names = spark.range(1).select(F.explode(F.lit(list(results))).alias("analysis"))
     rows = (result.select(F.lit(name).alias("analysis")) for name, result in results.items())
     return union_all([names, *rows]).groupBy("analysis").agg((F.count("*") - 1).alias("row_count"))
+
+
+def _condensed(trips: DataFrame) -> DataFrame:
+    derived = {"distance_range": profiling.distance_range(), "pace": congestion.pace()}
+    means = cells.totals(["trip_seconds", "pace"], F.count, F.sum)
+    # Any distance of a band puts the cell into that band again.
+    distance = F.min("trip_miles").alias("trip_miles")
+    return demand.condensed(trips.withColumns(derived), _GROUPINGS, [*means, distance])

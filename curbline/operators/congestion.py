@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.times import QUARTER_HOUR, floor_time
+from curbline.operators import cells
 from curbline.operators.anomalies import anomaly_kind
 from curbline.operators.demand import PEAK_HOURS, TOP_K, hour_of_day
 from curbline.schema import DROPOFF_AREA, OUTSIDE_AREA, PICKUP_AREA, ROUTE, START
@@ -45,7 +46,7 @@ def avg_duration_by_hour(trips: DataFrame, in_minutes: bool = False) -> DataFram
     In the established report ``avg_duration_minutes`` holds seconds, and that is the default.
     Set ``in_minutes`` to make the column true to its name.
     """
-    duration = F.avg("trip_seconds") / (60 if in_minutes else 1)
+    duration = cells.mean(trips, "trip_seconds") / (60 if in_minutes else 1)
     hours = trips.groupBy(hour_of_day()).agg(duration.alias("avg_duration_minutes"))
     return hours.orderBy(F.desc("avg_duration_minutes"), "hour_of_day")
 
@@ -62,7 +63,10 @@ def route_congestion(
     return slowest_first(
         trips.where(changes_area())
         .groupBy(*ROUTE)
-        .agg(F.avg(pace()).alias("avg_duration_per_mile"), F.count("*").alias("total_trips"))
+        .agg(
+            cells.mean(trips, "pace", pace()).alias("avg_duration_per_mile"),
+            cells.count(trips).alias("total_trips"),
+        )
         .where(F.col("total_trips") > min_trips)
         .drop("total_trips")
     )

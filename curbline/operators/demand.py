@@ -4,13 +4,14 @@ Every analysis first counts trips per day, hour or area. Tasks add up their own
 shuffle, so a dominant area costs nothing extra, and windows only ever see the counted cells.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.times import month_of, wall_clock
+from curbline.operators import cells
 from curbline.schema import DROPOFF_AREA, MONTH, PICKUP_AREA, ROUTE, START
 
 # The dates of the standard trend report, end excluded, and the hours that count as peak time.
@@ -20,22 +21,25 @@ PEAK_HOURS = range(12, 21)
 
 TOP_K = 10
 
-_STANDS_FOR = "condensed_trips"
-
 
 def hour_of_day() -> Column:
     """The hour, 0 to 23, in which a trip starts."""
     return F.hour(START).alias("hour_of_day")
 
 
-def condensed(trips: DataFrame) -> DataFrame:
-    """One row for all trips of a route, weekday and hour, so that analyses can share one scan.
+def condensed(
+    trips: DataFrame,
+    groupings: Sequence[Sequence[str]] = ((*ROUTE, "weekday", "hour"),),
+    kept: Sequence[Column] = (),
+) -> DataFrame:
+    """The cells of each grouping with the aggregates ``kept``, so that analyses can share one scan.
 
-    Every count by area, weekday or hour takes these rows in place of the trips. Dates are lost.
+    A grouping names columns, and the ``date``, ``weekday`` or ``hour`` of the start. Every count by
+    some of those takes its cells in place of the trips. A cell starts when its first trip does.
     """
-    cells = trips.groupBy(*ROUTE, F.dayofweek(START), F.hour(START))
-    counted = cells.agg(F.min(START).alias(START), F.count("*").alias(_STANDS_FOR))
-    return counted.select(*ROUTE, START, _STANDS_FOR)
+    start = F.col(START)
+    parts = {"date": start.cast("date"), "weekday": F.dayofweek(start), "hour": F.hour(start)}
+    return cells.grouped(trips.withColumns(parts), groupings, F.min(start).alias(START), *kept)
 
 
 def daily_trend(
@@ -56,7 +60,7 @@ def daily_trend(
     return (
         trips.where((F.col(START) >= first) & (F.col(START) < after))
         .groupBy(F.col(START).cast("date").alias("trip_date"))
-        .agg(F.count("*").alias("trip_count"))
+        .agg(cells.count(trips).alias("trip_count"))
         .withColumn("avg_num_trips", F.avg("trip_count").over(neighbours))
     )
 
@@ -110,7 +114,8 @@ def high_demand_pickups(trips: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def demand_grid(trips: DataFrame, *by: str) -> DataFrame:
     """Trips per pickup area and hour of the day, within the groups of ``by``."""
-    return trips.groupBy(*by, PICKUP_AREA, hour_of_day()).agg(_count(trips).alias("total_trips"))
+    grid = trips.groupBy(*by, PICKUP_AREA, hour_of_day())
+    return grid.agg(cells.count(trips).alias("total_trips"))
 
 
 def peak_hour_hotspots(
@@ -138,12 +143,8 @@ def area_peak_hours(trips: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def _count(trips: DataFrame) -> Column:
-    return F.sum(_STANDS_FOR) if _STANDS_FOR in trips.columns else F.count("*")
-
-
 def _count_by(trips: DataFrame, key: Column | str) -> DataFrame:
-    return trips.groupBy(key).agg(_count(trips).alias("trip_count"))
+    return trips.groupBy(key).agg(cells.count(trips).alias("trip_count"))
 
 
 def _busiest(counts: DataFrame, key: str, k: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.bands import band, dollar_labels, mile_labels
+from curbline.operators import cells
 from curbline.schema import END, START
 
 # Band edges of the two histograms, in dollars and in miles.
@@ -17,9 +18,15 @@ FARE_EDGES = (5, 10, 20, 50)
 DISTANCE_EDGES = (1, 5, 10)
 
 
+def profile_totals(trips: DataFrame) -> DataFrame:
+    """One cell that stands for trips with their fares in the standard summary and null profile."""
+    measures = cells.totals(["fare", "trip_miles"], F.count, F.sum, F.min, F.max)
+    return cells.overall(trips, *measures, *cells.totals([START, END], F.count))
+
+
 def trip_count(trips: DataFrame) -> DataFrame:
     """The number of trips, as one row."""
-    return trips.agg(F.count("*").alias("trip_count"))
+    return trips.agg(cells.count(trips).alias("trip_count"))
 
 
 def avg_fare_by_payment(payments: DataFrame) -> DataFrame:
@@ -35,10 +42,10 @@ def trip_summary_stats(trips: DataFrame, duration_col: str = "trip_miles") -> Da
     Pass ``duration_col="trip_seconds"`` for real durations.
     """
     measures = {"fare": "fare", "distance": "trip_miles", "duration": duration_col}
-    statistics = {"min": F.min, "max": F.max, "avg": F.avg}
+    statistics = {"min": cells.minimum, "max": cells.maximum, "avg": cells.mean}
     return trips.agg(
         *(
-            aggregate(column).alias(f"{statistic}_{measure}")
+            aggregate(trips, column).alias(f"{statistic}_{measure}")
             for measure, column in measures.items()
             for statistic, aggregate in statistics.items()
         )
@@ -49,10 +56,7 @@ def null_profile(trips: DataFrame) -> DataFrame:
     """How many trips lack a start, end, fare or distance; all null if there are no trips."""
     checked = {"trip_start": START, "trip_end": END, "fare": "fare", "distance": "trip_miles"}
     return trips.agg(
-        *(
-            F.sum(F.isnull(column).cast("long")).alias(f"null_{name}")
-            for name, column in checked.items()
-        )
+        *(cells.nulls(trips, column).alias(f"null_{name}") for name, column in checked.items())
     )
 
 
@@ -64,13 +68,19 @@ def fare_distribution(
     return _histogram(payments, "fare_range", fare_range)
 
 
+def distance_range(
+    edges: Sequence[float] = DISTANCE_EDGES, null_label: str | None = None
+) -> Column:
+    """A trip's band in :func:`distance_distribution`."""
+    return band(F.col("trip_miles"), edges, mile_labels(edges), null_label)
+
+
 def distance_distribution(
     trips: DataFrame, edges: Sequence[float] = DISTANCE_EDGES, null_label: str | None = None
 ) -> DataFrame:
     """Trips per distance band. Unknown miles join the top band unless ``null_label`` is given."""
-    distance_range = band(F.col("trip_miles"), edges, mile_labels(edges), null_label)
-    return _histogram(trips, "distance_range", distance_range)
+    return _histogram(trips, "distance_range", distance_range(edges, null_label))
 
 
 def _histogram(rows: DataFrame, name: str, label: Column) -> DataFrame:
-    return rows.groupBy(label.alias(name)).agg(F.count("*").alias("trip_count")).orderBy(name)
+    return rows.groupBy(label.alias(name)).agg(cells.count(rows).alias("trip_count")).orderBy(name)

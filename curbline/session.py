@@ -3,7 +3,8 @@
 The library gives the same results in any session; these settings only affect speed and capacity.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,15 @@ def build_session(
     """The active session, or a new one, with ``settings`` on top of the defaults."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting until the block ends. Other threads see it, so it must change no result."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)

@@ -6,12 +6,13 @@ the write or to plan the scan; dropping it again leaves the files alone.
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from curbline.session import setting
 from curbline.storage import files
 
 
@@ -46,6 +47,11 @@ class Buckets:
             return spark.table(name)
 
 
+def stored_order(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which joins take sorted buckets as they lie; by default Spark sorts them again."""
+    return setting(spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
+
+
 def declare_table(
     spark: SparkSession, name: str, folder: str, schema: StructType, layout: str = ""
 ) -> None:

@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -149,6 +150,17 @@ def shuffled_rows(result: DataFrame) -> int:
     return total
 
 
+def counting_reads(rows: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same rows, which are added to ``rows_read`` whenever a plan evaluates them."""
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}
