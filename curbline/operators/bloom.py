@@ -25,9 +25,15 @@ class BlockedBloomFilter:
     n_blocks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, bits_per_key: int, max_bytes: int) -> Self:
-        """A filter of the keys. More keys than ``max_bytes`` allow only add false positives."""
-        wanted = math.ceil(rows.count() * bits_per_key / (8 * BLOCK_BYTES))
+    def of(
+        cls, rows: DataFrame, key: str, bits_per_key: int, max_bytes: int, n_keys: int | None = None
+    ) -> Self:
+        """A filter of the keys. More keys than ``max_bytes`` allow only add false positives.
+
+        The rows are counted first, unless ``n_keys`` gives their number.
+        """
+        n_keys = rows.count() if n_keys is None else n_keys
+        wanted = math.ceil(n_keys * bits_per_key / (8 * BLOCK_BYTES))
         n_blocks = max(min(wanted, max_bytes // BLOCK_BYTES), 1)
         words = F.array(*(F.bit_or(bit) for bit in _bits(key))).alias("bloom_words")
         return cls(rows.groupBy(_block(key, n_blocks)).agg(words), n_blocks)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbline.operators.bloom import BlockedBloomFilter
@@ -22,16 +22,20 @@ MAX_FILTER_BYTES = 32 * 1024 * 1024
 
 @dataclass(frozen=True)
 class RepeatedKeys:
-    """The row ``counts`` of those hashes of the column ``key`` that occur more than once."""
+    """The row ``counts`` of the ``n_keys`` hashes of column ``key`` that occur more than once."""
 
     key: str
     counts: DataFrame
+    n_keys: int
 
     @classmethod
     def of(cls, sources: Sequence[DataFrame], key: str) -> Self:
         """Count the keys of all ``sources`` together; later reads must give the same rows."""
         hashes = union_all(rows.select(F.xxhash64(key).alias("_hash")) for rows in sources)
-        return cls(key, staged(hashes.groupBy("_hash").count().where(F.col("count") > 1)))
+        repeated = hashes.groupBy("_hash").count().where(F.col("count") > 1)
+        written = Observation()
+        counts = staged(repeated.observe(written, F.count("*").alias("n_keys")))
+        return cls(key, counts, written.get["n_keys"])
 
     def exceed(self, limit: int) -> bool:
         """Whether any key may have more than ``limit`` rows."""
@@ -43,7 +47,8 @@ class RepeatedKeys:
         ``sources`` hold rows that were counted; columns that one of them lacks are null. All rows
         of a key fall on the same side.
         """
-        bloom = BlockedBloomFilter.of(self._above(limit), "_hash", BITS_PER_KEY, MAX_FILTER_BYTES)
+        keys, n_keys = self._above(limit), self.n_keys if limit == 1 else None
+        bloom = BlockedBloomFilter.of(keys, "_hash", BITS_PER_KEY, MAX_FILTER_BYTES, n_keys)
         # Probing before the union lets each side compute derived columns for its own rows only.
         hashed = (rows.withColumn("_hash", F.xxhash64(self.key)) for rows in sources)
         probed = (bloom.probe(rows, "_hash", "_frequent").drop("_hash") for rows in hashed)

@@ -9,11 +9,22 @@ from curbline import jobs
 from curbline.operators import repeats
 from curbline.operators.cleaning import parse_timestamps
 from curbline.operators.merge import merge_history_and_feed
+from curbline.operators.rows import no_rows
 from curbline.operators.versions import trip_version_history
 from curbline.plans import cleaning
 from curbline.schema import FEED_SCHEMA
 from curbline.sources import dataset
-from tests.support import assert_matches_sql, frame, record, shuffled_rows, trip, write_dataset
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    jobs_run,
+    record,
+    shuffled_rows,
+    trip,
+    typed_trips,
+    write_dataset,
+)
 
 SINGLE_TRIPS, REVISED_TRIPS = 2000, 300
 
@@ -39,6 +50,14 @@ def sources(spark, data_dir):
     return [parse_timestamps(dataset.read(spark, data_dir, table)) for table in tables]
 
 
+@pytest.fixture(scope="module")
+def odd_sources(spark):
+    """Rows without an id, copies, unreadable times and a correction that blanks a value."""
+    history = [trip(None), trip("copied", "soon"), trip("blanked")] * 2 + [trip("")]
+    feed = [record(1, None, fare=3.0), record(2, "blanked", fare=None)] * 2
+    return typed_trips(spark, history), parse_timestamps(frame(spark, feed, FEED_SCHEMA))
+
+
 def test_versions_shuffle_only_trips_with_several_records(sources, data_dir):
     versions = trip_version_history(*sources)
     assert 1502 <= shuffled_rows(versions) < 1550
@@ -70,6 +89,24 @@ def test_a_full_filter_changes_no_merged_trip(sources, data_dir, monkeypatch):
     assert_matches_sql(merged, cleaning.MERGED_TRIPS_SQL, data_dir)
 
 
+def test_the_merge_sizes_its_filter_without_reading_the_counts_again(spark, sources):
+    counting = jobs_run(spark, lambda: repeats.RepeatedKeys.of(sources, "trip_id"))
+    assert jobs_run(spark, lambda: merge_history_and_feed(*sources)) == counting > 0
+
+
+def test_the_merge_takes_null_ids_copies_and_empty_sources(spark, odd_sources):
+    assert_rows(
+        merge_history_and_feed(*odd_sources).select("trip_id", "fare", "source"),
+        [
+            (None, 3.0, "feed"),
+            ("", 10.0, "history"),
+            ("blanked", None, "feed"),
+            ("copied", 10.0, "history"),
+        ],
+    )
+    assert merge_history_and_feed(*(no_rows(spark, rows.schema) for rows in odd_sources)).isEmpty()
+
+
 @pytest.mark.parametrize("job", [jobs.write_trip_versions, jobs.write_merged_trips])
 def test_the_cab_ids_of_a_large_fleet_are_not_stored_in_every_row(spark, tmp_path, job):
     cabs = [sha256(str(n).encode()).hexdigest() for n in range(20_000)]
