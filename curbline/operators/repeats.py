@@ -27,6 +27,7 @@ class RepeatedKeys:
     key: str
     counts: DataFrame
     n_keys: int
+    highest_count: int
 
     @classmethod
     def of(cls, sources: Sequence[DataFrame], key: str) -> Self:
@@ -34,12 +35,13 @@ class RepeatedKeys:
         hashes = union_all(rows.select(F.xxhash64(key).alias("_hash")) for rows in sources)
         repeated = hashes.groupBy("_hash").count().where(F.col("count") > 1)
         written = Observation()
-        counts = staged(repeated.observe(written, F.count("*").alias("n_keys")))
-        return cls(key, counts, written.get["n_keys"])
+        sizes = F.count("*").alias("n_keys"), F.zeroifnull(F.max("count")).alias("highest_count")
+        counts = staged(repeated.observe(written, *sizes))
+        return cls(key, counts, **written.get)
 
     def exceed(self, limit: int) -> bool:
         """Whether any key may have more than ``limit`` rows."""
-        return not self._above(limit).isEmpty()
+        return self.highest_count > limit
 
     def split(self, sources: Sequence[DataFrame], limit: int = 1) -> tuple[DataFrame, DataFrame]:
         """The rows whose key is sure to have at most ``limit`` rows, and all the others.

@@ -76,6 +76,25 @@ def test_a_full_filter_changes_no_version(sources, data_dir, monkeypatch):
     assert_matches_sql(versions, cleaning.TRIP_VERSIONS_SQL, data_dir)
 
 
+def test_versions_rule_out_crowded_trips_without_reading_the_counts_again(spark, sources):
+    counting = jobs_run(spark, lambda: repeats.RepeatedKeys.of(sources, "trip_id"))
+    assert jobs_run(spark, lambda: trip_version_history(*sources)) == counting > 0
+
+
+def test_a_key_exceeds_only_limits_below_its_count(spark, odd_sources):
+    counted = repeats.RepeatedKeys.of(odd_sources, "trip_id")
+    assert counted.exceed(3) and not counted.exceed(4)
+    assert not repeats.RepeatedKeys.of([typed_trips(spark, [trip()])], "trip_id").exceed(1)
+
+
+def test_versions_take_null_ids_copies_and_empty_sources(spark, odd_sources):
+    assert_rows(
+        trip_version_history(*odd_sources).select("trip_id", "version_no", "changed_columns"),
+        [("", 1, None), ("blanked", 1, None), ("blanked", 2, "fare"), ("copied", 1, None)],
+    )
+    assert trip_version_history(*(no_rows(spark, rows.schema) for rows in odd_sources)).isEmpty()
+
+
 def test_the_merge_shuffles_only_trips_with_several_records(sources, data_dir):
     merged = merge_history_and_feed(*sources)
     assert REVISED_TRIPS < shuffled_rows(merged) < 2 * REVISED_TRIPS
