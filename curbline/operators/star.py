Stop rereading the staged records in feed_to_published_analyses

Symptom: A load worked out the same distinct companies, payments and ids several times, and a first load shuffled and staged its records again after comparing them with a history that can never outrank them.
Evidence: On 3.4 million input records the query read 45.5 million rows in 60 file scans and 161 stages, shuffled 710 MB and broadcast up to 48 MB.
Fix: A load keeps each set of distinct values once it has it, and looks for earlier versions only in folders that hold a load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1867 -> 1245 s, shuffle 8.85 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 11.77 -> 6.04 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7970 -> 6077 s, shuffle 58.60 -> 45.58 GB, spill 58.30 -> 10.68 GB, read 74.72 -> 40.79 GB, longest task 88 -> 114 s, peak JVM execution memory of a task 1812 -> 1845 MB; with hot keys, at 1 GB of input CPU 1704 -> 1325 s, shuffle 8.85 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 11.77 -> 6.04 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -14,6 +14,7 @@ from curbline.functions.keys import surrogate_key
 from curbline.operators.cleaning import fill_outside_areas, is_complete
 from curbline.operators.joins import broadcast_if_small, lookup
 from curbline.schema import DROPOFF_POINT, PAYMENT, PICKUP_POINT, ROUTE, TIMES
+from curbline.storage.workspace import checkpoint
 
 FACT_TABLE = "trip_fact"
 FACT_COLUMNS = (
@@ -76,8 +77,9 @@ def dimension_members(
     values = trips.select(*key, F.lit(True).alias("is_new"))
     first_id, second_id = _possible_ids(dimension)
     if known is not None:
+        values = checkpoint(values.distinct())
         # Only members that hash like one of these matter, so the others are never shuffled.
-        claims = broadcast_if_small(values.select(first_id.alias("claim")).distinct())
+        claims = broadcast_if_small(values.select(first_id.alias("claim")))
         rivals = known.join(claims, first_id == F.col("claim"), "left_semi")
         values = values.union(rivals.select(*key, F.lit(False)))
     members = values.groupBy(*key).agg(F.every("is_new").alias("is_new"))

@@ -43,8 +43,9 @@ def verify_warehouse(star: Star) -> DataFrame:
 
 def verify_trips(star: Star) -> None:
     """:func:`verify_warehouse` for a few trips and just the members that they name."""
+    used = {name: checkpoint(star.trips.select(name).distinct()) for name in _IDS}
     named = (
-        members.join(broadcast_if_small(star.trips.select(name).distinct()), name, "left_semi")
+        members.join(broadcast_if_small(used[name]), name, "left_semi")
         for name, members in zip(_IDS, (star.companies, star.transactions), strict=True)
     )
     verify_warehouse(Star(*named, star.trips))

@@ -25,6 +25,9 @@ from curbline.warehouse.upserts import UpsertTable
 
 BUCKET_TRIPS = 10_000_000
 
+# The history is version 0 of the fact.
+_FIRST_LOAD = 1
+
 
 class Origin(IntEnum):
     """Where a record comes from. A later one in this list outranks an earlier one."""
@@ -86,10 +89,13 @@ def apply_records(records: DataFrame, folder: str) -> None:
     narrow = records.drop("taxi_id", *TRACTS, *LOCATIONS)
     with scratch(spark) as stage:
         latest = stage(first_per_key(narrow, ["trip_id"], F.desc("version")))
-        # Every record outranks the history, whose files are thus skipped by their statistics.
-        compared = fact.with_previous(latest, among=F.isnotnull("version.origin"))
+        # Every record outranks the history, so only earlier loads can hold it back.
+        is_loaded = F.isnotnull("version.origin")
+        compared = fact.with_previous(latest, among=is_loaded, since=_FIRST_LOAD)
         is_newer = F.coalesce(F.col("version") > F.col("previous.version"), F.lit(True))
-        news = stage(compared.where(is_newer).drop("previous"))
+        news = compared.where(is_newer).drop("previous")
+        if fact.next_version() > _FIRST_LOAD:
+            news = stage(news)
         news = news.withColumn("complete", is_complete())
         if news.isEmpty():
             return

@@ -63,14 +63,15 @@ class UpsertTable:
         return self._combine(self._current(before))
 
     def with_previous(
-        self, rows: DataFrame, before: float = math.inf, among: Column | None = None
+        self, rows: DataFrame, before: float = math.inf, among: Column | None = None, since: int = 0
     ) -> DataFrame:
         """Stored ``rows``, one per key, with that key's row in the struct ``previous``.
 
         The table is narrowed to these keys as it is scanned, so a small batch does not shuffle it.
         Parquet skips what lies outside their range of the first key column, or fails ``among``.
+        Folders that end before the version ``since`` are left out.
         """
-        spans = self._current(before)
+        spans = [span for span in self._current(before) if span.last >= since]
         if not spans:
             return rows.withColumn("previous", F.lit(None).cast(self.schema))
         leading = self.schema[self.key[0]]

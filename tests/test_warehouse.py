@@ -5,6 +5,7 @@ import random
 import re
 from datetime import datetime
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,13 +20,15 @@ from curbline.plans.reports import ANALYSIS_SQL
 from curbline.plans.warehouse import CURRENT_FACT_WITHOUT_IDS_SQL
 from curbline.schema import API_LOG_SCHEMA, FEED_SCHEMA, JSON_LINE_SCHEMA, MONTH, ROUTE, TRIP_SCHEMA
 from curbline.sources import dataset
-from curbline.warehouse import audit, monthly, store
+from curbline.storage import workspace
+from curbline.warehouse import audit, incremental, monthly, store
 from curbline.warehouse.catalog import register_warehouse
 from curbline.warehouse.store import WarehouseError, open_warehouse, write_warehouse
 from tests.support import (
     ID_COLUMNS,
     assert_matches_sql,
     assert_rows,
+    counting_reads,
     fail,
     frame,
     physical_plan,
@@ -200,6 +203,29 @@ def test_a_load_reads_its_feed_once_and_no_reader_shuffles_the_history(spark, tm
             assert rows_of(tables.trips.agg(F.count("*"), F.max("trip_miles"))) == [(49, 7.0)]
 
 
+def test_a_first_load_stages_its_records_once(spark, tmp_path, monkeypatch):
+    history = [trip(None), trip("kept"), trip("removed")] * 2
+    feed = [record(1, None, miles=3.0), record(2, "removed", fare=None), record(3, "new")] * 2
+    incremental.store_history(typed_trips(spark, history), tmp_path)
+    monkeypatch.setattr(workspace, "write_table", Mock(wraps=workspace.write_table))
+    tables = jobs.update_warehouse(frame(spark, feed, FEED_SCHEMA), tmp_path)
+    expected = [(None, 2.0), (None, 3.0), ("kept", 2.0), ("new", 2.0)]
+    assert_rows(tables.trips.select("trip_id", "trip_miles"), expected)
+    assert workspace.write_table.call_count == 1
+
+
+def test_the_members_that_a_load_names_are_worked_out_once(spark, tmp_path):
+    stored = write_warehouse(typed_trips(spark, MONTHS), tmp_path)
+    trips = typed_trips(spark, [trip(), trip(company=None), trip(company="")] * 2)
+    extending, verifying = (spark.sparkContext.accumulator(0) for _ in range(2))
+    counted = counting_reads(trips, extending)
+    unseen = star.dimension_members(counted, star.COMPANIES, known=stored.companies)
+    assert_rows(unseen.select("company"), [(None,), ("",)])
+    fact = counting_reads(stored.trips, verifying)
+    audit.verify_trips(star.Star(stored.companies, stored.transactions, fact))
+    assert (extending.value, verifying.value) == (6, 3 * len(MONTHS))
+
+
 def test_downloads_and_saved_records_may_be_loaded_in_any_order(spark, tmp_path):
     def load(pages=(), lines=()):
         responses = (
